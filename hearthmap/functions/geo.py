@@ -11,6 +11,9 @@ from hearthmap.functions import as_column
 
 EARTH_RADIUS_M = 6_371_000.0
 
+# Up to this length, three terms of its series give the arcsine to full precision, and much faster.
+SERIES_CHORD_M = 40_000
+
 # Web Mercator ends at this latitude, and at zoom 0 the world is this many pixels wide.
 MAX_MAP_LATITUDE = 85.051129
 WORLD_PIXELS = 512
@@ -42,7 +45,11 @@ def chord(a: Column, b: Column) -> Column:
 def surface_m(chord_m: Column) -> Column:
     """The great-circle distance that a chord spans, rounded to whole metres."""
     diameter = 2 * EARTH_RADIUS_M
-    return F.floor(F.asin(F.least(chord_m / diameter, F.lit(1.0))) * diameter + 0.5)
+    sine = chord_m * (1 / diameter)
+    squared = sine * sine
+    series = chord_m * (1 + squared * (1 / 6 + squared * (3 / 40)))
+    arc = F.when(chord_m < SERIES_CHORD_M, series).otherwise(F.asin(F.least(sine, F.lit(1.0))) * diameter)
+    return F.floor(arc + 0.5)
 
 
 def chord_limit(radius_m: int) -> float:

@@ -46,7 +46,6 @@ def words(text: Column | str) -> Column:
 
 def grams(text: Column | str, size: int) -> Column:
     """The distinct substrings of ``size`` code points; none for a shorter text."""
-    text = as_column(text)
-    last_start = F.length(text) - (size - 1)
-    starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start)).otherwise(F.array())
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, size)))
+    if size == 0:
+        return F.when(F.isnotnull(text), F.lit([""]))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1))

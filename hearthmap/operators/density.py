@@ -1,4 +1,8 @@
-"""Groups of points that hang together through short distances."""
+"""Groups of points that hang together through short distances.
+
+All points of a cube whose diagonal is the radius are within reach of each other. Such a cube's
+lowest id, its *hub*, can therefore stand for them all, however many they are.
+"""
 
 from __future__ import annotations
 
@@ -17,22 +21,12 @@ from hearthmap.scratch import materialize
 
 
 def proximity_edges(points: DataFrame, radius_m: int, on: Sequence[str] = ()) -> DataFrame:
-    """Few edges ``(a, b)`` that connect the same ids as all pairs within the radius would.
-
-    Only points that agree in ``on`` are linked. The points of a cube whose diagonal is the radius
-    are all within reach of each other, so each is tied to the cube's lowest id, its *hub*. Between
-    two hubs one edge is enough.
-    """
-    edge = chord_limit(radius_m) / math.sqrt(3)
-    cube = [*on, "_x", "_y", "_z"]
-    points = points.withColumn("_at", position()).selectExpr(
-        "id", "lat", "lng", *on, *(f"floor(_at.{axis} / {edge}D) AS _{axis}" for axis in "xyz")
-    )
-    hubs = points.groupBy(*cube).agg(F.min("id").alias("a"))
-    members = materialize(lookup(points, hubs, cube).select("id", "a", "lat", "lng", *on))
-    spots = members.drop("id")
-    between = any_within(spots.distinct(), spots.withColumnRenamed("a", "b"), ["a"], radius_m, on=on, per=["b"])
-    return members.selectExpr("a", "id AS b").unionByName(between.where("a < b"))
+    """Few edges ``(a, b)`` that connect the same ids as all pairs within the radius that agree in ``on`` would."""
+    members = _with_hub(points, radius_m, on)
+    spots = members.select("hub", "lat", "lng", *on)
+    probes, sites = spots.withColumnRenamed("hub", "a").distinct(), spots.withColumnRenamed("hub", "b")
+    between_hubs = any_within(probes, sites, ["a"], radius_m, on=on, per=["b"]).where("a < b")
+    return members.selectExpr("hub AS a", "id AS b").unionByName(between_hubs)
 
 
 def dense_groups(sites: DataFrame, radius_m: int, min_sites: int) -> DataFrame:
@@ -42,18 +36,27 @@ def dense_groups(sites: DataFrame, radius_m: int, min_sites: int) -> DataFrame:
     other form a group, named by its lowest id. A site with a core site in reach is 'border' and
     joins the nearest one's group. The rest are 'noise'.
     """
-    sites = materialize(sites)
-    points = sites.select("id", "lat", "lng")
-    others = points.withColumnRenamed("id", "neighbor")
+    members = _with_hub(sites, radius_m)
+    surely_core = F.col("hub_size") >= min_sites
     # This list is full for a core site, and for any other site it holds every neighbor.
-    closest = materialize(nearest(points, others, ["id"], "neighbor", radius_m, k=min_sites))
-    cores = closest.where(f"rank = {min_sites}").select("id", "lat", "lng")
+    closest = materialize(
+        nearest(members.where(~surely_core), members.withColumnRenamed("id", "neighbor"), ["id"], "neighbor", radius_m, min_sites)
+    )
+    full_lists = closest.where(f"rank = {min_sites}").select("id")
+    cores = materialize(members.where(surely_core).union(members.join(full_lists, "id").select(members.columns)).select("id", "lat", "lng"))
 
     components = connected_components(proximity_edges(cores, radius_m)).withColumnRenamed("node", "id")
-    groups = lookup(cores, components, "id", "left").selectExpr("id", "coalesce(component, id) AS group_id")
-    offers = lookup(closest, groups.withColumnRenamed("id", "neighbor"), "neighbor")
-    claims = groups.selectExpr("id", "group_id", "'core' AS role", "0 AS rank").unionByName(
-        offers.selectExpr("id", "group_id", "'border' AS role", "rank")
-    )
-    memberships = first_per_key(claims, ["id"], ["rank"]).drop("rank")
-    return sites.join(memberships, "id", "left").fillna({"role": "noise"})
+    groups = cores.join(components, "id", "left").selectExpr("id", "coalesce(component, id) AS group_id")
+    offers = groups.withColumnRenamed("id", "neighbor").join(closest.join(full_lists, "id", "left_anti"), "neighbor")
+    borders = first_per_key(offers, ["id"], ["rank"]).selectExpr("id", "group_id", "'border' AS role")
+    memberships = groups.withColumn("role", F.lit("core")).unionByName(borders)
+    return members.select(sites.columns).join(memberships, "id", "left").fillna({"role": "noise"})
+
+
+def _with_hub(points: DataFrame, radius_m: int, on: Sequence[str] = ()) -> DataFrame:
+    """Add each point's ``hub`` and the ``hub_size``."""
+    edge = chord_limit(radius_m) / math.sqrt(3)
+    steps = {f"_{axis}": F.expr(f"floor(_at.{axis} / {edge}D)") for axis in "xyz"}
+    placed = points.withColumn("_at", position()).withColumns(steps)
+    hubs = placed.groupBy(*on, *steps).agg(F.min("id").alias("hub"), F.count("*").alias("hub_size"))
+    return materialize(lookup(placed, hubs, [*on, *steps]).select(*points.columns, "hub", "hub_size"))

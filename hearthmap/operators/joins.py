@@ -1,7 +1,7 @@
 """Joins that hold up when one key has a large share of the rows.
 
-None of them forces a broadcast. Spark broadcasts a side when its size is under the session's
-threshold, and shuffles otherwise.
+A side is broadcast only when its size is known to be small, and shuffled otherwise. Mostly that is
+left to Spark, which compares file and shuffle sizes with the session's threshold.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from hearthmap.functions.text import grams
 # A list of at most this many rows may be built into a plan as a constant.
 INLINE_ROWS = 256
 
+# The most that is broadcast on the strength of a measurement, and what a row is reckoned at besides its texts.
+BROADCAST_BYTES = 48 * 2**20
+ROW_BYTES = 64
+
 # A term is looked up by this many of its first characters.
 ANCHOR_LENGTH = 3
 
@@ -39,6 +43,14 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def by_size(table: DataFrame, measured_bytes: int | None) -> DataFrame:
+    """Mark a join side for broadcast if its measured size allows that, and for a shuffle otherwise.
+
+    This is for joins with exploded rows, which Spark judges by their size before the explode.
+    """
+    return table.hint("broadcast" if (measured_bytes or 0) <= BROADCAST_BYTES else "merge")
+
+
 def inline_rows(table: DataFrame, limit: int = INLINE_ROWS) -> list[Row] | None:
     """All rows of a short table, or None if it has more than ``limit``."""
     rows = table.take(limit + 1)
@@ -65,9 +77,9 @@ def containing(rows: DataFrame, terms: DataFrame, text: str, term: str, on: Sequ
     A text only meets the terms whose first characters it holds, which makes this an equi-join.
     """
     anchored = terms.where(f"{term} IS NOT NULL").withColumn("_anchor", F.substring(term, 1, ANCHOR_LENGTH))
-    lengths = anchored.agg(F.collect_set(F.length("_anchor"))).first()[0] or [ANCHOR_LENGTH]
-    anchors = F.concat(*(grams(text, length) for length in sorted(lengths)))
-    pairs = lookup(rows.withColumn("_anchor", F.explode(anchors)), anchored, [*on, "_anchor"])
+    lengths, size = anchored.agg(F.collect_set(F.length("_anchor")), F.sum(F.octet_length(term) + ROW_BYTES)).first()
+    anchors = F.concat(*(grams(text, length) for length in sorted(lengths) or [ANCHOR_LENGTH]))
+    pairs = lookup(rows.withColumn("_anchor", F.explode(anchors)), by_size(anchored, size), [*on, "_anchor"])
     return pairs.where(F.contains(text, term)).drop("_anchor")
 
 

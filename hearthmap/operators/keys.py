@@ -60,8 +60,10 @@ def insert_ignore_duplicates(
     ``key`` and ``order`` together tell its rows apart.
     """
     apart = {f"_own_{column}": F.when(~has_key(key), F.col(column)) for column in order}
-    firsts = first_per_key(batch.withColumns(apart), [*key, *apart], order).drop(*apart)
-    return with_new_ids(unstored(firsts, target, key), target, "id", [*key, *order])
+    taken = target.where(has_key(key)).select(*key, F.lit(True).alias("_stored"))
+    claims = batch.withColumns(apart).unionByName(taken, allowMissingColumns=True)
+    winners = first_per_key(claims, [*key, *apart], [F.desc("_stored"), *order])
+    return with_new_ids(winners.where("_stored IS NULL").select(batch.columns), target, "id", [*key, *order])
 
 
 def with_new_ids(rows: DataFrame, target: DataFrame, id_column: str, identity: Sequence[str]) -> DataFrame:

@@ -60,7 +60,7 @@ def shortlist(
     )
     deepest, any_common = vocabulary.selectExpr("coalesce(max(deepest), 1)", "any(is_common)").first()
     if not any_common:
-        pairs = lookup(across_cores(asked, "terms"), held, "word")
+        pairs = _meet(asked, held, "word")
         return pairs.groupBy("terms", "depth", *tie_order).agg(F.count("*").cast("int").alias("score")), deepest
 
     queries = _with_word_lists(asked, vocabulary, ["terms", "depth"])
@@ -71,7 +71,7 @@ def shortlist(
 def _with_word_lists(postings: DataFrame, vocabulary: DataFrame, owner: Sequence[str]) -> DataFrame:
     """One row per owner with the ``rare`` and the ``common`` words that it shares with the other side."""
     return materialize(
-        lookup(postings, vocabulary, "word")
+        lookup(postings, vocabulary, "word", "left")
         .groupBy(*owner)
         .agg(
             F.expr("collect_list(word) FILTER (WHERE NOT is_common) AS rare"),
@@ -107,19 +107,25 @@ def _score_shortlists(
         return rows.select(*tie_order, F.concat("rare", "common").alias("held"), F.explode(lists).alias("list"))
 
     def first_of(rows: DataFrame, key: str) -> DataFrame:
-        return top_k(rows, [key], tie_order, min(depth, MAP_SIDE_RANKS)).drop("rank")
+        return top_k(rows, [key], tie_order, min(depth, MAP_SIDE_RANKS))
 
     by_common_word = F.when(few_words, _lists("rest:", "common")).otherwise(_lists("all:", "common"))
-    whole_lists = filed(documents, F.concat(_lists("all:", "rare"), by_common_word))
+    whole_lists = filed(documents, F.concat(_lists("all:", "rare"), by_common_word)).withColumn("rank", F.lit(0))
     contenders = first_of(documents.where(few_words), "common")
     best_lists = first_of(filed(contenders, _lists("best:", _combinations("common"))), "list")
     return (
-        lookup(across_cores(reads, "terms"), whole_lists.union(best_lists), "list")
+        _meet(reads, whole_lists.union(best_lists), "list")
+        .where("rank <= depth")
         .select("terms", "depth", *tie_order, F.size(F.array_intersect("asked", "held")).alias("score"))
         .distinct()
     )
 
 
+def _meet(queries: DataFrame, documents: DataFrame, key: str) -> DataFrame:
+    """Join by a shuffle. Both sides are exploded, so either is larger than Spark would take it to be."""
+    return lookup(queries, documents.hint("merge"), key)
+
+
 def _lists(mark: str, names: Column | str) -> Column:
     return F.transform(names, lambda name: F.concat(F.lit(mark), name))
 

@@ -1,7 +1,7 @@
 """Searches within a distance on the globe: the nearest sites, how many there are, and whether any.
 
-*Probes* ask and *sites* are found; both have located ``lat`` and ``lng`` columns. Space is cut
-into cubes as wide as the search circle, so a probe visits eight cubes, and neither the 180th
+*Probes* ask and *sites* are found; both have located ``lat`` and ``lng`` columns. Space is cut into
+cubes at least as wide as the search circle, so a probe visits at most eight, and neither the 180th
 meridian nor the poles are special. The sites of a cube travel together as one row. A cube with too
 many is split, as often as it takes, and a probe follows only the parts that can change its answer.
 A dense downtown therefore never turns into all pairs of its points, and the results stay exact.
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.functions.geo import chord, chord_limit, position, surface_m
-from hearthmap.operators.joins import across_cores, lookup
+from hearthmap.operators.joins import ROW_BYTES, across_cores, by_size, lookup
 from hearthmap.operators.ranking import top_k
 from hearthmap.scratch import materialize
 
@@ -29,11 +29,14 @@ from hearthmap.scratch import materialize
 CUBE_SITES = 768
 SPLIT = 4
 
+# Cubes start out at least this wide, since measuring a site costs far less than visiting another cube.
+FIRST_EDGE_M = 1000.0
+
 # Space is not cut finer than this. Sites that are still too many are dealt out by hash.
 SMALLEST_EDGE_M = 1.0
 
-# Per wanted neighbor, this many sites of a cube are measured first to rule out most of the others.
-TRIAL_SITES = 24
+# Per wanted neighbor, this many sites of a crowded cube are measured to rule out most of its parts.
+TRIAL_SITES = 16
 
 # Lines that differ by less than this may round to the same whole metres, and so tie.
 TIE_SLACK_M = 1.001
@@ -41,6 +44,8 @@ TIE_SLACK_M = 1.001
 # An allowance for floating-point error in the extent of a group of sites.
 EXTENT_SLACK_M = 0.001
 
+AXES = ("x", "y", "z")
+
 
 def nearest(
     probes: DataFrame,
@@ -49,6 +54,7 @@ def nearest(
     site_id: str,
     radius_m: int,
     k: int = 1,
+    *,
     on: Sequence[str] = (),
     per: Sequence[str] = (),
     traits: Sequence[str] = (),
@@ -58,28 +64,28 @@ def nearest(
     """Each probe's ``k`` nearest sites within the radius, ties going to the lowest ``site_id``.
 
     ``key`` tells the probes apart. ``accept`` receives a site as a struct with its ``traits``
-    columns and says whether it counts for the probe. Gives the probe's columns, ``per``,
-    ``site_id``, ``distance_m`` and ``rank``; a probe that finds nothing gives no row.
+    columns and says whether it counts for the probe. Gives ``key``, ``per``, ``site_id``,
+    ``distance_m`` and ``rank``; a probe that finds nothing gives no row.
     """
-    accept = accept or (lambda site: F.lit(True))
 
-    def tighten(visits: DataFrame) -> DataFrame:
-        trial = F.filter(F.slice("_sites", 1, TRIAL_SITES * k), accept)
-        kth_best = F.get(F.sort_array(F.transform(trial, _line_to)), k - 1)
-        return visits.withColumn("_reach", F.least("_reach", kth_best + TIE_SLACK_M))
+    def merge(crowd: DataFrame, spot: Sequence[str]) -> DataFrame:
+        return top_k(crowd, [*spot, *traits], [site_id], k).drop("rank")
 
     def descend(visits: DataFrame) -> tuple[DataFrame, None]:
-        return _parts_in_reach(tighten(visits)), None
-
-    # Of the sites that no probe can tell apart, only the first k can ever be an answer.
-    contenders = top_k(sites, [*on, *per, *traits, "lat", "lng"], [site_id], k)
-    search = _Search(radius_m, on, per, [site_id, *traits], cube_sites)
-    found = (
-        _sites_in_reach(tighten(search.visit(across_cores(probes, *key), contenders, descend)))
-        .where(accept(F.col("_site")))
-        .select(*probes.columns, *per, f"_site.{site_id}", surface_m(F.col("_line")).alias("distance_m"))
-    )
-    return top_k(found, [*key, *per], ["distance_m", site_id], k)
+        trial = F.slice("_sites", 1, TRIAL_SITES * k)
+        lines = F.transform(F.filter(trial, accept) if accept else trial, _line_to)
+        reach = F.least("_reach", F.get(F.sort_array(lines), k - 1) + TIE_SLACK_M)
+        return _parts_in_reach(visits.withColumn("_reach", reach)), None
+
+    search = _Search(radius_m, on, per, [site_id, *traits], cube_sites, merge, descend, TRIAL_SITES * k)
+    found = _sites_in_reach(search.visit(across_cores(probes, *key), sites))
+    found = found.where(accept(F.col("_site"))) if accept else found
+    found = found.withColumns({site_id: F.col(f"_site.{site_id}"), "distance_m": surface_m(F.col("_line"))})
+    if k == 1:
+        # A cube lists its sites by id, so one number orders them, and they can be reduced without a sort.
+        best = F.min_by(site_id, F.col("distance_m") * cube_sites + F.col("_turn")).alias(site_id)
+        found = found.groupBy(*key, *per, "_cube").agg(best, F.min("distance_m").alias("distance_m"))
+    return top_k(found.select(*key, *per, site_id, "distance_m"), [*key, *per], ["distance_m", site_id], k)
 
 
 def count_within(
@@ -88,6 +94,7 @@ def count_within(
     key: Sequence[str],
     radii_m: Sequence[int],
     score: str,
+    *,
     per: Sequence[str] = (),
     cube_sites: int = CUBE_SITES,
 ) -> DataFrame:
@@ -97,21 +104,21 @@ def count_within(
     nothing gives no row. A part of a crowded cube that no circle cuts is counted without being opened.
     """
     limits = {radius: chord_limit(radius) for radius in radii_m}
-    is_cut = F.expr(" OR ".join(f"abs(_line - {limit}D) <= _part.extent" for limit in limits.values()))
+    totals = [F.sum("weight").alias("weight"), F.max(score).alias(score)]
+
+    def merge(crowd: DataFrame, spot: Sequence[str]) -> DataFrame:
+        return crowd.groupBy(*spot).agg(*totals)
 
     def descend(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
         parts = _parts_in_reach(visits)
-        as_one_site = F.array(F.struct("_part.x", "_part.y", "_part.z", "_part.weight", f"_part.{score}"))
+        is_cut = F.expr(" OR ".join(f"abs(_line - {limit}D) <= _part.ball.extent" for limit in limits.values()))
+        as_one_site = F.array(F.struct("_part.weight", f"_part.{score}", *(f"_part.ball.{axis}" for axis in AXES)))
         return parts.where(is_cut), parts.where(~is_cut).withColumn("_sites", as_one_site)
 
-    best = F.max(score).alias(score)
-    points = sites.groupBy(*per, "lat", "lng").agg(F.count("*").alias("weight"), best)
-    search = _Search(max(radii_m), (), per, ["weight", score], cube_sites, [F.sum("weight").alias("weight"), best])
-    counts = [
-        F.expr(f"sum(if(_line < {limit}D, _site.weight, 0)) AS within_{radius}m") for radius, limit in limits.items()
-    ]
-    found = _sites_in_reach(search.visit(across_cores(probes.select(*key, "lat", "lng"), *key), points, descend))
-    return found.groupBy(*key, *per).agg(*counts, F.max(f"_site.{score}").alias(score))
+    search = _Search(max(radii_m), (), per, ["weight", score], cube_sites, merge, descend, totals=totals)
+    visits = search.visit(across_cores(probes, *key), sites.withColumn("weight", F.lit(1).cast("bigint")))
+    counts = (F.expr(f"sum(if(_line < {limit}D, _site.weight, 0)) AS within_{r}m") for r, limit in limits.items())
+    return _sites_in_reach(visits).groupBy(*key, *per).agg(*counts, F.max(f"_site.{score}").alias(score))
 
 
 def any_within(
@@ -119,129 +126,153 @@ def any_within(
     sites: DataFrame,
     key: Sequence[str],
     radius_m: int,
+    *,
     on: Sequence[str] = (),
     per: Sequence[str] = (),
     cube_sites: int = CUBE_SITES,
 ) -> DataFrame:
     """The distinct (``key``, ``per``) for which a probe with that key has such a site within the radius."""
 
+    def merge(crowd: DataFrame, spot: Sequence[str]) -> DataFrame:
+        return crowd.select(*spot).distinct()
+
     def descend(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
-        answered = F.exists("_sites", lambda site: _line_to(site) < F.col("_reach"))
+        answered = F.exists("_sites", _is_in_reach)
         # Once a site is known to be in reach, the probe's own position stands in for it.
         return _parts_in_reach(visits.where(~answered)), visits.where(answered).withColumn("_sites", F.array("_at"))
 
-    points = sites.select(*on, *per, "lat", "lng").distinct()
-    visits = _Search(radius_m, on, per, (), cube_sites).visit(across_cores(probes, "lat", "lng"), points, descend)
-    return _sites_in_reach(visits).select(*key, *per).distinct()
+    search = _Search(radius_m, on, per, (), cube_sites, merge, descend, TRIAL_SITES)
+    visits = search.visit(across_cores(probes, "lat", "lng"), sites)
+    first = F.get("_sites", 0)
+    enough = F.when(_is_in_reach(first), F.array(first)).otherwise(F.col("_sites"))
+    return _sites_in_reach(visits.withColumn("_sites", enough)).select(*key, *per).distinct()
 
 
-def cube_of(point: str, edge_m: float) -> Column:
-    """The id of the cube that holds the position in the column ``point``.
+def cube_of(point: str, radius_m: int) -> Column:
+    """The id of the cube that holds the position in the column ``point``, for searches of that radius.
 
     Ids are hashes. Two cubes with one id only make for a few more candidates, which are all measured.
     """
-    return F.expr(_cube_id(point, edge_m, (0, 0, 0)))
-
+    return F.expr(_cube_id([f"{point}.{axis}" for axis in AXES], _first_edge(radius_m)))
 
-def cubes_around(point: str, edge_m: float) -> Column:
-    """The ids of the eight cubes that hold everything within half an edge of the position."""
-    return F.expr(f"array({', '.join(_cube_id(point, edge_m, shift) for shift in product((-0.5, 0.5), repeat=3))})")
 
-
-def cube_edge(radius_m: int) -> float:
-    """The edge at which ``cubes_around`` covers a search circle."""
-    return 2.0 * (radius_m + 1)
+def cubes_around(point: str, radius_m: int) -> Column:
+    """The ids of the cubes that hold everything within the radius of the position."""
+    corners = product(*([f"({point}.{axis} {sign} {radius_m + 1})" for sign in "-+"] for axis in AXES))
+    return F.expr(f"array_distinct(array({', '.join(_cube_id(corner, _first_edge(radius_m)) for corner in corners)}))")
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The descent that all searches share. ``fields`` travel with a site and ``totals`` with a part."""
+    """The descent into crowded cubes that all searches share.
+
+    ``fields`` travel with each site, and ``totals`` with each part of a crowded cube. ``merge`` reduces
+    the sites of a crowd that agree in the given columns, which put them on one spot. ``descend`` sees
+    the visits to crowded cubes, with ``sample`` of their ``_sites`` and with their ``_parts``. It
+    returns the ``_part`` rows to follow, and the visits that it has settled itself, if any.
+    """
 
     radius_m: int
     on: Sequence[str]
     per: Sequence[str]
     fields: Sequence[str]
     cube_sites: int
+    merge: Callable[[DataFrame, Sequence[str]], DataFrame]
+    descend: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]]
+    sample: int = 0
     totals: Sequence[Column] = ()
 
-    def visit(
-        self, probes: DataFrame, sites: DataFrame, descend: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]]
-    ) -> DataFrame:
-        """Pair the probes with the lists of ``_sites`` that they have to measure.
+    @property
+    def cube_key(self) -> list[str]:
+        return [*self.on, *self.per, "_cube"]
 
-        ``descend`` sees the visits to crowded cubes, where ``_sites`` is a sample and ``_parts`` the
-        cube's parts. It returns the ``_part`` rows to follow, and the visits it has settled itself, if any.
-        """
+    def visit(self, probes: DataFrame, sites: DataFrame) -> DataFrame:
+        """Pair the probes with the lists of ``_sites`` that they have to measure."""
         asking = [*probes.columns, "_at", "_reach", *self.per]
-        cube_key = [*self.on, *self.per, "_cube"]
         frontier = probes.withColumns({"_at": position(), "_reach": F.lit(chord_limit(self.radius_m))})
-        frontier = frontier.withColumn("_cube", F.explode(cubes_around("_at", cube_edge(self.radius_m))))
-        sites = sites.withColumn("_at", position()).select(
-            *self.on, *self.per, F.struct("_at.*", *self.fields).alias("_site")
-        )
+        frontier = frontier.withColumn("_cube", F.explode(cubes_around("_at", self.radius_m)))
+        sites = sites.withColumn("_at", position()).select(*self.on, *self.per, *self.fields, "_at.*")
 
         settled = []
         for level in count():
             sites = sites.withColumn("_cube", self._cube_at(level))
-            cubes = self._pack(sites, cube_key)
-            meet_on = cube_key if level else [*self.on, "_cube"]
-            settled.append(lookup(frontier, cubes.where("NOT _crowded"), meet_on))
-            crowded = cubes.where("_crowded")
-            if crowded.isEmpty():
+            cubes = self._pack(sites)
+            meet_on = self.cube_key if level else [*self.on, "_cube"]
+            crowds, size = cubes.agg(F.count_if("_crowded"), F.sum(self._bytes())).first()
+            visits = lookup(frontier, by_size(cubes.where("NOT _crowded"), size), meet_on)
+            settled.append(visits.where(_line_to(F.col("_ball")) - F.col("_ball.extent") < F.col("_reach")))
+            if not crowds:
                 break
-            sites = materialize(lookup(sites, crowded, cube_key, "left_semi"))
-            split = materialize(crowded.join(self._parts(sites, cube_key, level + 1), cube_key))
+
+            crowded = cubes.where("_crowded")
+            sites = lookup(sites, crowded, self.cube_key, "left_semi")
+            sites = materialize(sites if level else self.merge(sites, [*self.cube_key, *AXES]))
             if level:
-                frontier = materialize(lookup(frontier, crowded, cube_key, "left_semi"))
-            followed, closed = descend(lookup(frontier, split, meet_on))
+                frontier = materialize(lookup(frontier, crowded, self.cube_key, "left_semi"))
+            split = materialize(crowded.join(self._parts(sites, level + 1), self.cube_key))
+            split = by_size(split, size + crowds * SPLIT ** len(AXES) * ROW_BYTES)
+            followed, closed = self.descend(lookup(frontier, split, meet_on))
             frontier = followed.select(*asking, F.col("_part.cube").alias("_cube"))
             if closed is not None:
                 settled.append(closed)
-        return reduce(DataFrame.union, (visits.select(*asking, "_sites") for visits in settled))
+        return reduce(DataFrame.union, (visits.select(*asking, "_cube", "_sites") for visits in settled))
+
+    def _bytes(self) -> Column:
+        return F.octet_length(F.concat_ws("", *self.cube_key)) + (F.size("_sites") + 2) * ROW_BYTES
 
     def _cube_at(self, level: int) -> Column:
-        edge = cube_edge(self.radius_m) / SPLIT**level
-        shares = 1
+        edge, shares = _first_edge(self.radius_m) / SPLIT**level, 1
         while edge < SMALLEST_EDGE_M:
-            edge, shares = edge * SPLIT, shares * SPLIT**3
-        cube = cube_of("_site", edge)
-        return cube if shares == 1 else F.xxhash64(cube, F.pmod(F.xxhash64("_site"), F.lit(shares)))
-
-    def _pack(self, sites: DataFrame, cube_key: Sequence[str]) -> DataFrame:
-        """One row per cube with all its ``_sites`` or, if it is ``_crowded``, a sample of them."""
+            edge, shares = edge * SPLIT, shares * SPLIT ** len(AXES)
+        cube = F.expr(_cube_id(AXES, edge))
+        return cube if shares == 1 else F.xxhash64(cube, F.pmod(F.xxhash64(*self.fields, *AXES), F.lit(shares)))
+
+    def _pack(self, sites: DataFrame) -> DataFrame:
+        """One row per cube: its sorted ``_sites`` and the ``_ball`` around them or, if it is ``_crowded``, a sample."""
+        site = F.struct(*self.fields, *AXES)
+        drawn = top_k(sites.withColumn("_draw", F.xxhash64(site)), self.cube_key, ["_draw"], self.cube_sites + 1)
+        crowded = F.count("*") > self.cube_sites
+        sample = F.collect_list(F.when(F.col("rank") <= self.sample, site))
+        listed = F.when(crowded, sample).otherwise(F.sort_array(F.collect_list(site)))
         return materialize(
-            top_k(sites.withColumn("_draw", F.xxhash64("_site")), cube_key, ["_draw"], self.cube_sites + 1)
-            .groupBy(*cube_key)
-            .agg(F.collect_list("_site").alias("_sites"), (F.count("*") > self.cube_sites).alias("_crowded"))
+            drawn.groupBy(self.cube_key).agg(listed.alias("_sites"), _ball().alias("_ball"), crowded.alias("_crowded"))
         )
 
-    def _parts(self, sites: DataFrame, cube_key: Sequence[str], level: int) -> DataFrame:
-        """One row per cube with its occupied ``_parts``, each as a ball around its sites."""
-        middle = [F.expr(f"(min(_site.{axis}) + max(_site.{axis})) / 2 AS {axis}") for axis in "xyz"]
-        diagonal = " + ".join(f"pow(max(_site.{axis}) - min(_site.{axis}), 2)" for axis in "xyz")
-        parts = (
-            sites.select("*", *(f"_site.{field}" for field in self.fields))
-            .groupBy(*cube_key, self._cube_at(level).alias("cube"))
-            .agg(*middle, F.expr(f"sqrt({diagonal}) / 2 + {EXTENT_SLACK_M}D AS extent"), *self.totals)
-        )
-        part = F.struct(*(column for column in parts.columns if column not in cube_key))
-        return parts.groupBy(*cube_key).agg(F.collect_list(part).alias("_parts"))
+    def _parts(self, sites: DataFrame, level: int) -> DataFrame:
+        """One row per cube with its occupied ``_parts``, which are the cubes of the next level."""
+        parts = sites.groupBy(*self.cube_key, self._cube_at(level).alias("cube")).agg(_ball().alias("ball"), *self.totals)
+        part = F.struct(*(column for column in parts.columns if column not in self.cube_key))
+        return parts.groupBy(self.cube_key).agg(F.collect_list(part).alias("_parts"))
+
 
+def _first_edge(radius_m: int) -> float:
+    return max(2.0 * (radius_m + 2), FIRST_EDGE_M)
 
-def _cube_id(point: str, edge_m: float, shift: Sequence[float]) -> str:
-    steps = (f"floor({point}.{axis} / {edge_m}D + {by}D)" for axis, by in zip("xyz", shift, strict=True))
-    return f"xxhash64({', '.join(steps)})"
+
+def _cube_id(coordinates: Sequence[str], edge_m: float) -> str:
+    return f"xxhash64({', '.join(f'floor({coordinate} / {edge_m}D)' for coordinate in coordinates)})"
+
+
+def _ball() -> Column:
+    """The aggregate that gives a center, and the ``extent`` around it within which all of a group's sites lie."""
+    center = ", ".join(f"(min({axis}) + max({axis})) / 2 AS {axis}" for axis in AXES)
+    diagonal = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in AXES)
+    return F.expr(f"struct({center}, sqrt({diagonal}) / 2 + {EXTENT_SLACK_M}D AS extent)")
 
 
 def _line_to(target: Column) -> Column:
     return chord(F.col("_at"), target)
 
 
+def _is_in_reach(site: Column) -> Column:
+    return _line_to(site) < F.col("_reach")
+
+
 def _parts_in_reach(visits: DataFrame) -> DataFrame:
-    parts = visits.withColumn("_part", F.explode("_parts")).withColumn("_line", _line_to(F.col("_part")))
-    return parts.where("_line - _part.extent < _reach")
+    parts = visits.withColumn("_part", F.explode_outer("_parts")).withColumn("_line", _line_to(F.col("_part.ball")))
+    return parts.where("_line - _part.ball.extent < _reach")
 
 
 def _sites_in_reach(visits: DataFrame) -> DataFrame:
-    sites = visits.withColumn("_site", F.explode("_sites")).withColumn("_line", _line_to(F.col("_site")))
-    return sites.where("_line < _reach")
+    sites = visits.select("*", F.posexplode_outer("_sites").alias("_turn", "_site"))
+    return sites.withColumn("_line", _line_to(F.col("_site"))).where("_line < _reach")

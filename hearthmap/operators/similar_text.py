@@ -5,10 +5,16 @@ so the first trigram they share comes early in both, and only texts with such a
 compared (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007). In a large group
 even a text's rarest trigrams can be widespread. The join is then on the first three shared
 trigrams together, which are early in both texts for the same reason.
+
+Any fixed order gives the exact result, so how rare a trigram is only needs to be estimated. Most
+candidates are then ruled out by a 64-bit fingerprint, in which each trigram flips one bit: two
+fingerprints differ in no more bits than their sets differ in trigrams.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +24,15 @@ from hearthmap.scratch import materialize
 
 GRAM_SIZE = 3
 
-# A trigram in more texts of its group than this is not joined on alone.
-RARE_GRAM_TEXTS = 48
+# Trigrams are counted in this many hash buckets, in parts of this many texts.
+GRAM_BUCKETS = 2**14
+PARTS = 100_000
+
+# A trigram's sort key is its count followed by this many bits of its hash.
+HASH_BITS = 40
+
+# A trigram that is expected in more texts of its group than this is not joined on alone.
+RARE_GRAM_TEXTS = 200
 
 # Texts with more trigrams than this have too many threesomes, and are joined on single trigrams.
 SHORT_TEXT_GRAMS = 48
@@ -36,55 +49,68 @@ def similar_texts(
     Gives ``group``, ``text_a``, ``text_b`` (the later by code point) and ``similarity``.
     """
     texts = rows.selectExpr(group, f"{text} AS text").where(f"{group} IS NOT NULL AND length(text) >= {GRAM_SIZE}")
-    held = across_cores(texts.distinct(), group, "text").withColumn("gram", F.explode(grams("text", GRAM_SIZE)))
-    spread = held.groupBy(group, "gram").agg(F.count("*").alias("texts"))
+    texts = materialize(across_cores(texts.distinct(), group, "text").withColumn("grams", grams("text", GRAM_SIZE)))
+    rarity = texts.groupBy(group).agg((rare_gram_texts * PARTS / F.count("*")).alias("rare_up_to"))
     ordered = materialize(
-        lookup(held, spread, [group, "gram"])
-        .groupBy(group, "text")
-        .agg(F.sort_array(F.collect_list(F.struct("texts", "gram"))).alias("entries"))
-        .selectExpr(group, "text", "entries.gram AS grams", "entries.texts AS spread", "size(entries) AS size")
+        lookup(texts, rarity, group, "left")
+        .select(group, "text", "rare_up_to", F.size("grams").alias("size"), _rarest_first(texts).alias("keys"))
+        .withColumn("bits", F.expr("aggregate(keys, 0L, (bits, key) -> bits ^ (1L << int(key % 64)))"))
     )
 
+    def side(name: str, shared: float, smallest_pair: str) -> DataFrame:
+        signed = ordered.withColumn("signature", F.explode(_signatures(shared, smallest_pair, threshold)))
+        return signed.selectExpr(group, "signature", f"text AS {name}", f"size AS {name}_size", f"bits AS {name}_bits")
+
     # In a pair, the smaller set can spare fewer of its trigrams than the larger one.
-    def side(name: str, shared: float, partner_sizes: tuple[str, str]) -> DataFrame:
-        signatures = _signatures(shared, partner_sizes, threshold, rare_gram_texts)
-        signed = across_cores(ordered, "text").withColumn("signature", F.explode(signatures))
-        return signed.selectExpr(group, "signature", f"text AS {name}", f"size AS {name}_size")
-
-    smaller = side("small", 2 * threshold / (1 + threshold), ("size", "size"))
-    larger = side("large", threshold, (f"ceil({threshold} * size - {ROUNDING})", "size"))
-    candidates = (
-        lookup(larger, smaller, [group, "signature"])
-        .where(f"small_size >= {threshold} * large_size - {ROUNDING}")
+    smaller = side("small", 2 * threshold / (1 + threshold), "size")
+    larger = side("large", threshold, f"ceil({threshold}D * size - {ROUNDING})")
+    unshared = (1 - threshold) / (1 + threshold)
+    a, b = grams("text_a", GRAM_SIZE), grams("text_b", GRAM_SIZE)
+    return (
+        larger.join(smaller.hint("merge"), ["signature", group])
+        .where(f"bit_count(small_bits ^ large_bits) <= {unshared}D * (small_size + large_size) + {ROUNDING}")
+        .where(f"small_size >= {threshold}D * large_size - {ROUNDING}")
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .selectExpr(group, "least(small, large) AS text_a", "greatest(small, large) AS text_b")
-        .distinct()
+        .groupBy(group, F.least("small", "large").alias("text_a"), F.greatest("small", "large").alias("text_b"))
+        .agg(F.max(F.expr("small_size + large_size")).alias("sizes"))
+        .withColumn("shared", F.size(F.array_intersect(a, b)))
+        .selectExpr(group, "text_a", "text_b", "shared / (sizes - shared) AS similarity")
+        .where(F.col("similarity") >= threshold)
     )
-    for end in "ab":
-        sets = ordered.selectExpr(group, f"text AS text_{end}", f"grams AS grams_{end}")
-        candidates = lookup(candidates, sets, [group, f"text_{end}"])
-    similarity = F.expr("size(array_intersect(grams_a, grams_b)) / size(array_union(grams_a, grams_b))")
-    pairs = candidates.select(group, "text_a", "text_b", similarity.alias("similarity"))
-    return pairs.where(F.col("similarity") >= threshold)
 
 
-def _signatures(shared: float, partner_sizes: tuple[str, str], threshold: float, rare_gram_texts: int) -> Column:
-    """What a text is joined on, if it shares at least that part of its trigrams with a partner.
+def _rarest_first(texts: DataFrame) -> Column:
+    """The expression that turns ``grams`` into sort keys in rising order."""
+
+    def bucket(gram: Column | str) -> Column:
+        return F.pmod(F.hash(gram), F.lit(GRAM_BUCKETS))
+
+    counted = texts.select(F.explode("grams").alias("gram")).groupBy(bucket("gram")).count()
+    counts, total = dict(counted.collect()), max(texts.count(), 1)
+    shares = [min(-(-counts.get(index, 0) * PARTS // total), PARTS) for index in range(GRAM_BUCKETS)]
+    table = F.from_json(F.lit(json.dumps(shares)), "array<bigint>")
+
+    def sort_key(gram: Column) -> Column:
+        return F.shiftleft(F.get(table, bucket(gram)), HASH_BITS) + F.shiftrightunsigned(F.xxhash64(gram), 64 - HASH_BITS)
+
+    return F.sort_array(F.transform("grams", sort_key))
+
+
+def _signatures(shared: float, smallest_pair: str, threshold: float) -> Column:
+    """What a text is joined on, given that it shares at least that part of its trigrams with any partner.
 
-    The pair's smaller set decides whether threesomes are used; its size lies within ``partner_sizes``.
+    A pair's smaller set decides whether threesomes are used. It has from ``smallest_pair`` to ``size`` trigrams.
     """
-    fewest, most = partner_sizes
     shares_three = 2 / threshold + ROUNDING
-    may_use_three = f"({most} > {shares_three} AND {fewest} <= {SHORT_TEXT_GRAMS})"
-    may_use_one = f"({fewest} <= {shares_three} OR {most} > {SHORT_TEXT_GRAMS})"
+    may_use_three = f"(size > {shares_three} AND {smallest_pair} <= {SHORT_TEXT_GRAMS})"
+    may_use_one = f"({smallest_pair} <= {shares_three} OR size > {SHORT_TEXT_GRAMS})"
     spare = f"int(size - ceil({shared}D * size - {ROUNDING}))"
     threesomes = (
-        f"flatten(transform(slice(grams, i + 2, {spare} + 1 - i), (second, j) -> "
-        f"transform(slice(grams, i + j + 3, {spare} + 1 - i - j), third -> xxhash64(first, second, third))))"
+        f"flatten(transform(slice(keys, i + 2, {spare} + 1 - i), (second, j) -> "
+        f"transform(slice(keys, i + j + 3, {spare} + 1 - i - j), third -> xxhash64(first, second, third))))"
     )
-    is_rare = f"spread[i] <= {rare_gram_texts}"
     return F.expr(
-        f"flatten(transform(slice(grams, 1, {spare} + 1), (first, i) -> concat("
-        f"if(spread[i] > 1 AND ({is_rare} OR {may_use_one}), array(xxhash64(first)), array()), "
-        f"if(NOT {is_rare} AND {may_use_three}, {threesomes}, array()))))"
+        f"flatten(transform(slice(keys, 1, {spare} + 1), (first, i) -> "
+        f"if(first >> {HASH_BITS} <= rare_up_to, array(first), "
+        f"concat(if({may_use_one}, array(first), array()), if({may_use_three}, {threesomes}, array())))))"
     )

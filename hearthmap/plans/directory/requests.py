@@ -17,7 +17,7 @@ from hearthmap.operators.directory import (
     well_rated_entries,
 )
 from hearthmap.operators.joins import containing, lookup
-from hearthmap.operators.nearby import cube_edge, cube_of, cubes_around, nearest
+from hearthmap.operators.nearby import cube_of, cubes_around, nearest
 from hearthmap.scratch import materialize
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.responses import business_answers, once_per_request, reply_status
@@ -77,9 +77,8 @@ def best_match_near(spark: SparkSession, data_dir: str, radius_m: int = 5000) ->
         "business_id", "lower(name) AS text", "coordinates.latitude AS lat", "coordinates.longitude AS lng"
     )
 
-    edge = cube_edge(radius_m)
-    asked = probes.withColumn("at", position()).select("term", F.explode(cubes_around("at", edge)).alias("cube"))
-    placed = businesses.where(is_located()).withColumn("at", position()).withColumn("cube", cube_of("at", edge))
+    asked = probes.withColumn("at", position()).select("term", F.explode(cubes_around("at", radius_m)).alias("cube"))
+    placed = businesses.where(is_located()).withColumn("at", position()).withColumn("cube", cube_of("at", radius_m))
     matches = containing(placed, asked.distinct(), "text", "term", on=["cube"])
     best = nearest(probes, matches, ["request_id"], "business_id", radius_m, on=["term"])
 

@@ -40,17 +40,15 @@ def home_comparables(spark: SparkSession, data_dir: str, comparables: int = 5, r
     """
     listings = Inputs(spark, data_dir)["home_listings"].where(is_located()).where("price > 0 AND sqft > 0")
     homes = for_sale(listings).selectExpr("listing_id", "bigint(sqft) AS own_sqft", "lat", "lng")
-    sold = listings.where("mls_status = 'sold'").selectExpr("struct(listing_id, price, sqft) AS sale", "sqft", "lat", "lng")
+    sold = listings.where("mls_status = 'sold'").withColumnRenamed("listing_id", "comparable_id")
 
     def similar_size(site: Column) -> Column:
         return 5 * F.abs(site["sqft"] - F.col("own_sqft")) <= F.col("own_sqft")
 
-    return nearest(homes, sold, ["listing_id"], "sale", radius_m, comparables, traits=["sqft"], accept=similar_size).selectExpr(
-        "listing_id",
-        "rank",
-        "sale.listing_id AS comparable_id",
-        "distance_m",
-        "sale.price / sale.sqft * own_sqft AS implied_price",
+    home = ["listing_id", "own_sqft"]
+    closest = nearest(homes, sold, home, "comparable_id", radius_m, comparables, traits=["sqft"], accept=similar_size)
+    return lookup(closest, sold.select("comparable_id", "price", "sqft"), "comparable_id", "left").selectExpr(
+        "listing_id", "rank", "comparable_id", "distance_m", "price / sqft * own_sqft AS implied_price"
     )
 
 

@@ -21,8 +21,8 @@ def export_place_geojson(spark: SparkSession, data_dir: str, output_dir: str | N
     inputs = Inputs(spark, data_dir)
     places = filter_zip_scope(inputs["places"], inputs["zip_areas"])
     export = Outputs(spark, output_dir).table("place_features", "text")
-    geojson.export_geojson(place_features(places, inputs["markets"], inputs["category_groups"]), export)
-    return geojson.read_geojson(export).selectExpr("market", "id", "* EXCEPT (market, id)")
+    features = place_features(places, inputs["markets"], inputs["category_groups"])
+    return geojson.export_geojson(features, export).selectExpr("market", "id", "* EXCEPT (market, id)")
 
 
 def export_map_tiles(

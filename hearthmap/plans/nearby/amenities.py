@@ -34,11 +34,11 @@ def home_nearest_by_category(spark: SparkSession, data_dir: str, radius_m: int =
     """Find the nearest well-rated grocery, coffee shop, gym and so on for every home for sale."""
     inputs = Inputs(spark, data_dir)
     homes = _homes(inputs)
-    amenities = _amenities(inputs).selectExpr("struct(id, name) AS place", "category", "lat", "lng")
-    closest = nearest(homes, amenities, ["listing_id"], "place", radius_m, per=["category"]).selectExpr(
-        "listing_id", "category", "place.id AS place_id", "place.name AS place_name", "distance_m"
+    closest = nearest(homes, _amenities(inputs), ["listing_id"], "id", radius_m, per=["category"])
+    named = lookup(closest, inputs["places"].select("id", "name"), "id", "left").selectExpr(
+        "listing_id", "category", "id AS place_id", "name AS place_name", "distance_m"
     )
-    return _for_every_category(homes, closest, inputs)
+    return _for_every_category(homes, named, inputs)
 
 
 def home_nearest_key_chains(spark: SparkSession, data_dir: str, radius_m: int = DRIVE_M) -> DataFrame:
@@ -52,8 +52,7 @@ def home_nearest_key_chains(spark: SparkSession, data_dir: str, radius_m: int =
         .selectExpr("id AS place_id", "lat", "lng", "explode(array_distinct(array(chain, name))) AS chain")
     )
     stores = lookup(stores, key_chains.select("chain").distinct(), "chain", "left_semi")
-    closest = nearest(wanted, stores, ["listing_id", "chain"], "place_id", radius_m, on=["chain"])
-    return closest.select("market", "listing_id", "chain", "place_id", "distance_m")
+    return nearest(wanted, stores, ["market", "listing_id", "chain"], "place_id", radius_m, on=["chain"]).drop("rank")
 
 
 def rank_homes_by_amenities(spark: SparkSession, data_dir: str, top: int = 10, radius_m: int = WALK_M) -> DataFrame:

@@ -5,7 +5,7 @@ WITH RECURSIVE sites AS (
     WHERE distance_m <= 100 AND a IN (SELECT site_id FROM sites) AND b IN (SELECT site_id FROM sites)
 ), cores AS (
     SELECT a AS core FROM neighbors GROUP BY a HAVING count(*) >= 5
-), links AS (
+), links AS MATERIALIZED (
     SELECT a, b FROM neighbors WHERE a IN (SELECT core FROM cores) AND b IN (SELECT core FROM cores)
 ), reached(core, origin) AS (
     SELECT a, a FROM links GROUP BY a HAVING min(b) = a

@@ -57,7 +57,7 @@ def discover_unlisted_chains(spark: SparkSession, data_dir: str, one_in: int = 1
     """
     inputs = Inputs(spark, data_dir)
     names = inputs["businesses"].groupBy(match_key("name").alias("name_key")).agg(F.count("*").alias("stores"))
-    matched = infer_chain(names.where("name_key != ''"), inputs["chain_names"], "name_key")
-    unlisted = materialize(matched.where("inferred_chain IS NULL").drop("inferred_chain"))
+    matched = materialize(infer_chain(names, inputs["chain_names"], "name_key"))
+    unlisted = matched.where("name_key != '' AND inferred_chain IS NULL").drop("inferred_chain")
     businesses = unlisted.agg(F.sum("stores")).scalar()
     return unlisted.where((F.col("stores") >= min_stores) & (F.col("stores") * one_in >= businesses))

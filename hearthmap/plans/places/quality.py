@@ -9,6 +9,7 @@ from hearthmap.functions.geo import distance_m, is_located
 from hearthmap.functions.numbers import MAX_RATING
 from hearthmap.functions.text import is_filled
 from hearthmap.operators.joins import lookup
+from hearthmap.operators.markets import with_zip_market
 from hearthmap.operators.nearby import nearest
 from hearthmap.sources.inputs import Inputs
 
@@ -36,9 +37,8 @@ def misfiled_places(spark: SparkSession, data_dir: str, radius_m: int = 25_000)
     """Find places that lie nearer to another zip's center than to that of the zip they were found under."""
     inputs = Inputs(spark, data_dir)
     places = inputs["places"].where(is_located()).selectExpr("id", "zip AS stored_zip", "lat", "lng")
-    centers = inputs["zip_areas"].selectExpr("struct(zip, market) AS area", "lat", "lng")
-    return (
-        nearest(places, centers, ["id"], "area", radius_m)
-        .where("stored_zip IS DISTINCT FROM area.zip")
-        .selectExpr("id", "stored_zip", "area.zip AS nearest_zip", "area.market AS nearest_market", "distance_m")
+    zip_areas = inputs["zip_areas"]
+    closest = nearest(places, zip_areas, ["id", "stored_zip"], "zip", radius_m).where("stored_zip IS DISTINCT FROM zip")
+    return with_zip_market(closest, zip_areas).selectExpr(
+        "id", "stored_zip", "zip AS nearest_zip", "market AS nearest_market", "distance_m"
     )

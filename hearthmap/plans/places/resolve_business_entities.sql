@@ -3,7 +3,7 @@ WITH RECURSIVE clues AS (
         nullif(lower(trim(regexp_replace(name, ' +', ' ', 'g'), ' ')), '') AS name,
         nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS phone
     FROM places
-), links AS (
+), links AS MATERIALIZED (
     SELECT one.id AS a, other.id AS b FROM clues one JOIN clues other USING (url)
     UNION
     SELECT a, b FROM neighboring_places JOIN clues one ON one.id = a JOIN clues other ON other.id = b

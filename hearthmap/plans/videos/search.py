@@ -31,8 +31,9 @@ def answer_video_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A reply without videos is one row with ``pos`` -1.
     """
-    pages = video_answers(normalize_video_requests(Inputs(spark, data_dir).spread("video_pages")))
-    replies = once_per_request(pages.withColumn("reply_status", reply_status(is_filled("q"))))
+    requests, is_valid = normalize_video_requests(Inputs(spark, data_dir).spread("video_pages")), is_filled("q")
+    pages = video_answers(requests.withColumn("body", F.when(is_valid, F.col("body"))))
+    replies = once_per_request(pages.withColumn("reply_status", reply_status(is_valid)))
     reply = ["reply_status", "max_results", "page_token"]
     videos = read_video_pages(replies, "request_id", *reply, "next_page_token", keep_empty=True).fillna({"pos": -1})
     return videos.select("request_id", "pos", *reply, "video_id", "title", "channel", "thumb", "published", "next_page_token")

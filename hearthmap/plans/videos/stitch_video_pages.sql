@@ -1,4 +1,4 @@
-WITH RECURSIVE latest AS (
+WITH RECURSIVE latest AS MATERIALIZED (
     SELECT q, coalesce(page_token, '') AS token, next_page_token, request_id
     FROM video_searches
     WHERE ok AND q <> ''

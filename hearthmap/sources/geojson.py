@@ -56,17 +56,15 @@ def parse_features(rows: DataFrame, properties: Mapping[str, str]) -> DataFrame:
     )
 
 
-def export_geojson(features: DataFrame, export: Table) -> None:
-    """Replace a text table with one folder per market and one feature per line, so no market need fit in memory."""
-    lines = place_feature_texts(features).select("market", "feature")
-    export.replace(lines.hint("rebalance", "market"), partition_by=["market"])
+def export_geojson(features: DataFrame, export: Table) -> DataFrame:
+    """Replace a text table with one folder of features per market, and return them as read back, in flat rows.
 
-
-def read_geojson(export: Table) -> DataFrame:
-    """The exported place features as flat rows."""
+    Each feature is a line of its own, so no market has to fit in memory or be written by one task.
+    """
+    lines = place_feature_texts(features).select("market", "feature").hint("rebalance", "market")
     # The folder of a market whose name is empty reads back as null.
-    lines = export.read("feature string, market string").fillna({"market": ""})
-    return parse_features(lines, PLACE_PROPERTIES).withColumnRenamed("isKey", "is_key")
+    stored = export.replace(lines, partition_by=["market"]).fillna({"market": ""})
+    return parse_features(stored, PLACE_PROPERTIES).withColumnRenamed("isKey", "is_key")
 
 
 def export_tiles(tiled: DataFrame, export: Table) -> None:
