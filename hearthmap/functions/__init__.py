@@ -9,3 +9,11 @@ from pyspark.sql import functions as F
 def as_column(value: Column | str) -> Column:
     """Accept a column or a column's name, as Spark's functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def once(value: Column) -> Column:
+    """Select a costly value such that it is computed once per row.
+
+    Spark copies a plain projection into every filter that reads it, but not a generator's output.
+    """
+    return F.explode(F.array(value))

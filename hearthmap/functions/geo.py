@@ -60,8 +60,12 @@ def chord_limit(radius_m: int) -> float:
 
 def distance_m(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     """The great-circle distance between two points in whole metres; null without both points."""
+    haversine = (
+        f"pow(sin(radians({lat_a} - {lat_b}) / 2), 2) + "
+        f"cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lng_a} - {lng_b}) / 2), 2)"
+    )
     known = F.expr(f"{lat_a} + {lng_a} + {lat_b} + {lng_b} IS NOT NULL")
-    return F.when(known, surface_m(chord(position(lat_a, lng_a), position(lat_b, lng_b))))
+    return F.when(known, F.expr(f"floor({2 * EARTH_RADIUS_M}D * asin(sqrt(least({haversine}, 1))) + 0.5D)"))
 
 
 def map_x(lng: Column | str = "lng") -> Column:

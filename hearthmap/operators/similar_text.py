@@ -18,6 +18,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmap.functions import once
 from hearthmap.functions.text import grams
 from hearthmap.operators.joins import across_cores, lookup
 from hearthmap.scratch import materialize
@@ -73,7 +74,7 @@ def similar_texts(
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .groupBy(group, F.least("small", "large").alias("text_a"), F.greatest("small", "large").alias("text_b"))
         .agg(F.max(F.expr("small_size + large_size")).alias("sizes"))
-        .withColumn("shared", F.size(F.array_intersect(a, b)))
+        .withColumn("shared", once(F.size(F.array_intersect(a, b))))
         .selectExpr(group, "text_a", "text_b", "shared / (sizes - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )

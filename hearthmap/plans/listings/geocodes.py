@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.functions.geo import distance_m, is_located
-from hearthmap.functions.text import is_filled
+from hearthmap.functions.text import is_filled, match_key
 from hearthmap.operators.geocoding import FOUND, geocode_join
 from hearthmap.operators.joins import lookup
+from hearthmap.operators.ranking import first_per_key, latest_page_first
 from hearthmap.sources.inputs import Inputs
+from hearthmap.sources.responses import geocode_answers, read_geocode_hits
+
+# A point farther than this from its zip's center is in another town.
+FAR_M = 50_000
 
 
 def geocode_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,16 +30,38 @@ def geocode_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def geocode_outliers(spark: SparkSession, data_dir: str, far_m: int = 50_000) -> DataFrame:
+def geocode_outliers(spark: SparkSession, data_dir: str, far_m: int = FAR_M) -> DataFrame:
     """Catch incoming listings whose geocode is 'unusable' or 'far' from their zip, before they reach the map."""
     inputs = Inputs(spark, data_dir)
-    centers = inputs["zip_areas"].selectExpr("zip", "lat AS zip_lat", "lng AS zip_lng")
-    feed = lookup(inputs["listing_feed"], centers, "zip")
+    geocoded = geocode_join(_feed_with_centers(inputs), inputs.spread("geocode_pages"))
+    problem = F.when(F.isnull("distance_m"), "unusable").when(F.col("distance_m") > far_m, "far")
     return (
-        geocode_join(feed, inputs.spread("geocode_pages"))
-        .where(F.col("outcome") == FOUND)
-        .withColumn("distance_m", F.when(is_located(), distance_m("lat", "lng", "zip_lat", "zip_lng")))
-        .where(f"distance_m IS NULL OR distance_m > {far_m}")
-        .selectExpr("feed_id", "zip", "lat", "lng", "distance_m", "if(distance_m IS NULL, 'unusable', 'far') AS problem")
-        .distinct()
+        _with_distance(geocoded.where(F.col("outcome") == FOUND))
+        .select("feed_id", "zip", "lat", "lng", "distance_m", problem.alias("problem"))
+        .where("problem IS NOT NULL")
     )
+
+
+def repair_geocodes(spark: SparkSession, data_dir: str, far_m: int = FAR_M) -> DataFrame:
+    """Rescue listings whose geocode is unusable or in the wrong town, without asking the geocoder again.
+
+    The answer that gave the bad point often lists others. The best of these that lies near the
+    listing's zip is proposed, with its ``hit_rank``.
+    """
+    inputs = Inputs(spark, data_dir)
+    answers = geocode_answers(inputs.spread("geocode_pages")).where("size(entries) > 0")
+    latest = first_per_key(answers.withColumn("asked", match_key("q")), ["asked"], latest_page_first())
+    feed = _feed_with_centers(inputs).withColumn("asked", match_key("address"))
+    hits = _with_distance(lookup(feed, read_geocode_hits(latest, "asked", "request_id"), "asked"))
+    best = first_per_key(hits.where(F.col("distance_m") <= far_m), ["feed_id"], ["hit_rank"])
+    return best.where("hit_rank > 0").select("feed_id", "zip", "request_id", "hit_rank", "lat", "lng", "distance_m")
+
+
+def _feed_with_centers(inputs: Inputs) -> DataFrame:
+    centers = inputs["zip_areas"].selectExpr("zip", "lat AS zip_lat", "lng AS zip_lng")
+    return lookup(inputs["listing_feed"].select("feed_id", "zip", "address").distinct(), centers, "zip")
+
+
+def _with_distance(points: DataFrame) -> DataFrame:
+    """Add ``distance_m`` from the zip's center, which is null for a point that is not located."""
+    return points.withColumn("distance_m", F.when(is_located(), distance_m("lat", "lng", "zip_lat", "zip_lng")))

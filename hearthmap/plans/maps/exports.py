@@ -2,27 +2,51 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.functions.geo import is_located, map_x, map_y, tile_index
+from hearthmap.functions.links import DEFAULT_LINKS, Links
 from hearthmap.operators.markets import filter_zip_scope
-from hearthmap.operators.places import place_features
-from hearthmap.sources import geojson
+from hearthmap.operators.places import ALL_CATEGORIES, PAGE_PLACES, cap_rows, filter_category, place_features
+from hearthmap.sources.geojson import export_geojson, export_tiles, feature_collections
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.tables import Outputs
 
 
-def export_place_geojson(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_place_geojson(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, links: Links = DEFAULT_LINKS
+) -> DataFrame:
     """Export every market's places as GeoJSON point features, and return them as read back from the files.
 
     Keeps ``place_features``, with one folder per market; a rerun replaces the earlier export.
     """
     inputs = Inputs(spark, data_dir)
     places = filter_zip_scope(inputs["places"], inputs["zip_areas"])
-    export = Outputs(spark, output_dir).table("place_features", "text")
-    features = place_features(places, inputs["markets"], inputs["category_groups"])
-    return geojson.export_geojson(features, export).selectExpr("market", "id", "* EXCEPT (market, id)")
+    features = place_features(places, inputs["markets"], inputs["category_groups"], links)
+    exported = export_geojson(features, Outputs(spark, output_dir).table("place_features", "json"))
+    return exported.selectExpr("market", "id", "* EXCEPT (market, id)")
+
+
+def page_feature_collections(
+    spark: SparkSession,
+    data_dir: str,
+    category: str = ALL_CATEGORIES,
+    page_places: int = PAGE_PLACES,
+    links: Links = DEFAULT_LINKS,
+) -> DataFrame:
+    """Build the one GeoJSON document that each market's page hands to its map, for a category button.
+
+    It holds the places that the page loads. A market without any gets an empty collection.
+    """
+    inputs = Inputs(spark, data_dir)
+    markets = inputs["markets"]
+    shown = filter_category(cap_rows(filter_zip_scope(inputs["places"], inputs["zip_areas"]), page_places), category)
+    collections = feature_collections(place_features(shown, markets, inputs["category_groups"], links))
+    empty = json.dumps({"type": "FeatureCollection", "features": []}, separators=(",", ":"))
+    return markets.select("market").join(collections, "market", "left").fillna({"feature_count": 0, "geojson": empty})
 
 
 def export_map_tiles(
@@ -39,9 +63,7 @@ def export_map_tiles(
         .withColumn("zoom", F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))))
         .withColumns({"tile_x": tile_index(map_x(), zoom), "tile_y": tile_index(map_y(), zoom)})
     )
-    export = Outputs(spark, output_dir).table("place_tiles")
-    geojson.export_tiles(tiled, export)
-    features = geojson.parse_features(geojson.read_tiles(export), {"id": "bigint"})
+    features = export_tiles(tiled, Outputs(spark, output_dir).table("place_tiles"))
     return features.groupBy("zoom", "tile_x", "tile_y").agg(
         F.count("*").alias("feature_count"),
         F.min("id").alias("min_id"),

@@ -1,30 +1,31 @@
-"""GeoJSON exports: one folder of features per market, and features cut into map tiles."""
+"""GeoJSON exports: features per market, a collection per page, and features cut into map tiles."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.sources.tables import Table
+from hearthmap.functions import once
+from hearthmap.sources.tables import KEEP_NULLS, Table
 
 # The properties of a place's feature, and of the lighter one in a tile.
-PLACE_PROPERTIES = {
-    "id": "bigint",
-    "name": "string",
-    "category": "string",
-    "chain": "string",
-    "rating": "double",
-    "address": "string",
-    "yelp_url": "string",
-    "waymo_url": "string",
-    "redfin_url": "string",
-    "zip": "string",
-    "color": "string",
-    "isKey": "boolean",
-}
-TILE_PROPERTIES = {"id": "bigint", "name": "string", "category": "string"}
+PLACE_PROPERTIES = (
+    "id",
+    "name",
+    "category",
+    "chain",
+    "rating",
+    "address",
+    "yelp_url",
+    "waymo_url",
+    "redfin_url",
+    "zip",
+    "color",
+    "is_key AS isKey",
+)
+TILE_PROPERTIES = ("id", "name", "category")
 
 # Tiles share a folder with all others under the same tile of this zoom.
 REGION_ZOOM = 2
@@ -32,63 +33,64 @@ REGION_ZOOM = 2
 TILE_ROWS = "tile_x bigint, tile_y bigint, feature string, zoom int, region bigint"
 
 
-def point_feature(properties: Mapping[str, str]) -> Column:
-    """A row as the JSON text of a point feature, nulls included. Without coordinates its geometry is null."""
+def point_feature(properties: Sequence[str]) -> Column:
+    """A row as a point feature, longitude first. Without coordinates its geometry is null."""
     point = "if(lng IS NULL OR lat IS NULL, NULL, struct('Point' AS type, array(lng, lat) AS coordinates))"
-    feature = F.expr(f"struct('Feature' AS type, {point} AS geometry, struct({', '.join(properties)}) AS properties)")
-    return F.to_json(feature, {"ignoreNullFields": "false"})
-
-
-def place_feature_texts(features: DataFrame) -> DataFrame:
-    """Add ``feature``, the JSON text of each place feature."""
-    return features.withColumn("isKey", F.col("is_key")).withColumn("feature", point_feature(PLACE_PROPERTIES))
-
-
-def parse_features(rows: DataFrame, properties: Mapping[str, str]) -> DataFrame:
-    """Replace the JSON text in ``feature`` with ``lng``, ``lat`` and the properties."""
-    fields = ", ".join(f"{name}: {kind}" for name, kind in properties.items())
-    parsed = F.from_json("feature", f"geometry struct<coordinates: array<double>>, properties struct<{fields}>")
-    return rows.select("*", F.inline(F.array(parsed))).selectExpr(
-        "* EXCEPT (feature, geometry, properties)",
-        "geometry.coordinates[0] AS lng",
-        "geometry.coordinates[1] AS lat",
-        "properties.*",
-    )
+    return F.expr(f"struct('Feature' AS type, {point} AS geometry, struct({', '.join(properties)}) AS properties)")
 
 
 def export_geojson(features: DataFrame, export: Table) -> DataFrame:
-    """Replace a text table with one folder of features per market, and return them as read back, in flat rows.
+    """Replace a JSON table with one folder of features per market, and return them as read back, in flat rows.
 
     Each feature is a line of its own, so no market has to fit in memory or be written by one task.
     """
-    lines = place_feature_texts(features).select("market", "feature").hint("rebalance", "market")
+    lines = features.select("market", point_feature(PLACE_PROPERTIES).alias("feature")).select("market", "feature.*")
+    stored = export.replace(lines.hint("rebalance", "market"), partition_by=["market"])
     # The folder of a market whose name is empty reads back as null.
-    stored = export.replace(lines, partition_by=["market"]).fillna({"market": ""})
-    return parse_features(stored, PLACE_PROPERTIES).withColumnRenamed("isKey", "is_key")
+    flat = stored.fillna({"market": ""}).selectExpr(
+        "market", "geometry.coordinates[0] AS lng", "geometry.coordinates[1] AS lat", "properties.*"
+    )
+    return flat.withColumnRenamed("isKey", "is_key")
 
 
-def export_tiles(tiled: DataFrame, export: Table) -> None:
+def feature_collections(features: DataFrame) -> DataFrame:
+    """One ``geojson`` document per market with its features by id. Each market must be cut to a page first."""
+    listed = F.sort_array(F.collect_list(F.struct("id", point_feature(PLACE_PROPERTIES).alias("feature"))))
+    collection = F.struct(F.lit("FeatureCollection").alias("type"), listed["feature"].alias("features"))
+    return features.groupBy("market").agg(
+        F.count("*").alias("feature_count"), F.to_json(collection, KEEP_NULLS).alias("geojson")
+    )
+
+
+def export_tiles(tiled: DataFrame, export: Table) -> DataFrame:
     """Replace a table with the features of places that have ``zoom``, ``tile_x`` and ``tile_y``.
 
     A file per tile would make millions of tiny files. Tiles are sorted into Parquet files instead,
     by zoom and region, where ``read_tile`` finds one by the folder names and the files' statistics.
+    Returns each feature's tile, ``id``, ``lng`` and ``lat`` as read back.
     """
     order = ["zoom", "region", "tile_x", "tile_y", "id"]
     filed = tiled.withColumn("region", _region(F.col("zoom"), F.col("tile_x"), F.col("tile_y")))
+    text = F.to_json(point_feature(TILE_PROPERTIES), KEEP_NULLS)
     laid_out = filed.repartitionByRange(*order).sortWithinPartitions(*order)
-    features = laid_out.select("tile_x", "tile_y", point_feature(TILE_PROPERTIES).alias("feature"), "zoom", "region")
-    export.replace(features, partition_by=["zoom", "region"])
-
-
-def read_tiles(export: Table) -> DataFrame:
-    """All exported features, as JSON text with their tile."""
-    return export.read(TILE_ROWS)
+    stored = export.replace(
+        laid_out.select("tile_x", "tile_y", text.alias("feature"), "zoom", "region"), partition_by=["zoom", "region"]
+    )
+    parsed = F.from_json("feature", "geometry struct<coordinates: array<double>>, properties struct<id: bigint>")
+    return stored.withColumn("feature", once(parsed)).selectExpr(
+        "zoom",
+        "tile_x",
+        "tile_y",
+        "feature.properties.id",
+        "feature.geometry.coordinates[0] AS lng",
+        "feature.geometry.coordinates[1] AS lat",
+    )
 
 
 def read_tile(export: Table, zoom: int, tile_x: int, tile_y: int) -> DataFrame:
     """The features of one tile, as JSON text."""
     region = _region(F.lit(zoom), F.lit(tile_x), F.lit(tile_y))
-    tile = read_tiles(export).where(f"zoom = {zoom:d} AND tile_x = {tile_x:d} AND tile_y = {tile_y:d}")
+    tile = export.read(TILE_ROWS).where(f"zoom = {zoom:d} AND tile_x = {tile_x:d} AND tile_y = {tile_y:d}")
     return tile.where(F.col("region") == region).select("feature")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmap.functions import once
 from hearthmap.functions.numbers import leading_number
 from hearthmap.functions.text import non_empty
 
@@ -121,8 +122,7 @@ def _parse(pages: DataFrame, body_type: str) -> DataFrame:
     envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}'))
     succeeded = F.expr("status BETWEEN 200 AND 299")
     typed = F.from_json(envelope, f"bodies array<{body_type}>, closed boolean, flawed string", STRICT_JSON)
-    # A generator's output is computed once, whereas a projection is copied into every filter on it.
-    parsed = pages.withColumn("parsed", F.explode(F.array(F.when(succeeded, typed))))
+    parsed = pages.withColumn("parsed", once(F.when(succeeded, typed)))
 
     # A field of the wrong type is a flaw too, but it only costs that field. A look at the syntax alone tells.
     syntax_ok = F.from_json(envelope, "closed boolean, flawed string", STRICT_JSON)["flawed"].isNull()

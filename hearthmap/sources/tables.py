@@ -19,6 +19,9 @@ from hearthmap.scratch import fresh_folder, hadoop_path
 FULL = "full"
 ADDED = "added"
 
+# Makes JSON spell out its null fields; other formats ignore it.
+KEEP_NULLS = {"ignoreNullFields": "false"}
+
 
 class Table:
     """A table at ``root``, as committed when it was opened, plus what was written through this object."""
@@ -83,7 +86,7 @@ class Table:
     def _commit(self, rows, kind, label, partition_by=(), check=None) -> DataFrame:
         name = f"{self.version + 1:010d}.{kind}.{label or 'rows'}.{uuid.uuid4().hex[:12]}"
         folder = f"{self.root}/{name}"
-        rows.write.save(folder, self.file_format, partitionBy=list(partition_by) or None)
+        rows.write.save(folder, self.file_format, partitionBy=list(partition_by) or None, **KEEP_NULLS)
         stored = self._scan(rows.schema, [folder])
         if check:
             check(stored)
