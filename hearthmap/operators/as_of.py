@@ -17,8 +17,9 @@ def first_following(events: DataFrame, replies: DataFrame, key: str, time: str,
     """
     stretch = F.floor(F.unix_micros(time) / patience)
     waiting = events.where(f"{key} IS NOT NULL").select(key, time, stretch.alias("_stretch")).distinct()
+    own_and_previous = F.explode(F.array(stretch, stretch - 1))
     offered = first_per_key(replies, [key, time], [tie]).select(
-        key, time, F.explode(F.array(stretch, stretch - 1)).alias("_stretch"), F.struct(*replies.columns).alias("_offer")
+        key, time, own_and_previous.alias("_stretch"), F.struct(*replies.columns).alias("_offer")
     )
     backwards = Window.partitionBy(key, "_stretch").orderBy(F.desc(time), F.isnull("_offer"))
     answered = (

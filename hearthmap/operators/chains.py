@@ -36,4 +36,5 @@ def flag_key_chains(places: DataFrame, flag: str = "is_key") -> DataFrame:
 
 def with_key_flag(places: DataFrame, markets: DataFrame, *details: str) -> DataFrame:
     """Add ``is_key`` by each place's market, and any further ``details`` of that market."""
-    return flag_key_chains(lookup(places, markets.select("market", "key_chains", *details), "market")).drop("key_chains")
+    listed = lookup(places, markets.select("market", "key_chains", *details), "market")
+    return flag_key_chains(listed).drop("key_chains")

@@ -37,13 +37,12 @@ def dense_groups(sites: DataFrame, radius_m: int, min_sites: int) -> DataFrame:
     joins the nearest one's group. The rest are 'noise'.
     """
     members = _with_hub(sites, radius_m)
-    surely_core = F.col("hub_size") >= min_sites
+    point, surely_core = ["id", "lat", "lng"], F.col("hub_size") >= min_sites
+    doubtful, neighbors = members.where(~surely_core).select(point), members.withColumnRenamed("id", "neighbor")
     # This list is full for a core site, and for any other site it holds every neighbor.
-    closest = materialize(
-        nearest(members.where(~surely_core), members.withColumnRenamed("id", "neighbor"), ["id"], "neighbor", radius_m, min_sites)
-    )
-    full_lists = closest.where(f"rank = {min_sites}").select("id")
-    cores = materialize(members.where(surely_core).union(members.join(full_lists, "id").select(members.columns)).select("id", "lat", "lng"))
+    closest = materialize(nearest(doubtful, neighbors, point, "neighbor", radius_m, min_sites))
+    full_lists = closest.where(f"rank = {min_sites}").select(point)
+    cores = members.where(surely_core).select(point).union(full_lists)
 
     components = connected_components(proximity_edges(cores, radius_m)).withColumnRenamed("node", "id")
     groups = cores.join(components, "id", "left").selectExpr("id", "coalesce(component, id) AS group_id")

@@ -240,7 +240,8 @@ class _Search:
 
     def _parts(self, sites: DataFrame, level: int) -> DataFrame:
         """One row per cube with its occupied ``_parts``, which are the cubes of the next level."""
-        parts = sites.groupBy(*self.cube_key, self._cube_at(level).alias("cube")).agg(_ball().alias("ball"), *self.totals)
+        by_part = sites.groupBy(*self.cube_key, self._cube_at(level).alias("cube"))
+        parts = by_part.agg(_ball().alias("ball"), *self.totals)
         part = F.struct(*(column for column in parts.columns if column not in self.cube_key))
         return parts.groupBy(self.cube_key).agg(F.collect_list(part).alias("_parts"))
 

@@ -92,7 +92,8 @@ def _rarest_first(texts: DataFrame) -> Column:
     table = F.from_json(F.lit(json.dumps(shares)), "array<bigint>")
 
     def sort_key(gram: Column) -> Column:
-        return F.shiftleft(F.get(table, bucket(gram)), HASH_BITS) + F.shiftrightunsigned(F.xxhash64(gram), 64 - HASH_BITS)
+        hashed = F.shiftrightunsigned(F.xxhash64(gram), 64 - HASH_BITS)
+        return F.shiftleft(F.get(table, bucket(gram)), HASH_BITS) + hashed
 
     return F.sort_array(F.transform("grams", sort_key))
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthmap.functions.text import is_filled, non_empty, words
+from hearthmap.functions.numbers import whole_number
+from hearthmap.functions.text import is_filled, non_empty, or_default, words
 from hearthmap.operators.joins import lookup
 from hearthmap.operators.keyword_search import rank_by_shared_words
 from hearthmap.sources.responses import good_pages, video_answers
@@ -22,6 +23,11 @@ def normalize_video_requests(requests: DataFrame) -> DataFrame:
     return requests.fillna({"max_results": DEFAULT_PAGE_SIZE}).withColumn("page_token", non_empty("page_token"))
 
 
+def page_offset() -> Column:
+    """How many results come before the requested page, its token being the last rank returned; null if malformed."""
+    return whole_number(or_default("page_token", "0"))
+
+
 def answered_searches(pages: DataFrame) -> DataFrame:
     """The parsed pages of the searches that had a query and got a good answer."""
     return good_pages(video_answers(pages.where(is_filled("q"))))
@@ -43,6 +49,11 @@ def search_terms(query: Column | str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(words(query))), " ")
 
 
+def market_queries(markets: DataFrame) -> DataFrame:
+    """Each market's video search as ``market``, ``terms`` and ``depth``."""
+    return markets.select("market", search_terms("video_query").alias("terms"), F.col("video_limit").alias("depth"))
+
+
 def search_videos(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rank the catalog for queries (``terms``, ``depth``), giving ``terms``, ``rank``, ``video_id`` and ``score``.
 

@@ -40,7 +40,10 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     pages = per_search(ingest_answers(inputs, "rating")).withColumns(
-        {"outcome": F.expr("if(problem IS NULL, 'ok', 'failed')"), "submitted": F.size(well_rated_entries())}
+        {
+            "outcome": F.expr("if(problem IS NULL, 'ok', 'failed')"),
+            "submitted": F.size(well_rated_entries()).cast("bigint"),
+        }
     )
     searches = pages.groupBy(*SEARCH).agg(
         F.count("*").alias("attempts"),
@@ -51,7 +54,7 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = materialize(
         ingest_grid(inputs["zip_areas"], inputs["category_groups"])
         .join(searches, list(SEARCH), "left")
-        .selectExpr("market", *SEARCH, "latest.outcome", "attempts", "failures", "bigint(latest.submitted) AS submitted")
+        .selectExpr("market", *SEARCH, "latest.outcome", "attempts", "failures", "latest.submitted")
         .fillna({"outcome": "not_run", **dict.fromkeys(counts, 0)})
     )
     total = report.selectExpr("'total' AS outcome", *(f"coalesce(sum({count}), 0) AS {count}" for count in counts))

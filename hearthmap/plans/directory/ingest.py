@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmap.functions.links import DEFAULT_LINKS, Links
 from hearthmap.functions.numbers import nan_as_null
 from hearthmap.operators.chains import infer_chain
 from hearthmap.operators.directory import (
@@ -26,9 +29,10 @@ from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.responses import business_answers, failed_pages, once_per_request, read_business_pages
 from hearthmap.sources.tables import Outputs
 
-ADDED_PLACE = (
-    "market", "zip", "category", "name", "lat", "lng", "rating", "yelp_url", "waymo_url", "phone", "address",
-)
+# The order in which businesses arrive on pages.
+ARRIVAL = ("request_id", "pos")
+
+ADDED_PLACE = ("market", "zip", "category", "name", "lat", "lng", "rating", "yelp_url", "waymo_url", "phone", "address")
 
 
 def ingest_answers(inputs: Inputs, *fields: str) -> DataFrame:
@@ -43,7 +47,11 @@ def offered_businesses(answers: DataFrame) -> DataFrame:
 
 
 def ingest_places_from_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, infer_chains: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    infer_chains: bool = False,
+    links: Links = DEFAULT_LINKS,
 ) -> DataFrame:
     """Add the well-rated businesses of saved directory responses to the places table, and return the added rows.
 
@@ -55,13 +63,15 @@ def ingest_places_from_pages(
     answers = materialize(ingest_answers(inputs))
     outputs.table("failed_ingest_pages").replace(failed_pages(answers))
     offers = filter_min_rating(offered_businesses(answers)).drop("fetched_at")
-    return _add_places(inputs, outputs, offers, ["request_id", "pos"], infer_chains).select(
-        "request_id", "pos", *ADDED_PLACE
-    )
+    return _add_places(inputs, outputs, offers, ARRIVAL, infer_chains, links).select(*ARRIVAL, *ADDED_PLACE)
 
 
 def ingest_places_from_catalog(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, infer_chains: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    infer_chains: bool = False,
+    links: Links = DEFAULT_LINKS,
 ) -> DataFrame:
     """Run every zip-by-category search on the business catalog, add the finds to places, and return the added rows.
 
@@ -71,14 +81,16 @@ def ingest_places_from_catalog(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     businesses = filter_zip_scope(filter_min_rating(inputs["businesses"]), inputs["zip_areas"])
     finds = top_rated_per_search(match_category_groups(businesses, inputs["category_groups"]).drop("aliases"), SEARCH)
-    return _add_places(inputs, outputs, finds, ["rank"], infer_chains).select("business_id", *ADDED_PLACE)
+    return _add_places(inputs, outputs, finds, ["rank"], infer_chains, links).select("business_id", *ADDED_PLACE)
 
 
-def _add_places(inputs: Inputs, outputs: Outputs, offers: DataFrame, order: list[str], infer_chains: bool) -> DataFrame:
+def _add_places(
+    inputs: Inputs, outputs: Outputs, offers: DataFrame, order: Sequence[str], infer_chains: bool, links: Links
+) -> DataFrame:
     """Append the new keys. The added files also keep the columns that say where each row came from."""
     initial = inputs["places"]
     table = outputs.seeded("places", initial)
-    added = normalize_businesses(insert_ignore_duplicates(table.read(initial.schema), offers, PLACE_KEY, order))
+    added = normalize_businesses(insert_ignore_duplicates(table.read(initial.schema), offers, PLACE_KEY, order), links)
     if infer_chains:
         added = infer_chain(added.drop("chain"), inputs["chain_names"]).withColumnRenamed("inferred_chain", "chain")
     return table.append(added)
@@ -101,7 +113,9 @@ def flatten_business_pages(spark: SparkSession, data_dir: str, output_dir: str |
     return outputs.table("business_hits").replace(hits)
 
 
-def upsert_place_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_place_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, links: Links = DEFAULT_LINKS
+) -> DataFrame:
     """Bring stored ratings up to the directory's latest, which the ingest never does, and say what changed.
 
     A stored place takes its latest rating even if that is poor; an unknown one is added only if it
@@ -119,7 +133,7 @@ def upsert_place_ratings(spark: SparkSession, data_dir: str, output_dir: str | N
         {"old_rating": old_rating, "action": action, "rating": F.coalesce(sighted, "rating")}
     )
     new = with_new_ids(unstored(filter_min_rating(latest), stored, PLACE_KEY), stored, "id", PLACE_KEY)
-    inserted = normalize_businesses(new).withColumns({"old_rating": F.lit(None), "action": F.lit("inserted")})
+    inserted = normalize_businesses(new, links).withColumns({"old_rating": F.lit(None), "action": F.lit("inserted")})
 
     columns = [*stored.columns, "old_rating", "action"]
     merged = outputs.table("places").replace(revised.select(columns).union(inserted.select(columns)))

@@ -71,7 +71,8 @@ def best_match_near(spark: SparkSession, data_dir: str, radius_m: int = 5000) ->
     """
     inputs = Inputs(spark, data_dir)
     point = [decimal_number(coordinate).alias(coordinate) for coordinate in ("lat", "lng")]
-    requests = materialize(_requests(inputs, LOOKUP).select("request_id", F.lower("name").alias("term"), *point).distinct())
+    lookups = _requests(inputs, LOOKUP).select("request_id", F.lower("name").alias("term"), *point)
+    requests = materialize(lookups.distinct())
     probes = requests.where(is_located())
     businesses = inputs.spread("businesses").selectExpr(
         "business_id", "lower(name) AS text", "coordinates.latitude AS lat", "coordinates.longitude AS lng"

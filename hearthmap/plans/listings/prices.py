@@ -16,7 +16,9 @@ from hearthmap.sources.inputs import Inputs
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 
-def listing_price_outliers(spark: SparkSession, data_dir: str, deviations: float = 6, min_listings: int = 5) -> DataFrame:
+def listing_price_outliers(
+    spark: SparkSession, data_dir: str, deviations: float = 6, min_listings: int = 5
+) -> DataFrame:
     """Flag stored listings whose price per square foot is implausible for their zip.
 
     The yardstick is the median absolute deviation (``zip_mad``), which the outliers themselves do not inflate.
@@ -27,11 +29,9 @@ def listing_price_outliers(spark: SparkSession, data_dir: str, deviations: float
     compared = lookup(listings, materialize(medians.drop("count")), "zip")
     compared = compared.withColumn("gap", F.expr("abs(price_per_sqft - zip_median)"))
     spreads = exact_median(compared, ["zip"], "gap", "zip_mad").where("zip_mad > 0")
-    return (
-        lookup(compared, spreads, "zip")
-        .where(F.col("gap") > deviations * F.col("zip_mad"))
-        .selectExpr(*listings.columns, "zip_median", "zip_mad", "if(price_per_sqft > zip_median, 'high', 'low') AS side")
-    )
+    outliers = lookup(compared, spreads, "zip").where(F.col("gap") > deviations * F.col("zip_mad"))
+    side = "if(price_per_sqft > zip_median, 'high', 'low') AS side"
+    return outliers.selectExpr(*listings.columns, "zip_median", "zip_mad", side)
 
 
 def weekly_asking_prices(spark: SparkSession, data_dir: str, weeks_on_offer: int = 4) -> DataFrame:

@@ -25,7 +25,7 @@ from hearthmap.scratch import materialize
 from hearthmap.sources import schemas
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.listing_files import read_listing_seed
-from hearthmap.sources.tables import Outputs
+from hearthmap.sources.tables import Outputs, fingerprint
 
 # What a feed row can change about a stored listing.
 OFFERED_COLUMNS = ("price", "beds", "baths", "sqft", "mls_status")
@@ -37,6 +37,7 @@ def refresh_listings(spark: SparkSession, data_dir: str, output_dir: str | None
     One address without a hit leaves its whole market as it was, and is reported in
     ``missed_addresses``. Otherwise everything in the market's mapped zips gives way to its feed rows.
     Removal and insertion are one write to ``home_listings``, so no market is ever left empty by a stop.
+    A rerun on the same input leaves the table as it is, ids included.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     zip_areas = inputs["zip_areas"]
@@ -50,13 +51,16 @@ def refresh_listings(spark: SparkSession, data_dir: str, output_dir: str | None
         geocoded.where(F.col("outcome") != FOUND).select("market", "zip", "feed_id", "address", "outcome").distinct()
     )
 
-    incoming = build_property_rows(unstored(geocoded, missed, ["market"]))
-    refreshed = replace_zip_scope(
-        stored.withColumn("inserted", F.lit(False)),
-        with_new_ids(incoming, stored, "listing_id", ["feed_id", "serial"]).withColumn("inserted", F.lit(True)),
-        unstored(mapped_zips(zip_areas), missed, ["market"]),
-    )
-    return outputs.table("home_listings").replace(refreshed).drop("listing_id")
+    zips = unstored(mapped_zips(zip_areas), missed, ["market"])
+    incoming = build_property_rows(unstored(geocoded, missed, ["market"])).withColumn("inserted", F.lit(True))
+    new_rows = with_new_ids(incoming, stored, "listing_id", ["feed_id", "serial"])
+    refreshed = replace_zip_scope(stored.withColumn("inserted", F.lit(False)), new_rows, zips)
+
+    table = outputs.table("home_listings")
+    label = fingerprint(geocoded.drop("serial"), mapped_zips(zip_areas))
+    if not table.has_label(label, latest=True):
+        table.replace(refreshed, label)
+    return table.read(refreshed.schema).drop("listing_id")
 
 
 def merge_listing_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

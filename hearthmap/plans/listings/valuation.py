@@ -109,4 +109,5 @@ def _with_size_correction(listings: DataFrame) -> DataFrame:
     if examples.isEmpty():
         return listings.withColumn("correction", F.lit(0.0))
     model = LinearRegression(solver="normal", regParam=0.001).fit(examples)
-    return model.transform(listings).withColumn("correction", F.expr(f"greatest(-{limit}D, least({limit}D, prediction))"))
+    correction = F.greatest(F.lit(-limit), F.least(F.lit(limit), "prediction"))
+    return model.transform(listings).withColumn("correction", correction)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthmap.functions.display import with_unit
 from hearthmap.functions.geo import is_located
+from hearthmap.functions.links import DEFAULT_LINKS, Links
 from hearthmap.operators.chains import with_key_flag
 from hearthmap.operators.clusters import as_single_points, cluster_points, split_map_layers
 from hearthmap.operators.joins import lookup, with_each
@@ -99,9 +100,9 @@ def sample_map_places(spark: SparkSession, data_dir: str, size: int = PAGE_PLACE
     return proportional_sample(places.select("market", "id", "category"), "market", "category", size, seed)
 
 
-def place_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_cards(spark: SparkSession, data_dir: str, links: Links = DEFAULT_LINKS) -> DataFrame:
     """Prepare every place's popup: the category line with its stars, the address and the links."""
-    return popup_cards(Inputs(spark, data_dir)["places"])
+    return popup_cards(Inputs(spark, data_dir)["places"], links)
 
 
 def homes_for_sale_panel(spark: SparkSession, data_dir: str, min_price: int = FEATURED_PRICE) -> DataFrame:

@@ -50,7 +50,9 @@ def zip_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _at_every_level(rows: DataFrame) -> DataFrame:
     """Each row for its zip, for its market (zip null) and for the whole (both null)."""
     copies = rows.withColumn("depth", F.explode(F.lit([0, 1, 2])))
-    return copies.withColumns({"market": F.expr("if(depth > 0, market, NULL)"), "zip": F.expr("if(depth > 1, zip, NULL)")})
+    return copies.withColumns(
+        {"market": F.expr("if(depth > 0, market, NULL)"), "zip": F.expr("if(depth > 1, zip, NULL)")}
+    )
 
 
 def category_gaps(spark: SparkSession, data_dir: str, radius_m: int = 25_000) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmap.functions.text import is_filled, match_key, words
+from hearthmap.functions.text import is_filled, words
 from hearthmap.operators.joins import lookup
 from hearthmap.scratch import materialize
 from hearthmap.sources.inputs import Inputs
@@ -31,10 +31,11 @@ def predict_place_category(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     groups = inputs["category_groups"]
     named = inputs.spread("places").where(is_filled(F.trim("name")))
-    role = f"CASE WHEN is_group IS NULL THEN 'unlabeled' WHEN id % {holdout_one_in} = 0 THEN 'holdout' ELSE 'training' END"
+    held_out = F.col("id") % holdout_one_in == 0
+    role = F.when(F.isnull("is_group"), "unlabeled").when(held_out, "holdout").otherwise("training")
     places = materialize(
         lookup(named, groups.selectExpr("category", "true AS is_group"), "category", "left").select(
-            "id", F.expr(role).alias("role"), "category", F.array_distinct(words(match_key("name"))).alias("words")
+            "id", role.alias("role"), "category", F.array_distinct(words(F.upper("name"))).alias("words")
         )
     )
     predicted = _classify(places.where("role != 'training'"), places.where("role = 'training'"), groups)
@@ -53,10 +54,11 @@ def _classify(places: DataFrame, examples: DataFrame, groups: DataFrame) -> Data
     """Add ``predicted_category`` and ``confidence``. With no examples, the first category stands in at confidence 0."""
     learned = examples.agg(F.sort_array(F.collect_set("category"))).first()[0]
     if not learned:
-        return places.withColumns({"predicted_category": groups.agg(F.min("category")).scalar(), "confidence": F.lit(0.0)})
-    stages = [HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS), NaiveBayes(smoothing=SMOOTHING)]
+        first = groups.agg(F.min("category")).scalar()
+        return places.withColumns({"predicted_category": first, "confidence": F.lit(0.0)})
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
     label = F.array_position(F.lit(learned), F.col("category")) - 1
-    model = Pipeline(stages=stages).fit(examples.withColumn("label", label))
+    model = Pipeline(stages=[hashing, NaiveBayes(smoothing=SMOOTHING)]).fit(examples.withColumn("label", label))
     return model.transform(places).withColumns(
         {
             "predicted_category": F.get(F.lit(learned), F.col("prediction").cast("int")),

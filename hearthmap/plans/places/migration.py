@@ -8,13 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmap.functions.links import DEFAULT_LINKS, Links
 from hearthmap.operators.directory import filter_min_rating, normalize_businesses
 from hearthmap.operators.joins import lookup
 from hearthmap.operators.keys import insert_ignore_duplicates, require_unique, surplus_rows, unique_key_violations
 from hearthmap.operators.markets import backfill_market
 from hearthmap.operators.places import PLACE_KEY, count_by_market_and_category, evolve_places_schema
 from hearthmap.operators.ranking import first_per_key
-from hearthmap.plans.directory.ingest import ingest_answers, offered_businesses
+from hearthmap.plans.directory.ingest import ARRIVAL, ingest_answers, offered_businesses
 from hearthmap.sources import schemas
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.layout import find_places, write_lookup_layout
@@ -23,7 +24,9 @@ from hearthmap.sources.tables import Outputs
 LOOKUP_COLUMNS = ("market", "category", "zip")
 
 
-def migrate_places(spark: SparkSession, data_dir: str, output_dir: str | None = None, old_table: str = "places") -> DataFrame:
+def migrate_places(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, old_table: str = "places"
+) -> DataFrame:
     """Migrate an old business table, whatever columns it has, to the current places table.
 
     See ``migrate_table`` for the steps and the result.
@@ -52,7 +55,9 @@ def migrate_table(old: DataFrame, zip_areas: DataFrame, outputs: Outputs) -> Dat
     )
 
 
-def migrate_and_populate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def migrate_and_populate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, links: Links = DEFAULT_LINKS
+) -> DataFrame:
     """Backfill markets, enforce the unique key and ingest, in one run that can be resumed; return the row balance.
 
     Each stage keeps a table (``backfilled_places``, ``removed_places``, ``added_places``) and is
@@ -69,7 +74,7 @@ def migrate_and_populate(spark: SparkSession, data_dir: str, output_dir: str | N
 
     def ingest() -> DataFrame:
         offers = filter_min_rating(offered_businesses(ingest_answers(inputs)))
-        return normalize_businesses(insert_ignore_duplicates(stored, offers, PLACE_KEY, ["request_id", "pos"]))
+        return normalize_businesses(insert_ignore_duplicates(stored, offers, PLACE_KEY, ARRIVAL), links)
 
     initial = outputs.current("places", inputs["places"])
     stored = stage("backfilled_places", lambda: backfill_market(initial, inputs["zip_areas"]))
@@ -98,12 +103,13 @@ def lookup_stored_places(spark: SparkSession, data_dir: str, output_dir: str | N
     """Lay ``places`` out for lookups, then fetch its busiest market, category and zip from the stored copy."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table = outputs.table("places")
-    stored = write_lookup_layout(backfill_market(outputs.current("places", inputs["places"]), inputs["zip_areas"]), table)
+    places = backfill_market(outputs.current("places", inputs["places"]), inputs["zip_areas"])
+    stored = write_lookup_layout(places, table)
 
     values = stored.unpivot([], list(LOOKUP_COLUMNS), "lookup_by", "value").dropna()
     busiest = first_per_key(values.groupBy("lookup_by", "value").count(), ["lookup_by"], [F.desc("count"), "value"])
     columns = ["id", "name", *LOOKUP_COLUMNS]
-    found = (
-        find_places(table, by, value, columns).select(F.lit(by), "*") for by, value, _ in busiest.take(len(LOOKUP_COLUMNS))
-    )
-    return reduce(DataFrame.union, found, stored.selectExpr("'' AS lookup_by", *columns).limit(0))
+    found = stored.selectExpr("'' AS lookup_by", *columns).limit(0)
+    for by, value, _ in busiest.take(len(LOOKUP_COLUMNS)):
+        found = found.union(find_places(table, by, value, columns).select(F.lit(by), "*"))
+    return found

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmap.functions.links import DEFAULT_LINKS
+from hearthmap.functions.links import DEFAULT_LINKS, Links
 from hearthmap.operators.joins import lookup
 from hearthmap.operators.ranking import first_per_key, latest_page_first, top_k
 from hearthmap.operators.videos import assign_slots, first_pages_of_markets, playlist_neighbors
@@ -14,13 +14,13 @@ from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.responses import once_per_request, read_video_pages
 
 
-def market_video_pins(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_video_pins(spark: SparkSession, data_dir: str, links: Links = DEFAULT_LINKS) -> DataFrame:
     """Pin the videos of each market's latest good search to its map slots, linked into a looping playlist."""
     inputs = Inputs(spark, data_dir)
     markets = inputs["markets"]
     latest = first_per_key(first_pages_of_markets(inputs.spread("video_pages"), markets), ["q"], latest_page_first())
     videos = read_video_pages(lookup(markets.selectExpr("market", "video_query AS q"), latest, "q"), "market")
-    pins = playlist_neighbors(assign_slots(videos, markets)).withColumn("embed_url", DEFAULT_LINKS.embed("video_id"))
+    pins = playlist_neighbors(assign_slots(videos, markets)).withColumn("embed_url", links.embed("video_id"))
     return pins.select(
         "market", "pos", "video_id", "title", "thumb", "lng", "lat",
         "embed_url", "prev_video_id", "next_video_id", "counter",

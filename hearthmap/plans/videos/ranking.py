@@ -1,15 +1,16 @@
 """Learning the video service's order from its saved result pages.
 
-The model is linear and trained on pairs. On a page, a video is preferred to the one after it, and
-to a keyword match that the service never returned for that query. Its features are of two kinds:
-the words that a title shares with the query, which can only help, and traits of the video alone.
-That is the form of ranking for which the keyword search's shortlist is sure to hold the best videos,
-so the model ranks the whole catalog exactly without scoring every video for every market.
+The model is linear and trained on contests. Each video that a query returned meets another that it
+returned, and a title that merely holds one of its words; the one placed higher wins. The features
+are of two kinds: the words that a title shares with the query, which can only help, and traits of the
+video alone, such as its *standing* in other queries. For a ranking of this form the keyword search's
+shortlist is sure to hold the best videos, so the whole catalog is ranked without scoring every video.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -17,60 +18,64 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmap.functions.text import is_filled, words
+from hearthmap.functions.text import words
 from hearthmap.operators.joins import lookup
 from hearthmap.operators.keyword_search import shortlist
 from hearthmap.operators.ranking import first_per_key, top_k
-from hearthmap.operators.videos import PREFERRED_LANGUAGE, answered_searches, playable, search_terms
+from hearthmap.operators.videos import (
+    PREFERRED_LANGUAGE,
+    answered_searches,
+    market_queries,
+    page_offset,
+    playable,
+    search_terms,
+)
 from hearthmap.scratch import materialize
 from hearthmap.sources.inputs import Inputs
-from hearthmap.sources.responses import once_per_request
+from hearthmap.sources.responses import once_per_request, read_video_pages
 from hearthmap.sources.tables import Outputs
 
 WORD_FEATURES = ("shared_words", "shared_rarity")
-VIDEO_FEATURES = ("is_english", "has_thumb", "title_length", "year")
+VIDEO_FEATURES = ("standing", "is_english", "title_length", "year")
 FEATURES = (*WORD_FEATURES, *VIDEO_FEATURES)
 
 # The plain keyword search as such a model: the baseline, and what is used with nothing to learn from.
 KEYWORD_WEIGHTS = {**dict.fromkeys(FEATURES, 0.0), "shared_words": 1.0, "is_english": 0.5}
 
-# Per word, this many titles that hold it serve as examples of what the service passes over.
-RIVALS_PER_WORD = 16
+# Opponents are drawn from this many lots per query and per word.
+LOTS = 16
 
-# Dates are counted in years from this one; a video without a date counts as published then.
-BASE_YEAR = 2024
+# Dates are counted in years from this day; a video without a date counts as published then.
+BASE_DAY = "2024-01-01"
 
 
 def learn_video_ranking(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_one_in: int = 5
 ) -> DataFrame:
-    """Rank catalog videos for every market the way the video service would, without calling it.
+    """Rank the catalog's keyword matches for every market the way the video service would, without calling it.
 
     One query in ``holdout_one_in`` is not learned from. Keeps ``video_ranking_model``: the weights,
-    and the share of those queries' pairs that the model and the plain keyword search put in the right order.
+    and the share of those queries' contests that the model and the plain keyword search call right.
     """
     inputs = Inputs(spark, data_dir)
-    videos = materialize(_video_features(inputs.spread("video_catalog")))
-    held = videos.select("video_id", F.explode("words").alias("word"))
-    rarities = materialize(held.groupBy("word").agg(F.log(F.lit(videos.count()) / F.count("*")).alias("rarity")))
-
-    preferences = _preferences(inputs.spread("video_pages"), held)
-    examples = materialize(
-        _feature_gaps(preferences, videos, rarities).withColumn(
-            "is_held_out", F.pmod(F.xxhash64("terms"), F.lit(holdout_one_in)) == 0
-        )
-    )
-    weights = _fit(examples.where("NOT is_held_out"))
+    held_out = _draw(holdout_one_in, "terms") == 0
+    placings = materialize(_placings(inputs.spread("video_pages")))
+    videos = materialize(_video_traits(inputs.spread("video_catalog"), placings.where(~held_out)))
+    holders = videos.select(F.explode("words").alias("word")).groupBy("word")
+    rarities = materialize(holders.agg(F.log(F.lit(videos.count()) / F.count("*")).alias("rarity")))
+
+    contests = materialize(_contests(placings, videos, rarities, held_out))
+    weights = _fit(contests.where(~held_out))
     Outputs(spark, output_dir).table("video_ranking_model").replace(
-        examples.where("is_held_out").agg(
-            F.sum("pages").alias("held_out_pairs"),
-            _share_in_order(weights).alias("accuracy"),
-            _share_in_order(KEYWORD_WEIGHTS).alias("keyword_accuracy"),
+        contests.where(held_out).agg(
+            F.count("*").alias("held_out_contests"),
+            _share_called_right(weights).alias("accuracy"),
+            _share_called_right(KEYWORD_WEIGHTS).alias("keyword_accuracy"),
             F.struct(*(F.lit(weight).alias(name) for name, weight in weights.items())).alias("weights"),
         )
     )
 
-    queries = inputs["markets"].select("market", search_terms("video_query").alias("terms"), F.expr("video_limit AS depth"))
+    queries = market_queries(inputs["markets"])
     documents = videos.select((-_score(weights, VIDEO_FEATURES)).alias("handicap"), "video_id", "words")
     contenders, deepest = shortlist(queries, documents, ["handicap", "video_id"])
     scored = _with_features(contenders, queries, videos, rarities).withColumn("score", _score(weights))
@@ -79,45 +84,63 @@ def learn_video_ranking(
     return lookup(best, inputs["video_catalog"], "video_id").select("market", "rank", "video_id", "score", "title")
 
 
-def _video_features(catalog: DataFrame) -> DataFrame:
-    title_words = F.array_distinct(words(F.coalesce("title", F.lit(""))))
-    days = F.date_diff(F.substring("published", 1, 10).try_cast("date"), F.lit(f"{BASE_YEAR}-01-01"))
-    return playable(catalog).select(
-        "video_id",
-        title_words.alias("words"),
-        F.col("lang").eqNullSafe(PREFERRED_LANGUAGE).cast("double").alias("is_english"),
-        is_filled("thumb_medium").cast("double").alias("has_thumb"),
-        F.log1p(F.size(title_words)).alias("title_length"),
-        F.coalesce(days / 365, F.lit(0.0)).alias("year"),
+def _placings(pages: DataFrame) -> DataFrame:
+    """The ``merit`` of each video for each query that returned it: 1 at the top, falling slowly with the rank."""
+    answers = answered_searches(pages).withColumns({"terms": search_terms("q"), "offset": page_offset()})
+    return (
+        read_video_pages(once_per_request(answers), "terms", "offset")
+        .dropna(subset=["video_id", "offset"])
+        .groupBy("terms", "video_id")
+        .agg(F.expr("1 / log2(2 + avg(double(offset) + pos)) AS merit"))
     )
 
 
-def _preferences(pages: DataFrame, held: DataFrame) -> DataFrame:
-    """Rows (``terms``, ``better``, ``worse``) with the number of ``pages`` that show the preference."""
-    lists = answered_searches(pages).select(
-        "request_id", search_terms("q").alias("terms"), F.array_compact("entries.id.videoId").alias("ids")
-    )
-    shown = materialize(
-        once_per_request(lists)
-        .selectExpr("terms", "inline(transform(ids, (id, i) -> struct(id AS better, get(ids, i + 1) AS worse)))")
-        .groupBy("terms", "better", "worse")
-        .agg(F.count("*").alias("pages"))
+def _video_traits(catalog: DataFrame, placings: DataFrame) -> DataFrame:
+    """Each video's ``words`` and own features. Its standing is its mean merit, counting one more query at 0."""
+    records = placings.groupBy("video_id").agg(F.sum("merit").alias("merits"), F.count("*").alias("queries"))
+    days = F.date_diff(F.substring("published", 1, 10).try_cast("date"), F.lit(BASE_DAY))
+    return (
+        playable(catalog)
+        .join(records, "video_id", "left")
+        .fillna({"merits": 0, "queries": 0, "title": ""})
+        .withColumn("words", F.array_distinct(words("title")))
+        .select(
+            "video_id",
+            "words",
+            "merits",
+            "queries",
+            F.expr("merits / (queries + 1) AS standing"),
+            F.col("lang").eqNullSafe(PREFERRED_LANGUAGE).cast("double").alias("is_english"),
+            F.log1p(F.size("words")).alias("title_length"),
+            F.coalesce(days / 365, F.lit(0.0)).alias("year"),
+        )
     )
 
-    def draw(options: Column | int, *seeds: str) -> Column:
-        return F.pmod(F.xxhash64(*seeds), F.lit(options)).cast("int")
 
-    lots = held.withColumns({"lot": draw(RIVALS_PER_WORD, "video_id"), "turn": F.xxhash64("word", "video_id")})
-    rivals = first_per_key(lots, ["word", "lot"], ["turn"]).selectExpr("word", "lot", "video_id AS worse")
-    returned = shown.groupBy("terms", "better").agg(F.sum("pages").alias("pages"))
-    query_words = F.split("terms", " ")
-    drawn = returned.withColumns(
-        {"word": F.get(query_words, draw(F.size(query_words), "better")), "lot": draw(RIVALS_PER_WORD, "terms", "better")}
-    )
-    passed_over = lookup(
-        lookup(drawn, rivals, ["word", "lot"]), returned.selectExpr("terms", "better AS worse"), ["terms", "worse"], "left_anti"
+def _contests(placings: DataFrame, videos: DataFrame, rarities: DataFrame, held_out: Column) -> DataFrame:
+    """One row per contest between two keyword matches, with the winner's lead in every feature."""
+    query_pool, query_words = F.concat(F.lit("?"), "terms"), F.split("terms", " ")
+    entrants = placings.select(query_pool.alias("pool"), "video_id").union(videos.select(F.explode("words"), "video_id"))
+    entrants = entrants.withColumns({"lot": _draw(LOTS, "video_id"), "turn": F.xxhash64("pool", "video_id")})
+    opponents = first_per_key(entrants, ["pool", "lot"], ["turn"]).selectExpr("pool", "lot", "video_id AS away")
+
+    pools = F.explode(F.array(query_pool, F.get(query_words, _draw(F.size(query_words), "video_id"))))
+    drawn = placings.withColumn("pool", pools).withColumn("lot", _draw(LOTS, "terms", "video_id"))
+    pairs = lookup(drawn, opponents, ["pool", "lot"]).selectExpr("terms", "pool", "video_id AS home", "away")
+    sides = pairs.selectExpr("*", "stack(2, home, 1, away, -1) AS (video_id, sign)")
+    sides = lookup(sides, placings, ["terms", "video_id"], "left").fillna({"merit": 0})
+
+    # A query's own verdict must not be part of the standing from which that verdict is learned.
+    standing = F.when(held_out | (F.col("merit") == 0), F.col("standing")).otherwise(F.expr("(merits - merit) / queries"))
+    return (
+        _with_features(sides, placings, videos, rarities)
+        .withColumn("standing", standing)
+        .where("shared_words > 0")
+        .groupBy(pairs.columns)
+        .agg(F.count("*").alias("matches"), *(F.expr(f"sum(sign * {name}) AS {name}") for name in (*FEATURES, "merit")))
+        .where("matches = 2 AND merit != 0")
+        .selectExpr("terms", *(f"signum(merit) * {name} AS {name}" for name in FEATURES))
     )
-    return materialize(shown.where("worse IS NOT NULL").unionByName(passed_over.select(shown.columns)))
 
 
 def _with_features(pairs: DataFrame, queries: DataFrame, videos: DataFrame, rarities: DataFrame) -> DataFrame:
@@ -137,35 +160,26 @@ def _with_features(pairs: DataFrame, queries: DataFrame, videos: DataFrame, rari
     )
 
 
-def _feature_gaps(preferences: DataFrame, videos: DataFrame, rarities: DataFrame) -> DataFrame:
-    """For each preference between two catalog videos, the better one's features minus the worse one's."""
-    sides = preferences.selectExpr("*", "stack(2, better, 1, worse, -1) AS (video_id, sign)")
-    return (
-        _with_features(sides, preferences, videos, rarities)
-        .groupBy(preferences.columns)
-        .agg(F.count("*").alias("known"), *(F.expr(f"sum(sign * {name}) AS {name}") for name in FEATURES))
-        .where("known = 2")
-    )
-
-
-def _fit(gaps: DataFrame) -> dict[str, float]:
-    """Logistic regression on every pair and its mirror image, with no word weight below zero."""
-    if gaps.isEmpty():
+def _fit(contests: DataFrame) -> dict[str, float]:
+    """Logistic regression on every contest and its mirror image, with no word weight below zero."""
+    if contests.isEmpty():
         return KEYWORD_WEIGHTS
-    mirrored = gaps.withColumn("label", F.explode(F.lit([0.0, 1.0]))).withColumn(
+    mirrored = contests.withColumn("label", F.explode(F.lit([0.0, 1.0]))).withColumn(
         "features", array_to_vector(F.array(*(F.expr(f"(2 * label - 1) * {name}") for name in FEATURES)))
     )
     floors = Matrices.dense(1, len(FEATURES), [0.0 if name in WORD_FEATURES else -math.inf for name in FEATURES])
-    learner = LogisticRegression(
-        fitIntercept=False, weightCol="pages", regParam=0.01, maxIter=25, tol=1e-4, lowerBoundsOnCoefficients=floors
-    )
+    learner = LogisticRegression(fitIntercept=False, regParam=0.01, tol=1e-4, lowerBoundsOnCoefficients=floors)
     return dict(zip(FEATURES, learner.fit(mirrored).coefficients.toArray().tolist(), strict=True))
 
 
-def _score(weights: dict[str, float], features: tuple[str, ...] = FEATURES) -> Column:
+def _draw(options: Column | int, *seeds: str) -> Column:
+    return F.pmod(F.xxhash64(*seeds), F.lit(options)).cast("int")
+
+
+def _score(weights: dict[str, float], features: Sequence[str] = FEATURES) -> Column:
     return sum(F.col(name) * weights[name] for name in features)
 
 
-def _share_in_order(weights: dict[str, float]) -> Column:
-    """The share of preferences that a model agrees with, a tie counting half."""
-    return F.sum((F.signum(_score(weights)) + 1) / 2 * F.col("pages")) / F.sum("pages")
+def _share_called_right(weights: dict[str, float]) -> Column:
+    """A tie counts half."""
+    return F.avg((F.signum(_score(weights)) + 1) / 2)

@@ -15,7 +15,9 @@ from hearthmap.operators.sequences import with_running_totals
 from hearthmap.operators.videos import (
     MAX_PAGE_SIZE,
     answered_searches,
+    market_queries,
     normalize_video_requests,
+    page_offset,
     page_results,
     playable,
     search_terms,
@@ -36,13 +38,15 @@ def answer_video_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     replies = once_per_request(pages.withColumn("reply_status", reply_status(is_valid)))
     reply = ["reply_status", "max_results", "page_token"]
     videos = read_video_pages(replies, "request_id", *reply, "next_page_token", keep_empty=True).fillna({"pos": -1})
-    return videos.select("request_id", "pos", *reply, "video_id", "title", "channel", "thumb", "published", "next_page_token")
+    return videos.select(
+        "request_id", "pos", *reply, "video_id", "title", "channel", "thumb", "published", "next_page_token"
+    )
 
 
 def search_market_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the catalog videos whose titles share the most words with each market's query."""
     inputs = Inputs(spark, data_dir)
-    queries = inputs["markets"].select("market", search_terms("video_query").alias("terms"), F.expr("video_limit AS depth"))
+    queries = market_queries(inputs["markets"])
     ranked = search_videos(queries, inputs.spread("video_catalog"))
     best = lookup(queries, ranked, "terms").where("rank <= depth")
     return lookup(best, inputs["video_catalog"], "video_id").select(
@@ -60,13 +64,14 @@ def page_video_results(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id",
         search_terms("q").alias("terms"),
         whole_number("max_results").alias("size"),
-        whole_number(or_default("page_token", "0")).alias("offset"),
+        page_offset().alias("offset"),
     )
     answerable = f"size BETWEEN 1 AND {MAX_PAGE_SIZE} AND offset < {inputs['video_catalog'].count()}"
     requests = materialize(requests.where(answerable).distinct())
     # One rank beyond the page tells whether another page follows.
     ranked = search_videos(requests.selectExpr("terms", "offset + size + 1 AS depth"), inputs.spread("video_catalog"))
-    return page_results(requests, materialize(ranked)).select("request_id", "rank", "video_id", "score", "next_page_token")
+    pages = page_results(requests, materialize(ranked))
+    return pages.select("request_id", "rank", "video_id", "score", "next_page_token")
 
 
 def stitch_video_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +110,11 @@ def listing_video_matches(spark: SparkSession, data_dir: str, min_words: int = 3
     openings = homes.selectExpr(f"array_join(slice(words, 1, {min_words}), ' ') AS opening", "size(words) AS length")
     titles = playable(inputs.spread("video_catalog")).select("video_id", words("title").alias("words"))
     starts = F.expr(f"transform(words, (word, i) -> array_join(slice(words, i + 1, {min_words}), ' '))")
-    spots = lookup(titles.select("video_id", F.posexplode(starts).alias("pos", "opening")), openings.distinct(), "opening")
-    named = spots.join(titles, "video_id").selectExpr("video_id", "array_join(slice(words, pos + 1, length), ' ') AS street")
+    spots = titles.select("video_id", F.posexplode(starts).alias("pos", "opening"))
+    named = (
+        lookup(spots, openings.distinct(), "opening")
+        .join(titles, "video_id")
+        .selectExpr("video_id", "array_join(slice(words, pos + 1, length), ' ') AS street")
+    )
     streets = homes.selectExpr("listing_id", "array_join(words, ' ') AS street")
     return lookup(streets, named.distinct(), "street").select("listing_id", "video_id", "street")

@@ -7,15 +7,18 @@ stores. Nothing is overwritten or deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthmap.scratch import fresh_folder, hadoop_path
 
-# A folder is named <version>.<kind>.<label>.<random part>, and holds all rows or added rows.
+# A folder is named <version>.<kind>.<label digest>.<random part>, and holds all rows or added rows.
 FULL = "full"
 ADDED = "added"
 
@@ -43,9 +46,9 @@ class Table:
         """Whether anything has been committed."""
         return bool(self._commits)
 
-    def has_label(self, label: str) -> bool:
-        """Whether a write with this label has been committed."""
-        return any(name.split(".", 2)[2].rpartition(".")[0] == label for name in self._commits)
+    def has_label(self, label: str, latest: bool = False) -> bool:
+        """Whether any committed write has this label or, with ``latest``, whether the last one has."""
+        return any(name.split(".")[2] == _digest(label) for name in self._commits[-1 if latest else 0 :])
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows. Any other data folder under the root may be retired."""
@@ -84,7 +87,7 @@ class Table:
         return self._commit(rows, ADDED, label)
 
     def _commit(self, rows, kind, label, partition_by=(), check=None) -> DataFrame:
-        name = f"{self.version + 1:010d}.{kind}.{label or 'rows'}.{uuid.uuid4().hex[:12]}"
+        name = f"{self.version + 1:010d}.{kind}.{_digest(label)}.{uuid.uuid4().hex[:12]}"
         folder = f"{self.root}/{name}"
         rows.write.save(folder, self.file_format, partitionBy=list(partition_by) or None, **KEEP_NULLS)
         stored = self._scan(rows.schema, [folder])
@@ -122,3 +125,13 @@ class Outputs:
         if not table.exists():
             table.replace(initial)
         return table
+
+
+def fingerprint(*inputs: DataFrame) -> str:
+    """A label for a write that is the same whenever its inputs hold the same rows, in whatever order."""
+    hashes = (rows.select(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)").alias("hash")) for rows in inputs)
+    return str(reduce(DataFrame.union, hashes).agg(F.sum("hash")).first()[0])
+
+
+def _digest(label: str) -> str:
+    return hashlib.sha256(label.encode()).hexdigest()[:16]

@@ -11,11 +11,13 @@ VIEWS = Path(__file__).parent / "sources" / "views"
 
 
 def spec_sql(job: Callable) -> str | None:
-    """The statement beside a job, made self-contained with the shared views it reads; None if it has none."""
+    """The statement beside a job, ready to run on the input tables; None if it has none."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    statement = path.read_text(encoding="utf-8")
+    return with_views(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_views(statement: str) -> str:
+    """The statement together with the definitions of the shared views that it reads."""
     views = ",\n".join(f"{name} AS (\n{text})" for name, text in _views_of(statement).items())
     return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
 

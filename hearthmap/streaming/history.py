@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def during(moment: str, rows: DataFrame, first: str, last: str, before: int = 0, after: int = 0) -> Column:
-    """Whether ``moment`` lies between the earliest ``first`` and the latest ``last`` of ``rows``.
+@dataclass(frozen=True)
+class TimeSpan:
+    """The time that a batch covers, in microseconds since the epoch."""
+
+    start: int
+    end: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, first: str, last: str) -> TimeSpan:
+        """From the earliest ``first`` to the latest ``last`` of the rows; without rows, the epoch."""
+        start, end = rows.agg(F.unix_micros(F.min(first)), F.unix_micros(F.max(last))).first()
+        return cls(start or 0, end or 0)
+
+    def holds(self, moment: str, before: int = 0, after: int = 0) -> Column:
+        """Whether the moment lies in the span, widened by ``before`` and ``after``.
 
-    ``before`` and ``after`` widen that by microseconds. The bounds are constants, so Parquet's
-    statistics skip the files of earlier batches.
-    """
-    start, end = rows.agg(F.unix_micros(F.min(first)), F.unix_micros(F.max(last))).first()
-    if start is None:
-        return F.lit(False)
-    return F.col(moment).between(F.timestamp_micros(F.lit(start - before)), F.timestamp_micros(F.lit(end + after)))
+        The bounds are constants, so Parquet's statistics skip the files of earlier batches.
+        """
+        bounds = (F.timestamp_micros(F.lit(bound)) for bound in (self.start - before, self.end + after))
+        return F.col(moment).between(*bounds)

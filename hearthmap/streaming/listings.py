@@ -14,7 +14,7 @@ from hearthmap.operators.listings import HOME, priced_offers
 from hearthmap.operators.sequences import with_previous
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.tables import Outputs
-from hearthmap.streaming.history import during
+from hearthmap.streaming.history import TimeSpan
 from hearthmap.streaming.runner import CATCH_UP, Pace, run_stream
 from hearthmap.streaming.upserts import UpsertTable
 
@@ -83,12 +83,12 @@ def stream_geocode_listings(
 
     def update(batch: DataFrame, _: str) -> None:
         new = log.append(batch)
-        related = lookup(log.read(events.schema), new.select("asked").distinct(), "asked", "left_semi", nulls_match=True)
-        waiting = related.where(F.isnotnull("feed_id") & during("moment", new, "moment", "moment", patience))
-        replies = related.where(F.isnull("feed_id") & during("moment", new, "moment", "moment", patience, patience))
-        matched = first_following(
-            waiting.select(listings.columns).distinct(), replies.select(hits.columns), "asked", "moment", "request_id", patience
-        )
+        span, addresses = TimeSpan.of(new, "moment", "moment"), new.select("asked").distinct()
+        recent = log.read(events.schema).where(span.holds("moment", before=patience, after=patience))
+        related = lookup(recent, addresses, "asked", "left_semi", nulls_match=True)
+        waiting = related.where(F.isnotnull("feed_id") & span.holds("moment", before=patience)).select(listings.columns)
+        replies = related.where(F.isnull("feed_id")).select(hits.columns)
+        matched = first_following(waiting.distinct(), replies, "asked", "moment", "request_id", patience)
         results.upsert(
             matched.selectExpr(
                 "feed_id",

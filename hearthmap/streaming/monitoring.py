@@ -12,14 +12,16 @@ from hearthmap.scratch import materialize
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.responses import business_answers
 from hearthmap.sources.tables import Outputs
-from hearthmap.streaming.history import during
+from hearthmap.streaming.history import TimeSpan
 from hearthmap.streaming.runner import CATCH_UP, Pace, run_stream
 from hearthmap.streaming.upserts import UpsertTable, maintain
 
 TOO_MANY_REQUESTS = 429
 
 RUN = ("market", "started_at")
-RUN_ROWS = "market string, started_at timestamp, ended_at timestamp, requests bigint, searches_ok bigint, complete boolean"
+RUN_ROWS = (
+    "market string, started_at timestamp, ended_at timestamp, requests bigint, searches_ok bigint, complete boolean"
+)
 
 
 def stream_fetch_health(
@@ -74,11 +76,10 @@ def stream_ingest_runs(
     def update(batch: DataFrame, _: str) -> None:
         spans = materialize(_touched_spans(log.append(batch), runs.read(), gap))
         changed = spans.groupBy(*RUN).agg(F.max("last").alias("ended_at"))
-        counted = _count_runs(changed, log.read(requests.schema).where(during("fetched_at", spans, "first", "last")), gap)
-        runs.upsert(
-            lookup(counted, expected, "market").withColumn("complete", F.expr("searches_ok = searches")).drop("searches"),
-            spans.where("NOT is_new AND first != started_at").selectExpr("market", "first AS started_at"),
-        )
+        history = log.read(requests.schema).where(TimeSpan.of(spans, "first", "last").holds("fetched_at"))
+        counted = lookup(_count_runs(changed, history, gap), expected, "market")
+        absorbed = spans.where("NOT is_new AND first != started_at").selectExpr("market", "first AS started_at")
+        runs.upsert(counted.selectExpr("* EXCEPT (searches)", "searches_ok = searches AS complete"), absorbed)
 
     run_stream(requests, outputs, "ingest_runs", update, pace)
     return runs.read()
@@ -102,9 +103,9 @@ def _touched_spans(requests: DataFrame, runs: DataFrame, gap: int) -> DataFrame:
         known.selectExpr("market", "started_at", "ended_at", "false")
     )
     in_time = Window.partitionBy("market").orderBy("first", "is_new")
-    pause = F.unix_micros("first") - F.unix_micros(F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
+    busy_until = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("pause", pause)
+        spans.withColumn("pause", F.unix_micros("first") - F.unix_micros(busy_until))
         .withColumn("started_at", F.max(F.expr(f"if(pause <= {gap}, NULL, first)")).over(in_time))
         .withColumn("is_touched", F.max("is_new").over(Window.partitionBy(*RUN)))
         .where("is_touched")

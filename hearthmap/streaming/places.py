@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.functions.geo import is_located
+from hearthmap.functions.links import DEFAULT_LINKS, Links
 from hearthmap.operators.chains import with_key_flag
 from hearthmap.operators.clusters import CELL, MAX_CLUSTER_ZOOM, with_cell
 from hearthmap.operators.directory import filter_min_rating, ingest_pages, normalize_businesses
 from hearthmap.operators.keys import insert_ignore_duplicates
 from hearthmap.operators.markets import filter_zip_scope
 from hearthmap.operators.places import PLACE_KEY
-from hearthmap.plans.directory.ingest import offered_businesses
+from hearthmap.plans.directory.ingest import ARRIVAL, offered_businesses
 from hearthmap.scratch import materialize
 from hearthmap.sources import schemas
 from hearthmap.sources.inputs import Inputs
@@ -23,7 +24,11 @@ from hearthmap.streaming.upserts import maintain
 
 
 def stream_ingest_places(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    links: Links = DEFAULT_LINKS,
 ) -> DataFrame:
     """Add well-rated businesses to ``places`` as directory responses land, and return all that came from pages.
 
@@ -41,8 +46,8 @@ def stream_ingest_places(
         failed.append(failed_pages(answers), label)
         nameless.append(offers.where("name IS NULL"), label)
         named = offers.where("name IS NOT NULL")
-        added = insert_ignore_duplicates(places.read(schemas.PLACES), named, PLACE_KEY, ["request_id", "pos"])
-        places.append(normalize_businesses(added), label)
+        added = insert_ignore_duplicates(places.read(schemas.PLACES), named, PLACE_KEY, ARRIVAL)
+        places.append(normalize_businesses(added, links), label)
 
     run_stream(inputs.stream("business_pages", pace.files_per_batch), outputs, "places", ingest, pace)
     added = places.read(f"{schemas.PLACES}, request_id bigint").where("request_id IS NOT NULL")

@@ -1,8 +1,14 @@
+"""Fixtures that all tests share."""
+
+from contextlib import contextmanager
+from itertools import count
+
 import pytest
 
 from hearthmap.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from hearthmap.sources.tables import Table
+from tests.awkward import awkward_tables
+from tests.support import Stop, sample_dir, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +44,42 @@ def configure(spark):
 def many_tasks(configure):
     """Keep tiny shuffles in separate tasks, so that groups are cut apart as they are on large data."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def data_dirs(awkward_dir, tmp_path_factory):
+    empty_dir = write_inputs(tmp_path_factory.mktemp("empty"))
+    return {"sample": sample_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request, data_dirs):
+    """Each folder of input tables in turn."""
+    return data_dirs[request.param]
+
+
+@pytest.fixture
+def stop_after(monkeypatch):
+    """A context in which a job dies right after it has committed that many writes."""
+    commit = Table._commit
+
+    @contextmanager
+    def stopping(writes):
+        done = count(1)
+
+        def commit_then_stop(*arguments):
+            stored = commit(*arguments)
+            if next(done) == writes:
+                raise Stop
+            return stored
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "_commit", commit_then_stop)
+            yield
+
+    return stopping

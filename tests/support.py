@@ -16,11 +16,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthmap.sources import schemas
-from hearthmap.specs import spec_sql
+from hearthmap.specs import spec_sql, with_views
 
 START = datetime(2025, 1, 6, tzinfo=UTC)
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at a scale such as 'sf0.01'."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -42,11 +46,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table((dict(zip(names, row, strict=True)) for row in rows), schema), schema)
 
 
-def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write a full folder of input tables; those that are not given are empty."""
+def write_inputs(folder: Path, skip: Iterable[str] = (), **tables: Iterable[dict]) -> str:
+    """Write a folder of all input tables but the skipped ones; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in schemas.BY_TABLE.items():
-        pq.write_table(arrow_table(tables.get(name, ()), schema), folder / f"{name}.parquet")
+    for name in schemas.BY_TABLE.keys() - set(skip):
+        pq.write_table(arrow_table(tables.get(name, ()), schemas.BY_TABLE[name]), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -59,6 +63,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def query(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of DuckDB SQL over the input tables and the shared views."""
+    return rows_of(run_sql(with_views(statement), data_dir))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as plain tuples in a fixed order."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -92,7 +101,8 @@ def _plain(value):
 
 
 def _row_order(row: tuple) -> tuple:
-    exact = [str(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
+    values = (value for value in row if not isinstance(value, float))
+    exact = [str(value.timestamp() if isinstance(value, datetime) else value) for value in values]
     return exact, [f"{value:.6f}" for value in row if isinstance(value, float)], [value is None for value in row]
 
 
