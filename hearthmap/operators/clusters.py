@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthmap.functions.display import short_count
 from hearthmap.functions.geo import map_x, map_y, world_pixels
+from hearthmap.operators.joins import across_cores
 
 CLUSTER_RADIUS_PX = 50
 MAX_CLUSTER_ZOOM = 15
@@ -23,6 +24,9 @@ CLUSTER_STROKE = 2.0
 KEY_POINT_STYLE = (11, 3.0)
 POINT_STYLE = (8, 1.5)
 
+# A patch is the cells of the last zoom that share their ancestor this many zooms up.
+PATCH_ZOOMS = 7
+
 CELL = ("market", "zoom", "cell_x", "cell_y")
 
 
@@ -86,11 +90,11 @@ def cell_pyramid(places: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.min("id").alias("id"), F.sum("lat").alias("lat"), F.sum("lng").alias("lng"))
     )
     quarter = "2 * getbit(leaf_x, greatest(up - 1, 0)) + getbit(leaf_y, greatest(up - 1, 0))"
+    # With neighboring leaves in one task, their shared ancestors are merged before they are shuffled.
+    patches = across_cores(leaves, "market", F.shiftright("leaf_x", PATCH_ZOOMS), F.shiftright("leaf_y", PATCH_ZOOMS))
     return (
-        leaves.withColumn("up", F.explode(F.sequence(F.lit(0), F.lit(MAX_CLUSTER_ZOOM))))
-        .selectExpr(
-            "*", f"{MAX_CLUSTER_ZOOM} - up AS zoom", "leaf_x >> up AS cell_x", "leaf_y >> up AS cell_y"
-        )
+        patches.withColumn("up", F.explode(F.sequence(F.lit(0), F.lit(MAX_CLUSTER_ZOOM))))
+        .selectExpr("*", f"{MAX_CLUSTER_ZOOM} - up AS zoom", "leaf_x >> up AS cell_x", "leaf_y >> up AS cell_y")
         .groupBy(*CELL)
         .agg(
             F.sum("n").alias("point_count"),

@@ -23,9 +23,7 @@ from hearthmap.scratch import materialize
 def proximity_edges(points: DataFrame, radius_m: int, on: Sequence[str] = ()) -> DataFrame:
     """Few edges ``(a, b)`` that connect the same ids as all pairs within the radius that agree in ``on`` would."""
     members = _with_hub(points, radius_m, on)
-    spots = members.select("hub", "lat", "lng", *on)
-    probes, sites = spots.withColumnRenamed("hub", "a").distinct(), spots.withColumnRenamed("hub", "b")
-    between_hubs = any_within(probes, sites, ["a"], radius_m, on=on, per=["b"]).where("a < b")
+    between_hubs = _hub_links(members.select("hub", "lat", "lng", *on).distinct(), radius_m, on)
     return members.selectExpr("hub AS a", "id AS b").unionByName(between_hubs)
 
 
@@ -37,19 +35,32 @@ def dense_groups(sites: DataFrame, radius_m: int, min_sites: int) -> DataFrame:
     joins the nearest one's group. The rest are 'noise'.
     """
     members = _with_hub(sites, radius_m)
-    point, surely_core = ["id", "lat", "lng"], F.col("hub_size") >= min_sites
+    point, surely_core = ["id", "hub", "lat", "lng"], F.col("hub_size") >= min_sites
     doubtful, neighbors = members.where(~surely_core).select(point), members.withColumnRenamed("id", "neighbor")
     # This list is full for a core site, and for any other site it holds every neighbor.
-    closest = materialize(nearest(doubtful, neighbors, point, "neighbor", radius_m, min_sites))
-    full_lists = closest.where(f"rank = {min_sites}").select(point)
-    cores = members.where(surely_core).select(point).union(full_lists)
-
-    components = connected_components(proximity_edges(cores, radius_m)).withColumnRenamed("node", "id")
-    groups = cores.join(components, "id", "left").selectExpr("id", "coalesce(component, id) AS group_id")
-    offers = groups.withColumnRenamed("id", "neighbor").join(closest.join(full_lists, "id", "left_anti"), "neighbor")
-    borders = first_per_key(offers, ["id"], ["rank"]).selectExpr("id", "group_id", "'border' AS role")
-    memberships = groups.withColumn("role", F.lit("core")).unionByName(borders)
-    return members.select(sites.columns).join(memberships, "id", "left").fillna({"role": "noise"})
+    lists = materialize(
+        nearest(doubtful, neighbors, point, "neighbor", radius_m, min_sites)
+        .groupBy(point)
+        .agg(F.collect_list(F.struct("rank", "neighbor")).alias("closest"))
+    )
+    is_full = F.size("closest") == min_sites
+    cores = members.where(surely_core).select(point).union(lists.where(is_full).select(point))
+
+    linked = connected_components(_hub_links(cores, radius_m)).withColumnRenamed("node", "hub")
+    cores = lookup(cores, linked, "hub", "left").selectExpr("id", "coalesce(component, hub) AS component")
+    names = cores.groupBy("component").agg(F.min("id").alias("group_id"))
+    groups = materialize(lookup(cores, names, "component").drop("component"))
+
+    near = lists.where(~is_full).select("id", F.inline("closest"))
+    borders = first_per_key(near.join(groups.withColumnRenamed("id", "neighbor"), "neighbor"), ["id"], ["rank"])
+    roles = groups.withColumn("role", F.lit("core")).union(borders.selectExpr("id", "group_id", "'border'"))
+    return members.select(sites.columns).join(roles, "id", "left").fillna({"role": "noise"})
+
+
+def _hub_links(spots: DataFrame, radius_m: int, on: Sequence[str] = ()) -> DataFrame:
+    """One edge ``(a, b)`` between any two hubs with points in reach of each other, given the distinct points."""
+    probes, sites = spots.withColumnRenamed("hub", "a"), spots.withColumnRenamed("hub", "b")
+    return any_within(probes, sites, ["a"], radius_m, on=on, per=["b"]).where("a < b")
 
 
 def _with_hub(points: DataFrame, radius_m: int, on: Sequence[str] = ()) -> DataFrame:

@@ -9,11 +9,12 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hearthmap.functions.text import grams
+from hearthmap.session import task_count
 
 # A list of at most this many rows may be built into a plan as a constant.
 INLINE_ROWS = 256
@@ -83,8 +84,6 @@ def containing(rows: DataFrame, terms: DataFrame, text: str, term: str, on: Sequ
     return pairs.where(F.contains(text, term)).drop("_anchor")
 
 
-def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
+def across_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by ``keys`` ahead of work that is heavy per byte, which Spark would give too few tasks."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.operators.joins import across_cores, lookup
+from hearthmap.operators.joins import ROW_BYTES, across_cores, by_size, lookup
 from hearthmap.operators.ranking import MAP_SIDE_RANKS, top_k
 from hearthmap.scratch import materialize
 
@@ -54,15 +54,21 @@ def shortlist(
     held = documents.select(*tie_order, F.explode("words").alias("word"))
     vocabulary = materialize(
         asked.groupBy("word")
-        .agg(F.count("*").alias("askers"), F.max("depth").alias("deepest"))
+        .agg(
+            F.count("*").cast("double").alias("askers"),
+            F.max("depth").alias("deepest"),
+            F.sum(F.octet_length("terms") + ROW_BYTES).alias("bytes"),
+        )
         .join(held.groupBy("word").agg(F.count("*").alias("holders")), "word")
-        .selectExpr("word", "deepest", f"double(askers) * holders > {pairs_per_row} * (askers + holders) AS is_common")
+        .withColumn("excess_pairs", F.expr(f"askers * holders - {pairs_per_row} * (askers + holders)"))
     )
-    deepest, any_common = vocabulary.selectExpr("coalesce(max(deepest), 1)", "any(is_common)").first()
-    if not any_common:
-        pairs = _meet(asked, held, "word")
+    totals = vocabulary.selectExpr("coalesce(max(deepest), 1)", "sum(excess_pairs) > 0", "sum(bytes)")
+    deepest, too_many_pairs, asked_bytes = totals.first()
+    if not too_many_pairs:
+        pairs = lookup(held, by_size(lookup(asked, vocabulary, "word", "left_semi"), asked_bytes), "word")
         return pairs.groupBy("terms", "depth", *tie_order).agg(F.count("*").cast("int").alias("score")), deepest
 
+    vocabulary = vocabulary.selectExpr("word", "excess_pairs > 0 AS is_common")
     queries = _with_word_lists(asked, vocabulary, ["terms", "depth"])
     documents = _with_word_lists(held, vocabulary, tie_order)
     return _score_shortlists(queries, documents, tie_order, deepest, combined_words), deepest
@@ -111,21 +117,17 @@ def _score_shortlists(
 
     by_common_word = F.when(few_words, _lists("rest:", "common")).otherwise(_lists("all:", "common"))
     whole_lists = filed(documents, F.concat(_lists("all:", "rare"), by_common_word)).withColumn("rank", F.lit(0))
-    contenders = first_of(documents.where(few_words), "common")
+    contenders = across_cores(first_of(documents.where(few_words), "common"), *tie_order)
     best_lists = first_of(filed(contenders, _lists("best:", _combinations("common"))), "list")
+    # Both sides are exploded, so either is larger than Spark would take it to be, and neither is broadcast.
     return (
-        _meet(reads, whole_lists.union(best_lists), "list")
+        lookup(reads, whole_lists.union(best_lists).hint("merge"), "list")
         .where("rank <= depth")
         .select("terms", "depth", *tie_order, F.size(F.array_intersect("asked", "held")).alias("score"))
         .distinct()
     )
 
 
-def _meet(queries: DataFrame, documents: DataFrame, key: str) -> DataFrame:
-    """Join by a shuffle. Both sides are exploded, so either is larger than Spark would take it to be."""
-    return lookup(queries, documents.hint("merge"), key)
-
-
 def _lists(mark: str, names: Column | str) -> Column:
     return F.transform(names, lambda name: F.concat(F.lit(mark), name))
 

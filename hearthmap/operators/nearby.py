@@ -209,7 +209,7 @@ class _Search:
             sites = materialize(sites if level else self.merge(sites, [*self.cube_key, *AXES]))
             if level:
                 frontier = materialize(lookup(frontier, crowded, self.cube_key, "left_semi"))
-            split = materialize(crowded.join(self._parts(sites, level + 1), self.cube_key))
+            split = crowded.join(self._parts(sites, level + 1), self.cube_key)
             split = by_size(split, size + crowds * SPLIT ** len(AXES) * ROW_BYTES)
             followed, closed = self.descend(lookup(frontier, split, meet_on))
             frontier = followed.select(*asking, F.col("_part.cube").alias("_cube"))

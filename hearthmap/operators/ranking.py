@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmap.operators.sequences import with_running_totals
+from hearthmap.scratch import materialize
 
 # Up to this rank, Spark cuts every group down within each task before it shuffles.
 MAP_SIDE_RANKS = 1000
@@ -20,7 +21,7 @@ def top_k(
     if k <= MAP_SIDE_RANKS:
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn(rank, number).where(f"{rank} <= {k}")
-    ranked = with_running_totals(rows, keys, order, {rank: F.lit(1)}).where(f"{rank} <= {k}")
+    ranked = with_running_totals(materialize(rows), keys, order, {rank: F.lit(1)}).where(f"{rank} <= {k}")
     return ranked.withColumn(rank, F.col(rank).cast("int"))
 
 

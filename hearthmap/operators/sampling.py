@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearthmap.operators.joins import lookup
 from hearthmap.operators.ranking import top_k
 from hearthmap.operators.sequences import with_running_totals
+from hearthmap.scratch import materialize
 
 
 def proportional_sample(rows: DataFrame, group: str, stratum: str, size: int, seed: int) -> DataFrame:
@@ -16,7 +17,7 @@ def proportional_sample(rows: DataFrame, group: str, stratum: str, size: int, se
     Each stratum gets its proportional share, rounded so that the shares add up. Rows are drawn by a
     hash of their ``id``, so the sample depends on the seed but not on the order of the rows.
     """
-    strata = rows.groupBy(group, stratum).agg(F.count("*").alias("stratum_size"))
+    strata = materialize(rows.groupBy(group, stratum).agg(F.count("*").alias("stratum_size")))
     totals = strata.groupBy(group).agg(F.sum("stratum_size").alias("total"))
     lined_up = lookup(with_running_totals(strata, [group], [stratum], {"up_to": F.col("stratum_size")}), totals, group)
 

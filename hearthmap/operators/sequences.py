@@ -1,8 +1,9 @@
 """Ordered computations within groups of any size.
 
-A plain window hands each group to one task. Here the rows are cut into sorted blocks of about
-equal size instead, so a large group spans many tasks. Windows run within a block, and one summary
-row per block carries what the next block needs.
+A plain window hands each group to one task, which suits all but the largest. Those are cut into
+sorted blocks of about equal size instead. Windows then run within a block, and one summary row per
+block carries what the next block needs. Telling the two kinds apart reads the rows once more, so
+rows that are costly to compute should be materialized first.
 """
 
 from __future__ import annotations
@@ -13,74 +14,105 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmap.operators.joins import lookup
+from hearthmap.operators.skew import split_by_group_size
 from hearthmap.scratch import materialize
 
+# The largest group that one task puts in order.
+TASK_ROWS = 250_000
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Add ``previous``: the ``order`` and ``carry`` columns of the group's row before, or null."""
-    block = [*keys, "_block"]
-    rows = _sorted_blocks(rows, keys, order)
-    record = F.struct(*order, *carry)
+    record, block = F.struct(*order, *carry), [*keys, "_block"]
+
+    def within(part: DataFrame, partition: Sequence[str]) -> DataFrame:
+        return part.withColumn("previous", F.lag(record).over(Window.partitionBy(*partition).orderBy(*order)))
+
+    small, blocks = _cut_large_groups(rows, keys, order, task_rows)
+    if blocks is None:
+        return within(small, keys)
     handed_over = (
-        rows.groupBy(*block)
+        blocks.groupBy(block)
         .agg(F.max(record).alias("_last"))
-        .select(*block, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block")).alias("_handed_over"))
-        .where("_handed_over IS NOT NULL")
-    )
-    rows = rows.withColumn("previous", F.lag(record).over(Window.partitionBy(*block).orderBy(*order)))
-    return (
-        lookup(rows, handed_over, block, "left", nulls_match=True)
-        .withColumn("previous", F.coalesce("previous", "_handed_over"))
-        .drop("_block", "_handed_over")
+        .withColumn("_handed_over", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block")))
     )
+    joined = lookup(within(blocks, block), handed_over, block, nulls_match=True)
+    return within(small, keys).union(joined.select(*rows.columns, F.coalesce("previous", "_handed_over")))
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    amounts: Mapping[str, Column],
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Add, under each name in ``amounts``, that amount's sum over the group up to and including the row."""
     block = [*keys, "_block"]
-    rows = _sorted_blocks(rows, keys, order)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+
+    def within(part: DataFrame, partition: Sequence[str]) -> DataFrame:
+        so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return part.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+
+    small, blocks = _cut_large_groups(rows, keys, order, task_rows)
+    if blocks is None:
+        return within(small, keys)
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        rows.groupBy(*block)
+        blocks.groupBy(block)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(*block, F.struct(*(F.sum(name).over(earlier_blocks).alias(name) for name in amounts)).alias("_offset"))
-    )
-    so_far = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-    return (
-        lookup(rows, offsets, block, nulls_match=True)
-        .withColumns({name: F.expr(f"{name} + coalesce(_offset.{name}, 0)") for name in amounts})
-        .drop("_block", "_offset")
+        .select(*block, F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)).alias("_offset"))
     )
+    joined = lookup(within(blocks, block), offsets, block, nulls_match=True)
+    totals = (f"{name} + coalesce(_offset.{name}, 0)" for name in amounts)
+    return within(small, keys).union(joined.selectExpr(*rows.columns, *totals))
 
 
-def value_periods(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def value_periods(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Collapse each group's observations into the periods during which ``value`` stayed the same.
 
     Values are not null and a group's times are distinct. Gives ``keys``, ``version`` (from 1),
     ``value``, ``valid_from``, ``valid_to`` (null for the last period) and ``observations``.
     """
     block = [*keys, "_block"]
-    in_block = Window.partitionBy(*block).orderBy(time)
-    pieces = materialize(
-        _sorted_blocks(rows.select(*keys, time, value), keys, [time])
-        .withColumn("_changed", ~F.lag(value).over(in_block).eqNullSafe(F.col(value)))
-        .withColumns({"_piece": F.count_if("_changed").over(in_block), "_next": F.lead(time).over(in_block)})
-        .groupBy(*block, "_piece", value)
-        .agg(F.min(time).alias("_from"), F.max_by("_next", time).alias("_to"), F.count("*").alias("observations"))
-    )
 
-    # A block's first piece continues the period of the block before if it has the same value.
-    by_block = Window.partitionBy(*keys).orderBy("_block")
+    def within(part: DataFrame, partition: Sequence[str]) -> DataFrame:
+        in_time = Window.partitionBy(*partition).orderBy(time)
+        changed = ~F.lag(value).over(in_time).eqNullSafe(F.col(value))
+        return (
+            part.withColumns({"_changed": changed, "_next": F.lead(time).over(in_time)})
+            .withColumn("version", F.count_if("_changed").over(in_time).cast("int"))
+            .groupBy(*partition, "version", value)
+            .agg(
+                F.min(time).alias("valid_from"),
+                F.max_by("_next", time).alias("valid_to"),
+                F.count("*").alias("observations"),
+            )
+        )
+
+    small, blocks = _cut_large_groups(rows.select(*keys, time, value), keys, [time], task_rows)
+    if blocks is None:
+        return within(small, keys)
+    return within(small, keys).union(_join_pieces(materialize(within(blocks, block)), keys, value))
+
+
+def _join_pieces(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Turn the periods of single blocks into those of whole groups.
+
+    A block's first period continues the last one of the block before if it has the same value.
+    """
+    block, by_block = [*keys, "_block"], Window.partitionBy(*keys).orderBy("_block")
     seams = (
-        pieces.groupBy(*block)
+        pieces.groupBy(block)
         .agg(
             F.count("*").alias("_pieces"),
-            F.min("_from").alias("_start"),
-            F.min_by(value, "_piece").alias("_first"),
-            F.max_by(value, "_piece").alias("_last"),
+            F.min("valid_from").alias("_start"),
+            F.min_by(value, "version").alias("_first"),
+            F.max_by(value, "version").alias("_last"),
         )
         .withColumn("_continues", F.lag("_last").over(by_block).eqNullSafe(F.col("_first")).cast("int"))
         .select(
@@ -91,15 +123,19 @@ def value_periods(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
     )
     return (
         lookup(pieces, seams, block, nulls_match=True)
-        .groupBy(*keys, F.expr("int(_offset + _piece)").alias("version"), value)
-        .agg(
-            F.min("_from").alias("valid_from"),
-            F.max_by(F.coalesce("_to", "_next_start"), "_from").alias("valid_to"),
-            F.sum("observations").alias("observations"),
-        )
+        .groupBy(*keys, F.expr("int(_offset + version)"), value)
+        .agg(F.min("valid_from"), F.max_by(F.coalesce("valid_to", "_next_start"), "valid_from"), F.sum("observations"))
     )
 
 
-def _sorted_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``_block``. The cuts come from a sample, so they are written down before anything relies on them."""
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+def _cut_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], task_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of small groups, and those of large ones with their ``_block``, if there are any.
+
+    The cuts come from a sample, so they are written down before anything relies on them.
+    """
+    small, large = split_by_group_size(rows, keys, task_rows)
+    if large is None:
+        return small, None
+    return small, materialize(large.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))

@@ -25,7 +25,7 @@ def business_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = business_answers(Inputs(spark, data_dir).spread("business_pages"), "url", "rating")
     hits = read_business_pages(answers, "request_id", "fetched_at").where(is_filled("url") & F.isnotnull("rating"))
     observations = first_per_key(hits, ["url", "fetched_at"], [F.desc("request_id"), "pos"])
-    return value_periods(observations, ["url"], "fetched_at", "rating")
+    return value_periods(materialize(observations.drop("request_id", "pos")), ["url"], "fetched_at", "rating")
 
 
 def search_result_churn(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,8 @@ def stitch_video_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = pages.join(number_pages(pages), ["q", "token"])
     shown = chain.select("q", "page_no", F.posexplode("video_ids").alias("pos", "video_id")).where("video_id != ''")
     order = ["page_no", "pos"]
-    ranked = with_running_totals(first_per_key(shown, ["q", "video_id"], order), ["q"], order, {"rank": F.lit(1)})
+    first_places = materialize(first_per_key(shown, ["q", "video_id"], order))
+    ranked = with_running_totals(first_places, ["q"], order, {"rank": F.lit(1)})
     return ranked.selectExpr("q", "int(rank) AS rank", "video_id", "page_no")
 
 

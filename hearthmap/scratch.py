@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -42,6 +47,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark, "step")
     rows.write.parquet(folder)
-    file_system, path = hadoop_path(spark, folder)
-    file_system.deleteOnExit(path)
+    if (made_in_block := _short_lived.get()) is not None:
+        made_in_block.append(folder)
+    else:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that ``materialize`` made within the block at its end, so an endless stream leaves none."""
+    made_in_block: list[str] = []
+    token = _short_lived.set(made_in_block)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made_in_block:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.delete(path, True)

@@ -6,34 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthmap.sources import schemas
 
-# In CSV, quotes are doubled as in RFC 4180, a field may span lines and spaces count. A missing value
-# is written as \N, which keeps it apart from an empty text.
+# CSV follows RFC 4180: quotes are doubled, a quoted field may span lines, and spaces count.
+# A field with nothing in it is null, whereas "" is an empty text.
 FORMAT_OPTIONS = {
     "csv": {
         "header": "true",
+        "enforceSchema": "false",
         "escape": '"',
         "multiLine": "true",
-        "lineSep": "\n",
-        "nullValue": r"\N",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
     "json": {},
 }
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+# Spark's CSV reader takes "" for null unless it is told of another spelling. No text file holds this one.
+UNUSED_NULL_SPELLING = "\0null\0"
 
 
 def read_listing_seed(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """Read drop files with the feed's schema. A malformed record fails the read rather than turning into nulls."""
-    return spark.read.load(path, file_format, schemas.LISTING_FEED, mode="FAILFAST", **_options(file_format))
+    """Read drop files with the feed's schema. A wrong header or a malformed record fails the read."""
+    options = {**_options(file_format), "mode": "FAILFAST", "nullValue": UNUSED_NULL_SPELLING}
+    return spark.read.load(path, file_format, schemas.LISTING_FEED, **options)
 
 
 def write_listing_seed(listings: DataFrame, path: str, file_format: str) -> None:
     """Write feed rows to a new folder of drop files, which ``read_listing_seed`` reads back unchanged."""
-    listings.write.save(path, file_format, **_options(file_format))
+    listings.write.save(path, file_format, timestampFormat=TIMESTAMP_FORMAT, **_options(file_format))
 
 
 def _options(file_format: str) -> dict[str, str]:
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"drop files are {' or '.join(FORMAT_OPTIONS)}, not {file_format!r}")
-    return {"timestampFormat": TIMESTAMP_FORMAT, **FORMAT_OPTIONS[file_format]}
+    return FORMAT_OPTIONS[file_format]

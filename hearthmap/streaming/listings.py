@@ -12,6 +12,7 @@ from hearthmap.operators.geocoding import FOUND, page_outcomes
 from hearthmap.operators.joins import lookup
 from hearthmap.operators.listings import HOME, priced_offers
 from hearthmap.operators.sequences import with_previous
+from hearthmap.scratch import materialize
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.tables import Outputs
 from hearthmap.streaming.history import TimeSpan
@@ -40,7 +41,8 @@ def stream_listing_prices(
 
     def update(batch: DataFrame, _: str) -> None:
         touched = log.append(batch).select(*HOME).distinct()
-        records.upsert(_price_records(lookup(log.read(offers.schema), touched, HOME, "left_semi").distinct()))
+        history = lookup(log.read(offers.schema), touched, HOME, "left_semi")
+        records.upsert(_price_records(materialize(history.distinct())))
 
     run_stream(offers, outputs, "listing_prices", update, pace)
     return records.read()

@@ -7,8 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from hearthmap.scratch import short_lived_steps
+from hearthmap.session import task_count, unless_configured
 from hearthmap.sources.tables import Outputs
 
+# State that never expires outgrows the heap, so it is kept on disk and checkpointed by its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,11 +38,15 @@ def run_stream(
 
     The last batch before a stop may be replayed, so handling a batch twice must do no harm.
     """
+    spark = rows.sparkSession
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{number}")
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with short_lived_steps(spark):
+            handle(batch, f"{stream_id}-{number}")
 
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    writer.start(checkpointLocation=f"{outputs.folder}/_checkpoints/{name}").awaitTermination()
+    with unless_configured(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+        stream = writer.start(checkpointLocation=f"{outputs.folder}/_checkpoints/{name}")
+    stream.awaitTermination()

@@ -33,12 +33,12 @@ def events(spark):
 
 
 def test_previous_row(events):
-    found = with_previous(events, ["key"], ["id"], ["value"]).select("id", "previous.*")
+    found = with_previous(events, ["key"], ["id"], ["value"], task_rows=100).select("id", "previous.*")
     assert_same_rows(found.toDF(*"abc"), events.selectExpr("id", f"lag(id) {IN_ORDER}", f"lag(value) {IN_ORDER}"))
 
 
 def test_running_totals(events):
-    found = with_running_totals(events, ["key"], ["id"], {"n": F.lit(1), "sum": F.col("value")})
+    found = with_running_totals(events, ["key"], ["id"], {"n": F.lit(1), "sum": F.col("value")}, task_rows=100)
     assert_same_rows(found, events.selectExpr("*", f"row_number() {IN_ORDER}", f"sum(value) {IN_ORDER}"))
 
 
@@ -54,7 +54,7 @@ def test_periods_that_span_several_blocks(events):
         runs = [list(run) for _, run in groupby((e for e in EVENTS if e[0] == key), lambda event: event[2])]
         ends = [run[0][1] for run in runs[1:]] + [None]
         expected += [(key, n + 1, run[0][2], run[0][1], ends[n], len(run)) for n, run in enumerate(runs)]
-    assert_same_rows(value_periods(events, ["key"], "id", "value"), expected)
+    assert_same_rows(value_periods(events, ["key"], "id", "value", task_rows=100), expected)
 
 
 @pytest.mark.parametrize("accuracy", [10_000, 50])

@@ -85,12 +85,24 @@ def test_upserts_and_removals_survive_folding(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_drop_files_round_trip(spark, tmp_path, file_format):
-    texts = [None, "", " ", " a ", 'say "hi", \\', '""', "two\nlines", "cr\r\nlf", "茶🏡", "#1", "null", "x" * 50_000]
+    texts = [None, "", " ", " a ", 'say "hi", \\', '""', "two\nlines", "cr\r\nlf", "茶🏡", "#1", r"\N", "x" * 50_000]
     rows = [(n, at(microseconds=n), text, 2**40, None, nan, 0, "00123", text) for n, text in enumerate(texts)] * 2
     write_listing_seed(frame(spark, schemas.LISTING_FEED, rows), str(tmp_path / "drop"), file_format)
     assert_same_rows(read_listing_seed(spark, str(tmp_path / "drop"), file_format), rows)
 
 
+def test_csv_from_other_tools_is_read_if_its_header_is_right(spark, tmp_path):
+    def read(header):
+        path = tmp_path / f"{len(header)}.csv"
+        path.write_bytes(f'{header}\r\n1,2025-01-06T00:00:00Z,"",,3,2.5,,00123,page\r\n'.encode())
+        return rows_of(read_listing_seed(spark, str(path), "csv"))
+
+    header = "feed_id,received_at,address,price,beds,baths,sqft,zip,redfin_url"
+    assert read(header) == [(1, at(), "", None, 3, 2.5, None, "00123", "page")]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read(header.replace("beds", "rooms"))
+
+
 def test_loads_are_appended_and_a_malformed_file_adds_nothing(spark, tmp_path):
     def load(name, line, load_id=""):
         (tmp_path / name).write_text(line)
