@@ -29,8 +29,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthmap", description="Spark jobs behind neighborhood map pages.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
+        description = inspect.getdoc(job).replace("``", "`")
+        command = commands.add_parser(
+            name,
+            help=description.partition("\n")[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("data_dir", help="the folder that holds the input")
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder as Parquet")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")

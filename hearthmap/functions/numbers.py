@@ -1,4 +1,4 @@
-"""Reading numbers out of text, and judging ratings."""
+"""Reading numbers out of text, and the rules for ratings."""
 
 from __future__ import annotations
 

@@ -23,7 +23,11 @@ from hearthmap.scratch import materialize
 def proximity_edges(points: DataFrame, radius_m: int, on: Sequence[str] = ()) -> DataFrame:
     """Few edges ``(a, b)`` that connect the same ids as all pairs within the radius that agree in ``on`` would."""
     members = _with_hub(points, radius_m, on)
-    between_hubs = _hub_links(members.select("hub", "lat", "lng", *on).distinct(), radius_m, on)
+    spots = members.select("hub", "lat", "lng", *on)
+    if on:
+        with_several_hubs = spots.groupBy(*on).agg(F.expr("min(hub) < max(hub) AS several")).where("several")
+        spots = lookup(spots, with_several_hubs, on, "left_semi")
+    between_hubs = _hub_links(materialize(spots.distinct()), radius_m, on)
     return members.selectExpr("hub AS a", "id AS b").unionByName(between_hubs)
 
 

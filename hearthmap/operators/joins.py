@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hearthmap.functions.text import grams
+from hearthmap.scratch import materialize
 from hearthmap.session import task_count
 
 # A list of at most this many rows may be built into a plan as a constant.
@@ -23,8 +24,9 @@ INLINE_ROWS = 256
 BROADCAST_BYTES = 48 * 2**20
 ROW_BYTES = 64
 
-# A term is looked up by this many of its first characters.
-ANCHOR_LENGTH = 3
+# A term is looked up by its first characters: the long anchor if it has that many, else at most the short one.
+LONG_ANCHOR = 12
+SHORT_ANCHOR = 3
 
 
 def lookup(
@@ -47,7 +49,7 @@ def lookup(
 def by_size(table: DataFrame, measured_bytes: int | None) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows that, and for a shuffle otherwise.
 
-    This is for joins with exploded rows, which Spark judges by their size before the explode.
+    This is for joins with exploded rows, whose size Spark takes from before the explode.
     """
     return table.hint("broadcast" if (measured_bytes or 0) <= BROADCAST_BYTES else "merge")
 
@@ -72,14 +74,24 @@ def with_each(rows: DataFrame, options: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(F.from_json(F.lit(listed), ArrayType(options.schema))))
 
 
+def restrict_to(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` has a value that occurs in ``others``. A few values become a filter on the scan."""
+    values = others.select(column).distinct()
+    listed = inline_rows(values)
+    if listed is None:
+        return lookup(rows, materialize(values), column, "left_semi")
+    return rows.where(F.col(column).isin([value for (value,) in listed]))
+
+
 def containing(rows: DataFrame, terms: DataFrame, text: str, term: str, on: Sequence[str] = ()) -> DataFrame:
     """Join each row with the ``terms`` that occur literally in its text and agree with it in ``on``.
 
     A text only meets the terms whose first characters it holds, which makes this an equi-join.
     """
-    anchored = terms.where(f"{term} IS NOT NULL").withColumn("_anchor", F.substring(term, 1, ANCHOR_LENGTH))
+    anchor = F.left(term, F.when(F.length(term) >= LONG_ANCHOR, LONG_ANCHOR).otherwise(SHORT_ANCHOR))
+    anchored = terms.where(f"{term} IS NOT NULL").withColumn("_anchor", anchor)
     lengths, size = anchored.agg(F.collect_set(F.length("_anchor")), F.sum(F.octet_length(term) + ROW_BYTES)).first()
-    anchors = F.concat(*(grams(text, length) for length in sorted(lengths) or [ANCHOR_LENGTH]))
+    anchors = F.concat(*(grams(text, length) for length in sorted(lengths) or [SHORT_ANCHOR]))
     pairs = lookup(rows.withColumn("_anchor", F.explode(anchors)), by_size(anchored, size), [*on, "_anchor"])
     return pairs.where(F.contains(text, term)).drop("_anchor")
 

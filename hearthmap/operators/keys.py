@@ -54,16 +54,21 @@ def unstored(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFra
 def insert_ignore_duplicates(
     target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The rows that inserting ``batch`` adds to ``target``, each with a new ``id``.
+    """The rows that inserting ``batch`` adds to ``target``, each with a new ``id``. Stored rows never change."""
+    return with_new_ids(first_claims(target, batch, key, order), target, "id", [*key, *order])
 
-    A stored row always wins and never changes. Within the batch the first by ``order`` wins;
-    ``key`` and ``order`` together tell its rows apart.
+
+def first_claims(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key of ``batch`` that ``target`` does not hold, the first row by ``order``.
+
+    ``key`` and ``order`` together tell the batch's rows apart. Stored keys enter the same ranking
+    ahead of all others, which settles both kinds of duplicate in one shuffle.
     """
     apart = {f"_own_{column}": F.when(~has_key(key), F.col(column)) for column in order}
     taken = target.where(has_key(key)).select(*key, F.lit(True).alias("_stored"))
     claims = batch.withColumns(apart).unionByName(taken, allowMissingColumns=True)
     winners = first_per_key(claims, [*key, *apart], [F.desc("_stored"), *order])
-    return with_new_ids(winners.where("_stored IS NULL").select(batch.columns), target, "id", [*key, *order])
+    return winners.where("_stored IS NULL").select(batch.columns)
 
 
 def with_new_ids(rows: DataFrame, target: DataFrame, id_column: str, identity: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import reduce
-from itertools import count, product, repeat
+from itertools import count, product
 
 import numpy as np
 import pandas as pd
@@ -27,17 +27,17 @@ from hearthmap.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The largest market that one task clusters alone.
+# The most points that one task visits, be they a whole market or the lowest ids of a tile.
 TASK_POINTS = 100_000
 
 # A cell is just wider than the radius, so a point's reach ends within the cells around it.
 CELL_MARGIN = 1.001
 AROUND = tuple(product((-1, 0, 1), repeat=2))
 
-# A tile is this many cells wide and sees this many points of each cell per sweep, which bounds its size.
-TILE_CELLS = 64
-CELL_POINTS = 24
+# A tile is this many cells wide.
+TILE_CELLS = 96
 
+POINT_IN_CELL = ("market", "id", "x", "y", "_cell_x", "_cell_y")
 UNDECIDED = -1
 
 
@@ -57,7 +57,7 @@ def assign_leaders(
     led = _per_market(small, whole_market, "market string, id bigint, leader_id bigint, point_count bigint")
     if large is None:
         return led
-    followers = _lead_by_tiles(large, radius, tile_cells).select("market", "id", "leader_id")
+    followers = _lead_by_tiles(large, radius, task_points, tile_cells).select("market", "id", "leader_id")
     sizes = followers.groupBy("leader_id").agg(F.count("*").alias("point_count"))
     return led.unionByName(lookup(followers, sizes, "leader_id"))
 
@@ -85,7 +85,7 @@ def leader_tree(
         levels.append(_per_market(small, remaining_levels(zoom), schema))
         if large is None:
             break
-        led = _lead_by_tiles(large, _map_radius(radius_px, zoom), tile_cells)
+        led = _lead_by_tiles(large, _map_radius(radius_px, zoom), task_points, tile_cells)
         if zoom < max_zoom:
             levels.append(as_level(led, zoom + 1, "leader_id"))
         nodes = materialize(
@@ -107,45 +107,42 @@ def _map_radius(radius_px: float, zoom: int) -> float:
     return radius_px / (WORLD_PIXELS * 2**zoom)
 
 
-def _lead_by_tiles(points: DataFrame, radius: float, tile_cells: int) -> DataFrame:
+def _lead_by_tiles(points: DataFrame, radius: float, task_points: int, tile_cells: int) -> DataFrame:
     """Add ``leader_id`` to the points of markets of any size."""
     points = points.withColumns({f"_cell_{axis}": F.floor(F.col(axis) / (radius * CELL_MARGIN)) for axis in "xy"})
     elected = []
     undecided = points
     for sweep in count():
-        elected.append(materialize(_certain_leaders(undecided, radius, tile_cells, sweep * tile_cells // 3)))
+        tiled = _in_tiles(undecided, tile_cells, shift=sweep * tile_cells // 3)
+        elected.append(materialize(_certain_leaders(tiled, radius, task_points)))
         undecided = materialize(_with_leader(undecided, elected[-1], radius).where("leader_id IS NULL"))
         if undecided.isEmpty():
             return materialize(_with_leader(points, reduce(DataFrame.union, elected), radius))
 
 
-def _certain_leaders(points: DataFrame, radius: float, tile_cells: int, shift: int) -> DataFrame:
-    """One sweep. Each tile sees its cells' first points and, as ``_outside``, those of the cells on its rim."""
-    leaders = points.select("market", "id", "x", "y", "_cell_x", "_cell_y").schema
-    columns = leaders.names
-
-    def in_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("id")
-        leader = _visit(tile["x"].to_numpy(), tile["y"].to_numpy(), radius, tile["_outside"], tile["_hides_more"])
-        return tile.loc[leader == np.arange(len(tile)), columns]
+def _in_tiles(points: DataFrame, tile_cells: int, shift: int) -> DataFrame:
+    """Each point in its own tile and, as ``_outside``, in the tiles that its cell borders on."""
 
     def tile_of(dx: int, dy: int) -> str:
         return f"array(floor((_cell_x + {shift + dx}) / {tile_cells}), floor((_cell_y + {shift + dy}) / {tile_cells}))"
 
     touched = ", ".join(tile_of(dx, dy) for dx, dy in product((-1, 1), repeat=2))
-    seen = (
-        top_k(points, ["market", "_cell_x", "_cell_y"], ["id"], CELL_POINTS)
-        .withColumn("_tile", F.expr(f"explode(array_distinct(array({touched})))"))
-        .selectExpr(
-            *columns,
-            "_tile[0] AS _tile_x",
-            "_tile[1] AS _tile_y",
-            f"_tile != {tile_of(0, 0)} AS _outside",
-            f"rank = {CELL_POINTS} AS _hides_more",
-        )
+    return points.withColumn("_tile", F.expr(f"explode(array_distinct(array({touched})))")).selectExpr(
+        *POINT_IN_CELL, "_tile[0] AS _tile_x", "_tile[1] AS _tile_y", f"_tile != {tile_of(0, 0)} AS _outside"
     )
+
+
+def _certain_leaders(tiled: DataFrame, radius: float, task_points: int) -> DataFrame:
+    """One sweep. A tile visits only its lowest ids, which the later ones cannot affect; those wait their turn."""
     tile = ["market", "_tile_x", "_tile_y"]
-    return across_cores(seen, *tile).groupBy(*tile).applyInPandas(in_tile, leaders)
+
+    def in_tile(points: pd.DataFrame) -> pd.DataFrame:
+        points = points.sort_values("id")
+        leader = _visit(points["x"].to_numpy(), points["y"].to_numpy(), radius, points["_outside"].tolist())
+        return points.loc[leader == np.arange(len(points)), list(POINT_IN_CELL)]
+
+    first = across_cores(top_k(tiled, tile, ["id"], task_points), *tile)
+    return first.groupBy(tile).applyInPandas(in_tile, tiled.select(*POINT_IN_CELL).schema)
 
 
 def _with_leader(points: DataFrame, leaders: DataFrame, radius: float) -> DataFrame:
@@ -162,32 +159,28 @@ def _with_leader(points: DataFrame, leaders: DataFrame, radius: float) -> DataFr
     return led.drop("_leaders")
 
 
-def _visit(x: np.ndarray, y: np.ndarray, radius: float, outside=None, hides_more=None) -> np.ndarray:
+def _visit(x: np.ndarray, y: np.ndarray, radius: float, outside: list[bool] | None = None) -> np.ndarray:
     """Visit the points in order and return the index of each one's leader.
 
-    A tile sees only part of a market. A free point that is ``outside`` it may or may not be a leader,
-    and so may the unseen points after one that ``hides_more``. Later free points near either stay
-    ``UNDECIDED``, and pass the doubt on.
+    A tile sees only part of a market, so a free point that is ``outside`` it may or may not be a
+    leader. It stays ``UNDECIDED``, as do later free points near it, which pass the doubt on.
     """
     edge, reach = radius * CELL_MARGIN, radius * radius
     cells = zip(np.floor(x / edge).astype(int).tolist(), np.floor(y / edge).astype(int).tolist(), strict=True)
-    flags = repeat((False, False), len(x)) if outside is None else zip(outside, hides_more, strict=True)
-    leaders_near = defaultdict(list)
-    in_doubt = set()
-    leader_of = []
-    for px, py, (cx, cy), (is_outside, is_last_seen) in zip(x.tolist(), y.tolist(), cells, flags, strict=True):
-        for candidate, lx, ly in leaders_near.get((cx, cy), ()):
+    leaders_near, in_doubt, leader_of = defaultdict(list), set(), []
+    for index, (px, py, (cx, cy)) in enumerate(zip(x.tolist(), y.tolist(), cells, strict=True)):
+        for leader, lx, ly in leaders_near.get((cx, cy), ()):
             if (lx - px) * (lx - px) + (ly - py) * (ly - py) <= reach:
-                leader = candidate
+                leader_of.append(leader)
                 break
         else:
-            leader = UNDECIDED if is_outside or (cx, cy) in in_doubt else len(leader_of)
-        if leader == len(leader_of):
-            for dx, dy in AROUND:
-                leaders_near[cx + dx, cy + dy].append((leader, px, py))
-        if leader == UNDECIDED or is_last_seen:
-            in_doubt.update((cx + dx, cy + dy) for dx, dy in AROUND)
-        leader_of.append(leader)
+            if outside and (outside[index] or (cx, cy) in in_doubt):
+                leader_of.append(UNDECIDED)
+                in_doubt.update((cx + dx, cy + dy) for dx, dy in AROUND)
+            else:
+                leader_of.append(index)
+                for dx, dy in AROUND:
+                    leaders_near[cx + dx, cy + dy].append((index, px, py))
     return np.array(leader_of)
 
 
@@ -196,18 +189,17 @@ def _grow_tree(nodes: pd.DataFrame, radius_px: float, first_zoom: int, max_zoom:
     nodes = nodes.sort_values("id")
     ids, weights, x, y = (nodes[column].to_numpy() for column in ("id", "point_count", "x", "y"))
     levels = []
-
-    def keep(zoom: int, parents) -> None:
-        level = {"zoom": zoom, "node_id": ids, "parent_id": pd.array(parents, "Int64"), "point_count": weights}
-        levels.append(pd.DataFrame({**level, "x": x, "y": y}))
-
     for zoom in range(first_zoom, -1, -1):
         leader = _visit(x, y, _map_radius(radius_px, zoom))
         if zoom < max_zoom:
-            keep(zoom + 1, ids[leader])
+            levels.append((np.full(len(ids), zoom + 1), ids, ids[leader], weights, x, y))
         leaders, cluster = np.unique(leader, return_inverse=True)
         totals = np.bincount(cluster, weights)
         x, y = np.bincount(cluster, weights * x) / totals, np.bincount(cluster, weights * y) / totals
         ids, weights = ids[leaders], totals.astype(np.int64)
-    keep(0, [None] * len(ids))
-    return pd.concat(levels, ignore_index=True).assign(market=nodes["market"].iloc[0])
+    levels.append((np.full(len(ids), 0), ids, ids, weights, x, y))
+
+    columns = map(np.concatenate, zip(*levels, strict=True))
+    tree = pd.DataFrame(dict(zip(["zoom", "node_id", "parent_id", "point_count", "x", "y"], columns, strict=True)))
+    parents = tree["parent_id"].astype("Int64").mask(tree["zoom"] == 0)
+    return tree.assign(market=nodes["market"].iloc[0], parent_id=parents)

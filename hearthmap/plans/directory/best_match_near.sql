@@ -7,7 +7,8 @@ WITH lookups AS (
 ), best AS (
     SELECT r.request_id, b.business_id, b.name AS business_name,
         round(2 * 6371000 * asin(least(1, sqrt(pow(sin(radians(b.lat - r.lat) / 2), 2)
-            + cos(radians(b.lat)) * cos(radians(r.lat)) * pow(sin(radians(b.lng - r.lng) / 2), 2)))))::BIGINT AS distance_m
+            + cos(radians(b.lat)) * cos(radians(r.lat)) * pow(sin(radians(b.lng - r.lng) / 2), 2)))))::BIGINT
+                AS distance_m
     FROM lookups r JOIN catalog b ON b.lat BETWEEN r.lat - 0.05 AND r.lat + 0.05
     WHERE abs(r.lat) <= 90 AND abs(r.lng) <= 180 AND r.lat <> 0 AND r.lng <> 0
         AND abs(b.lat) <= 90 AND abs(b.lng) <= 180 AND b.lat <> 0 AND b.lng <> 0

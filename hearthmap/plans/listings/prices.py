@@ -52,7 +52,7 @@ def weekly_asking_prices(spark: SparkSession, data_dir: str, weeks_on_offer: int
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate asking-price quantiles per market and overall, to judge where the featured-home threshold falls."""
+    """Estimate asking-price quantiles per market and overall, to show where the featured-home threshold falls."""
     inputs = Inputs(spark, data_dir)
     homes = with_zip_market(for_sale(inputs["home_listings"]).where("price > 0"), inputs["zip_areas"])
     quantiles = F.percentile_approx("price", [pct / 100 for pct in PERCENTILES], SKETCH_ACCURACY)

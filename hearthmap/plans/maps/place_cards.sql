@@ -6,7 +6,8 @@ WITH rated AS (
     WHERE isfinite(rating) AND rating <> 0
 )
 SELECT id, name,
-    concat(coalesce(nullif(category, ''), 'Other'), ' · ' || shown || ' ' || repeat('★', stars) || repeat('☆', 5 - stars)) AS meta,
+    concat(coalesce(nullif(category, ''), 'Other'), ' · ' || shown || ' ' || repeat('★',
+        stars) || repeat('☆', 5 - stars)) AS meta,
     coalesce(address, '') AS address,
     coalesce(nullif(redfin_url, ''), 'https://homes.example/zipcode/' || zip) AS area_link,
     nullif(yelp_url, '') AS directory_link, nullif(waymo_url, '') AS ride_link

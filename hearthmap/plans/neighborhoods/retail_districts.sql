@@ -17,6 +17,7 @@ WITH RECURSIVE sites AS (
     GROUP BY a
 )
 SELECT site_id,
-    CASE WHEN site_id IN (SELECT core FROM cores) THEN 'core' WHEN district_id IS NULL THEN 'noise' ELSE 'border' END AS role,
+    CASE WHEN site_id IN (SELECT core FROM cores) THEN 'core' WHEN district_id IS NULL
+        THEN 'noise' ELSE 'border' END AS role,
     district_id, place_count
 FROM sites LEFT JOIN memberships USING (site_id)

@@ -1,6 +1,7 @@
 WITH stored AS (
     SELECT market, category, 1 AS stored,
-        (name || zip || category IS NOT NULL AND id > min(id) OVER (PARTITION BY name, zip, category))::INTEGER AS removed,
+        (name || zip || category IS NOT NULL AND id > min(id) OVER (PARTITION BY name,
+            zip, category))::INTEGER AS removed,
         0 AS added
     FROM backfilled_places
 ), added AS (

@@ -120,7 +120,8 @@ def _video_traits(catalog: DataFrame, placings: DataFrame) -> DataFrame:
 def _contests(placings: DataFrame, videos: DataFrame, rarities: DataFrame, held_out: Column) -> DataFrame:
     """One row per contest between two keyword matches, with the winner's lead in every feature."""
     query_pool, query_words = F.concat(F.lit("?"), "terms"), F.split("terms", " ")
-    entrants = placings.select(query_pool.alias("pool"), "video_id").union(videos.select(F.explode("words"), "video_id"))
+    word_pools = videos.select(F.explode("words").alias("pool"), "video_id")
+    entrants = word_pools.union(placings.select(query_pool, "video_id"))
     entrants = entrants.withColumns({"lot": _draw(LOTS, "video_id"), "turn": F.xxhash64("pool", "video_id")})
     opponents = first_per_key(entrants, ["pool", "lot"], ["turn"]).selectExpr("pool", "lot", "video_id AS away")
 
@@ -131,7 +132,8 @@ def _contests(placings: DataFrame, videos: DataFrame, rarities: DataFrame, held_
     sides = lookup(sides, placings, ["terms", "video_id"], "left").fillna({"merit": 0})
 
     # A query's own verdict must not be part of the standing from which that verdict is learned.
-    standing = F.when(held_out | (F.col("merit") == 0), F.col("standing")).otherwise(F.expr("(merits - merit) / queries"))
+    counted_in = ~held_out & (F.col("merit") > 0)
+    standing = F.when(counted_in, F.expr("(merits - merit) / queries")).otherwise(F.col("standing"))
     return (
         _with_features(sides, placings, videos, rarities)
         .withColumn("standing", standing)

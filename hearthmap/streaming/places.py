@@ -10,7 +10,8 @@ from hearthmap.functions.links import DEFAULT_LINKS, Links
 from hearthmap.operators.chains import with_key_flag
 from hearthmap.operators.clusters import CELL, MAX_CLUSTER_ZOOM, with_cell
 from hearthmap.operators.directory import filter_min_rating, ingest_pages, normalize_businesses
-from hearthmap.operators.keys import insert_ignore_duplicates
+from hearthmap.operators.joins import restrict_to
+from hearthmap.operators.keys import first_claims, with_new_ids
 from hearthmap.operators.markets import filter_zip_scope
 from hearthmap.operators.places import PLACE_KEY
 from hearthmap.plans.directory.ingest import ARRIVAL, offered_businesses
@@ -33,7 +34,8 @@ def stream_ingest_places(
     """Add well-rated businesses to ``places`` as directory responses land, and return all that came from pages.
 
     The first arrival of a key wins for good. The table itself says which keys are taken, so they never
-    expire. Keeps ``failed_stream_pages`` too, and ``nameless_entries``, which have no key to go by.
+    expire, and a batch checks only the zips it has pages for.
+    Keeps ``failed_stream_pages`` too, and ``nameless_entries``, which have no key to go by.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     places = outputs.seeded("places", inputs["places"])
@@ -45,9 +47,9 @@ def stream_ingest_places(
         offers = filter_min_rating(offered_businesses(answers))
         failed.append(failed_pages(answers), label)
         nameless.append(offers.where("name IS NULL"), label)
-        named = offers.where("name IS NOT NULL")
-        added = insert_ignore_duplicates(places.read(schemas.PLACES), named, PLACE_KEY, ARRIVAL)
-        places.append(normalize_businesses(added, links), label)
+        stored, named = places.read(schemas.PLACES), offers.where("name IS NOT NULL")
+        new = first_claims(restrict_to(stored, answers, "zip"), named, PLACE_KEY, ARRIVAL)
+        places.append(normalize_businesses(with_new_ids(new, stored, "id", PLACE_KEY), links), label)
 
     run_stream(inputs.stream("business_pages", pace.files_per_batch), outputs, "places", ingest, pace)
     added = places.read(f"{schemas.PLACES}, request_id bigint").where("request_id IS NOT NULL")

@@ -1,4 +1,5 @@
-SELECT video_id, title, channel, thumb, min(fetched_at) OVER video AS first_seen, max(fetched_at) OVER video AS last_seen,
+SELECT video_id, title, channel, thumb, min(fetched_at) OVER video AS first_seen,
+    max(fetched_at) OVER video AS last_seen,
     count(*) OVER video AS sightings, count(DISTINCT q) OVER video AS queries
 FROM video_hits
 WHERE q <> '' AND video_id <> ''

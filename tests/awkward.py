@@ -20,6 +20,7 @@ NAMES = [
     "D.V.Q.", 'The "Q" \\ Bar\t', "茶屋 ☕🏡", "茶屋 ☕🏡🌵", "aaaa", "aaaaa", "ab", " ", "", None,
 ]
 RATINGS = [4.0, 4.0, 4.25, 4.35, 4.5, 4.96, 5.0, 3.9, 0.0, -0.25, 7.5, None]
+ODD_PRICES = [None, 0, -5, 749_999, 750_000, 2**33]
 URLS = [*(f"https://directory.example/{n}" for n in range(40)), "", None]
 PHONES = ["+15550100", "+1 (555) 01-00", "+15550199", "n/a", "", "", None, None]
 ADDRESSES = [
@@ -125,7 +126,8 @@ class _Maker(random.Random):
         return {
             "name": self.choice(NAMES), "lat": lat, "lng": lng, "zip": zip_code, "category": self.choice(CATEGORIES),
             "rating": self.choice([*RATINGS, nan, inf]), "yelp_url": self.choice(URLS + [None] * 200),
-            "waymo_url": self.choice(["ride", "", None]), "phone": self.choice(PHONES), "address": self.choice(ADDRESSES),
+            "waymo_url": self.choice(["ride", "", None]), "phone": self.choice(PHONES),
+            "address": self.choice(ADDRESSES),
             "market": self.choice(["CA", "ca", "007", "", None]), "chain": self.choice(["Brewlark", "Other", "", None]),
             "redfin_url": self.choice(["area", "", None]),
         }
@@ -133,7 +135,7 @@ class _Maker(random.Random):
     def offer(self):
         return {
             "address": self.choice(ADDRESSES), "zip": self.choice(ZIPS), "redfin_url": self.choice(["page", "", None]),
-            "price": self.choice([None, 0, -5, 749_999, 750_000, 2**33, *(self.randrange(7, 12) * 10**5 for _ in range(9))]),
+            "price": self.choice([*ODD_PRICES, *(self.randrange(7, 12) * 10**5 for _ in range(9))]),
             "beds": self.choice([None, 0, 3]), "baths": self.choice([None, 0.0, nan, 2.0, 2.25]),
             "sqft": self.choice([None, 0, 800, 1000, 1000, 1200, 1201, 2**31 - 1]),
         }
@@ -172,7 +174,8 @@ class _Maker(random.Random):
 
     def video(self, number):
         return {
-            "video_id": f"{'vV'[number % 2]}{number // 2}", "channel": "Homes", "published": self.choice(["2024-05-01T", None]),
+            "video_id": f"{'vV'[number % 2]}{number // 2}", "channel": "Homes",
+            "published": self.choice(["2024-05-01T", None]),
             "title": " ".join(self.choices(TITLE_WORDS, k=self.randrange(5))) or None,
             "lang": self.choice(["en", "en-GB", "es", None]), "kind": self.choice(["video"] * 6 + ["playlist", None]),
             "thumb_medium": self.choice(["m", "", None]), "thumb_default": self.choice(["d", "", None]),
@@ -183,7 +186,8 @@ class _Maker(random.Random):
             self.some_of({
                 "id": {"videoId": self.choice([f"v{self.randrange(15)}"] * 8 + ["V1", "", None])},
                 "snippet": self.some_of({
-                    "title": self.choice(TITLE_WORDS), "channelTitle": self.choice([*"abcdefG", ""]), "publishedAt": "2024",
+                    "title": self.choice(TITLE_WORDS), "channelTitle": self.choice([*"abcdefG", ""]),
+                    "publishedAt": "2024",
                     "thumbnails": self.some_of({"medium": {"url": self.choice(["m", ""])}, "default": {"url": "d"}}),
                 }),
             })

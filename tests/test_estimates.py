@@ -27,8 +27,9 @@ def report(spark, folder, name, schema):
 
 def test_covering_searches_are_the_greedy_ones(spark, data_dir):
     latest = "row_number() OVER (PARTITION BY zip, category ORDER BY fetched_at DESC, request_id DESC) = 1"
+    results = query(f"SELECT market, zip, category, urls FROM ingest_results QUALIFY {latest}", data_dir)
     markets = defaultdict(dict)
-    for market, *search, urls in query(f"SELECT market, zip, category, urls FROM ingest_results QUALIFY {latest}", data_dir):
+    for market, *search, urls in results:
         markets[market][tuple(search)] = set(urls)
     expected = [(market, *pick) for market, sets in markets.items() for pick in brute_force.greedy_cover(sets, 90)]
     assert_same_rows(plan_covering_searches(spark, data_dir), expected)
@@ -67,7 +68,8 @@ def zip_mixes(data_dir):
         "SELECT s.zip, s.market, s.category, count(id) AS n "
         "FROM ingest_searches s LEFT JOIN places USING (zip, category) GROUP BY ALL"
     )
-    return query(f"SELECT zip, market, list(n ORDER BY category) FROM ({counts}) GROUP BY ALL HAVING sum(n) >= 20", data_dir)
+    mixes = f"SELECT zip, market, list(n ORDER BY category) FROM ({counts}) GROUP BY ALL HAVING sum(n) >= 20"
+    return query(mixes, data_dir)
 
 
 def share_of_true_neighbors(found, items):

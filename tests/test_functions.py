@@ -61,7 +61,12 @@ CASES = {
     "week_start": (
         periods.week_start,
         "a timestamp",
-        {at(): at(), at(microseconds=-1): at(days=-7), at(days=69): at(days=63), at(weeks=-3000, days=2): at(weeks=-3000)},
+        {
+            at(): at(),
+            at(microseconds=-1): at(days=-7),
+            at(days=69): at(days=63),
+            at(weeks=-3000, days=2): at(weeks=-3000),
+        },
     ),
 }
 

@@ -88,7 +88,8 @@ def test_page_chains_that_are_long_loop_break_off_or_never_start(spark, row_page
     links += [("broken", "", "gone"), ("broken", "later", None), ("headless", "a", "b"), ("headless", "b", None)]
     expected = [("long", token, n) for n, token in enumerate(tokens, 1)]
     expected += [("loop", "", 1), ("loop", "a", 2), ("loop", "b", 3), ("broken", "", 1)]
-    assert_same_rows(number_pages(frame(spark, "q string, token string, next_token string", links), row_pages), expected)
+    found = number_pages(frame(spark, "q string, token string, next_token string", links), row_pages)
+    assert_same_rows(found, expected)
 
 
 def test_first_reply_within_the_hour(spark):

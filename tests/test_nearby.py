@@ -80,7 +80,10 @@ def test_counts_within_two_radii(probes, sites):
     for probe in PROBES:
         for distance, site in in_reach(probe, 400):
             near[probe[0], site[1]].append((distance, site[2]))
-    expected = [(*key, sum(d <= 90 for d, _ in found), len(found), max(s for _, s in found)) for key, found in near.items()]
+    expected = [
+        (*key, sum(distance <= 90 for distance, _ in found), len(found), max(size for _, size in found))
+        for key, found in near.items()
+    ]
     assert_same_rows(count_within(probes, sites, ["probe"], [90, 400], "size", per=["kind"], cube_sites=50), expected)
 
 

@@ -46,11 +46,13 @@ def test_leaders_of_a_crowd_a_pile_and_a_line_in_id_order(spark, task_points):
     assert_same_rows(found, expected_leaders(rows, 50))
 
 
-@pytest.mark.parametrize("task_points", [10_000, 60, 1])
+@pytest.mark.parametrize("task_points", [10_000, 60, 15])
 def test_tree_whether_a_market_fits_a_task_at_once_later_or_never(spark, task_points):
     rng = random.Random(1)
     rows = [("big", n, rng.uniform(0.3, 0.55), rng.uniform(0.3, 0.55)) for n in range(200)] + [("one", 999, 0.4, 0.4)]
-    assert_same_rows(leader_tree(frame(spark, POINTS, rows), 50, 2, task_points), expected_tree(rows, 2))
+    expected = expected_tree(rows, 2)
+    assert 15 < sum(row[:2] == ("big", 1) for row in expected) <= 60
+    assert_same_rows(leader_tree(frame(spark, POINTS, rows), 50, 2, task_points), expected)
 
 
 def test_radius_clusters_job(spark, data_dir):

@@ -132,7 +132,8 @@ def test_geojson_files_hold_whole_features_and_a_rerun_replaces_them(spark, awkw
     export_place_geojson(spark, awkward_dir, str(tmp_path))
     exported = export_place_geojson(spark, awkward_dir, str(tmp_path))
     (folder,) = Outputs(spark, str(tmp_path)).table("place_features").folders()
-    features = [json.loads(line) for file in Path(folder).glob("market=*/part-*") for line in file.read_bytes().splitlines()]
+    files = Path(folder).glob("market=*/part-*")
+    features = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
     assert len(features) == exported.count() == len(query("SELECT id FROM market_places", awkward_dir))
     assert all(list(feature) == ["type", "geometry", "properties"] for feature in features)
     assert all(len(feature["properties"]) == 12 and "isKey" in feature["properties"] for feature in features)

@@ -45,7 +45,8 @@ def test_ingest_keeps_stored_rows_and_a_rerun_adds_no_named_place(spark, awkward
 
 def test_ingest_quarantines_failed_pages_and_can_infer_chains(spark, awkward_dir, tmp_path):
     ingest_places_from_pages(spark, awkward_dir, str(tmp_path), infer_chains=True)
-    failed = "SELECT DISTINCT request_id, true FROM directory_pages JOIN ingest_searches USING (zip, categories) WHERE NOT ok"
+    pages = "FROM directory_pages JOIN ingest_searches USING (zip, categories)"
+    failed = f"SELECT DISTINCT request_id, true {pages} WHERE NOT ok"
     quarantine = stored(spark, tmp_path, "failed_ingest_pages", "request_id bigint, reason string")
     assert_same_rows(quarantine.selectExpr("request_id", "reason IS NOT NULL"), query(failed, awkward_dir))
     added = stored(spark, tmp_path, "places", "name string, chain string, request_id bigint").dropna()
