@@ -142,7 +142,7 @@ def any_within(
         return _parts_in_reach(visits.where(~answered)), visits.where(answered).withColumn("_sites", F.array("_at"))
 
     search = _Search(radius_m, on, per, (), cube_sites, merge, descend, TRIAL_SITES)
-    visits = search.visit(across_cores(probes, "lat", "lng"), sites)
+    visits = search.visit(across_cores(probes, *probes.columns), sites)
     first = F.get("_sites", 0)
     enough = F.when(_is_in_reach(first), F.array(first)).otherwise(F.col("_sites"))
     return _sites_in_reach(visits.withColumn("_sites", enough)).select(*key, *per).distinct()
@@ -205,10 +205,12 @@ class _Search:
                 break
 
             crowded = cubes.where("_crowded")
-            sites = lookup(sites, crowded, self.cube_key, "left_semi")
+            frontier = materialize(lookup(frontier, crowded.select(meet_on).distinct(), meet_on, "left_semi"))
+            if frontier.isEmpty():
+                break
+            visited = lookup(crowded, frontier.select(meet_on).distinct(), meet_on, "left_semi")
+            sites = lookup(sites, visited, self.cube_key, "left_semi")
             sites = materialize(sites if level else self.merge(sites, [*self.cube_key, *AXES]))
-            if level:
-                frontier = materialize(lookup(frontier, crowded, self.cube_key, "left_semi"))
             split = crowded.join(self._parts(sites, level + 1), self.cube_key)
             split = by_size(split, size + crowds * SPLIT ** len(AXES) * ROW_BYTES)
             followed, closed = self.descend(lookup(frontier, split, meet_on))

@@ -45,9 +45,12 @@ def home_comparables(spark: SparkSession, data_dir: str, comparables: int = 5, r
     def similar_size(site: Column) -> Column:
         return 5 * F.abs(site["sqft"] - F.col("own_sqft")) <= F.col("own_sqft")
 
-    home = ["listing_id", "own_sqft"]
-    closest = nearest(homes, sold, home, "comparable_id", radius_m, comparables, traits=["sqft"], accept=similar_size)
-    return lookup(closest, sold.select("comparable_id", "price", "sqft"), "comparable_id", "left").selectExpr(
+    # Flats of one size in one building have the same comparables, so they are searched for once.
+    alike = ["lat", "lng", "own_sqft"]
+    probes = homes.select(alike).distinct()
+    closest = nearest(probes, sold, alike, "comparable_id", radius_m, comparables, traits=["sqft"], accept=similar_size)
+    priced = lookup(closest, sold.select("comparable_id", "price", "sqft"), "comparable_id", "left")
+    return lookup(homes, priced, alike).selectExpr(
         "listing_id", "rank", "comparable_id", "distance_m", "price / sqft * own_sqft AS implied_price"
     )
 

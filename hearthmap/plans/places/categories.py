@@ -35,7 +35,7 @@ def predict_place_category(
     role = F.when(F.isnull("is_group"), "unlabeled").when(held_out, "holdout").otherwise("training")
     places = materialize(
         lookup(named, groups.selectExpr("category", "true AS is_group"), "category", "left").select(
-            "id", role.alias("role"), "category", F.array_distinct(words(F.upper("name"))).alias("words")
+            "id", role.alias("role"), "category", F.array_distinct(words(F.upper(F.lower("name")))).alias("words")
         )
     )
     predicted = _classify(places.where("role != 'training'"), places.where("role = 'training'"), groups)

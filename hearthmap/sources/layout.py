@@ -7,20 +7,18 @@ are sorted by zip and category, so Parquet's statistics skip most of what the ot
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.sources import schemas
-from hearthmap.sources.tables import Table
+from hearthmap.sources.tables import Check, Table
 
 MARKET_FOLDERS = 16
 
 
-def write_lookup_layout(
-    places: DataFrame, table: Table, label: str = "", check: Callable[[DataFrame], None] | None = None
-) -> DataFrame:
+def write_lookup_layout(places: DataFrame, table: Table, label: str = "", check: Check | None = None) -> DataFrame:
     """Replace the table with the places, laid out for lookups, and return them as stored.
 
     The sort order ends with the id, so even one huge zip is written by many tasks.

@@ -25,6 +25,8 @@ ADDED = "added"
 # Makes JSON spell out its null fields; other formats ignore it.
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+Check = Callable[[DataFrame], None]
+
 
 class Table:
     """A table at ``root``, as committed when it was opened, plus what was written through this object."""
@@ -56,20 +58,18 @@ class Table:
         start = max((index for index, kind in enumerate(kinds) if kind == FULL), default=0)
         return [f"{self.root}/{name}" for name in self._commits[start:]]
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The current rows, with exactly the declared columns; empty before the first write."""
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current rows, with exactly the declared columns or else with all that were written."""
         if not self.exists():
+            if schema is None:
+                raise FileNotFoundError(f"nothing has been committed to {self.root}")
             return self.spark.createDataFrame([], schema).limit(0)
         first, *later = self.folders()
         rows = self._scan(schema, [first])
-        return rows.unionByName(self._scan(schema, later)) if later else rows
+        return rows.unionByName(self._scan(schema, later), allowMissingColumns=True) if later else rows
 
     def replace(
-        self,
-        rows: DataFrame,
-        label: str = "",
-        partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
+        self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = (), check: Check | None = None
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
@@ -86,7 +86,9 @@ class Table:
             return rows.limit(0)
         return self._commit(rows, ADDED, label)
 
-    def _commit(self, rows, kind, label, partition_by=(), check=None) -> DataFrame:
+    def _commit(
+        self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = (), check: Check | None = None
+    ) -> DataFrame:
         name = f"{self.version + 1:010d}.{kind}.{_digest(label)}.{uuid.uuid4().hex[:12]}"
         folder = f"{self.root}/{name}"
         rows.write.save(folder, self.file_format, partitionBy=list(partition_by) or None, **KEEP_NULLS)
@@ -98,7 +100,9 @@ class Table:
         self._commits.append(name)
         return stored
 
-    def _scan(self, schema: StructType | str, folders: list[str]) -> DataFrame:
+    def _scan(self, schema: StructType | str | None, folders: list[str]) -> DataFrame:
+        if schema is None:
+            return self.spark.read.load(folders, self.file_format, mergeSchema=True)
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return self.spark.read.load(folders, self.file_format, declared).selectExpr(*declared.names)
 

@@ -10,9 +10,9 @@ from pathlib import Path
 VIEWS = Path(__file__).parent / "sources" / "views"
 
 
-def spec_sql(job: Callable) -> str | None:
-    """The statement beside a job, ready to run on the input tables; None if it has none."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+def spec_sql(job: Callable, name: str | None = None) -> str | None:
+    """The job's own statement, or the named one beside it, ready to run on the input tables; None if there is none."""
+    path = Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
     return with_views(path.read_text(encoding="utf-8")) if path.exists() else None
 
 

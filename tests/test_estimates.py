@@ -16,9 +16,14 @@ from hearthmap.plans.neighborhoods.character import neighborhood_types, similar_
 from hearthmap.plans.places.categories import predict_place_category
 from hearthmap.plans.videos.ranking import learn_video_ranking
 from hearthmap.sources.tables import Outputs
+from hearthmap.specs import spec_sql
 from tests import brute_force
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, frame, query, rows_of, sample_dir, write_inputs
+from tests.support import assert_same_rows, frame, query, rows_of, run_sql, sample_dir, write_inputs
+
+
+def beside(job, name, data_dir):
+    return rows_of(run_sql(spec_sql(job, name), data_dir))
 
 
 def report(spark, folder, name, schema):
@@ -26,29 +31,22 @@ def report(spark, folder, name, schema):
 
 
 def test_covering_searches_are_the_greedy_ones(spark, data_dir):
-    latest = "row_number() OVER (PARTITION BY zip, category ORDER BY fetched_at DESC, request_id DESC) = 1"
-    results = query(f"SELECT market, zip, category, urls FROM ingest_results QUALIFY {latest}", data_dir)
     markets = defaultdict(dict)
-    for market, *search, urls in results:
+    for market, *search, urls in beside(plan_covering_searches, "latest_search_results", data_dir):
         markets[market][tuple(search)] = set(urls)
     expected = [(market, *pick) for market, sets in markets.items() for pick in brute_force.greedy_cover(sets, 90)]
     assert_same_rows(plan_covering_searches(spark, data_dir), expected)
 
 
 def test_distinct_businesses_are_estimated_closely(spark, data_dir):
-    exact = query(
-        "SELECT market, date_trunc('week', make_timestamp(epoch_us(fetched_at)))::TIMESTAMP AS week, count(*), "
-        "count(DISTINCT url) FROM directory_hits JOIN zip_areas USING (zip) WHERE url <> '' GROUP BY ROLLUP (1, 2)",
-        data_dir,
-    )
+    exact = beside(approx_businesses_seen, "exact_businesses_seen", data_dir)
     for row, truth in zip(rows_of(approx_businesses_seen(spark, data_dir)), exact, strict=True):
         assert row[:3] == truth[:3] and row[3] == pytest.approx(truth[3], rel=0.03, abs=1)
 
 
 def test_price_quantiles_stand_within_a_percent_of_their_rank(spark, data_dir):
-    homes = "home_listings JOIN zip_areas USING (zip) WHERE mls_status = 'active' AND price > 0"
-    lists = f"SELECT market, list(price ORDER BY price) FROM {homes} GROUP BY ROLLUP (1) HAVING count(*) > 0"
-    prices, rows = dict(query(lists, data_dir)), approx_price_quantiles(spark, data_dir).collect()
+    prices = dict(beside(approx_price_quantiles, "sorted_asking_prices", data_dir))
+    rows = approx_price_quantiles(spark, data_dir).collect()
     assert Counter(row[:2] for row in rows) == {(market, pct): 1 for market in prices for pct in PERCENTILES}
     for market, pct, homes, price in rows:
         first, last = max(math.floor((pct - 1) / 100 * homes), 1), math.ceil((pct + 1) / 100 * homes)
@@ -64,12 +62,7 @@ def test_map_sample_fills_each_page_from_the_located_places(spark, data_dir):
 
 
 def zip_mixes(data_dir):
-    counts = (
-        "SELECT s.zip, s.market, s.category, count(id) AS n "
-        "FROM ingest_searches s LEFT JOIN places USING (zip, category) GROUP BY ALL"
-    )
-    mixes = f"SELECT zip, market, list(n ORDER BY category) FROM ({counts}) GROUP BY ALL HAVING sum(n) >= 20"
-    return query(mixes, data_dir)
+    return beside(similar_neighborhoods, "zip_category_mixes", data_dir)
 
 
 def share_of_true_neighbors(found, items):

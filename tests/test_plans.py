@@ -1,18 +1,19 @@
 """The physical plans keep the properties that matter on large data."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from hearthmap.operators.joins import BROADCAST_BYTES, INLINE_ROWS, by_size, lookup, with_each
+from hearthmap.operators.joins import BROADCAST_BYTES, INLINE_ROWS, by_size, lookup, restrict_to, with_each
 from hearthmap.plans.directory.requests import search_area_businesses
 from hearthmap.plans.maps.pages import badge_counts, homes_for_sale_panel, neighborhood_map
 from hearthmap.plans.nearby.amenities import home_amenity_counts
 from hearthmap.plans.neighborhoods.profiles import zip_profiles
 from hearthmap.plans.places.migration import market_category_counts
 from hearthmap.plans.videos.pins import market_video_pins
-from hearthmap.scratch import materialize, shared_folder
+from hearthmap.scratch import materialize, shared_folder, short_lived_steps
 from tests.support import plan_of
 
 
@@ -65,3 +66,22 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(shared_folder(spark).removeprefix("file:"))
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(Path(file.removeprefix("file://")).is_relative_to(shared) for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_block_removes_only_the_copies_made_within_it(spark):
+    kept = materialize(spark.range(3))
+    with short_lived_steps(spark):
+        files = materialize(kept).inputFiles()
+    assert kept.count() == 3 and not any(Path(file.removeprefix("file://")).exists() for file in files)
+
+
+@pytest.mark.parametrize("values", [3, INLINE_ROWS + 1])
+def test_few_values_become_a_filter_and_many_a_join(spark, values):
+    restricted = restrict_to(spark.range(1000), spark.range(values), "id")
+    assert restricted.count() == values and ("Join" in plan_of(restricted)) == (values > INLINE_ROWS)

@@ -71,6 +71,8 @@ def test_appends_add_up_until_a_replacement_and_a_label_counts_once(spark, tmp_p
     assert rows_of(reopened().read(NUMBERS)) == [(1, "a")] * 3
     reopened().replace(reopened().read(NUMBERS).selectExpr("n + 1 AS n", "text").distinct())
     assert rows_of(reopened().read(NUMBERS)) == [(2, "a")]
+    reopened().append(row.selectExpr("n", "true AS extra"))
+    assert rows_of(reopened().read()) == [(1, None, True), (2, "a", None)]
 
 
 def test_upserts_and_removals_survive_folding(spark, tmp_path):

@@ -1,6 +1,8 @@
 """Streams give the batch result, however their input is cut into files and wherever they are stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -41,9 +43,10 @@ class Landing:
 
     def land(self, name: str, rows: list[dict]) -> None:
         self.files += 1
-        path = Path(self.folder, f"{name}.parquet", f"{self.files}.parquet")
-        pq.write_table(arrow_table(rows, schemas.BY_TABLE[name]), path)
-        os.utime(path, (self.files, self.files))
+        hidden = Path(self.folder, f"{name}.parquet", ".landing")
+        pq.write_table(arrow_table(rows, schemas.BY_TABLE[name]), hidden)
+        os.utime(hidden, (self.files, self.files))
+        hidden.rename(hidden.with_name(f"{self.files}.parquet"))
 
     def run(self, job, spark, **options):
         return job(spark, self.folder, self.output, Pace(files_per_batch=1), **options)
@@ -107,3 +110,18 @@ def test_stream_ingest_sets_bad_rows_aside_once(spark, requests, stop_after):
     outputs = Outputs(spark, requests.output)
     assert_same_rows(outputs.table("failed_stream_pages").read("request_id bigint"), [(1,)])
     assert_same_rows(outputs.table("nameless_entries").read("request_id bigint, pos int"), [(2, 1)])
+
+
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, requests):
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(stream_fetch_health, spark, requests.folder, requests.output, Pace(poll_seconds=1))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for stream in spark.streams.active:
+            try:
+                for number in (1, 2):
+                    requests.land("business_pages", [page(number, 0)])
+                    stream.processAllAvailable()
+            finally:
+                stream.stop()
+    assert_same_rows(job.result().select("requests"), [(2,)])
