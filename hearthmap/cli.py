@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 
@@ -17,6 +18,8 @@ SHOWN_ROWS = 20
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("hearthmap").setLevel(logging.INFO)
     result = arguments.job(build_session(arguments.master), arguments.data_dir, **_values(arguments.job, arguments))
     if arguments.save:
         result.write.parquet(arguments.save)

@@ -9,20 +9,30 @@ from pyspark.sql import functions as F
 
 from hearthmap.operators.sequences import with_running_totals
 from hearthmap.scratch import materialize
+from hearthmap.session import task_count
 
 # Up to this rank, Spark cuts every group down within each task before it shuffles.
 MAP_SIDE_RANKS = 1000
 
+# Every task may still send its best rows of a hot group. If together they could be more than this,
+# the group is salted and cut down in this many parts first.
+GATHERED_ROWS = 250_000
+SALTS = 256
 
-def top_k(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
-) -> DataFrame:
+
+def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered from 1 in the column ``rank``."""
-    if k <= MAP_SIDE_RANKS:
-        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return rows.withColumn(rank, number).where(f"{rank} <= {k}")
-    ranked = with_running_totals(materialize(rows), keys, order, {rank: F.lit(1)}).where(f"{rank} <= {k}")
-    return ranked.withColumn(rank, F.col(rank).cast("int"))
+    if k > MAP_SIDE_RANKS:
+        ranked = with_running_totals(materialize(rows), keys, order, {rank: F.lit(1)})
+        return ranked.where(f"{rank} <= {k}").withColumn(rank, F.col(rank).cast("int"))
+
+    def cut(candidates: DataFrame, *group: str) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn(rank, number).where(f"{rank} <= {k}")
+
+    if k * task_count(rows.sparkSession) > GATHERED_ROWS:
+        rows = cut(rows.withColumn("_salt", F.spark_partition_id() % SALTS), *keys, "_salt").drop("_salt")
+    return cut(rows, *keys)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -87,7 +87,7 @@ def _rarest_first(texts: DataFrame) -> Column:
         return F.pmod(F.hash(gram), F.lit(GRAM_BUCKETS))
 
     counted = texts.select(F.explode("grams").alias("gram")).groupBy(bucket("gram")).count()
-    counts, total = dict(counted.collect()), max(texts.count(), 1)
+    counts, total = dict(counted.take(GRAM_BUCKETS)), max(texts.count(), 1)
     shares = [min(-(-counts.get(index, 0) * PARTS // total), PARTS) for index in range(GRAM_BUCKETS)]
     table = F.from_json(F.lit(json.dumps(shares)), "array<bigint>")
 

@@ -9,12 +9,15 @@ from hearthmap.functions.periods import WEEK, later_by, week_start
 from hearthmap.operators.joins import lookup
 from hearthmap.operators.listings import FEATURED_PRICE, for_sale, latest_per_home, priced_offers
 from hearthmap.operators.markets import with_zip_market
-from hearthmap.operators.medians import SKETCH_ACCURACY, exact_median
+from hearthmap.operators.medians import exact_median
 from hearthmap.scratch import materialize
 from hearthmap.sources.inputs import Inputs
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
+# An estimated quantile is off by at most one rank in this many.
+QUANTILE_ACCURACY = 1000
+
 
 def listing_price_outliers(
     spark: SparkSession, data_dir: str, deviations: float = 6, min_listings: int = 5
@@ -55,7 +58,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate asking-price quantiles per market and overall, to show where the featured-home threshold falls."""
     inputs = Inputs(spark, data_dir)
     homes = with_zip_market(for_sale(inputs["home_listings"]).where("price > 0"), inputs["zip_areas"])
-    quantiles = F.percentile_approx("price", [pct / 100 for pct in PERCENTILES], SKETCH_ACCURACY)
+    quantiles = F.percentile_approx("price", [pct / 100 for pct in PERCENTILES], QUANTILE_ACCURACY)
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "prices")).alias("pct", "price")
     groups = homes.rollup("market").agg(F.count("*").alias("homes"), quantiles.alias("prices"))
     return groups.select("market", "homes", by_percentile).select("market", "pct", "homes", "price")

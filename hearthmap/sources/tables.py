@@ -8,6 +8,7 @@ stores. Nothing is overwritten or deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from hearthmap.scratch import fresh_folder, hadoop_path
 
+logger = logging.getLogger(__name__)
+
 # A folder is named <version>.<kind>.<label digest>.<random part>, and holds all rows or added rows.
 FULL = "full"
 ADDED = "added"
@@ -83,6 +86,7 @@ class Table:
         A label makes the write safe to repeat: a second one with the same label adds nothing.
         """
         if label and self.has_label(label):
+            logger.info("%s already holds the write labeled %s", self.root, label)
             return rows.limit(0)
         return self._commit(rows, ADDED, label)
 
@@ -98,6 +102,7 @@ class Table:
         file_system, marker = hadoop_path(self.spark, f"{self.root}/_commits/{name}")
         file_system.create(marker, False).close()
         self._commits.append(name)
+        logger.info("committed %s", folder)
         return stored
 
     def _scan(self, schema: StructType | str | None, folders: list[str]) -> DataFrame:

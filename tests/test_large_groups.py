@@ -18,7 +18,7 @@ from hearthmap.operators.sampling import proportional_sample
 from hearthmap.operators.sequences import value_periods, with_previous, with_running_totals
 from hearthmap.operators.set_cover import greedy_cover
 from tests import brute_force
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -42,6 +42,16 @@ def test_running_totals(events):
     assert_same_rows(found, events.selectExpr("*", f"row_number() {IN_ORDER}", f"sum(value) {IN_ORDER}"))
 
 
+def test_on_a_large_cluster_the_best_rows_are_found_in_salted_parts(events, configure):
+    order = [F.desc("value"), "id"]
+    plain = top_k(events, ["key"], order, 500)
+    configure({"spark.sql.shuffle.partitions": "20000"})
+    salted = top_k(events.repartition(5), ["key"], order, 500)
+    configure({"spark.sql.shuffle.partitions": "8"})
+    assert "_salt" in plan_of(salted) and plan_of(salted).count("500, Partial") == 2
+    assert_same_rows(salted, plain)
+
+
 def test_ranks_deeper_than_a_task_can_cut(events):
     order = [F.desc("value"), "id"]
     expected = events.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
