@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthmap.functions import once
 from hearthmap.functions.text import match_key
 from hearthmap.operators.joins import lookup
 from hearthmap.operators.ranking import first_per_key, latest_page_first
@@ -27,7 +28,7 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     """One row per geocoder page: the ``asked`` address key, ``outcome``, ``hit_count`` and the best hit's point."""
     outcome = F.when(F.isnotnull("problem"), FAILED).when(F.size("entries") > 0, FOUND).otherwise(NO_HIT)
     return geocode_answers(pages.where("q IS NOT NULL")).select(
-        match_key("q").alias("asked"),
+        once(match_key("q")).alias("asked"),
         "request_id",
         "fetched_at",
         outcome.alias("outcome"),

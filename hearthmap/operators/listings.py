@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmap.functions import once
 from hearthmap.functions.display import dollars, home_facts
 from hearthmap.functions.numbers import non_zero
 from hearthmap.functions.text import is_filled, match_key, non_empty, or_default
@@ -26,7 +27,7 @@ HOME = ("zip", "address_key")
 
 def with_address_key(listings: DataFrame) -> DataFrame:
     """Add ``address_key``, which is null where the address is null or blank."""
-    return listings.withColumn("address_key", non_empty(match_key("address")))
+    return listings.withColumn("address_key", once(non_empty(match_key("address"))))
 
 
 def with_rejection(feed: DataFrame) -> DataFrame:

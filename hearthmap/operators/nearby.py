@@ -190,7 +190,7 @@ class _Search:
         """Pair the probes with the lists of ``_sites`` that they have to measure."""
         asking = [*probes.columns, "_at", "_reach", *self.per]
         frontier = probes.withColumns({"_at": position(), "_reach": F.lit(chord_limit(self.radius_m))})
-        frontier = frontier.withColumn("_cube", F.explode(cubes_around("_at", self.radius_m)))
+        frontier = frontier.withColumn("_cube", F.explode_outer(cubes_around("_at", self.radius_m)))
         sites = sites.withColumn("_at", position()).select(*self.on, *self.per, *self.fields, "_at.*")
 
         settled = []

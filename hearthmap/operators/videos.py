@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthmap.functions import once
 from hearthmap.functions.numbers import whole_number
 from hearthmap.functions.text import is_filled, non_empty, or_default, words
 from hearthmap.operators.joins import lookup
@@ -62,7 +63,7 @@ def search_videos(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     titles = playable(catalog).select(
         (~F.col("lang").eqNullSafe(PREFERRED_LANGUAGE)).alias("is_foreign"),
         "video_id",
-        F.array_distinct(words("title")).alias("words"),
+        once(F.array_distinct(words("title"))).alias("words"),
     )
     return rank_by_shared_words(queries, titles, ["is_foreign", "video_id"]).drop("is_foreign")
 

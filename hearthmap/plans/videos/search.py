@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmap.functions import once
 from hearthmap.functions.numbers import whole_number
 from hearthmap.functions.text import is_filled, non_empty, or_default, words
 from hearthmap.operators.joins import lookup
@@ -105,11 +106,11 @@ def listing_video_matches(spark: SparkSession, data_dir: str, min_words: int = 3
     inputs = Inputs(spark, data_dir)
     homes = (
         for_sale(inputs["home_listings"])
-        .select("listing_id", words(street()).alias("words"))
+        .select("listing_id", once(words(street())).alias("words"))
         .where(F.size("words") >= min_words)
     )
     openings = homes.selectExpr(f"array_join(slice(words, 1, {min_words}), ' ') AS opening", "size(words) AS length")
-    titles = playable(inputs.spread("video_catalog")).select("video_id", words("title").alias("words"))
+    titles = playable(inputs.spread("video_catalog")).select("video_id", once(words("title")).alias("words"))
     starts = F.expr(f"transform(words, (word, i) -> array_join(slice(words, i + 1, {min_words}), ' '))")
     spots = titles.select("video_id", F.posexplode(starts).alias("pos", "opening"))
     named = (
