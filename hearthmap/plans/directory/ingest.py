@@ -88,7 +88,7 @@ def _add_places(
     inputs: Inputs, outputs: Outputs, offers: DataFrame, order: Sequence[str], infer_chains: bool, links: Links
 ) -> DataFrame:
     """Append the new keys. The added files also keep the columns that say where each row came from."""
-    initial = inputs["places"]
+    initial = inputs.spread("places")
     table = outputs.seeded("places", initial)
     added = normalize_businesses(insert_ignore_duplicates(table.read(initial.schema), offers, PLACE_KEY, order), links)
     if infer_chains:
@@ -123,7 +123,7 @@ def upsert_place_ratings(
     ``id`` is the one it had before, if any. Keeps the table ``places``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    stored = outputs.current("places", inputs["places"])
+    stored = outputs.current("places", inputs.spread("places"))
     sightings = offered_businesses(ingest_answers(inputs)).where("name IS NOT NULL AND rating IS NOT NULL")
     latest = materialize(first_per_key(sightings, PLACE_KEY, [*latest_page_first(), "pos"]))
 

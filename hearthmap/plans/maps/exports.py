@@ -58,7 +58,8 @@ def export_map_tiles(
     """
     zoom = F.col("zoom")
     tiled = (
-        Inputs(spark, data_dir)["places"]
+        Inputs(spark, data_dir)
+        .spread("places")
         .where(is_located())
         .withColumn("zoom", F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))))
         .withColumns({"tile_x": tile_index(map_x(), zoom), "tile_y": tile_index(map_y(), zoom)})

@@ -31,7 +31,7 @@ def repair_duplicate_places(spark: SparkSession, data_dir: str, output_dir: str
     duplicate that has one. Keeps the table ``places``, which is published only once the key is unique.
     """
     outputs = Outputs(spark, output_dir)
-    places = outputs.current("places", Inputs(spark, data_dir)["places"])
+    places = outputs.current("places", Inputs(spark, data_dir).spread("places"))
     oldest_filled = [F.min_by(name, F.when(is_filled(name), F.col("id"))).alias(name) for name in CONTACT_COLUMNS]
     merges = (
         places.groupBy(*PLACE_KEY)

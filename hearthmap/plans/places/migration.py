@@ -76,7 +76,7 @@ def migrate_and_populate(
         offers = filter_min_rating(offered_businesses(ingest_answers(inputs)))
         return normalize_businesses(insert_ignore_duplicates(stored, offers, PLACE_KEY, ARRIVAL), links)
 
-    initial = outputs.current("places", inputs["places"])
+    initial = outputs.current("places", inputs.spread("places"))
     stored = stage("backfilled_places", lambda: backfill_market(initial, inputs["zip_areas"]))
     removed = stage("removed_places", lambda: surplus_rows(stored, PLACE_KEY))
     added = stage("added_places", ingest)

@@ -34,7 +34,7 @@ class Inputs:
         return scan_table(self.spark, f"{self.folder}/{name}.parquet", schemas.BY_TABLE[name])
 
     def spread(self, name: str) -> DataFrame:
-        """A table for work that is heavy per row, such as parsing.
+        """A table for work that is heavy per row, such as parsing or rewriting it.
 
         A table too small to give every core a split is dealt out by its id. A larger one is left as it is.
         """

@@ -38,7 +38,7 @@ def stream_ingest_places(
     Keeps ``failed_stream_pages`` too, and ``nameless_entries``, which have no key to go by.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    places = outputs.seeded("places", inputs["places"])
+    places = outputs.seeded("places", inputs.spread("places"))
     failed, nameless = outputs.table("failed_stream_pages"), outputs.table("nameless_entries")
 
     def ingest(pages: DataFrame, label: str) -> None:
