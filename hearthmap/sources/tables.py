@@ -2,7 +2,8 @@
 
 Every write goes to a new folder under the table's root. It takes effect when an empty marker
 file of the same name appears in ``_commits``, which needs no rename and so also works on object
-stores. Nothing is overwritten or deleted. A table has one writer at a time.
+stores. Nothing is overwritten or deleted. A table is meant to have one writer at a time: a write
+that finds itself overtaken fails, though two that commit at the very same moment are not told apart.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ KEEP_NULLS = {"ignoreNullFields": "false"}
 Check = Callable[[DataFrame], None]
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job has written to a table since it was opened."""
+
+
 class Table:
     """A table at ``root``, as committed when it was opened, plus what was written through this object."""
 
@@ -38,9 +43,7 @@ class Table:
         self.spark = spark
         self.root = root
         self.file_format = file_format
-        file_system, markers = hadoop_path(spark, f"{root}/_commits")
-        listed = file_system.listStatus(markers) if file_system.exists(markers) else []
-        self._commits = sorted(marker.getPath().getName() for marker in listed)
+        self._commits = sorted(marker.getPath().getName() for marker in self._markers())
 
     @property
     def version(self) -> int:
@@ -99,12 +102,18 @@ class Table:
         stored = self._scan(rows.schema, [folder])
         if check:
             check(stored)
+        if len(self._markers()) != self.version:
+            raise ConcurrentWriteError(f"{self.root} has changed since version {self.version}")
         file_system, marker = hadoop_path(self.spark, f"{self.root}/_commits/{name}")
         file_system.create(marker, False).close()
         self._commits.append(name)
         logger.info("committed %s", folder)
         return stored
 
+    def _markers(self) -> Sequence:
+        file_system, markers = hadoop_path(self.spark, f"{self.root}/_commits")
+        return file_system.listStatus(markers) if file_system.exists(markers) else []
+
     def _scan(self, schema: StructType | str | None, folders: list[str]) -> DataFrame:
         if schema is None:
             return self.spark.read.load(folders, self.file_format, mergeSchema=True)

@@ -14,7 +14,7 @@ from hearthmap.sources.inputs import Inputs, scan_table
 from hearthmap.sources.layout import find_places, write_lookup_layout
 from hearthmap.sources.listing_files import read_listing_seed, write_listing_seed
 from hearthmap.sources.responses import business_answers, geocode_answers, read_geocode_hits
-from hearthmap.sources.tables import Outputs, Table
+from hearthmap.sources.tables import ConcurrentWriteError, Outputs, Table
 from hearthmap.streaming.upserts import UpsertTable
 from tests.support import assert_same_rows, at, frame, plan_of, query, rows_of
 
@@ -60,6 +60,14 @@ def test_a_failed_write_or_check_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(Table(spark, str(tmp_path)).read(NUMBERS)) == [(1, "a")]
 
 
+def test_a_writer_that_was_overtaken_does_not_undo_the_other_write(spark, tmp_path):
+    slow, quick = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    quick.append(frame(spark, NUMBERS, [(1, "a")]))
+    with pytest.raises(ConcurrentWriteError):
+        slow.replace(frame(spark, NUMBERS, [(2, "b")]))
+    assert rows_of(Table(spark, str(tmp_path)).read()) == [(1, "a")]
+
+
 def test_appends_add_up_until_a_replacement_and_a_label_counts_once(spark, tmp_path):
     def reopened():
         return Table(spark, str(tmp_path))
