@@ -106,9 +106,9 @@ def flatten_business_pages(spark: SparkSession, data_dir: str, output_dir: str |
     pages = pages.selectExpr("request_id", "fetched_at", "zip AS searched_zip", "status", "body")
     answers = materialize(once_per_request(business_answers(pages)))
     outputs.table("failed_business_pages").replace(failed_pages(answers))
+    point = ["coordinates.latitude AS lat", "coordinates.longitude AS lng"]
     hits = read_business_pages(answers, "request_id", "fetched_at", "searched_zip").selectExpr(
-        "request_id", "pos", "fetched_at", "searched_zip", "name", "rating", "url", "phone",
-        "coordinates.latitude AS lat", "coordinates.longitude AS lng", "location.*",
+        *ARRIVAL, "fetched_at", "searched_zip", "name", "rating", "url", "phone", *point, "location.*"
     )
     return outputs.table("business_hits").replace(hits)
 

@@ -21,10 +21,8 @@ def market_video_pins(spark: SparkSession, data_dir: str, links: Links = DEFAULT
     latest = first_per_key(first_pages_of_markets(inputs.spread("video_pages"), markets), ["q"], latest_page_first())
     videos = read_video_pages(lookup(markets.selectExpr("market", "video_query AS q"), latest, "q"), "market")
     pins = playlist_neighbors(assign_slots(videos, markets)).withColumn("embed_url", links.embed("video_id"))
-    return pins.select(
-        "market", "pos", "video_id", "title", "thumb", "lng", "lat",
-        "embed_url", "prev_video_id", "next_video_id", "counter",
-    )
+    player = ["embed_url", "prev_video_id", "next_video_id", "counter"]
+    return pins.select("market", "pos", "video_id", "title", "thumb", "lng", "lat", *player)
 
 
 def video_channel_leaders(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:

@@ -127,10 +127,13 @@ class Outputs:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or fresh_folder(spark, "output")
+        self._opened: dict[str, Table] = {}
 
     def table(self, name: str, file_format: str = "parquet") -> Table:
-        """Open the table of that name, which need not exist yet."""
-        return Table(self.spark, f"{self.folder}/{name}", file_format)
+        """The table of that name, which need not exist yet. It is opened once, so a job sees one version of it."""
+        if name not in self._opened:
+            self._opened[name] = Table(self.spark, f"{self.folder}/{name}", file_format)
+        return self._opened[name]
 
     def current(self, name: str, initial: DataFrame) -> DataFrame:
         """The rows that a job has to change: those of an earlier run, else the ``initial`` ones."""

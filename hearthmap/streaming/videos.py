@@ -41,8 +41,14 @@ def stream_video_library(
             F.expr("count_if(NOT is_sighting) AS queries"),
         )
         .selectExpr(
-            "video_id", "latest.title", "latest.channel", "latest.thumb",
-            "first_seen", "latest.fetched_at AS last_seen", "sightings", "queries",
+            "video_id",
+            "latest.title",
+            "latest.channel",
+            "latest.thumb",
+            "first_seen",
+            "latest.fetched_at AS last_seen",
+            "sightings",
+            "queries",
         )
     )
     return maintain(library, Outputs(spark, output_dir), "video_library", ["video_id"], pace)
