@@ -38,16 +38,17 @@ def hadoop_path(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once, write them to a fresh shared folder and continue from that copy.
 
     This cuts the lineage, and it tells the planner the true size, on which its choice to
-    broadcast rests. The copy is removed when the application ends.
+    broadcast rests. The copy is removed when the application ends or, unless it is ``lasting``,
+    with the enclosing ``short_lived_steps`` block.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "step")
     rows.write.parquet(folder)
-    if (made_in_block := _short_lived.get()) is not None:
+    if (made_in_block := _short_lived.get()) is not None and not lasting:
         made_in_block.append(folder)
     else:
         file_system, path = hadoop_path(spark, folder)
