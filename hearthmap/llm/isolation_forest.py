@@ -51,7 +51,7 @@ class IsolationForest:
         return cls(trees, *nodes, path_length, float(path_length @ ending_here) / max(trees * size, 1))
 
     def anomaly(self, points: np.ndarray) -> np.ndarray:
-        """2 to the minus mean path length over the usual one: about 0.5 for ordinary points and towards 1 for odd ones."""
+        """2 to the minus mean path length over the usual one: about 0.5 if ordinary, and towards 1 if odd."""
         if not self.usual_length:
             return np.full(len(points), 0.5)
         node = np.tile(np.arange(self.trees), (len(points), 1))

@@ -43,6 +43,9 @@ ATTENTION_SIZE = 12
 BATCH_DOCUMENTS = 64
 WEIGHT_DECAY = 1e-4
 
+# In training, this share of a document's features is replaced by their mean, so that each cue is learned on its own.
+DROPOUT = 0.25
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -96,7 +99,10 @@ def fit_quality_model(
     def gradient(weights: Weights) -> Weights:
         batch = order[random.integers(len(order), size=BATCH_DOCUMENTS)]
         counts = bounds[batch + 1] - bounds[batch]
-        slopes = Bags(weights, features[ranges(bounds[batch], counts)], bounds_of(counts)).gradient(targets[batch])
+        passages = features[ranges(bounds[batch], counts)]
+        dropped = np.repeat(random.random((len(batch), FEATURES)) < DROPOUT, counts, axis=0)
+        bags = Bags(weights, np.where(dropped, passages.mean(axis=0), passages), bounds_of(counts))
+        slopes = bags.gradient(targets[batch])
         return {name: slope + WEIGHT_DECAY * weights[name] for name, slope in slopes.items()}
 
     return QualityModel(descend(initial_weights(random), gradient, steps if len(order) else 0, rate=0.01))

@@ -109,7 +109,9 @@ def duplicate_groups(spark: SparkSession, data_dir: str, percent: int = 85) -> D
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(percent))
 
 
-def _held_out_scores(spark: SparkSession, data_dir: str, fit: Callable, held_out: Column, threshold: float) -> DataFrame:
+def _held_out_scores(
+    spark: SparkSession, data_dir: str, fit: Callable, held_out: Column, threshold: float
+) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")

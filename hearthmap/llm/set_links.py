@@ -34,7 +34,7 @@ def parities(elements: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs of nodes ``(a, b)`` that are linked. Only those that pass the cheap bounds fetch their sets."""
+    """The linked ones among pairs of nodes ``(a, b)``. Only those that pass the cheap bounds fetch their sets."""
     for end in "ab":
         pairs = lookup(pairs, sets.selectExpr(f"node AS {end}", f"struct(size, parity) AS {end}_set"), end)
     pairs = pairs.where(_is_enough(_most_shared("a_set", "b_set"), F.expr("a_set.size + b_set.size"), percent))

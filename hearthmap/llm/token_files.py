@@ -38,7 +38,7 @@ READ_TOKENS = 2**21
 
 
 class Shard:
-    """The ``tokens``, ``offsets`` and ``doc_ids`` of a shard: mapped if it is on a mounted disk, else read in ranges."""
+    """The ``tokens``, ``offsets`` and ``doc_ids`` of a shard: mapped from a mounted disk, else read in ranges."""
 
     def __init__(self, folder: str, name: str, id_bytes: int):
         files, root = fs.FileSystem.from_uri(folder)
@@ -79,7 +79,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_path:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per stored document: its ``start`` in the corpus, and its ``token_ids`` as little-endian 32-bit values."""
+    """One row per stored document: its ``start`` in the corpus and its ``token_ids``, 32-bit little-endian."""
     manifest = spark.read.schema(f"{SHARDS}, base bigint").parquet(f"{folder}/manifest")
     return across_cores(manifest, "shard").mapInArrow(partial(_read_shards, _uri(spark, folder)), DOCUMENTS)
 

@@ -1,10 +1,10 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., 2019).
 
-The classifier is a sparse logistic regression on the words and word beginnings that a text holds.
-Their weights are never negative, so abuse cannot hide in a long harmless text. In labelled data, the
-names of some groups of people occur mostly in abuse, and a plain classifier learns to flag the names
-themselves. So each labelled sentence that names a group is rewritten with other groups in its place,
-and any change of its score is penalized.
+The classifier is a sparse logistic regression on the words and word beginnings that a text holds. Their
+weights are never negative, so harmless words cannot cancel abuse; only the logarithm of the length allows
+for chance hits in long texts. In labelled data, the names of some groups of people occur mostly in abuse,
+and a plain classifier learns to flag the names themselves. So each labelled sentence that names a group
+is rewritten with other groups in its place, and any change of its score is penalized.
 """
 
 from __future__ import annotations
@@ -19,18 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.llm.arrays import (
-    arrow_bytes,
-    arrow_lists,
-    bounds_of,
-    distinct,
-    hash_spans,
-    index_in,
-    owners,
-    run_starts,
-    sums,
-    utf8,
-)
+from hearthmap.llm.arrays import arrow_bytes, arrow_lists, bounds_of, distinct, hash_spans, index_in, owners, sums, utf8
 from hearthmap.llm.frames import per_text
 from hearthmap.llm.training import SampleBound, Weights, descend, flat_lists, labelled_sample, sigmoid
 from hearthmap.llm.word_lists import IDENTITY_TERMS
@@ -38,16 +27,20 @@ from hearthmap.llm.words import Words
 from hearthmap.scratch import short_lived_steps
 
 # The lengths, in bytes, of the word beginnings that stand for a word's family.
-STEMS = (4, 6)
+STEMS = (4, 6, 8)
+
+# A term counts each time that a text uses it, up to this often.
+COUNTED_USES = 4
 
 # A term may get a weight if so many toxic documents hold it, and if its G statistic against the label is this high.
 MIN_SUPPORT = 2
-MIN_EVIDENCE = 10.0
+MIN_EVIDENCE = 13.0
 MAX_TERMS = 8192
 
-# The penalties on a weight's size and on its square, in units of one document's loss.
-SPARSITY = 0.15
+# The penalty on a weight's square, in units of one document's loss. It grows with the term's share of harmless uses.
 SHRINKAGE = 0.01
+LENGTH_SHRINKAGE = 10.0
+USUAL_LENGTH = 1000
 
 ASCII_MARKS_TO_SPACE = bytes(value if value > 127 or chr(value).isalnum() else 32 for value in range(256))
 # In UTF-8: the Latin-1 signs, and the block of general punctuation.
@@ -57,30 +50,33 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the telling terms, their weights, and the logit of a text without any."""
+    """The hashes of the telling terms, their weights, and the logit of a text without any, by its length."""
 
     terms: np.ndarray
     weights: np.ndarray
     bias: float
+    length_weight: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the chance from 0 to 1 that the whole text is toxic, without a shuffle.
+        """Add ``score``, from 0 to 1 and the higher the likelier the whole text is toxic, without a shuffle.
 
-        Only the text counts. A null or empty one gets the lowest score, and a very long one is read to
-        its end. Other columns, null or not, and repeated rows stay as they are; an existing ``score``
-        is replaced; an empty table stays empty.
+        Only the text counts. A null or empty one scores as a text without any telling term, and a very
+        long one is read to its end. Other columns, null or not, and repeated rows stay as they are; an
+        existing ``score`` is replaced; an empty table stays empty.
         """
         return docs.withColumn("score", per_text(self._score, "double"))
 
     def _score(self, texts: pa.Array) -> pa.Array:
         numbers, bounds = _known_terms(texts, self.terms)
-        return pa.array(sigmoid(self.bias + sums(self.weights[numbers], bounds)))
+        baseline = self.bias + self.length_weight * _excess_length(pc.utf8_length(texts))
+        return pa.array(sigmoid(baseline + sums(self.weights[numbers], bounds)))
 
 
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
+    miss_cost: float = 2.0,
     fairness: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     bound: SampleBound = SampleBound(),
@@ -88,6 +84,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit the model to at most ``bound`` of the documents that ``labels`` marks 1 (toxic) or 0 by ``doc_id``.
 
+    Missing a toxic document costs ``miss_cost`` times as much as a false alarm.
     ``fairness`` weighs the mean squared change of logit under the swaps against the mean cross-entropy.
     ``identity_terms`` are rows of lower-case words that can stand in for each other. Rows with a null id
     or label teach nothing, repeated ones count once, and labels that disagree are averaged. Without any
@@ -95,12 +92,13 @@ def fit_toxicity_model(
     """
     with short_lived_steps(docs.sparkSession):
         sample = labelled_sample(docs, labels, label, bound)
-        terms = _telling_terms(sample)
+        terms, purity = _telling_terms(sample)
 
         def known(texts: pa.Array) -> pa.Array:
             return arrow_lists(*_known_terms(texts, terms))
 
-        rows = sample.select("draw", "label", per_text(known, "array<int>").alias("terms")).toArrow().sort_by("draw")
+        rows = sample.withColumns({"terms": per_text(known, "array<int>"), "length": F.length("text")})
+        rows = rows.drop("text").toArrow().sort_by("draw")
         pairs = counterfactuals(sample, identity_terms)
         pairs = pairs.select(*(per_text(known, "array<int>", side).alias(side) for side in ("sentence", "swapped")))
         changes = pairs.groupBy(
@@ -113,17 +111,22 @@ def fit_toxicity_model(
     lost, gained = (_TermLists(changes[side], len(terms)) for side in ("lost", "gained"))
     counts = changes["count"].to_numpy()
     pair_weights = fairness * len(targets) * counts / max(counts.sum(), 1)
+    lengths, costs = _excess_length(rows["length"]), 1 + (miss_cost - 1) * targets
 
     def gradient(model: Weights) -> Weights:
-        weights, bias = model["weights"], model["bias"]
-        errors = sigmoid(bias + held.totals(weights)) - targets
+        weights, bias, length_weight = model["weights"], model["bias"], model["length"]
+        errors = costs * (sigmoid(bias + length_weight * lengths + held.totals(weights)) - targets)
         shifts = 2 * pair_weights * (lost.totals(weights) - gained.totals(weights))
         slope = held.by_term(errors) + lost.by_term(shifts) - gained.by_term(shifts)
-        return {"weights": slope + SPARSITY + SHRINKAGE * weights, "bias": errors.sum() + SHRINKAGE * bias}
+        return {
+            "weights": slope + SHRINKAGE * weights / purity**2,
+            "bias": errors.sum() + SHRINKAGE * bias,
+            "length": errors @ lengths + LENGTH_SHRINKAGE * length_weight,
+        }
 
-    fitted = descend({"weights": np.zeros(len(terms)), "bias": np.zeros(1)}, gradient, steps, 0.2, "weights")
+    fitted = descend({"weights": np.zeros(len(terms)), "bias": 0.0, "length": 0.0}, gradient, steps, 0.2, "weights")
     used = fitted["weights"] > 0
-    return ToxicityModel(terms[used], fitted["weights"][used], fitted["bias"].item())
+    return ToxicityModel(terms[used], fitted["weights"][used], fitted["bias"], fitted["length"])
 
 
 def counterfactuals(docs: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
@@ -148,7 +151,7 @@ def counterfactuals(docs: DataFrame, identity_terms: Sequence[Sequence[str]] = I
 
 
 class _TermLists:
-    """Lists of term numbers, as a sparse matrix of zeros and ones."""
+    """Lists of term numbers, as a sparse matrix of counts."""
 
     def __init__(self, column: pa.ChunkedArray, term_count: int):
         self.numbers, self.bounds = flat_lists(column)
@@ -161,12 +164,16 @@ class _TermLists:
         return np.bincount(self.numbers, np.repeat(per_list, np.diff(self.bounds)), self.term_count)
 
 
-def _telling_terms(sample: DataFrame) -> np.ndarray:
-    """The terms that are most clearly over-represented in the toxic documents."""
+def _excess_length(lengths: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.log1p(lengths.to_numpy() / USUAL_LENGTH)
+
+
+def _telling_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that are most clearly over-represented in the toxic documents, and those documents' share of each."""
     base_rate = sample.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
-        return np.zeros(0, np.int64)
-    held = per_text(lambda texts: arrow_lists(*distinct(*_terms(texts))), "array<bigint>")
+        return np.zeros(0, np.int64), np.zeros(0)
+    held = per_text(_distinct_terms, "array<bigint>")
     counts = sample.select(F.explode(held).alias("term"), "label").groupBy("term")
     counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("documents"))
     toxic, documents = F.col("toxic"), F.col("documents")
@@ -175,28 +182,38 @@ def _telling_terms(sample: DataFrame) -> np.ndarray:
         for count, rate in ((toxic, base_rate), (documents - toxic, 1 - base_rate))
     )
     telling = counts.where((toxic >= MIN_SUPPORT) & (toxic > documents * base_rate) & (evidence >= MIN_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "term").limit(MAX_TERMS).select("term").toArrow()["term"].to_numpy()
+    best = telling.orderBy(evidence.desc(), "term").limit(MAX_TERMS)
+    terms, purity = best.select("term", (toxic + base_rate) / (documents + 2)).toArrow().columns
+    return terms.to_numpy(), purity.to_numpy()
 
 
 def _known_terms(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the distinct ``known`` terms in each text, and the texts' bounds."""
-    terms, bounds = _terms(texts)
-    numbers = index_in(terms, known)
-    hits = np.flatnonzero(numbers >= 0)
-    keys = np.sort(owners(np.searchsorted(hits, bounds)) << 32 | numbers[hits])
-    keys = keys[run_starts(keys, [0])]
-    return keys.astype(np.int32), np.searchsorted(keys, np.arange(len(bounds)) << 32)
+    """The numbers of the ``known`` terms in each text, each up to ``COUNTED_USES`` times, and the texts' bounds."""
+    keys = []
+    for terms, text in _terms(texts):
+        numbers = index_in(terms, known)
+        hits = np.flatnonzero(numbers >= 0)
+        keys.append(text[hits] << 32 | numbers[hits])
+    keys = np.sort(np.concatenate(keys))
+    keys = keys[np.arange(len(keys)) - np.searchsorted(keys, keys) < COUNTED_USES]
+    return keys.astype(np.int32), np.searchsorted(keys, np.arange(len(texts) + 1) << 32)
+
+
+def _distinct_terms(texts: pa.Array) -> pa.Array:
+    terms, text = map(np.concatenate, zip(*_terms(texts), strict=True))
+    bounds = bounds_of(np.bincount(text, minlength=len(texts)))
+    return arrow_lists(*distinct(terms[np.argsort(text, kind="stable")], bounds))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of every word and of its beginnings, and the texts' bounds."""
+def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of the words, and then of the beginnings of each length, with the numbers of their texts."""
     words = _plain_words(texts)
-    terms = np.repeat(words.hashes[:, None], 1 + len(STEMS), axis=1)
-    for column, length in enumerate(STEMS, 1):
-        long_enough = np.flatnonzero(words.lengths >= length)
-        lengths = np.full(len(long_enough), length)
-        terms[long_enough, column] = hash_spans(words.data, words.starts[long_enough], lengths) + 1
-    return terms.ravel().view(np.int64), words.bounds * terms.shape[1]
+    text = owners(words.bounds)
+    yield words.hashes.view(np.int64), text
+    for length in STEMS:
+        longer = np.flatnonzero(words.lengths > length)
+        stems = hash_spans(words.data, words.starts[longer], np.full(len(longer), length)) + 1
+        yield stems.view(np.int64), text[longer]
 
 
 def _plain_words(texts: pa.Array) -> Words:

@@ -52,7 +52,7 @@ def test_a_short_block_takes_after_its_neighbors():
 
 
 def test_references_are_decoded_and_white_space_collapsed():
-    page = "<title>No</title><article><p> a&amp;lt;\n\t<b>b</b>c&#233;&nbsp;<!-- no -->d<br>e<br> <br>f<p><i>g</article>"
+    page = "<title>No</title><article><p> a&amp;lt;\n\t<b>b</b>c&#233;&nbsp;<!-- no -->d<br>e<br> <br>f<p><i>g"
     assert main_text(page) == "a&lt; bcé d e\nf\ng"
 
 
