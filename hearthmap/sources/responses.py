@@ -7,6 +7,8 @@ The ``read_*`` functions turn such answers into one row per entry.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,10 @@ BUSINESS_FIELDS = {
     "coordinates": "struct<latitude: double, longitude: double>",
     "location": "struct<address1: string, city: string, state: string>",
 }
-GEOCODE_ENTRY = "struct<lat: string, lon: string>"
+GEOCODE_ENTRY = "lat: string, lon: string"
 VIDEO_ENTRY = (
-    "struct<id: struct<videoId: string>, snippet: struct<title: string, channelTitle: string, publishedAt: string, "
-    "thumbnails: struct<medium: struct<url: string>, default: struct<url: string>>>>"
+    "id: struct<videoId: string>, snippet: struct<title: string, channelTitle: string, publishedAt: string, "
+    "thumbnails: struct<medium: struct<url: string>, default: struct<url: string>>>"
 )
 
 # The values of ``problem``.
@@ -40,19 +42,17 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 def business_answers(pages: DataFrame, *fields: str) -> DataFrame:
     """Parse directory pages, reading the named fields of each business, or else all."""
     entry = ", ".join(f"{field}: {BUSINESS_FIELDS[field]}" for field in fields or BUSINESS_FIELDS)
-    parsed = _parse(pages, f"struct<businesses: array<struct<{entry}>>>")
-    return parsed.withColumn("entries", F.col("answer.businesses")).drop("answer")
+    return _parse(pages, entry, "businesses")
 
 
 def geocode_answers(pages: DataFrame) -> DataFrame:
     """Parse geocoder pages; the best hit comes first."""
-    return _parse(pages, f"array<{GEOCODE_ENTRY}>").withColumnRenamed("answer", "entries")
+    return _parse(pages, GEOCODE_ENTRY)
 
 
 def video_answers(pages: DataFrame) -> DataFrame:
     """Parse video search pages, adding ``next_page_token`` as well."""
-    parsed = _parse(pages, f"struct<nextPageToken: string, items: array<{VIDEO_ENTRY}>>")
-    return parsed.selectExpr("* EXCEPT (answer)", "answer.items AS entries", "answer.nextPageToken AS next_page_token")
+    return _parse(pages, VIDEO_ENTRY, "items", "nextPageToken").withColumnRenamed("nextPageToken", "next_page_token")
 
 
 def once_per_request(pages: DataFrame) -> DataFrame:
@@ -115,26 +115,51 @@ def thumbnail(medium: str, default: str) -> Column:
     return F.coalesce(non_empty(medium), default)
 
 
-def _parse(pages: DataFrame, body_type: str) -> DataFrame:
-    """Add ``answer`` and ``problem``, of which exactly one is null. Only failed pages keep their ``body``."""
-    # Spark's parser stops after the first value and takes an object for an array. Inside an envelope
-    # it does neither: the closing field is reached only if the body is well-formed to its end.
-    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}'))
+def _parse(pages: DataFrame, entry: str, list_field: str | None = None, *text_fields: str) -> DataFrame:
+    """Add ``problem``, ``entries`` and the ``text_fields``. Only failed pages keep their ``body``.
+
+    The entries are in the body's ``list_field`` or, without one, are the body. A field of the wrong type
+    is null, and so is an entry that is no object; neither spoils the rest of its page.
+    """
+    # Spark's parser stops after the first value. So the body is put in a list with a seal behind it that
+    # it cannot imitate, its own hash. The seal comes out second only if the body is exactly one value.
+    seal = F.xxhash64("body").cast("string")
+    opening, closing = ("{", "}") if list_field else ("[{", "}]")
+    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit(f',{opening}"seal":"'), seal, F.lit(f'"{closing}]}}'))
+
+    def body_type(entry_type: str) -> str:
+        texts = "".join(f", {name}: string" for name in ("seal", *text_fields))
+        return f"struct<{list_field}: array<{entry_type}>{texts}>" if list_field else f"array<{entry_type}>"
+
+    def answer(body: Column, read_entry: Callable[[Column], Column] | None) -> Column:
+        entries = body[list_field] if list_field else body
+        entries = F.transform(entries, read_entry) if read_entry else entries
+        return F.struct(entries.alias("entries"), *(body[name].alias(name) for name in text_fields))
+
     succeeded = F.expr("status BETWEEN 200 AND 299")
-    typed = F.from_json(envelope, f"bodies array<{body_type}>, closed boolean, flawed string", STRICT_JSON)
-    parsed = pages.withColumn("parsed", once(F.when(succeeded, typed)))
-
-    # A field of the wrong type is a flaw too, but it only costs that field. A look at the syntax alone tells.
-    syntax_ok = F.from_json(envelope, "closed boolean, flawed string", STRICT_JSON)["flawed"].isNull()
-    one_value = F.expr("parsed.closed AND size(parsed.bodies) = 1 AND get(parsed.bodies, 0) IS NOT NULL")
-    problem = (
-        F.when(F.isnull("status"), NO_ANSWER)
-        .when(~succeeded, HTTP_ERROR)
-        .when(one_value & (F.isnull("parsed.flawed") | syntax_ok), None)
-        .otherwise(UNREADABLE)
+    whole_type = body_type(f"struct<{entry}>" if list_field else f"struct<{entry}, seal: string>")
+    whole = F.from_json(envelope, f"bodies array<{whole_type}>, flawed string", STRICT_JSON)
+    parsed = pages.withColumn("parsed", once(F.when(succeeded, whole)))
+    body, second = F.get("parsed.bodies", 0), F.get("parsed.bodies", 1)
+    sealed = (second if list_field else F.get(second, 0))["seal"] == seal
+    flawless = F.isnull("parsed.flawed") & sealed & body.isNotNull() & ~F.contains("body", F.lit('"bodies"'))
+
+    # Any other page is read again: first for its syntax alone, and then entry by entry.
+    values = F.from_json(envelope, "bodies array<string>, flawed string", STRICT_JSON)
+    is_valid = (
+        F.col("body").rlike(rf"^\s*\{opening[0]}")
+        & values["flawed"].isNull()
+        & F.contains(F.get(values["bodies"], 1), seal)
+        & (F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2)
+        & (F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1)
     )
-    return parsed.withColumn("problem", problem).selectExpr(
-        "* EXCEPT (parsed, body)",
-        "if(problem IS NULL, get(parsed.bodies, 0), NULL) AS answer",
-        "if(problem IS NULL, NULL, body) AS body",
+    as_texts = F.from_json("body", body_type("string"))
+    one_by_one = answer(as_texts, lambda raw: F.when(raw.startswith("{"), F.from_json(raw, f"struct<{entry}>")))
+    at_once = answer(body, None if list_field else lambda hit: hit.dropFields("seal"))
+    found = F.when(succeeded, F.when(flawless, at_once).when(is_valid, one_by_one))
+    problem = F.when(F.isnull("status"), NO_ANSWER).when(~succeeded, HTTP_ERROR).when(F.isnull("answer"), UNREADABLE)
+    return (
+        parsed.withColumn("answer", once(found))
+        .withColumn("problem", problem)
+        .selectExpr("* EXCEPT (parsed, answer, body)", "answer.*", "if(problem IS NULL, NULL, body) AS body")
     )
