@@ -1,15 +1,12 @@
-"""Nearest neighbors by cosine, through a forest of random projection trees.
+"""Exact nearest neighbors by cosine, through a random projection tree that is pruned by bounds.
 
-Each tree halves the vectors at the median of random directions until every leaf is small
-(Dasgupta and Sinha, "Randomized partition trees for exact nearest neighbor search", 2013). A vector
-is compared only with those in its own leaves. Neighbors that one tree parts share a leaf in another,
-so nearly all true neighbors are found, and every reported similarity is exact.
+The tree cuts the unit vectors at the medians of random directions until every leaf is small (Dasgupta
+and Freund, 2008). Each vector first searches its own leaf, which bounds how far away its neighbors can
+be. It then searches the other leaves that a ball of that radius reaches; no closer vector can lie elsewhere.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,10 +19,15 @@ from hearthmap.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-LEAF_VECTORS = 1024
+LEAF_VECTORS = 512
+
+# The vectors that search one leaf are dealt into lots of about this many.
+LOT_VECTORS = 4096
 
-# Deeper trees part more neighbors, so each halving adds a tree to this many.
-FEWEST_TREES = 4
+# Distances this close count as tied, so a vector with enough exact twins looks no further.
+TIE_DISTANCE = 1e-7
+
+AXES = ("along", "across")
 
 
 def most_similar(items: DataFrame, k: int, leaf_vectors: int = LEAF_VECTORS) -> DataFrame:
@@ -33,53 +35,85 @@ def most_similar(items: DataFrame, k: int, leaf_vectors: int = LEAF_VECTORS) ->
 
     Gives ``id``, ``similar_id``, ``similarity`` and ``rank``.
     """
-    items = materialize(items.select("id", "group", "vector"))
-    halvings = math.ceil(math.log2(max(items.count() / leaf_vectors, 1)))
-    trees = FEWEST_TREES + halvings if halvings else 1
-    leaves = items.withColumn("node", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(trees))))
-    if halvings:
-        leaves = _split_until_small(leaves, leaf_vectors)
-
-    # These few items join every leaf. Whatever an item's group, k of them are of another, if that many exist.
-    reserve = top_k(items, ["group"], ["id"], k).drop("rank").orderBy("id").take(2 * k)
-    reserve = pd.DataFrame(reserve, columns=items.columns)
-    schema = items.selectExpr("id", "id AS similar_id", "0D AS similarity").schema
-    found = across_cores(leaves, "node").groupBy("node").applyInPandas(lambda leaf: _best_in(leaf, reserve, k), schema)
-    distinct = found.groupBy("id", "similar_id").agg(F.max("similarity").alias("similarity"))
-    return top_k(distinct, ["id"], [F.desc("similarity"), "similar_id"], k)
-
-
-def _split_until_small(placed: DataFrame, leaf_vectors: int) -> DataFrame:
-    """Cut every oversized node along two directions at a time."""
-    axes = {"along": _projection(0), "across": _projection(1)}
-    while True:
-        projected = placed.withColumns(axes)
-        medians = (F.percentile_approx(axis, 0.5, 100).alias(f"{axis}_cut") for axis in axes)
-        nodes = projected.groupBy("node").agg(F.count("*").alias("size"), *medians)
-        cuts = materialize(nodes.where(f"size > {leaf_vectors}"))
-        if cuts.isEmpty():
-            return placed
-        child = "if(size IS NULL, node, xxhash64(node, along > along_cut, across > across_cut)) AS node"
-        placed = materialize(lookup(projected, cuts, "node", "left").selectExpr("id", "group", "vector", child))
+    items = items.withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (total, v) -> total + double(v) * v))"))
+    items = materialize(items.selectExpr("id", "group", "transform(vector, v -> v / length) AS vector"))
+    sites, cuts = _grow_tree(_enough_for_any_group(items, ["vector"], k), leaf_vectors)
+    # These few join every leaf, so that even the first search fills every list.
+    reserve = pd.DataFrame(_enough_for_any_group(items, [], k).take(2 * k), columns=items.columns)
+
+    def best(found: DataFrame) -> DataFrame:
+        distinct = found.groupBy("id", "similar_id").agg(F.max("similarity").alias("similarity"))
+        return top_k(distinct, ["id"], [F.desc("similarity"), "similar_id"], k)
 
+    at_home = _descend(items.withColumn("reach", F.lit(0.0)), cuts).where("is_home")
+    first = materialize(best(_search(at_home, sites, reserve, k)))
+    reaches = first.groupBy("id").agg((F.sqrt(2 - 2 * F.min("similarity")) - TIE_DISTANCE).alias("reach"))
+    abroad = _descend(items.join(reaches.where("reach > 0"), "id"), cuts).where("NOT is_home")
+    return best(first.drop("rank").union(_search(abroad, sites, reserve, k)))
 
-def _projection(axis: int) -> Column:
-    """The unit vector's extent in a direction drawn for its node. A trace of the id parts equal vectors."""
-    extent = f"aggregate(transform(vector, (v, i) -> double(v) * xxhash64(node, {axis}, i)), 0D, (a, b) -> a + b)"
-    length = "sqrt(aggregate(vector, 0D, (a, v) -> a + double(v) * v))"
-    return F.expr(f"{extent} / {length} + 1e-9 * xxhash64(node, {axis}, id)")
 
+def _enough_for_any_group(items: DataFrame, alike: list[str], k: int) -> DataFrame:
+    """At most ``2 * k`` of the items that are ``alike``, of which ``k`` are outside any one group if that many are."""
+    return top_k(top_k(items, [*alike, "group"], ["id"], k), alike, ["id"], 2 * k).drop("rank")
 
-def _best_in(leaf: pd.DataFrame, reserve: pd.DataFrame, k: int) -> pd.DataFrame:
-    partners = pd.concat([leaf, reserve], ignore_index=True).drop_duplicates("id")
-    units = np.array(partners["vector"].tolist(), dtype=float)
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
-    groups = pd.factorize(partners["group"])[0]
-    cosines = np.where(groups[: len(leaf), None] == groups, -np.inf, units[: len(leaf)] @ units.T)
 
-    kept = min(k, len(partners))
-    asking = np.arange(len(leaf)).repeat(kept)
+def _grow_tree(sites: DataFrame, leaf_vectors: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The sites with the ``node`` of their leaf, and each level's cuts. A node is cut along two directions at once."""
+    sites, levels = materialize(sites.withColumn("node", F.lit(0).cast("bigint"))), []
+    while True:
+        # A trace of the id parts vectors that differ only by rounding.
+        projected = sites.withColumns({axis: _extent(axis) + 1e-28 * F.xxhash64("node", "id") for axis in AXES})
+        medians = (F.percentile_approx(axis, 0.5, 100).alias(f"{axis}_cut") for axis in AXES)
+        nodes = projected.groupBy("node").agg(F.count("*").alias("size"), *medians)
+        cuts = materialize(nodes.where(f"size > {leaf_vectors}"))
+        if cuts.isEmpty():
+            return sites, levels
+        levels.append(cuts)
+        child = "if(size IS NULL, node, xxhash64(node, along > along_cut, across > across_cut)) AS node"
+        sites = materialize(lookup(projected, cuts, "node", "left").selectExpr("id", "group", "vector", child))
+
+
+def _descend(askers: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Each asker at every leaf ``node`` within its ``reach``; ``is_home`` marks the leaf that it lies in."""
+    askers = askers.selectExpr("id", "group", "vector", "reach", "0L AS node", "true AS is_home")
+    for cuts in levels:
+        at_cut = lookup(askers, cuts, "node", "left")
+        for axis in AXES:
+            sides = f"if(abs({axis}) <= reach, array(false, true), array({axis} > 0))"
+            at_cut = at_cut.withColumn(axis, _extent(axis) - F.col(f"{axis}_cut"))
+            at_cut = at_cut.withColumn(f"{axis}_side", F.explode(F.expr(sides)))
+        askers = at_cut.selectExpr(
+            *askers.columns[:-2],
+            "if(size IS NULL, node, xxhash64(node, along_side, across_side)) AS node",
+            "is_home AND along_side <=> (along > 0) AND across_side <=> (across > 0) AS is_home",
+        )
+    return materialize(askers) if levels else askers
+
+
+def _extent(axis: str) -> Column:
+    """The vector's extent in a direction of length 1 that is drawn for its node."""
+    signed = f"transform(vector, (v, i) -> if(xxhash64(node, '{axis}', i) < 0, -v, v))"
+    return F.expr(f"aggregate({signed}, 0D, (total, v) -> total + v) / sqrt(size(vector))")
+
+
+def _search(askers: DataFrame, sites: DataFrame, reserve: pd.DataFrame, k: int) -> DataFrame:
+    """Each asker's best ``k`` of the sites at its node and the reserve."""
+    lots = askers.groupBy("node").agg(F.ceil(F.count("*") / LOT_VECTORS).alias("lots"))
+    asking = lookup(askers, lots, "node").selectExpr(*sites.columns, "pmod(xxhash64(id), lots) AS lot", "true AS asks")
+    held = lookup(sites, lots, "node").selectExpr(*sites.columns, "explode(sequence(0, lots - 1))", "false")
+    schema = sites.selectExpr("id", "id AS similar_id", "0D AS similarity").schema
+    in_lots = across_cores(asking.union(held), "node", "lot").groupBy("node", "lot")
+    return in_lots.applyInPandas(lambda lot: _best_in(lot, reserve, k), schema)
+
+
+def _best_in(lot: pd.DataFrame, reserve: pd.DataFrame, k: int) -> pd.DataFrame:
+    askers, sites = lot[lot["asks"]], pd.concat([lot[~lot["asks"]], reserve]).drop_duplicates("id")
+    cosines = np.stack(askers["vector"]) @ np.stack(sites["vector"]).T
+    groups = pd.factorize(pd.concat([askers["group"], sites["group"]]))[0]
+    cosines[groups[: len(askers), None] == groups[len(askers) :]] = -np.inf
+
+    kept = min(k, len(sites))
+    asking = np.arange(len(askers)).repeat(kept)
     best = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
-    ids = partners["id"].to_numpy()
-    pairs = pd.DataFrame({"id": ids[asking], "similar_id": ids[best], "similarity": cosines[asking, best].clip(max=1)})
-    return pairs[np.isfinite(pairs["similarity"])]
+    pairs = pd.DataFrame({"id": askers["id"].to_numpy()[asking], "similar_id": sites["id"].to_numpy()[best]})
+    return pairs.assign(similarity=cosines[asking, best].clip(max=1))[np.isfinite(cosines[asking, best])]

@@ -25,11 +25,12 @@ AREA_DEGREES = {"region": 0.5, "district": 0.05}
 # The level of the wider area counts as much as this many homes of the narrower one.
 PRIOR_HOMES = 2
 
-# A price that is off by more than this factor is taken for a typing error and not learned from.
-PLAUSIBLE_FACTOR = 2.5
+# The loss is Cauchy's: a log price that is this far off counts half, and a typing error next to nothing.
+# It is minimized by refitting this often, each time with weights from the errors of the fit before.
+ERROR_SCALE = 0.25
+REFITS = 2
 
-# Room counts are capped here, and dollars per square foot start here when there is nothing to learn from.
-MOST_ROOMS = 12
+# Dollars per square foot start here when there is nothing to learn from.
 FALLBACK_PRICE_PER_SQFT = 300
 
 
@@ -102,15 +103,19 @@ def _with_size_correction(listings: DataFrame) -> DataFrame:
     """Add ``correction``, the part of the log price beyond the area's level that size and rooms explain."""
     traits = [F.log("sqft")]
     for rooms in map(non_zero, ("beds", "baths")):
-        traits += [F.least(F.greatest(rooms, F.lit(0)), F.lit(MOST_ROOMS)), rooms.isNull().cast("double")]
+        known = F.coalesce((rooms > 0) & (rooms < math.inf), F.lit(False))
+        traits += [F.when(known, F.log1p(F.log1p(rooms))).otherwise(0.0), known.cast("double")]
     listings = materialize(
         listings.select("listing_id", "role", "price", "sqft", "level", "observed", F.array(*traits).alias("traits"))
     ).withColumns({"features": array_to_vector(F.col("traits")), "label": F.expr("observed - level")})
 
-    limit = math.log(PLAUSIBLE_FACTOR)
-    examples = listings.where(F.abs("label") <= limit)
-    if examples.isEmpty():
-        return listings.withColumn("correction", F.lit(0.0))
-    model = LinearRegression(solver="normal", regParam=0.001).fit(examples)
-    correction = F.greatest(F.lit(-limit), F.least(F.lit(limit), "prediction"))
-    return model.transform(listings).withColumn("correction", correction)
+    is_example = F.col("label").isNotNull()
+    fitted = listings.withColumn("correction", F.lit(0.0))
+    if listings.where(is_example).isEmpty():
+        return fitted
+    learner = LinearRegression(solver="normal", regParam=0.001, weightCol="weight", predictionCol="correction")
+    weight = 1 / (1 + F.pow(F.expr("label - correction") / ERROR_SCALE, 2))
+    for _ in range(REFITS):
+        examples = fitted.where(is_example).select("features", "label", weight.alias("weight"))
+        fitted = learner.fit(examples).transform(listings)
+    return fitted

@@ -1,7 +1,7 @@
 """Learning the video service's order from its saved result pages.
 
-The model is linear and trained on contests. Each video that a query returned meets another that it
-returned, and a title that merely holds one of its words; the one placed higher wins. The features
+The model is linear and trained on contests. Each video that a query returned loses to the one placed
+just above it, and wins against titles that hold a word of the query but were not returned. The features
 are of two kinds: the words that a title shares with the query, which can only help, and traits of the
 video alone, such as its *standing* in other queries. For a ranking of this form the keyword search's
 shortlist is sure to hold the best videos, so the whole catalog is ranked without scoring every video.
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from hearthmap.functions.text import words
 from hearthmap.operators.joins import lookup
 from hearthmap.operators.keyword_search import shortlist
-from hearthmap.operators.ranking import first_per_key, top_k
+from hearthmap.operators.ranking import top_k
+from hearthmap.operators.sequences import with_previous, with_running_totals
 from hearthmap.operators.videos import (
     PREFERRED_LANGUAGE,
     answered_searches,
@@ -42,18 +43,17 @@ FEATURES = (*WORD_FEATURES, *VIDEO_FEATURES)
 # The plain keyword search as such a model: the baseline, and what is used with nothing to learn from.
 KEYWORD_WEIGHTS = {**dict.fromkeys(FEATURES, 0.0), "shared_words": 1.0, "is_english": 0.5}
 
-# Opponents are drawn from this many lots per query and per word.
-LOTS = 16
-
 # Dates are counted in years from this day; a video without a date counts as published then.
 BASE_DAY = "2024-01-01"
 
 
 def learn_video_ranking(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_one_in: int = 5
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_one_in: int = 5, negatives: int = 2
 ) -> DataFrame:
     """Rank the catalog's keyword matches for every market the way the video service would, without calling it.
 
+    Every two neighbors in a saved ranking make a contest. For each word of its query, a returned video
+    also meets ``negatives`` titles, drawn from all in the catalog that hold the word.
     One query in ``holdout_one_in`` is not learned from. Keeps ``video_ranking_model``: the weights,
     and the share of those queries' contests that the model and the plain keyword search call right.
     """
@@ -64,7 +64,7 @@ def learn_video_ranking(
     holders = videos.select(F.explode("words").alias("word")).groupBy("word")
     rarities = materialize(holders.agg(F.log(F.lit(videos.count()) / F.count("*")).alias("rarity")))
 
-    contests = materialize(_contests(placings, videos, rarities, held_out))
+    contests = materialize(_contests(placings, videos, rarities, held_out, negatives))
     weights = _fit(contests.where(~held_out))
     Outputs(spark, output_dir).table("video_ranking_model").replace(
         contests.where(held_out).agg(
@@ -117,17 +117,25 @@ def _video_traits(catalog: DataFrame, placings: DataFrame) -> DataFrame:
     )
 
 
-def _contests(placings: DataFrame, videos: DataFrame, rarities: DataFrame, held_out: Column) -> DataFrame:
+def _pairings(placings: DataFrame, videos: DataFrame, negatives: int) -> DataFrame:
+    """The distinct pairs of a video that a query returned, ``home``, and an opponent, ``away``."""
+    ranked = with_previous(placings, ["terms"], ["merit", "video_id"], []).where("previous IS NOT NULL")
+    neighbors = ranked.selectExpr("terms", "video_id AS home", "previous.video_id AS away")
+
+    holders = videos.select(F.explode("words").alias("word"), F.col("video_id").alias("away"))
+    asked = placings.selectExpr("terms", "video_id AS home", "explode(split(terms, ' ')) AS word")
+    holders = materialize(lookup(holders, asked.select("word").distinct(), "word", "left_semi"))
+    tickets = with_running_totals(holders, ["word"], ["away"], {"ticket": F.lit(1)})
+    draws = f"transform(array_repeat(0, {negatives:d}), (_, turn) -> 1 + pmod(xxhash64(terms, home, turn), count))"
+    drawn = lookup(asked, holders.groupBy("word").count(), "word").withColumn("ticket", F.explode(F.expr(draws)))
+    return neighbors.union(lookup(drawn, tickets, ["word", "ticket"]).select(neighbors.columns)).distinct()
+
+
+def _contests(
+    placings: DataFrame, videos: DataFrame, rarities: DataFrame, held_out: Column, negatives: int
+) -> DataFrame:
     """One row per contest between two keyword matches, with the winner's lead in every feature."""
-    query_pool, query_words = F.concat(F.lit("?"), "terms"), F.split("terms", " ")
-    word_pools = videos.select(F.explode("words").alias("pool"), "video_id")
-    entrants = word_pools.union(placings.select(query_pool, "video_id"))
-    entrants = entrants.withColumns({"lot": _draw(LOTS, "video_id"), "turn": F.xxhash64("pool", "video_id")})
-    opponents = first_per_key(entrants, ["pool", "lot"], ["turn"]).selectExpr("pool", "lot", "video_id AS away")
-
-    pools = F.explode(F.array(query_pool, F.get(query_words, _draw(F.size(query_words), "video_id"))))
-    drawn = placings.withColumn("pool", pools).withColumn("lot", _draw(LOTS, "terms", "video_id"))
-    pairs = lookup(drawn, opponents, ["pool", "lot"]).selectExpr("terms", "pool", "video_id AS home", "away")
+    pairs = _pairings(placings, videos, negatives)
     sides = pairs.selectExpr("*", "stack(2, home, 1, away, -1) AS (video_id, sign)")
     sides = lookup(sides, placings, ["terms", "video_id"], "left").fillna({"merit": 0})
 

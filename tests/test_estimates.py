@@ -86,18 +86,30 @@ def test_similar_neighborhoods(spark, data_dir):
     assert share_of_true_neighbors(similar_neighborhoods(spark, data_dir).collect(), zip_mixes(data_dir)) == 1
 
 
-def test_projection_forest_finds_nearly_all_neighbors_despite_many_equal_vectors(spark):
-    vectors = np.random.default_rng(0).dirichlet(np.ones(11), 4000).tolist() + [[1.0] * 11] * 2000
+def test_similar_neighborhoods_stay_exact_with_thousands_of_zips(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    kinds = [draw.choice(11, 25, p=mix) for mix in draw.dirichlet(np.ones(11), 4200)]
+    folder = write_inputs(
+        tmp_path,
+        category_groups=[{"category": str(kind)} for kind in range(11)],
+        zip_areas=[{"zip": str(n), "market": str(n // 4), "mapped": True} for n in range(len(kinds))],
+        places=({"id": n, "zip": str(n // 25), "category": str(kind)} for n, kind in enumerate(np.concatenate(kinds))),
+    )
+    assert share_of_true_neighbors(similar_neighborhoods(spark, folder).collect(), zip_mixes(folder)) == 1
+
+
+def test_all_neighbors_are_found_despite_many_equal_vectors(spark):
+    vectors = np.random.default_rng(0).dirichlet(np.ones(11), 4000).tolist() + [[1.0 + n] * 11 for n in range(2000)]
     items = [(n, n // 4, vector) for n, vector in enumerate(vectors)]
     found = most_similar(frame(spark, "id int, group int, vector array<double>", items), 5, leaf_vectors=400)
-    assert share_of_true_neighbors(found.select("id", "similar_id", "rank", "similarity").collect(), items) > 0.95
+    assert share_of_true_neighbors(found.select("id", "similar_id", "rank", "similarity").collect(), items) == 1
 
 
 def test_lists_are_full_even_if_one_group_holds_nearly_everything(spark):
     vectors = np.random.default_rng(1).random((300, 4)).tolist()
     items = [(n, max(n, 296), vector) for n, vector in enumerate(vectors)]
     found = most_similar(frame(spark, "id int, group int, vector array<double>", items), 5, leaf_vectors=100)
-    assert share_of_true_neighbors(found.select("id", "similar_id", "rank", "similarity").collect(), items) > 0.95
+    assert share_of_true_neighbors(found.select("id", "similar_id", "rank", "similarity").collect(), items) == 1
 
 
 def test_types_explain_much_of_the_variance(spark, data_dir):
