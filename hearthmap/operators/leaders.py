@@ -3,13 +3,14 @@
 The rule is sequential: a market's points are visited by rising id, and one that nobody has taken
 becomes a *leader* and takes all free points within the radius. A market of bounded size is simply
 visited in that order. A larger one is cut into tiles, each of which names the leaders that nothing
-outside it can overturn. The points they take drop out and the sweep repeats on shifted tiles,
-which gives exactly the sequential result, usually within four sweeps.
+outside it can overturn. The points they take drop out and the sweep repeats on larger, shifted tiles,
+which gives exactly the sequential result. Two or three sweeps are usual. If ids follow position, so that
+each tile has to wait for the one before, the tiles soon outgrow the market, and from then on every sweep
+settles a task's worth of points and all that their leaders take.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import reduce
 from itertools import count, product
 
@@ -34,8 +35,10 @@ TASK_POINTS = 100_000
 CELL_MARGIN = 1.001
 AROUND = tuple(product((-1, 0, 1), repeat=2))
 
-# A tile is this many cells wide.
+# A tile is this many cells wide at first, and grows by this factor with every sweep until it holds any map.
 TILE_CELLS = 96
+TILE_GROWTH = 4
+WIDEST_TILE = 2**40
 
 POINT_IN_CELL = ("market", "id", "x", "y", "_cell_x", "_cell_y")
 UNDECIDED = -1
@@ -113,7 +116,8 @@ def _lead_by_tiles(points: DataFrame, radius: float, task_points: int, tile_cell
     elected = []
     undecided = points
     for sweep in count():
-        tiled = _in_tiles(undecided, tile_cells, shift=sweep * tile_cells // 3)
+        width = min(tile_cells * TILE_GROWTH**sweep, WIDEST_TILE)
+        tiled = _in_tiles(undecided, width, shift=width // 3)
         elected.append(materialize(_certain_leaders(tiled, radius, task_points)))
         undecided = materialize(_with_leader(undecided, elected[-1], radius).where("leader_id IS NULL"))
         if undecided.isEmpty():
@@ -138,7 +142,7 @@ def _certain_leaders(tiled: DataFrame, radius: float, task_points: int) -> DataF
 
     def in_tile(points: pd.DataFrame) -> pd.DataFrame:
         points = points.sort_values("id")
-        leader = _visit(points["x"].to_numpy(), points["y"].to_numpy(), radius, points["_outside"].tolist())
+        leader = _visit(points["x"].to_numpy(), points["y"].to_numpy(), radius, points["_outside"].to_numpy())
         return points.loc[leader == np.arange(len(points)), list(POINT_IN_CELL)]
 
     first = across_cores(top_k(tiled, tile, ["id"], task_points), *tile)
@@ -159,29 +163,41 @@ def _with_leader(points: DataFrame, leaders: DataFrame, radius: float) -> DataFr
     return led.drop("_leaders")
 
 
-def _visit(x: np.ndarray, y: np.ndarray, radius: float, outside: list[bool] | None = None) -> np.ndarray:
+def _visit(x: np.ndarray, y: np.ndarray, radius: float, outside: np.ndarray | None = None) -> np.ndarray:
     """Visit the points in order and return the index of each one's leader.
 
     A tile sees only part of a market, so a free point that is ``outside`` it may or may not be a
-    leader. It stays ``UNDECIDED``, as do later free points near it, which pass the doubt on.
+    leader. It stays ``UNDECIDED``, as do later free points in its reach, which pass the doubt on.
+    Only leaders with company take a step of the loop; each settles all its followers at once.
     """
-    edge, reach = radius * CELL_MARGIN, radius * radius
-    cells = zip(np.floor(x / edge).astype(int).tolist(), np.floor(y / edge).astype(int).tolist(), strict=True)
-    leaders_near, in_doubt, leader_of = defaultdict(list), set(), []
-    for index, (px, py, (cx, cy)) in enumerate(zip(x.tolist(), y.tolist(), cells, strict=True)):
-        for leader, lx, ly in leaders_near.get((cx, cy), ()):
-            if (lx - px) * (lx - px) + (ly - py) * (ly - py) <= reach:
-                leader_of.append(leader)
-                break
+    by_cell, starts, ends = _neighborhoods(x, y, radius * CELL_MARGIN)
+    in_doubt = np.zeros(len(x), bool) if outside is None else outside.copy()
+    alone = (ends - starts).sum(axis=1) == 1
+    leader_of = np.where(alone & ~in_doubt, np.arange(len(x)), UNDECIDED)
+    waiting = bytearray(~alone)
+    is_free = np.frombuffer(waiting, bool)
+    index = -1
+    while (index := waiting.find(True, index + 1)) >= 0:
+        near = np.concatenate([by_cell[start:end] for start, end in zip(starts[index], ends[index], strict=True)])
+        dx, dy = x[near] - x[index], y[near] - y[index]
+        near = near[(dx * dx + dy * dy <= radius * radius) & is_free[near]]
+        if in_doubt[index]:
+            in_doubt[near] = True
+            is_free[index] = False
         else:
-            if outside and (outside[index] or (cx, cy) in in_doubt):
-                leader_of.append(UNDECIDED)
-                in_doubt.update((cx + dx, cy + dy) for dx, dy in AROUND)
-            else:
-                leader_of.append(index)
-                for dx, dy in AROUND:
-                    leaders_near[cx + dx, cy + dy].append((index, px, py))
-    return np.array(leader_of)
+            leader_of[near] = index
+            is_free[near] = False
+    return leader_of
+
+
+def _neighborhoods(x: np.ndarray, y: np.ndarray, edge: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The points ordered by cell and, for each point, the three stretches of that order that surround it."""
+    column, row = (np.floor(values / edge).astype(np.int64) for values in (x, y))
+    rows = np.ptp(row) + 3
+    cell = (column - column.min()) * rows + row
+    by_cell = np.argsort(cell)
+    beside = cell[:, None] + rows * np.arange(-1, 2)
+    return by_cell, np.searchsorted(cell[by_cell], beside - 1), np.searchsorted(cell[by_cell], beside + 2)
 
 
 def _grow_tree(nodes: pd.DataFrame, radius_px: float, first_zoom: int, max_zoom: int) -> pd.DataFrame:

@@ -3,7 +3,8 @@
 The greedy rule picks one set at a time, but it need not run that way. Gains only fall, so a set
 that beats every set it shares an open item with is certain to be picked with the gain it has now.
 Large groups take all such sets at once until the rest fits a task. Sorting the picks by gain
-restores the order of the sequential rule.
+restores the order of the sequential rule. A group stops as soon as the picks that are certain
+to come first reach its goal.
 """
 
 from __future__ import annotations
@@ -41,38 +42,49 @@ def greedy_cover(
     one_set = [group, *set_key]
     best_first = [F.desc("gained"), *set_key]
     members = materialize(members.select(*one_set, item))
+    totals = materialize(members.groupBy(group).agg(F.count_distinct(item).alias("total")))
     schema = members.selectExpr(*one_set, "0L AS gained").schema
 
-    picks = []
+    picks, certain = [], members.sparkSession.createDataFrame([], schema)
     while True:
         small, large = split_by_group_size(members, [group], task_members)
-        solved = across_cores(small, group).groupBy(group)
-        picks.append(solved.applyInPandas(lambda rows: _pick_in_turn(rows, one_set, item), schema))
+        solved = across_cores(lookup(small, totals, group), group).groupBy(group)
+        picks.append(solved.applyInPandas(lambda rows: _pick_in_turn(rows, one_set, item, percent), schema))
         if large is None:
             break
-        bids = lookup(large, large.groupBy(*one_set).agg(F.count("*").alias("gained")), one_set)
-        items_won = first_per_key(bids, [group, item], best_first).groupBy(*one_set, "gained").count()
-        picks.append(materialize(items_won.where("count = gained").drop("count")))
+        gains = materialize(large.groupBy(*one_set).agg(F.count("*").alias("gained")))
+        large = lookup(large, _at_goal(certain, gains, totals, group, percent), group, "left_anti")
+        items_won = first_per_key(lookup(large, gains, one_set), [group, item], best_first).groupBy(*gains.columns)
+        picks.append(materialize(items_won.count().where("count = gained").drop("count")))
+        certain = certain.union(picks[-1])
         covered = lookup(large, picks[-1], one_set, "left_semi")
         members = materialize(lookup(large, covered, [group, item], "left_anti"))
 
     picked = materialize(reduce(DataFrame.union, picks))
     steps = with_running_totals(picked, [group], best_first, {"step": F.lit(1), "covered": F.col("gained")})
     return (
-        lookup(steps, picked.groupBy(group).agg(F.sum("gained").alias("total")), group)
+        lookup(steps, totals, group)
         .where(f"100 * (covered - gained) < {percent} * total")
         .selectExpr(group, "int(step) AS step", *set_key, "gained", "covered", "total")
     )
 
 
-def _pick_in_turn(members: pd.DataFrame, one_set: list[str], item: str) -> pd.DataFrame:
-    """Cover one bounded group completely, recounting a set's gain only when it reaches the top of the heap."""
+def _at_goal(picks: DataFrame, open_gains: DataFrame, totals: DataFrame, group: str, percent: int) -> DataFrame:
+    """The groups whose goal is met by picks that gain more than any set still open."""
+    best_open = open_gains.groupBy(group).agg(F.max("gained").alias("best_open"))
+    ahead = lookup(picks, best_open, group).where("gained > best_open").groupBy(group)
+    covered = lookup(ahead.agg(F.sum("gained").alias("covered")), totals, group)
+    return covered.where(f"100 * covered >= {percent} * total").select(group)
+
+
+def _pick_in_turn(members: pd.DataFrame, one_set: list[str], item: str, percent: int) -> pd.DataFrame:
+    """Cover one bounded group up to its goal, recounting a set's gain only when it reaches the top of the heap."""
     open_items = defaultdict(set)
     for *name, member in members[[*one_set, item]].itertuples(index=False):
         open_items[tuple(name)].add(member)
     queue = sorted((-len(items), name) for name, items in open_items.items())
     covered, picks = set(), []
-    while queue:
+    while queue and 100 * len(covered) < percent * members["total"].iloc[0]:
         promised, name = heapq.heappop(queue)
         items = open_items[name] = open_items[name] - covered
         if len(items) == -promised:
