@@ -7,7 +7,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from hearthmap.jobs import all_jobs
 from hearthmap.session import build_session
@@ -15,9 +15,9 @@ from hearthmap.session import build_session
 SHOWN_ROWS = 20
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show the first rows."""
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the jobs, by default the site's, and save its result or show the first rows."""
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("hearthmap").setLevel(logging.INFO)
     result = arguments.job(build_session(arguments.master), arguments.data_dir, **_values(arguments.job, arguments))
@@ -27,11 +27,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(SHOWN_ROWS)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="hearthmap", description="Spark jobs behind neighborhood map pages.")
+    parser = argparse.ArgumentParser(prog="hearthmap", description="Run one Spark job on a folder of tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job).replace("``", "`")
         command = commands.add_parser(
             name,
