@@ -66,7 +66,10 @@ def per_search(pages: DataFrame) -> DataFrame:
 def match_category_groups(businesses: DataFrame, groups: DataFrame) -> DataFrame:
     """One row per business and ``category`` whose aliases include one of the business's own."""
     wanted = groups.select("category", F.split("aliases", ",").alias("_wanted"))
-    return with_each(businesses, wanted).where(F.arrays_overlap("aliases", "_wanted")).drop("_wanted")
+    by_alias = wanted.withColumn("_alias", F.explode(F.array_distinct("_wanted")))
+    matches = lookup(businesses.withColumn("_alias", F.explode(F.array_distinct("aliases"))), by_alias, "_alias")
+    # Of several shared aliases only the first counts, which saves a shuffle to drop the repeats.
+    return matches.where("_alias = get(array_intersect(_wanted, aliases), 0)").drop("_alias", "_wanted")
 
 
 def filter_min_rating(businesses: DataFrame, minimum: Column | float = MIN_RATING) -> DataFrame:

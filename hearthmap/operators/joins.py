@@ -60,24 +60,23 @@ def inline_rows(table: DataFrame, limit: int = INLINE_ROWS) -> list[Row] | None:
     return rows if len(rows) <= limit else None
 
 
-def settings_rows(table: DataFrame) -> list[Row]:
-    """All rows of a list that is short by its nature, such as the categories; a long one is an error."""
-    rows = inline_rows(table)
-    if rows is None:
-        raise ValueError(f"expected at most {INLINE_ROWS} entries of {', '.join(table.columns)}")
-    return rows
-
-
 def with_each(rows: DataFrame, options: DataFrame) -> DataFrame:
-    """Repeat every row for each entry of a short settings list, without a shuffle."""
-    listed = json.dumps([row.asDict() for row in settings_rows(options)])
-    return rows.select("*", F.inline(F.from_json(F.lit(listed), ArrayType(options.schema))))
+    """Repeat every row for each entry of a list of settings, such as the categories, without a shuffle.
+
+    A short list is built into the plan, and a longer one is handed to the tasks by a subquery.
+    """
+    listed = inline_rows(options)
+    if listed is None:
+        entries = options.agg(F.collect_list(F.struct(*options.columns))).scalar()
+    else:
+        entries = F.from_json(F.lit(json.dumps([row.asDict() for row in listed])), ArrayType(options.schema))
+    return rows.withColumn("_entries", entries).select("*", F.inline("_entries")).drop("_entries")
 
 
-def restrict_to(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+def restrict_to(rows: DataFrame, others: DataFrame, column: str, listed_values: int = INLINE_ROWS) -> DataFrame:
     """The rows whose ``column`` has a value that occurs in ``others``. A few values become a filter on the scan."""
     values = others.select(column).distinct()
-    listed = inline_rows(values)
+    listed = inline_rows(values, listed_values)
     if listed is None:
         return lookup(rows, materialize(values), column, "left_semi")
     return rows.where(F.col(column).isin([value for (value,) in listed]))

@@ -52,10 +52,14 @@ def unstored(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFra
 
 
 def insert_ignore_duplicates(
-    target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]
+    target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str], scope: DataFrame | None = None
 ) -> DataFrame:
-    """The rows that inserting ``batch`` adds to ``target``, each with a new ``id``. Stored rows never change."""
-    return with_new_ids(first_claims(target, batch, key, order), target, "id", [*key, *order])
+    """The rows that inserting ``batch`` adds to ``target``, each with a new ``id``. Stored rows never change.
+
+    ``scope`` may list the values that the batch has in one part of the key; no other stored key is then shuffled.
+    """
+    rivals = target if scope is None else lookup(target, scope.distinct(), scope.columns, "left_semi")
+    return with_new_ids(first_claims(rivals, batch, key, order), "id", highest_id(target), [*key, *order])
 
 
 def first_claims(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -71,13 +75,17 @@ def first_claims(target: DataFrame, batch: DataFrame, key: Sequence[str], order:
     return winners.where("_stored IS NULL").select(batch.columns)
 
 
-def with_new_ids(rows: DataFrame, target: DataFrame, id_column: str, identity: Sequence[str]) -> DataFrame:
-    """Give each row an id of its own above all ids of ``target``.
+def highest_id(rows: DataFrame, id_column: str = "id") -> int:
+    """The highest id in use, or 0."""
+    return rows.agg(F.max(id_column)).first()[0] or 0
+
+
+def with_new_ids(rows: DataFrame, id_column: str, highest: int, identity: Sequence[str]) -> DataFrame:
+    """Give each row an id of its own above ``highest``.
 
     The ``identity`` columns tell the rows apart. They pick a row's lane and its turn there, so the
     same rows get the same ids however they are partitioned, and also when a task is run again.
     """
-    highest = target.agg(F.max(id_column)).first()[0] or 0
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*identity)).cast("bigint") - 1
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(ID_LANES)))

@@ -51,6 +51,17 @@ def filter_category(places: DataFrame, category: str) -> DataFrame:
     return places if category == ALL_CATEGORIES else places.where(F.col("category") == category)
 
 
+def category_buttons(groups: DataFrame) -> DataFrame:
+    """The ``category_filter`` of every button on a page: one for each group, and 'all'."""
+    everything = groups.sparkSession.range(1).select(F.lit(ALL_CATEGORIES).alias("category_filter"))
+    return everything.union(groups.select("category").where(F.col("category") != ALL_CATEGORIES))
+
+
+def per_button(places: DataFrame) -> DataFrame:
+    """Each place under both ``category_filter`` values that pass it: 'all' and its stored category."""
+    return places.withColumn("category_filter", F.explode(F.array_distinct(F.array(F.lit(ALL_CATEGORIES), "category"))))
+
+
 def in_known_category(places: DataFrame, groups: DataFrame) -> DataFrame:
     """The places whose category is exactly one of the groups."""
     return lookup(places, groups.select("category"), "category", "left_semi")

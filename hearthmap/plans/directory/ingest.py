@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +18,15 @@ from hearthmap.operators.directory import (
     top_rated_per_search,
 )
 from hearthmap.operators.joins import lookup
-from hearthmap.operators.keys import insert_ignore_duplicates, unstored, with_new_ids
-from hearthmap.operators.markets import filter_zip_scope
+from hearthmap.operators.keys import highest_id, insert_ignore_duplicates, unstored, with_new_ids
+from hearthmap.operators.markets import filter_zip_scope, mapped_zips
 from hearthmap.operators.places import PLACE_KEY
 from hearthmap.operators.ranking import first_per_key, latest_page_first
 from hearthmap.scratch import materialize
+from hearthmap.sources import schemas
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.responses import business_answers, failed_pages, once_per_request, read_business_pages
-from hearthmap.sources.tables import Outputs
+from hearthmap.sources.tables import Outputs, Table, fingerprint
 
 # The order in which businesses arrive on pages.
 ARRIVAL = ("request_id", "pos")
@@ -60,10 +59,25 @@ def ingest_places_from_pages(
     Keeps the tables ``places`` and ``failed_ingest_pages``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    initial = inputs.spread("places")
+    table = outputs.seeded("places", initial)
+    added = places_on_pages(inputs, outputs, table.read(initial.schema), links)
+    return _append(added, table, inputs, infer_chains).select(*ARRIVAL, *ADDED_PLACE)
+
+
+def places_on_pages(inputs: Inputs, outputs: Outputs, stored: DataFrame, links: Links) -> DataFrame:
+    """The complete rows that the saved responses add to the ``stored`` places. Keeps ``failed_ingest_pages``."""
     answers = materialize(ingest_answers(inputs))
     outputs.table("failed_ingest_pages").replace(failed_pages(answers))
     offers = filter_min_rating(offered_businesses(answers)).drop("fetched_at")
-    return _add_places(inputs, outputs, offers, ARRIVAL, infer_chains, links).select(*ARRIVAL, *ADDED_PLACE)
+    added = insert_ignore_duplicates(stored, offers, PLACE_KEY, ARRIVAL, scope=answers.select("zip"))
+    return normalize_businesses(added, links)
+
+
+def pages_fingerprint(inputs: Inputs) -> str:
+    """A name for the input of an ingest from saved responses, which changes when pages land or settings change."""
+    requests = inputs["business_pages"].select("request_id", "fetched_at", "status").distinct()
+    return fingerprint(requests, inputs["zip_areas"], inputs["category_groups"])
 
 
 def ingest_places_from_catalog(
@@ -81,19 +95,19 @@ def ingest_places_from_catalog(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     businesses = filter_zip_scope(filter_min_rating(inputs["businesses"]), inputs["zip_areas"])
     finds = top_rated_per_search(match_category_groups(businesses, inputs["category_groups"]).drop("aliases"), SEARCH)
-    return _add_places(inputs, outputs, finds, ["rank"], infer_chains, links).select("business_id", *ADDED_PLACE)
+    initial, zips = inputs.spread("places"), mapped_zips(inputs["zip_areas"]).select("zip")
+    table = outputs.seeded("places", initial)
+    added = insert_ignore_duplicates(table.read(initial.schema), finds, PLACE_KEY, ["rank"], scope=zips)
+    return _append(normalize_businesses(added, links), table, inputs, infer_chains).select("business_id", *ADDED_PLACE)
 
 
-def _add_places(
-    inputs: Inputs, outputs: Outputs, offers: DataFrame, order: Sequence[str], infer_chains: bool, links: Links
-) -> DataFrame:
-    """Append the new keys. The added files also keep the columns that say where each row came from."""
-    initial = inputs.spread("places")
-    table = outputs.seeded("places", initial)
-    added = normalize_businesses(insert_ignore_duplicates(table.read(initial.schema), offers, PLACE_KEY, order), links)
+def _append(added: DataFrame, places: Table, inputs: Inputs, infer_chains: bool) -> DataFrame:
+    """Append the table's own columns of the rows, and return them with those that say where they came from."""
     if infer_chains:
         added = infer_chain(added.drop("chain"), inputs["chain_names"]).withColumnRenamed("inferred_chain", "chain")
-    return table.append(added)
+    added = materialize(added)
+    places.append(added.select(schemas.columns(schemas.PLACES)))
+    return added
 
 
 def flatten_business_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -132,10 +146,9 @@ def upsert_place_ratings(
     revised = lookup(stored, latest.selectExpr(*PLACE_KEY, "rating AS sighted"), PLACE_KEY, "left").withColumns(
         {"old_rating": old_rating, "action": action, "rating": F.coalesce(sighted, "rating")}
     )
-    new = with_new_ids(unstored(filter_min_rating(latest), stored, PLACE_KEY), stored, "id", PLACE_KEY)
-    inserted = normalize_businesses(new, links).withColumns({"old_rating": F.lit(None), "action": F.lit("inserted")})
+    new = unstored(filter_min_rating(latest), stored, PLACE_KEY)
+    inserted = normalize_businesses(with_new_ids(new, "id", highest_id(stored), PLACE_KEY), links)
+    outputs.table("places").replace(revised.select(stored.columns).union(inserted.select(stored.columns)))
 
-    columns = [*stored.columns, "old_rating", "action"]
-    merged = outputs.table("places").replace(revised.select(columns).union(inserted.select(columns)))
-    earlier_id = F.expr("if(action = 'inserted', NULL, id) AS id")
-    return merged.select(earlier_id, *PLACE_KEY, "old_rating", nan_as_null("rating").alias("rating"), "action")
+    changes = revised.select("id", *PLACE_KEY, "old_rating", nan_as_null("rating").alias("rating"), "action")
+    return changes.union(new.selectExpr("NULL", *PLACE_KEY, "NULL", "rating", "'inserted'"))

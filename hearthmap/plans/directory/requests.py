@@ -66,8 +66,8 @@ def search_area_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_match_near(spark: SparkSession, data_dir: str, radius_m: int = 5000) -> DataFrame:
     """Answer every logged name lookup with the nearest catalog business whose name contains the one asked for.
 
-    Names are matched first, and only against the terms asked in their vicinity. The distance search
-    then runs on the true matches alone.
+    Names are matched first, only where somebody asked and only against the terms asked there. The
+    distance search then runs on the true matches alone.
     """
     inputs = Inputs(spark, data_dir)
     point = [decimal_number(coordinate).alias(coordinate) for coordinate in ("lat", "lng")]
@@ -80,7 +80,8 @@ def best_match_near(spark: SparkSession, data_dir: str, radius_m: int = 5000) ->
 
     asked = probes.withColumn("at", position()).select("term", F.explode(cubes_around("at", radius_m)).alias("cube"))
     placed = businesses.where(is_located()).withColumn("at", position()).withColumn("cube", cube_of("at", radius_m))
-    matches = containing(placed, asked.distinct(), "text", "term", on=["cube"])
+    asked = materialize(asked.distinct())
+    matches = containing(lookup(placed, asked.select("cube").distinct(), "cube"), asked, "text", "term", on=["cube"])
     best = nearest(probes, matches, ["request_id"], "business_id", radius_m, on=["term"])
 
     named = lookup(best, inputs["businesses"].selectExpr("business_id", "name AS business_name"), "business_id")

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.functions.geo import distance_m, is_located
-from hearthmap.functions.text import is_filled, match_key
+from hearthmap.functions.text import is_filled, match_key, non_empty
 from hearthmap.operators.geocoding import FOUND, geocode_join
 from hearthmap.operators.joins import lookup
 from hearthmap.operators.ranking import first_per_key, latest_page_first
+from hearthmap.scratch import materialize
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.responses import geocode_answers, read_geocode_hits
+from hearthmap.sources.tables import Outputs
 
 # A point farther than this from its zip's center is in another town.
 FAR_M = 50_000
@@ -30,6 +32,38 @@ def geocode_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def locate_stored_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Geocode the stored homes that lack a usable point, such as merged ones, and fill in missing area names.
+
+    Each listing's ``outcome`` is 'kept', 'no_address', 'no_hit', 'unusable' or 'geocoded', and only the last
+    changes its point. Keeps ``home_listings``, and the homes that still have no marker in ``unlocated_listings``.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    stored = outputs.current("home_listings", inputs["home_listings"])
+    outcome = (
+        F.when(~is_filled(match_key("address")), "no_address")
+        .when(F.col("outcome") != FOUND, "no_hit")
+        .when(~is_located(), "unusable")
+        .otherwise("geocoded")
+    )
+    home = ["listing_id", "zip", "address"]
+    tried = geocode_join(stored.where(~is_located()).select(home), inputs.spread("geocode_pages"))
+    tried = materialize(tried.select(*home, outcome.alias("outcome"), F.struct("lat", "lng").alias("hit")))
+    outputs.table("unlocated_listings").replace(tried.where("outcome != 'geocoded'").drop("hit"))
+
+    hits = tried.where("outcome = 'geocoded'").select("listing_id", "hit")
+    areas = inputs["zip_areas"].selectExpr("zip", "struct(neighborhood, city) AS area")
+    filled = lookup(lookup(stored, hits, "listing_id", "left"), areas, "zip", "left").withColumns(
+        {
+            **{axis: F.coalesce(f"hit.{axis}", axis) for axis in ("lat", "lng")},
+            **{name: F.coalesce(non_empty(name), f"area.{name}", name) for name in ("neighborhood", "city")},
+        }
+    )
+    written = outputs.table("home_listings").replace(filled.select(stored.columns))
+    judged = lookup(written, tried.select("listing_id", "outcome"), "listing_id", "left").fillna({"outcome": "kept"})
+    return judged.select("listing_id", "lat", "lng", "neighborhood", "city", "outcome")
+
+
 def geocode_outliers(spark: SparkSession, data_dir: str, far_m: int = FAR_M) -> DataFrame:
     """Catch incoming listings whose geocode is 'unusable' or 'far' from their zip, before they reach the map."""
     inputs = Inputs(spark, data_dir)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmap.functions.text import match_key
 from hearthmap.operators.geocoding import FOUND, geocode_join
 from hearthmap.operators.joins import lookup
-from hearthmap.operators.keys import has_key, unstored, with_new_ids
+from hearthmap.operators.keys import has_key, highest_id, unstored, with_new_ids
 from hearthmap.operators.listings import (
     ACTIVE,
     HOME,
@@ -24,8 +25,8 @@ from hearthmap.operators.ranking import first_per_key
 from hearthmap.scratch import materialize
 from hearthmap.sources import schemas
 from hearthmap.sources.inputs import Inputs
-from hearthmap.sources.listing_files import read_listing_seed
-from hearthmap.sources.tables import Outputs, fingerprint
+from hearthmap.sources.listing_files import read_drop_folder, read_listing_seed
+from hearthmap.sources.tables import Label, Outputs, fingerprint
 
 # What a feed row can change about a stored listing.
 OFFERED_COLUMNS = ("price", "beds", "baths", "sqft", "mls_status")
@@ -39,10 +40,32 @@ def refresh_listings(spark: SparkSession, data_dir: str, output_dir: str | None
     Removal and insertion are one write to ``home_listings``, so no market is ever left empty by a stop.
     A rerun on the same input leaves the table as it is, ids included.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    inputs = Inputs(spark, data_dir)
+    listings, _ = replace_markets(inputs["listing_feed"], inputs, Outputs(spark, output_dir))
+    return listings.drop("listing_id")
+
+
+def refresh_listings_from_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_dir: str | None = None
+) -> DataFrame:
+    """Replace each market's stored listings with the homes in a folder of drop files; return the new table.
+
+    ``drop_dir``, by default ``listing_drops`` in the data folder, may hold CSV and JSON files at any depth.
+    Only each home's latest row counts, so a file that is delivered twice changes nothing. From there on
+    this is ``refresh_listings``. A new row shows the ``feed_id`` it came from in place of its ``listing_id``.
+    """
+    delivered = read_drop_folder(spark, drop_dir or f"{data_dir}/listing_drops")
+    homes = latest_per_home(delivered.withColumn("address_key", match_key("address"))).drop("address_key")
+    listings, incoming = replace_markets(homes, Inputs(spark, data_dir), Outputs(spark, output_dir))
+    shown = [column for column in schemas.columns(schemas.HOME_LISTINGS)[1:] if column not in ("name", "class")]
+    kept = listings.where("NOT inserted").selectExpr("listing_id", "bigint(NULL) AS feed_id", *shown)
+    return kept.union(incoming.selectExpr("NULL", "feed_id", *shown))
+
+
+def replace_markets(feed: DataFrame, inputs: Inputs, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
+    """Carry out a refresh. Gives the stored listings with the flag ``inserted``, and the feed rows that went in."""
     zip_areas = inputs["zip_areas"]
-    stored = outputs.current("home_listings", inputs["home_listings"])
-    feed = filter_zip_scope(inputs["listing_feed"], zip_areas, "neighborhood", "city")
+    feed = filter_zip_scope(feed, zip_areas, "neighborhood", "city")
     # Identical feed rows are all inserted, so each needs something of its own to derive an id from.
     geocoded = materialize(
         geocode_join(feed, inputs.spread("geocode_pages")).withColumn("serial", F.monotonically_increasing_id())
@@ -50,17 +73,18 @@ def refresh_listings(spark: SparkSession, data_dir: str, output_dir: str | None
     missed = outputs.table("missed_addresses").replace(
         geocoded.where(F.col("outcome") != FOUND).select("market", "zip", "feed_id", "address", "outcome").distinct()
     )
-
-    zips = unstored(mapped_zips(zip_areas), missed, ["market"])
-    incoming = build_property_rows(unstored(geocoded, missed, ["market"])).withColumn("inserted", F.lit(True))
-    new_rows = with_new_ids(incoming, stored, "listing_id", ["feed_id", "serial"])
-    refreshed = replace_zip_scope(stored.withColumn("inserted", F.lit(False)), new_rows, zips)
+    incoming = build_property_rows(unstored(geocoded, missed, ["market"]))
 
     table = outputs.table("home_listings")
-    label = fingerprint(geocoded.drop("serial"), mapped_zips(zip_areas))
+    label = Label("refresh", fingerprint(geocoded.drop("serial"), mapped_zips(zip_areas)))
     if not table.has_label(label, latest=True):
-        table.replace(refreshed, label)
-    return table.read(refreshed.schema).drop("listing_id")
+        stored = outputs.current("home_listings", inputs["home_listings"])
+        highest = highest_id(stored, "listing_id")
+        new_rows = with_new_ids(incoming, "listing_id", highest, ["feed_id", "serial"])
+        zips = unstored(mapped_zips(zip_areas), missed, ["market"])
+        table.replace(replace_zip_scope(stored, new_rows, zips), label, new_above=highest)
+    inserted = F.col("listing_id") > table.note("new_above")
+    return table.read(schemas.HOME_LISTINGS).withColumn("inserted", inserted), incoming
 
 
 def merge_listing_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,14 +104,14 @@ def merge_listing_feed(spark: SparkSession, data_dir: str, output_dir: str | Non
     same = F.struct(*(value.alias(column) for column, value in revisions.items())) == F.struct(*OFFERED_COLUMNS)
     action = F.when(F.isnull("offer"), "kept").when(same, "unchanged").otherwise("updated")
     revised = lookup(homes, offers.select(*HOME, F.struct(*OFFERED_COLUMNS).alias("offer")), HOME, "left")
-    inserted = with_new_ids(unstored(offers, homes, HOME), stored, "listing_id", HOME)
+    revised = revised.withColumns({**revisions, "action": action})
+    new = unstored(offers, homes, HOME).withColumn("action", F.lit("inserted"))
 
-    merged = revised.withColumns({**revisions, "action": action}).unionByName(
-        inserted.withColumn("action", F.lit("inserted")), allowMissingColumns=True
-    )
-    written = outputs.table("home_listings").replace(merged.select(*stored.columns, "action"))
-    earlier_id = "if(action = 'inserted', NULL, listing_id) AS listing_id"
-    return written.selectExpr(earlier_id, "zip", "address", *OFFERED_COLUMNS, "action")
+    inserted = with_new_ids(new, "listing_id", highest_id(stored, "listing_id"), HOME)
+    merged = revised.unionByName(inserted, allowMissingColumns=True)
+    outputs.table("home_listings").replace(merged.select(stored.columns))
+    changes = revised.unionByName(new, allowMissingColumns=True)
+    return changes.select("listing_id", "zip", "address", *OFFERED_COLUMNS, "action")
 
 
 def listing_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,5 +153,5 @@ def load_listing_files(
     """
     rows = read_listing_seed(spark, data_dir, file_format).select(F.lit(file_format).alias("file_format"), "*")
     table = Outputs(spark, output_dir).table("loaded_listings")
-    table.append(rows, load_id)
+    table.append(rows, Label(load_id) if load_id else None)
     return table.read(f"file_format string, {schemas.LISTING_FEED}").drop("received_at")

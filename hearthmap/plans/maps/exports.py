@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from hearthmap.functions.geo import is_located, map_x, map_y, tile_index
 from hearthmap.functions.links import DEFAULT_LINKS, Links
+from hearthmap.operators.joins import lookup, with_each
 from hearthmap.operators.markets import filter_zip_scope
-from hearthmap.operators.places import ALL_CATEGORIES, PAGE_PLACES, cap_rows, filter_category, place_features
+from hearthmap.operators.places import PAGE_PLACES, category_buttons, per_button, place_features
+from hearthmap.operators.sequences import with_running_totals
+from hearthmap.sources.exports import Export
 from hearthmap.sources.geojson import export_geojson, export_tiles, feature_collections
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.tables import Outputs
@@ -21,32 +24,34 @@ def export_place_geojson(
 ) -> DataFrame:
     """Export every market's places as GeoJSON point features, and return them as read back from the files.
 
-    Keeps ``place_features``, with one folder per market; a rerun replaces the earlier export.
+    Publishes ``place_features``, with one folder per market; a rerun replaces the earlier export.
     """
     inputs = Inputs(spark, data_dir)
     places = filter_zip_scope(inputs["places"], inputs["zip_areas"])
     features = place_features(places, inputs["markets"], inputs["category_groups"], links)
-    exported = export_geojson(features, Outputs(spark, output_dir).table("place_features", "json"))
+    exported = export_geojson(features, Export(Outputs(spark, output_dir), "place_features"))
     return exported.selectExpr("market", "id", "* EXCEPT (market, id)")
 
 
 def page_feature_collections(
-    spark: SparkSession,
-    data_dir: str,
-    category: str = ALL_CATEGORIES,
-    page_places: int = PAGE_PLACES,
-    links: Links = DEFAULT_LINKS,
+    spark: SparkSession, data_dir: str, page_places: int = PAGE_PLACES, links: Links = DEFAULT_LINKS
 ) -> DataFrame:
-    """Build the one GeoJSON document that each market's page hands to its map, for a category button.
+    """Build the GeoJSON documents that a market's page hands to its map: one per category button and load.
 
-    It holds the places that the page loads. A market without any gets an empty collection.
+    A market's places are numbered by id into loads of ``page_places``, so all of them appear; ``page`` 1 is
+    what the page shows on opening. Every button has that page, even if it is empty, and the later ones that are not.
     """
     inputs = Inputs(spark, data_dir)
-    markets = inputs["markets"]
-    shown = filter_category(cap_rows(filter_zip_scope(inputs["places"], inputs["zip_areas"]), page_places), category)
-    collections = feature_collections(place_features(shown, markets, inputs["category_groups"], links))
+    markets, buttons = inputs["markets"], category_buttons(inputs["category_groups"])
+    places = filter_zip_scope(inputs["places"], inputs["zip_areas"])
+    numbered = with_running_totals(places, ["market"], ["id"], {"place": F.lit(1)})
+    paged = numbered.withColumn("page", F.expr(f"(place - 1) DIV {page_places:d} + 1"))
+    shown = lookup(per_button(paged), buttons, "category_filter", "left_semi")
+    document = ["market", "category_filter", "page"]
+    collections = feature_collections(place_features(shown, markets, inputs["category_groups"], links), document)
+    openings = with_each(markets.select("market"), buttons).withColumn("page", F.lit(1).cast("bigint"))
     empty = json.dumps({"type": "FeatureCollection", "features": []}, separators=(",", ":"))
-    return markets.select("market").join(collections, "market", "left").fillna({"feature_count": 0, "geojson": empty})
+    return openings.join(collections, document, "full").fillna({"feature_count": 0, "geojson": empty})
 
 
 def export_map_tiles(
@@ -54,7 +59,7 @@ def export_map_tiles(
 ) -> DataFrame:
     """Cut all located places into map tiles, so that a page loads just what is in view; return the tile index.
 
-    Keeps ``place_tiles``, from which ``geojson.read_tile`` serves one tile; a rerun replaces the earlier export.
+    Publishes ``place_tiles``, from which ``geojson.read_tile`` serves one tile; a rerun replaces it.
     """
     zoom = F.col("zoom")
     tiled = (
@@ -64,7 +69,7 @@ def export_map_tiles(
         .withColumn("zoom", F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))))
         .withColumns({"tile_x": tile_index(map_x(), zoom), "tile_y": tile_index(map_y(), zoom)})
     )
-    features = export_tiles(tiled, Outputs(spark, output_dir).table("place_tiles"))
+    features = export_tiles(tiled, Export(Outputs(spark, output_dir), "place_tiles"))
     return features.groupBy("zoom", "tile_x", "tile_y").agg(
         F.count("*").alias("feature_count"),
         F.min("id").alias("min_id"),

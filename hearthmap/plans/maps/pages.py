@@ -18,8 +18,10 @@ from hearthmap.operators.places import (
     PAGE_PLACES,
     attach_category_color,
     cap_rows,
+    category_buttons,
     filter_category,
     in_known_category,
+    per_button,
     popup_cards,
 )
 from hearthmap.operators.sampling import proportional_sample
@@ -68,16 +70,13 @@ def badge_counts(spark: SparkSession, data_dir: str, page_places: int = PAGE_PLA
     """Compute every market's count badges per category button, and how many places the page limit hides."""
     inputs = Inputs(spark, data_dir)
     places = filter_zip_scope(inputs["places"], inputs["zip_areas"])
-    buttons_of = F.explode(F.array_distinct(F.array(F.lit(ALL_CATEGORIES), "category")))
     button = ["market", "category_filter"]
 
     def passing(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumn("category_filter", buttons_of).groupBy(*button).agg(F.count("*").alias(name))
+        return per_button(rows).groupBy(*button).agg(F.count("*").alias(name))
 
-    listed = F.array_union(F.lit([ALL_CATEGORIES]), F.collect_list("category"))
-    filters = inputs["category_groups"].select(F.explode(listed).alias("category_filter"))
     counts = (
-        with_each(inputs["markets"].select("market"), filters)
+        with_each(inputs["markets"].select("market"), category_buttons(inputs["category_groups"]))
         .join(passing(cap_rows(places, page_places), "shown"), button, "left")
         .join(passing(places, "stored"), button, "left")
         .fillna(0)
@@ -108,7 +107,11 @@ def place_cards(spark: SparkSession, data_dir: str, links: Links = DEFAULT_LINKS
 def homes_for_sale_panel(spark: SparkSession, data_dir: str, min_price: int = FEATURED_PRICE) -> DataFrame:
     """Build every market's list of featured homes, with their card texts and map markers."""
     inputs = Inputs(spark, data_dir)
-    homes = active_listings(inputs["home_listings"], inputs["zip_areas"], min_price)
-    return mark_mappable(listing_cards(homes)).select(
+    return featured_homes(inputs["home_listings"], inputs["zip_areas"], min_price)
+
+
+def featured_homes(listings: DataFrame, zip_areas: DataFrame, min_price: int = FEATURED_PRICE) -> DataFrame:
+    """The card and the marker of every listing that a market's page features."""
+    return mark_mappable(listing_cards(active_listings(listings, zip_areas, min_price))).select(
         "market", "listing_id", "title", "price_text", "facts", "link", "show_link", "has_marker", "lat", "lng"
     )

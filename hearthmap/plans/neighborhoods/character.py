@@ -8,8 +8,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmap.operators.joins import lookup, settings_rows
+from hearthmap.operators.joins import lookup
 from hearthmap.operators.markets import filter_zip_scope
+from hearthmap.operators.places import in_known_category
 from hearthmap.operators.similar_vectors import most_similar
 from hearthmap.scratch import materialize
 from hearthmap.sources.inputs import Inputs
@@ -32,9 +33,9 @@ def similar_neighborhoods(spark: SparkSession, data_dir: str, top: int = 5, min_
 def neighborhood_types(spark: SparkSession, data_dir: str, types: int = 5, min_places: int = MIN_PLACES) -> DataFrame:
     """Sort mapped zips into types by their shares of each category, with each zip's distance from its type's mean."""
     mixes = materialize(_category_mixes(Inputs(spark, data_dir), min_places))
-    if mixes.isEmpty():
-        return mixes.selectExpr("zip", "place_count", "0 AS type_id", "0D AS distance")
     mixes = mixes.withColumn("shares", F.expr("transform(counts, n -> n / place_count)"))
+    if len(mixes.select("shares").distinct().take(2)) < 2:
+        return mixes.selectExpr("zip", "place_count", "0 AS type_id", "0D AS distance")
     mixes = mixes.withColumn("features", array_to_vector(F.col("shares")))
     typed = _fit_types(mixes, types).transform(mixes)
     means = typed.groupBy("type_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
@@ -44,14 +45,16 @@ def neighborhood_types(spark: SparkSession, data_dir: str, types: int = 5, min_p
 
 def _category_mixes(inputs: Inputs, min_places: int) -> DataFrame:
     """Each mapped zip's ``counts`` of places per category, in a fixed order, and their sum as ``place_count``."""
-    categories = sorted(row.category for row in settings_rows(inputs["category_groups"].select("category")))
-    category = F.col("category")
-    counts = F.array(*(F.count_if(category == name) for name in categories)).cast("array<bigint>")
+    groups = inputs["category_groups"]
     return (
-        filter_zip_scope(inputs["places"].where(category.isin(categories)), inputs["zip_areas"])
+        filter_zip_scope(in_known_category(inputs["places"], groups), inputs["zip_areas"])
+        .groupBy("market", "zip", "category")
+        .count()
         .groupBy("market", "zip")
-        .agg(counts.alias("counts"), F.count("*").alias("place_count"))
+        .agg(F.expr("map_from_entries(collect_list((category, count))) AS mix"), F.sum("count").alias("place_count"))
         .where(F.col("place_count") >= min_places)
+        .withColumn("categories", groups.agg(F.sort_array(F.collect_list("category"))).scalar())
+        .selectExpr("market", "zip", "transform(categories, name -> coalesce(mix[name], 0)) AS counts", "place_count")
     )
 
 

@@ -13,6 +13,7 @@ from hearthmap.operators.density import proximity_edges
 from hearthmap.operators.joins import lookup
 from hearthmap.operators.places import PLACE_KEY
 from hearthmap.operators.similar_text import similar_texts
+from hearthmap.scratch import materialize
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.tables import Outputs
 
@@ -33,8 +34,9 @@ def repair_duplicate_places(spark: SparkSession, data_dir: str, output_dir: str
     outputs = Outputs(spark, output_dir)
     places = outputs.current("places", Inputs(spark, data_dir).spread("places"))
     oldest_filled = [F.min_by(name, F.when(is_filled(name), F.col("id"))).alias(name) for name in CONTACT_COLUMNS]
-    merges = (
-        places.groupBy(*PLACE_KEY)
+    merges = materialize(
+        places.where(keys.has_key(PLACE_KEY))
+        .groupBy(*PLACE_KEY)
         .agg(F.min("id").alias("kept_id"), F.count("*").alias("merged_rows"), F.struct(*oldest_filled).alias("contact"))
         .where("merged_rows > 1")
     )
@@ -42,10 +44,11 @@ def repair_duplicate_places(spark: SparkSession, data_dir: str, output_dir: str
         lookup(places, merges, PLACE_KEY, "left")
         .where("kept_id IS NULL OR kept_id = id")
         .withColumns({name: F.coalesce(f"contact.{name}", name) for name in CONTACT_COLUMNS})
-        .selectExpr(*places.columns, "coalesce(merged_rows, 1) AS merged_rows")
+        .select(places.columns)
     )
     stored = outputs.table("places").replace(repaired, check=lambda written: keys.require_unique(written, PLACE_KEY))
-    return stored.select("id", *PLACE_KEY, *CONTACT_COLUMNS, "merged_rows")
+    counted = lookup(stored, merges.selectExpr("kept_id AS id", "merged_rows"), "id", "left").fillna({"merged_rows": 1})
+    return counted.select("id", *PLACE_KEY, *CONTACT_COLUMNS, "merged_rows")
 
 
 def fuzzy_place_duplicates(spark: SparkSession, data_dir: str, min_similarity: float = 0.8) -> DataFrame:

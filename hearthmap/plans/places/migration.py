@@ -2,37 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.functions.links import DEFAULT_LINKS, Links
-from hearthmap.operators.directory import filter_min_rating, normalize_businesses
 from hearthmap.operators.joins import lookup
-from hearthmap.operators.keys import insert_ignore_duplicates, require_unique, surplus_rows, unique_key_violations
+from hearthmap.operators.keys import require_unique, surplus_rows, unique_key_violations
 from hearthmap.operators.markets import backfill_market
 from hearthmap.operators.places import PLACE_KEY, count_by_market_and_category, evolve_places_schema
 from hearthmap.operators.ranking import first_per_key
-from hearthmap.plans.directory.ingest import ARRIVAL, ingest_answers, offered_businesses
+from hearthmap.plans.directory.ingest import pages_fingerprint, places_on_pages
 from hearthmap.sources import schemas
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.layout import find_places, write_lookup_layout
-from hearthmap.sources.tables import Outputs
+from hearthmap.sources.tables import Label, Outputs, Table, fingerprint
 
 LOOKUP_COLUMNS = ("market", "category", "zip")
 
+MIGRATED = Label("migration")
+POPULATING = "population"
+POPULATION_STAGES = ("backfilled_places", "removed_places", "added_places")
+
 
 def migrate_places(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, old_table: str = "places"
 ) -> DataFrame:
     """Migrate an old business table, whatever columns it has, to the current places table.
 
+    Once a job has committed ``places``, that table is what gets migrated, so rows added since are kept.
     See ``migrate_table`` for the steps and the result.
     """
-    old = spark.read.parquet(f"{data_dir}/{old_table}.parquet")
-    return migrate_table(old, Inputs(spark, data_dir)["zip_areas"], Outputs(spark, output_dir))
+    outputs = Outputs(spark, output_dir)
+    target = outputs.table("places")
+    if old_table != "places" and target.exists() and not target.has_label(MIGRATED):
+        raise FileExistsError(f"cannot rename {old_table}, because {target.root} holds another table")
+    committed = target if target.exists() else Table(spark, f"{data_dir}/{old_table}")
+    old = committed.read() if committed.exists() else spark.read.parquet(f"{data_dir}/{old_table}.parquet")
+    return migrate_table(old.drop("market_folder"), Inputs(spark, data_dir)["zip_areas"], outputs)
 
 
 def migrate_table(old: DataFrame, zip_areas: DataFrame, outputs: Outputs) -> DataFrame:
@@ -40,12 +48,12 @@ def migrate_table(old: DataFrame, zip_areas: DataFrame, outputs: Outputs) -> Dat
 
     No row is added or removed. Keys that would break the unique constraint are reported in
     ``key_violations`` and flagged in the result, and ``place_counts`` holds the row counts to check.
-    A rerun leaves a table that is already migrated alone and only renews the reports.
+    A rerun leaves the table alone unless it has changed since, and only renews the reports.
     """
     table = outputs.table("places")
     migrated = backfill_market(evolve_places_schema(old), zip_areas)
-    if not table.has_label("migrated"):
-        write_lookup_layout(migrated, table, "migrated")
+    if not table.has_label(MIGRATED, latest=True):
+        write_lookup_layout(migrated, table, old.count(), MIGRATED)
     places = table.read(migrated.schema)
 
     violations = outputs.table("key_violations").replace(unique_key_violations(places, PLACE_KEY))
@@ -60,31 +68,26 @@ def migrate_and_populate(
 ) -> DataFrame:
     """Backfill markets, enforce the unique key and ingest, in one run that can be resumed; return the row balance.
 
-    Each stage keeps a table (``backfilled_places``, ``removed_places``, ``added_places``) and is
-    skipped once that exists. ``places`` is published last, and only if its key is unique. In every row
-    of the result, ``place_count`` is counted from it and equals ``stored - removed + added``.
+    Each stage keeps a table (``backfilled_places``, ``removed_places``, ``added_places``), and is skipped
+    only while the pages and ``places`` are as they were when it ran; otherwise a new run begins. ``places``
+    is published last, and only if its key is unique. In every row of the result, ``place_count`` is counted
+    from it and equals ``stored - removed + added``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-
-    def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        table = outputs.table(name)
-        if not table.exists():
-            table.replace(compute())
-        return table.read(schemas.PLACES)
-
-    def ingest() -> DataFrame:
-        offers = filter_min_rating(offered_businesses(ingest_answers(inputs)))
-        return normalize_businesses(insert_ignore_duplicates(stored, offers, PLACE_KEY, ARRIVAL), links)
-
-    initial = outputs.current("places", inputs.spread("places"))
-    stored = stage("backfilled_places", lambda: backfill_market(initial, inputs["zip_areas"]))
-    removed = stage("removed_places", lambda: surplus_rows(stored, PLACE_KEY))
-    added = stage("added_places", ingest)
-
-    places = outputs.table("places")
-    if not places.has_label("populated"):
+    places, initial = outputs.table("places"), outputs.current("places", inputs.spread("places"))
+    pages = pages_fingerprint(inputs)
+    run = Label(POPULATING, places.last_step(POPULATING) or "")
+    tables = map(outputs.table, ("places", *POPULATION_STAGES))
+    if not (run.step.endswith(f":{pages}") and all(table.has_label(run, latest=True) for table in tables)):
+        run = Label(POPULATING, f"{places.version or fingerprint(inputs['places'])}:{pages}")
+
+    backfill, uniqueness, ingest = POPULATION_STAGES
+    stored = outputs.stage(backfill, run, lambda: backfill_market(initial, inputs["zip_areas"]), schemas.PLACES)
+    removed = outputs.stage(uniqueness, run, lambda: surplus_rows(stored, PLACE_KEY), schemas.PLACES)
+    added = outputs.stage(ingest, run, lambda: places_on_pages(inputs, outputs, stored, links), schemas.PLACES)
+    if not places.has_label(run):
         final = stored.join(removed, "id", "left_anti").unionByName(added)
-        places.replace(final, "populated", check=lambda written: require_unique(written, PLACE_KEY))
+        places.replace(final, run, check=lambda written: require_unique(written, PLACE_KEY))
 
     parts = {"stored": stored, "removed": removed, "added": added, "place_count": places.read(schemas.PLACES)}
     tagged = (rows.select("market", "category", F.lit(part).alias("part")) for part, rows in parts.items())
@@ -103,8 +106,8 @@ def lookup_stored_places(spark: SparkSession, data_dir: str, output_dir: str | N
     """Lay ``places`` out for lookups, then fetch its busiest market, category and zip from the stored copy."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     table = outputs.table("places")
-    places = backfill_market(outputs.current("places", inputs["places"]), inputs["zip_areas"])
-    stored = write_lookup_layout(places, table)
+    places = outputs.current("places", inputs["places"])
+    stored = write_lookup_layout(backfill_market(places, inputs["zip_areas"]), table, places.count())
 
     values = stored.unpivot([], list(LOOKUP_COLUMNS), "lookup_by", "value").dropna()
     busiest = first_per_key(values.groupBy("lookup_by", "value").count(), ["lookup_by"], [F.desc("count"), "value"])

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.functions import once
-from hearthmap.sources.tables import KEEP_NULLS, Table
+from hearthmap.scratch import hadoop_path
+from hearthmap.sources.exports import Export
+from hearthmap.sources.tables import KEEP_NULLS
 
 # The properties of a place's feature, and of the lighter one in a tile.
 PLACE_PROPERTIES = (
@@ -27,10 +29,10 @@ PLACE_PROPERTIES = (
 )
 TILE_PROPERTIES = ("id", "name", "category")
 
-# Tiles share a folder with all others under the same tile of this zoom.
-REGION_ZOOM = 2
+# Tiles share a folder with all others under the same tile of this zoom, which is about as wide as a large city.
+REGION_ZOOM = 8
 
-TILE_ROWS = "tile_x bigint, tile_y bigint, feature string, zoom int, region bigint"
+TILE_ROWS = "tile_x bigint, tile_y bigint, feature string"
 
 
 def point_feature(properties: Sequence[str]) -> Column:
@@ -39,13 +41,13 @@ def point_feature(properties: Sequence[str]) -> Column:
     return F.expr(f"struct('Feature' AS type, {point} AS geometry, struct({', '.join(properties)}) AS properties)")
 
 
-def export_geojson(features: DataFrame, export: Table) -> DataFrame:
-    """Replace a JSON table with one folder of features per market, and return them as read back, in flat rows.
+def export_geojson(features: DataFrame, export: Export) -> DataFrame:
+    """Replace an export with one folder of features per market, and return them as read back, in flat rows.
 
     Each feature is a line of its own, so no market has to fit in memory or be written by one task.
     """
     lines = features.select("market", point_feature(PLACE_PROPERTIES).alias("feature")).select("market", "feature.*")
-    stored = export.replace(lines.hint("rebalance", "market"), partition_by=["market"])
+    stored = export.replace(lines.hint("rebalance", "market"), "json", ["market"])
     # The folder of a market whose name is empty reads back as null.
     flat = stored.fillna({"market": ""}).selectExpr(
         "market", "geometry.coordinates[0] AS lng", "geometry.coordinates[1] AS lat", "properties.*"
@@ -53,28 +55,29 @@ def export_geojson(features: DataFrame, export: Table) -> DataFrame:
     return flat.withColumnRenamed("isKey", "is_key")
 
 
-def feature_collections(features: DataFrame) -> DataFrame:
-    """One ``geojson`` document per market with its features by id. Each market must be cut to a page first."""
+def feature_collections(features: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One ``geojson`` document per key with its features by id. The keys must cut each market into pages."""
     listed = F.sort_array(F.collect_list(F.struct("id", point_feature(PLACE_PROPERTIES).alias("feature"))))
     collection = F.struct(F.lit("FeatureCollection").alias("type"), listed["feature"].alias("features"))
-    return features.groupBy("market").agg(
+    return features.groupBy(*keys).agg(
         F.count("*").alias("feature_count"), F.to_json(collection, KEEP_NULLS).alias("geojson")
     )
 
 
-def export_tiles(tiled: DataFrame, export: Table) -> DataFrame:
-    """Replace a table with the features of places that have ``zoom``, ``tile_x`` and ``tile_y``.
+def export_tiles(tiled: DataFrame, export: Export) -> DataFrame:
+    """Replace an export with the features of places that have ``zoom``, ``tile_x`` and ``tile_y``.
 
     A file per tile would make millions of tiny files. Tiles are sorted into Parquet files instead,
     by zoom and region, where ``read_tile`` finds one by the folder names and the files' statistics.
     Returns each feature's tile, ``id``, ``lng`` and ``lat`` as read back.
     """
     order = ["zoom", "region", "tile_x", "tile_y", "id"]
-    filed = tiled.withColumn("region", _region(F.col("zoom"), F.col("tile_x"), F.col("tile_y")))
+    region = (F.floor(F.col(axis) * F.pow(2.0, REGION_ZOOM - F.col("zoom"))) for axis in ("tile_x", "tile_y"))
+    filed = tiled.withColumn("region", F.concat_ws("_", *region))
     text = F.to_json(point_feature(TILE_PROPERTIES), KEEP_NULLS)
     laid_out = filed.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = export.replace(
-        laid_out.select("tile_x", "tile_y", text.alias("feature"), "zoom", "region"), partition_by=["zoom", "region"]
+        laid_out.select("tile_x", "tile_y", text.alias("feature"), "zoom", "region"), "parquet", ["zoom", "region"]
     )
     parsed = F.from_json("feature", "geometry struct<coordinates: array<double>>, properties struct<id: bigint>")
     return stored.withColumn("feature", once(parsed)).selectExpr(
@@ -87,13 +90,12 @@ def export_tiles(tiled: DataFrame, export: Table) -> DataFrame:
     )
 
 
-def read_tile(export: Table, zoom: int, tile_x: int, tile_y: int) -> DataFrame:
-    """The features of one tile, as JSON text."""
-    region = _region(F.lit(zoom), F.lit(tile_x), F.lit(tile_y))
-    tile = export.read(TILE_ROWS).where(f"zoom = {zoom:d} AND tile_x = {tile_x:d} AND tile_y = {tile_y:d}")
-    return tile.where(F.col("region") == region).select("feature")
-
-
-def _region(zoom: Column, tile_x: Column, tile_y: Column) -> Column:
-    tiles_across = F.pow(2.0, zoom - REGION_ZOOM)
-    return F.floor(tile_x / tiles_across) * 2**REGION_ZOOM + F.floor(tile_y / tiles_across)
+def read_tile(export: Export, zoom: int, tile_x: int, tile_y: int) -> DataFrame:
+    """The features of one tile, as JSON text. No folder but that of its zoom and region is even listed."""
+    region = "_".join(str((index << REGION_ZOOM) >> zoom) for index in (tile_x, tile_y))
+    folder = f"{export.path}/zoom={zoom:d}/region={region}"
+    file_system, path = hadoop_path(export.spark, folder)
+    if not file_system.exists(path):
+        return export.spark.createDataFrame([], "feature string")
+    tiles = export.spark.read.schema(TILE_ROWS).parquet(folder)
+    return tiles.where(f"tile_x = {tile_x:d} AND tile_y = {tile_y:d}").select("feature")

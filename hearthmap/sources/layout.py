@@ -1,8 +1,8 @@
 """Storing places so that a lookup by market, zip or category reads little.
 
-Markets are hashed into a fixed number of folders, so a market lookup opens one of them. A folder
-per market would make far too many, and would not keep null and '' apart. Within a folder the rows
-are sorted by zip and category, so Parquet's statistics skip most of what the other lookups do not need.
+Markets are hashed into folders, as many as the table's size calls for, so a market lookup opens one of
+them. A folder per market would make far too many, and would not keep null and '' apart. Within a folder
+the rows are sorted by market, zip and category, so Parquet's statistics skip most of what is not needed.
 """
 
 from __future__ import annotations
@@ -13,31 +13,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.sources import schemas
-from hearthmap.sources.tables import Check, Table
+from hearthmap.sources.tables import Label, Table
 
-MARKET_FOLDERS = 16
+FEWEST_FOLDERS = 16
+FOLDER_ROWS = 4_000_000
 
 
-def write_lookup_layout(places: DataFrame, table: Table, label: str = "", check: Check | None = None) -> DataFrame:
-    """Replace the table with the places, laid out for lookups, and return them as stored.
+def write_lookup_layout(
+    places: DataFrame, table: Table, row_count: int, label: Label | None = None, folder_rows: int = FOLDER_ROWS
+) -> DataFrame:
+    """Replace the table with about ``row_count`` places, laid out for lookups, and return them as stored.
 
     The sort order ends with the id, so even one huge zip is written by many tasks.
     """
-    order = ["market_folder", "zip", "category", "id"]
-    filed = places.withColumn("market_folder", _market_folder(F.col("market")))
+    folders = max(FEWEST_FOLDERS, row_count // folder_rows)
+    order = ["market_folder", "market", "zip", "category", "id"]
+    filed = places.withColumn("market_folder", _market_folder(F.col("market"), folders))
     laid_out = filed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return table.replace(laid_out, label, partition_by=["market_folder"], check=check).drop("market_folder")
+    return table.replace(laid_out, label, ["market_folder"], market_folders=folders).drop("market_folder")
 
 
 def find_places(table: Table, by: str, value: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of the stored places whose column ``by`` is exactly ``value``."""
     places = table.read(f"{schemas.PLACES}, market_folder int").where(F.col(by) == value)
-    if by == "market":
+    if by == "market" and (folders := table.note("market_folders", folder=0)):
         # Rows that were added since the table was laid out are in no market folder.
         folder = F.col("market_folder")
-        places = places.where(folder.isNull() | (folder == _market_folder(F.lit(value))))
+        places = places.where(folder.isNull() | (folder == _market_folder(F.lit(value), folders)))
     return places.select(*columns)
 
 
-def _market_folder(market: Column) -> Column:
-    return F.pmod(F.xxhash64(market), F.lit(MARKET_FOLDERS)).cast("int")
+def _market_folder(market: Column, folders: int) -> Column:
+    return F.pmod(F.xxhash64(market), F.lit(folders)).cast("int")

@@ -25,12 +25,21 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 UNUSED_NULL_SPELLING = "\0null\0"
 
 
-def read_listing_seed(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+def read_listing_seed(spark: SparkSession, path: str, file_format: str, **options: str) -> DataFrame:
     """Read drop files with the feed's schema. A wrong header or a malformed record fails the read."""
-    options = {**_options(file_format), "mode": "FAILFAST", "nullValue": UNUSED_NULL_SPELLING}
+    options |= {**_options(file_format), "mode": "FAILFAST", "nullValue": UNUSED_NULL_SPELLING}
     return spark.read.load(path, file_format, schemas.LISTING_FEED, **options)
 
 
+def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all drop files in and below a folder, each in the format that its extension names."""
+    csv, json = (
+        read_listing_seed(spark, folder, name, pathGlobFilter=f"*.{name}*", recursiveFileLookup="true")
+        for name in FORMAT_OPTIONS
+    )
+    return csv.union(json)
+
+
 def write_listing_seed(listings: DataFrame, path: str, file_format: str) -> None:
     """Write feed rows to a new folder of drop files, which ``read_listing_seed`` reads back unchanged."""
     listings.write.save(path, file_format, timestampFormat=TIMESTAMP_FORMAT, **_options(file_format))

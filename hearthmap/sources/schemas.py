@@ -1,5 +1,7 @@
 """The declared schemas of the input tables. A zip is always text, so leading zeros survive."""
 
+from pyspark.sql.types import StructType
+
 CATEGORY_GROUPS = "category string, aliases string, color string"
 
 CHAIN_NAMES = "chain string, priority int"
@@ -62,3 +64,8 @@ BY_TABLE = {
     "video_catalog": VIDEO_CATALOG,
     "video_pages": VIDEO_PAGES,
 }
+
+
+def columns(schema: str) -> list[str]:
+    """The column names of a declared schema."""
+    return StructType.fromDDL(schema).names

@@ -1,18 +1,20 @@
 """Output tables that a stopped job never leaves half written.
 
-Every write goes to a new folder under the table's root. It takes effect when an empty marker
-file of the same name appears in ``_commits``, which needs no rename and so also works on object
-stores. Nothing is overwritten or deleted. A table is meant to have one writer at a time: a write
-that finds itself overtaken fails, though two that commit at the very same moment are not told apart.
+Every write goes to a new folder under the table's root, and takes effect when the table's state, a
+small file that lists the current folders, names it. Two state files take turns, so a torn write spoils
+only the older one; that needs no rename and no listing, and so also works on object stores. A table is
+meant to have one writer at a time: a write that finds itself overtaken fails, though two that commit at
+the very same moment are not told apart.
 """
 
 from __future__ import annotations
 
-import hashlib
+import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +24,12 @@ from hearthmap.scratch import fresh_folder, hadoop_path
 
 logger = logging.getLogger(__name__)
 
-# A folder is named <version>.<kind>.<label digest>.<random part>, and holds all rows or added rows.
-FULL = "full"
-ADDED = "added"
-
 # Makes JSON spell out its null fields; other formats ignore it.
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+# Compaction merges this many appended folders of one tier into one of the next.
+MERGED_AT_ONCE = 8
+
 Check = Callable[[DataFrame], None]
 
 
@@ -36,54 +37,73 @@ class ConcurrentWriteError(RuntimeError):
     """Another job has written to a table since it was opened."""
 
 
+class Label(NamedTuple):
+    """Names a write, so that it can be recognized when it is repeated. A table remembers each writer's last step."""
+
+    writer: str
+    step: str = ""
+
+
 class Table:
     """A table at ``root``, as committed when it was opened, plus what was written through this object."""
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.file_format = file_format
-        self._commits = sorted(marker.getPath().getName() for marker in self._markers())
+        self._state = self._stored_state()
+        self._written: set[str] = set()
+        self._merged: set[str] = set()
 
     @property
     def version(self) -> int:
         """The number of writes so far."""
-        return len(self._commits)
+        return self._state["version"]
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits)
+        return self.version > 0
+
+    def last_step(self, writer: str) -> str | None:
+        """The step in that writer's last label, if it has written."""
+        return self._state["steps"].get(writer)
+
+    def has_label(self, label: Label, latest: bool = False) -> bool:
+        """Whether its writer's last write has this label and, with ``latest``, nobody has written since."""
+        return self.last_step(label.writer) == label.step and (not latest or self.note("writer") == label.writer)
 
-    def has_label(self, label: str, latest: bool = False) -> bool:
-        """Whether any committed write has this label or, with ``latest``, whether the last one has."""
-        return any(name.split(".")[2] == _digest(label) for name in self._commits[-1 if latest else 0 :])
+    def note(self, name: str, folder: int = -1):
+        """What was noted under that name with the latest write or, for ``folder`` 0, with the last replacement."""
+        return self._state["folders"][folder].get(name) if self.exists() else None
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows. Any other data folder under the root may be retired."""
-        kinds = [name.split(".")[1] for name in self._commits]
-        start = max((index for index, kind in enumerate(kinds) if kind == FULL), default=0)
-        return [f"{self.root}/{name}" for name in self._commits[start:]]
+    def folders(self, after_version: int = 0) -> list[str]:
+        """The folders that hold the current rows, or just the newer ones. Any unlisted folder may be retired."""
+        return [f"{self.root}/{part['name']}" for part in self._state["folders"] if part["version"] > after_version]
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The current rows, with exactly the declared columns or else with all that were written."""
-        if not self.exists():
+    def read(self, schema: StructType | str | None = None, after_version: int = 0) -> DataFrame:
+        """The rows of ``folders``, with exactly the declared columns or else with all that were written."""
+        if self.version <= after_version:
             if schema is None:
                 raise FileNotFoundError(f"nothing has been committed to {self.root}")
             return self.spark.createDataFrame([], schema).limit(0)
-        first, *later = self.folders()
+        first, *later = self.folders(after_version)
         rows = self._scan(schema, [first])
         return rows.unionByName(self._scan(schema, later), allowMissingColumns=True) if later else rows
 
     def replace(
-        self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = (), check: Check | None = None
+        self,
+        rows: DataFrame,
+        label: Label | None = None,
+        partition_by: Sequence[str] = (),
+        check: Check | None = None,
+        **notes,
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
         ``check`` sees the written rows before any reader does; if it raises, the table stays as it was.
         """
-        return self._commit(rows, FULL, label, partition_by, check)
+        return self._commit(rows, [], label, notes, partition_by, check)
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def append(self, rows: DataFrame, label: Label | None = None, **notes) -> DataFrame:
         """Add ``rows``, duplicates and all, and return them as stored.
 
         A label makes the write safe to repeat: a second one with the same label adds nothing.
@@ -91,34 +111,79 @@ class Table:
         if label and self.has_label(label):
             logger.info("%s already holds the write labeled %s", self.root, label)
             return rows.limit(0)
-        return self._commit(rows, ADDED, label)
+        return self._commit(rows, self._state["folders"], label, {**notes, "tier": 0})
+
+    def compact(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the latest appended folders, so that their number grows only with the logarithm of the appends.
+
+        Merged folders that this very object wrote are removed one merge later, when readers are done with them.
+        """
+        while True:
+            kept, latest = self._state["folders"][:-MERGED_AT_ONCE], self._state["folders"][-MERGED_AT_ONCE:]
+            if [part.get("tier") for part in latest] != [self.note("tier")] * MERGED_AT_ONCE:
+                return
+            for folder in self._merged & self._written:
+                file_system, path = hadoop_path(self.spark, folder)
+                file_system.delete(path, True)
+            self._written -= self._merged
+            merged = self.folders()[len(kept) :]
+            self._commit(arrange(self._scan(None, merged)), kept, None, {**latest[-1], "tier": self.note("tier") + 1})
+            self._merged = set(merged)
 
     def _commit(
-        self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = (), check: Check | None = None
+        self,
+        rows: DataFrame,
+        kept: list[dict],
+        label: Label | None,
+        notes: dict,
+        partition_by: Sequence[str] = (),
+        check: Check | None = None,
     ) -> DataFrame:
-        name = f"{self.version + 1:010d}.{kind}.{_digest(label)}.{uuid.uuid4().hex[:12]}"
+        version = self.version + 1
+        name = f"{version:010d}.{uuid.uuid4().hex[:12]}"
         folder = f"{self.root}/{name}"
-        rows.write.save(folder, self.file_format, partitionBy=list(partition_by) or None, **KEEP_NULLS)
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        self._written.add(folder)
         stored = self._scan(rows.schema, [folder])
         if check:
             check(stored)
-        if len(self._markers()) != self.version:
+        if self._stored_state()["version"] != self.version:
             raise ConcurrentWriteError(f"{self.root} has changed since version {self.version}")
-        file_system, marker = hadoop_path(self.spark, f"{self.root}/_commits/{name}")
-        file_system.create(marker, False).close()
-        self._commits.append(name)
+        part = {**notes, "name": name, "version": version, "writer": label and label.writer}
+        steps = self._state["steps"] | dict([label] if label else [])
+        state = {"version": version, "folders": [*kept, part], "steps": steps}
+        file_system, path = self._state_file(version % 2)
+        file = file_system.create(path, True)
+        file.write(json.dumps(state).encode())
+        file.close()
+        self._state = state
         logger.info("committed %s", folder)
         return stored
 
-    def _markers(self) -> Sequence:
-        file_system, markers = hadoop_path(self.spark, f"{self.root}/_commits")
-        return file_system.listStatus(markers) if file_system.exists(markers) else []
+    def _stored_state(self) -> dict:
+        states = [{"version": 0, "folders": [], "steps": {}}]
+        for file_system, path in map(self._state_file, range(2)):
+            if file_system.exists(path):
+                file = file_system.open(path)
+                try:
+                    states.append(json.loads(file.readAllBytes()))
+                except json.JSONDecodeError:
+                    logger.warning("passing over the unfinished commit %s", path)
+                finally:
+                    file.close()
+        return max(states, key=lambda state: state["version"])
+
+    def _state_file(self, turn: int):
+        """On a local disk it does without Hadoop's checksum file, which could not change along with it."""
+        file_system, path = hadoop_path(self.spark, f"{self.root}/_state.{turn}.json")
+        is_local = file_system.getUri().getScheme() == "file"
+        return file_system.getRawFileSystem() if is_local else file_system, path
 
     def _scan(self, schema: StructType | str | None, folders: list[str]) -> DataFrame:
         if schema is None:
-            return self.spark.read.load(folders, self.file_format, mergeSchema=True)
+            return self.spark.read.parquet(*folders, mergeSchema=True)
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self.spark.read.load(folders, self.file_format, declared).selectExpr(*declared.names)
+        return self.spark.read.schema(declared).parquet(*folders).selectExpr(*declared.names)
 
 
 class Outputs:
@@ -129,10 +194,10 @@ class Outputs:
         self.folder = folder or fresh_folder(spark, "output")
         self._opened: dict[str, Table] = {}
 
-    def table(self, name: str, file_format: str = "parquet") -> Table:
+    def table(self, name: str) -> Table:
         """The table of that name, which need not exist yet. It is opened once, so a job sees one version of it."""
         if name not in self._opened:
-            self._opened[name] = Table(self.spark, f"{self.folder}/{name}", file_format)
+            self._opened[name] = Table(self.spark, f"{self.folder}/{name}")
         return self._opened[name]
 
     def current(self, name: str, initial: DataFrame) -> DataFrame:
@@ -147,12 +212,15 @@ class Outputs:
             table.replace(initial)
         return table
 
+    def stage(self, name: str, label: Label, compute: Callable[[], DataFrame], schema: str) -> DataFrame:
+        """The rows of one stage of a run: those stored under this label, or else computed and stored now."""
+        table = self.table(name)
+        if not table.has_label(label, latest=True):
+            table.replace(compute(), label)
+        return table.read(schema)
+
 
 def fingerprint(*inputs: DataFrame) -> str:
-    """A label for a write that is the same whenever its inputs hold the same rows, in whatever order."""
+    """A name for a step that is the same whenever its inputs hold the same rows, in whatever order."""
     hashes = (rows.select(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)").alias("hash")) for rows in inputs)
     return str(reduce(DataFrame.union, hashes).agg(F.sum("hash")).first()[0])
-
-
-def _digest(label: str) -> str:
-    return hashlib.sha256(label.encode()).hexdigest()[:16]

@@ -1,4 +1,4 @@
-"""Reading only the stretch of a growing log that a batch can affect."""
+"""Growing logs of which a batch reads only the part that it can affect."""
 
 from __future__ import annotations
 
@@ -6,6 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hearthmap.operators.joins import restrict_to
+from hearthmap.sources.tables import Label, Table
+
+# Up to this many keys of a batch are pushed into the scan. More would hit most pages of the files anyway.
+PUSHED_KEYS = 1024
 
 
 @dataclass(frozen=True)
@@ -21,10 +28,37 @@ class TimeSpan:
         start, end = rows.agg(F.unix_micros(F.min(first)), F.unix_micros(F.max(last))).first()
         return cls(start or 0, end or 0)
 
-    def holds(self, moment: str, before: int = 0, after: int = 0) -> Column:
-        """Whether the moment lies in the span, widened by ``before`` and ``after``.
 
-        The bounds are constants, so Parquet's statistics skip the files of earlier batches.
-        """
-        bounds = (F.timestamp_micros(F.lit(bound)) for bound in (self.start - before, self.end + after))
-        return F.col(moment).between(*bounds)
+class Log:
+    """A table that a stream appends to, kept in few folders and sorted by ``position``.
+
+    That is a number, either a time or the hash of a key. Parquet keeps its range for every page,
+    which it does not do for timestamps, so a read skips all but the pages that it needs.
+    """
+
+    def __init__(self, table: Table, schema: StructType | str, position: Column):
+        self.table = table
+        self.schema = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+        self.position = position
+
+    def append(self, rows: DataFrame, label: Label | None = None) -> DataFrame:
+        """Add the rows and return them as stored."""
+        self.table.compact(self._merge)
+        placed = rows.withColumn("_position", self.position).sortWithinPartitions("_position")
+        return self.table.append(placed, label).drop("_position")
+
+    def between(self, start: int, end: int) -> DataFrame:
+        """The rows whose position lies in that range, both ends included."""
+        return self._placed().where(F.col("_position").between(start, end)).drop("_position")
+
+    def around(self, keys: DataFrame) -> DataFrame:
+        """The rows that have the same position as one of ``keys``."""
+        positions = keys.select(self.position.alias("_position"))
+        return restrict_to(self._placed(), positions, "_position", PUSHED_KEYS).drop("_position")
+
+    def _placed(self) -> DataFrame:
+        return self.table.read(f"{self.schema}, _position bigint")
+
+    def _merge(self, placed: DataFrame) -> DataFrame:
+        # Every task sorts its own part, so a position with very many rows does not gather in one.
+        return placed.sortWithinPartitions("_position")

@@ -14,8 +14,8 @@ from hearthmap.operators.listings import HOME, priced_offers
 from hearthmap.operators.sequences import with_previous
 from hearthmap.scratch import materialize
 from hearthmap.sources.inputs import Inputs
-from hearthmap.sources.tables import Outputs
-from hearthmap.streaming.history import TimeSpan
+from hearthmap.sources.tables import Label, Outputs
+from hearthmap.streaming.history import Log, TimeSpan
 from hearthmap.streaming.runner import CATCH_UP, Pace, run_stream
 from hearthmap.streaming.upserts import UpsertTable
 
@@ -35,13 +35,13 @@ def stream_listing_prices(
     ``price_offers``, and each batch works out anew the homes that it touches.
     """
     outputs = Outputs(spark, output_dir)
-    log, records = outputs.table("price_offers"), UpsertTable(outputs.table("listing_prices"), HOME, PRICE_RECORDS)
+    records = UpsertTable(outputs.table("listing_prices"), HOME, PRICE_RECORDS)
     feed = Inputs(spark, data_dir).stream("listing_feed", pace.files_per_batch)
     offers = priced_offers(feed).select(*HOME, "received_at", "feed_id", "price")
+    log = Log(outputs.table("price_offers"), offers.schema, F.xxhash64(*HOME))
 
-    def update(batch: DataFrame, _: str) -> None:
-        touched = log.append(batch).select(*HOME).distinct()
-        history = lookup(log.read(offers.schema), touched, HOME, "left_semi")
+    def update(batch: DataFrame, _: Label) -> None:
+        history = log.around(log.append(batch))
         records.upsert(_price_records(materialize(history.distinct())))
 
     run_stream(offers, outputs, "listing_prices", update, pace)
@@ -74,7 +74,7 @@ def stream_geocode_listings(
     go into ``geocode_events``, and each batch redoes only the listings of its own addresses and hours.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    log, patience = outputs.table("geocode_events"), wait_minutes * MINUTE
+    patience = wait_minutes * MINUTE
     results = UpsertTable(outputs.table("geocoded_listings"), ["feed_id"], GEOCODED_LISTINGS)
     listings = inputs.stream("listing_feed", pace.files_per_batch).select(
         match_key("address").alias("asked"), F.col("received_at").alias("moment"), "feed_id"
@@ -82,13 +82,14 @@ def stream_geocode_listings(
     hits = page_outcomes(inputs.stream("geocode_pages", pace.files_per_batch)).where(F.col("outcome") == FOUND)
     hits = hits.selectExpr("asked", "fetched_at AS moment", "request_id", "lat", "lng")
     events = listings.unionByName(hits, allowMissingColumns=True)
+    log = Log(outputs.table("geocode_events"), events.schema, F.unix_micros("moment"))
 
-    def update(batch: DataFrame, _: str) -> None:
+    def update(batch: DataFrame, _: Label) -> None:
         new = log.append(batch)
         span, addresses = TimeSpan.of(new, "moment", "moment"), new.select("asked").distinct()
-        recent = log.read(events.schema).where(span.holds("moment", before=patience, after=patience))
+        recent = log.between(span.start - patience, span.end + patience)
         related = lookup(recent, addresses, "asked", "left_semi", nulls_match=True)
-        waiting = related.where(F.isnotnull("feed_id") & span.holds("moment", before=patience)).select(listings.columns)
+        waiting = related.where(F.isnotnull("feed_id") & (log.position <= span.end)).select(listings.columns)
         replies = related.where(F.isnull("feed_id")).select(hits.columns)
         matched = first_following(waiting.distinct(), replies, "asked", "moment", "request_id", patience)
         results.upsert(

@@ -11,8 +11,8 @@ from hearthmap.operators.joins import lookup
 from hearthmap.scratch import materialize
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.responses import business_answers
-from hearthmap.sources.tables import Outputs
-from hearthmap.streaming.history import TimeSpan
+from hearthmap.sources.tables import Label, Outputs
+from hearthmap.streaming.history import Log, TimeSpan
 from hearthmap.streaming.runner import CATCH_UP, Pace, run_stream
 from hearthmap.streaming.upserts import UpsertTable, maintain
 
@@ -25,16 +25,9 @@ RUN_ROWS = (
 
 
 def stream_fetch_health(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    max_delay_hours: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``fetch_health``: directory requests per hour and mode, with failures, throttling and empty answers.
-
-    With ``max_delay_hours``, older request ids and hours are forgotten, and rows later than that are ignored.
-    """
+    """Keep ``fetch_health``: directory requests per hour and mode, with failures, throttling and empty answers."""
     pages = Inputs(spark, data_dir).stream("business_pages", pace.files_per_batch)
     requests = business_answers(pages, "rating").select(
         "request_id",
@@ -44,8 +37,6 @@ def stream_fetch_health(
         (F.col("status") == TOO_MANY_REQUESTS).alias("throttled"),
         F.expr("problem IS NULL AND coalesce(array_size(entries), 0) = 0").alias("empty_answers"),
     )
-    if max_delay_hours is not None:
-        requests = requests.withWatermark("fetched_at", f"{max_delay_hours} hours")
     troubles = (F.count_if(name).alias(name) for name in ("failed", "throttled", "empty_answers"))
     hours = (
         requests.dropDuplicates(["request_id", "fetched_at"])
@@ -66,17 +57,19 @@ def stream_ingest_runs(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     zip_areas, groups, gap = inputs["zip_areas"], inputs["category_groups"], gap_minutes * MINUTE
-    log, runs = outputs.table("ingest_requests"), UpsertTable(outputs.table("ingest_runs"), RUN, RUN_ROWS)
+    runs = UpsertTable(outputs.table("ingest_runs"), RUN, RUN_ROWS, found_by=["market"])
     expected = ingest_grid(zip_areas, groups).groupBy("market").agg(F.count("*").alias("searches"))
     pages = ingest_pages(inputs.stream("business_pages", pace.files_per_batch), zip_areas, groups)
     requests = business_answers(pages, "rating").selectExpr(
         "market", "fetched_at", "request_id", "zip", "categories", "if(problem IS NULL, size(searched), 0) AS answered"
     )
+    log = Log(outputs.table("ingest_requests"), requests.schema, F.unix_micros("fetched_at"))
 
-    def update(batch: DataFrame, _: str) -> None:
-        spans = materialize(_touched_spans(log.append(batch), runs.read(), gap))
-        changed = spans.groupBy(*RUN).agg(F.max("last").alias("ended_at"))
-        history = log.read(requests.schema).where(TimeSpan.of(spans, "first", "last").holds("fetched_at"))
+    def update(batch: DataFrame, _: Label) -> None:
+        new = log.append(batch)
+        spans = materialize(_touched_spans(new, runs.read(new), gap))
+        changed, span = spans.groupBy(*RUN).agg(F.max("last").alias("ended_at")), TimeSpan.of(spans, "first", "last")
+        history = log.between(span.start, span.end)
         counted = lookup(_count_runs(changed, history, gap), expected, "market")
         absorbed = spans.where("NOT is_new AND first != started_at").selectExpr("market", "first AS started_at")
         runs.upsert(counted.selectExpr("* EXCEPT (searches)", "searches_ok = searches AS complete"), absorbed)
@@ -98,9 +91,8 @@ def _touched_spans(requests: DataFrame, runs: DataFrame, gap: int) -> DataFrame:
     new = requests.groupBy("market", _slot("fetched_at", gap)).agg(
         F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")
     )
-    known = lookup(runs, new.select("market").distinct(), "market", "left_semi")
     spans = new.selectExpr("market", "first", "last", "true AS is_new").union(
-        known.selectExpr("market", "started_at", "ended_at", "false")
+        runs.selectExpr("market", "started_at", "ended_at", "false")
     )
     in_time = Window.partitionBy("market").orderBy("first", "is_new")
     busy_until = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -11,17 +11,29 @@ from hearthmap.operators.chains import with_key_flag
 from hearthmap.operators.clusters import CELL, MAX_CLUSTER_ZOOM, with_cell
 from hearthmap.operators.directory import filter_min_rating, ingest_pages, normalize_businesses
 from hearthmap.operators.joins import restrict_to
-from hearthmap.operators.keys import first_claims, with_new_ids
+from hearthmap.operators.keys import first_claims, highest_id, with_new_ids
 from hearthmap.operators.markets import filter_zip_scope
 from hearthmap.operators.places import PLACE_KEY
 from hearthmap.plans.directory.ingest import ARRIVAL, offered_businesses
 from hearthmap.scratch import materialize
 from hearthmap.sources import schemas
-from hearthmap.sources.inputs import Inputs
+from hearthmap.sources.inputs import Inputs, scan_table
 from hearthmap.sources.responses import business_answers, failed_pages, once_per_request
-from hearthmap.sources.tables import Outputs
+from hearthmap.sources.tables import Label, Outputs, Table
 from hearthmap.streaming.runner import CATCH_UP, Pace, run_stream
-from hearthmap.streaming.upserts import maintain
+from hearthmap.streaming.upserts import UpsertTable
+
+STREAMED_PLACES = (
+    "name string, zip string, category string, market string, request_id bigint, lat double, lng double, "
+    "rating double, yelp_url string, phone string, address string"
+)
+CELL_ROWS = (
+    "market string, zoom int, cell_x bigint, cell_y bigint, point_count bigint, key_count bigint, "
+    "lat double, lng double"
+)
+
+# The writer under whose name the cells remember the version and the highest id that they have seen of ``places``.
+COMMITTED_PLACES = "committed places"
 
 
 def stream_ingest_places(
@@ -31,42 +43,95 @@ def stream_ingest_places(
     pace: Pace = CATCH_UP,
     links: Links = DEFAULT_LINKS,
 ) -> DataFrame:
-    """Add well-rated businesses to ``places`` as directory responses land, and return all that came from pages.
+    """Add well-rated businesses to ``places`` as directory responses land, and return all that the stream added.
 
     The first arrival of a key wins for good. The table itself says which keys are taken, so they never
-    expire, and a batch checks only the zips it has pages for.
-    Keeps ``failed_stream_pages`` too, and ``nameless_entries``, which have no key to go by.
+    expire, and a batch checks only the zips it has pages for. Keeps ``streamed_places``, its own record of
+    what it added, and also ``failed_stream_pages`` and ``nameless_entries``, which have no key to go by.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    places = outputs.seeded("places", inputs.spread("places"))
-    failed, nameless = outputs.table("failed_stream_pages"), outputs.table("nameless_entries")
+    places = outputs.seeded("places", _by_zip(inputs.spread("places")))
+    failed, nameless, streamed = map(outputs.table, ("failed_stream_pages", "nameless_entries", "streamed_places"))
 
-    def ingest(pages: DataFrame, label: str) -> None:
+    def ingest(pages: DataFrame, label: Label) -> None:
+        if places.has_label(label):
+            return
+        places.compact(_by_zip)
+        for table in (failed, nameless, streamed):
+            table.compact()
         searches = ingest_pages(pages, inputs["zip_areas"], inputs["category_groups"])
         answers = materialize(once_per_request(business_answers(searches)))
         offers = filter_min_rating(offered_businesses(answers))
         failed.append(failed_pages(answers), label)
         nameless.append(offers.where("name IS NULL"), label)
+
         stored, named = places.read(schemas.PLACES), offers.where("name IS NOT NULL")
+        highest = places.note("highest_id") or highest_id(stored)
         new = first_claims(restrict_to(stored, answers, "zip"), named, PLACE_KEY, ARRIVAL)
-        places.append(normalize_businesses(with_new_ids(new, stored, "id", PLACE_KEY), links), label)
+        added = materialize(normalize_businesses(with_new_ids(new, "id", highest, PLACE_KEY), links))
+        streamed.append(added.select(schemas.columns(STREAMED_PLACES)), label)
+        places.append(_by_zip(added.select(stored.columns)), label, highest_id=max(highest, highest_id(added)))
 
     run_stream(inputs.stream("business_pages", pace.files_per_batch), outputs, "places", ingest, pace)
-    added = places.read(f"{schemas.PLACES}, request_id bigint").where("request_id IS NOT NULL")
-    return added.select(*PLACE_KEY, "market", "request_id", "lat", "lng", "rating", "yelp_url", "phone", "address")
+    return streamed.read(STREAMED_PLACES)
 
 
 def stream_cluster_cells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``cluster_cells``, the grid clusters of each market's opening view, current as places are added."""
-    inputs = Inputs(spark, data_dir)
-    places = filter_zip_scope(inputs.stream("places", pace.files_per_batch).where(is_located()), inputs["zip_areas"])
-    placed = with_cell(with_key_flag(places, inputs["markets"], "zoom"), F.least("zoom", F.lit(MAX_CLUSTER_ZOOM)))
-    cells = placed.groupBy(*CELL).agg(
-        F.count("*").alias("point_count"),
-        F.count_if("is_key").alias("key_count"),
-        F.avg("lat").alias("lat"),
-        F.avg("lng").alias("lng"),
-    )
-    return maintain(cells, Outputs(spark, output_dir), "cluster_cells", CELL, pace)
+    """Keep ``cluster_cells``, the grid clusters of each market's opening view, current as places are added.
+
+    It follows both the files that land in ``places.parquet`` and the rows that jobs add to the committed
+    ``places`` table. A rewrite of that table counts nothing twice, and places that it removes stay counted.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    cells = UpsertTable(outputs.table("cluster_cells"), CELL, CELL_ROWS)
+
+    def update(landed: DataFrame, label: Label) -> None:
+        if not landed.isEmpty():
+            _add_to_cells(cells, landed, inputs, label)
+        _follow_commits(cells, inputs)
+
+    landing = inputs.stream("places", pace.files_per_batch)
+    # A commit lands no file. This source, whose rows are all dropped, makes every trigger run a batch anyway.
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().selectExpr("value AS id")
+    run_stream(landing.unionByName(ticks.where("id < 0"), True), outputs, "cluster_cells", update, pace)
+    _follow_commits(cells, inputs)
+    return cells.read()
+
+
+def _by_zip(places: DataFrame) -> DataFrame:
+    """Sorted within each file, so that a batch skips the pages of the zips that it does not touch."""
+    return places.sortWithinPartitions("zip")
+
+
+def _follow_commits(cells: UpsertTable, inputs: Inputs) -> None:
+    """Count the committed places that are new. Jobs give them ids above all others, whatever else they rewrite."""
+    places = Table(inputs.spark, f"{inputs.folder}/places")
+    seen_version, seen_id = map(int, (cells.table.last_step(COMMITTED_PLACES) or "0 0").split())
+    if places.version == seen_version:
+        return
+    written = places.read(schemas.PLACES, after_version=seen_version)
+    if seen_version:
+        added = written.where(F.col("id") > seen_id)
+    else:
+        added = written.join(scan_table(inputs.spark, f"{places.root}.parquet", "id bigint"), "id", "left_anti")
+    rewritten = places.folders(seen_version) == places.folders()
+    highest = highest_id(written) if rewritten else max(seen_id, highest_id(written))
+    _add_to_cells(cells, added, inputs, Label(COMMITTED_PLACES, f"{places.version} {highest}"))
+
+
+def _add_to_cells(cells: UpsertTable, places: DataFrame, inputs: Inputs, label: Label) -> None:
+    """The joins run as a batch query, in which Spark can split a hot zip."""
+
+    def merged(parts: DataFrame) -> DataFrame:
+        means = (F.expr(f"sum({axis} * point_count) / sum(point_count) AS {axis}") for axis in ("lat", "lng"))
+        return parts.groupBy(*CELL).agg(*(F.sum(name).alias(name) for name in ("point_count", "key_count")), *means)
+
+    shown = with_key_flag(filter_zip_scope(places.where(is_located()), inputs["zip_areas"]), inputs["markets"], "zoom")
+    points = with_cell(shown, F.least("zoom", F.lit(MAX_CLUSTER_ZOOM)))
+    changed = merged(points.withColumns({"point_count": F.lit(1), "key_count": F.col("is_key").cast("int")}))
+    if cells.table.exists():
+        changed = materialize(changed)
+        changed = materialize(merged(changed.unionByName(cells.read(changed))))
+    cells.upsert(changed, label=label)

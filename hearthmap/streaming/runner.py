@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from hearthmap.scratch import short_lived_steps
 from hearthmap.session import task_count, unless_configured
-from hearthmap.sources.tables import Outputs
+from hearthmap.sources.tables import Label, Outputs
 
 # State that never expires outgrows the heap, so it is kept on disk and checkpointed by its changes.
 STATE_SETTINGS = {
@@ -32,7 +32,7 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    rows: DataFrame, outputs: Outputs, name: str, handle: Callable[[DataFrame, str], object], pace: Pace
+    rows: DataFrame, outputs: Outputs, name: str, handle: Callable[[DataFrame, Label], object], pace: Pace
 ) -> None:
     """Hand every batch of new or changed rows to ``handle``, with a label that a replay of the batch repeats.
 
@@ -43,7 +43,7 @@ def run_stream(
     def on_batch(batch: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with short_lived_steps(spark):
-            handle(batch, f"{stream_id}-{number}")
+            handle(batch, Label(stream_id, str(number)))
 
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)

@@ -6,49 +6,46 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hearthmap.operators.ranking import first_per_key
-from hearthmap.sources.tables import Outputs, Table
+from hearthmap.sources.tables import Label, Outputs, Table
+from hearthmap.streaming.history import Log
 from hearthmap.streaming.runner import Pace, run_stream
 
-# After this many batches, the changes are folded into one copy so that reads stay quick.
-BATCHES_PER_FOLD = 64
 
+class UpsertTable(Log):
+    """A table with one row per key. A batch writes only its changes, and the newest version of a key counts.
 
-class UpsertTable:
-    """A table with one row per key. A batch writes only its changes, and the newest version of a key counts."""
+    Rows can be fetched by their key or, if that is given, by the part of it in ``found_by``.
+    """
 
-    def __init__(
-        self, table: Table, key: Sequence[str], schema: StructType | str, batches_per_fold: int = BATCHES_PER_FOLD
-    ):
-        self.table = table
+    def __init__(self, table: Table, key: Sequence[str], schema: str, found_by: Sequence[str] = ()):
+        super().__init__(table, f"{schema}, _version int, _removed boolean", F.xxhash64(*(found_by or key)))
         self.key = key
-        self.schema = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        self.batches_per_fold = batches_per_fold
 
-    def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None, label: Label | None = None) -> None:
         """Store ``rows`` and drop ``removed_keys`` in one write. Repeating it changes nothing."""
-        changes = self._stamped(rows, removed=False)
+        changes = rows.withColumn("_removed", F.lit(False))
         if removed_keys is not None:
-            changes = changes.unionByName(self._stamped(removed_keys, removed=True), allowMissingColumns=True)
-        self.table.append(changes)
-        if len(self.table.folders()) > self.batches_per_fold:
-            self.table.replace(self._stamped(self.read(), removed=False))
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        versions = self.table.read(f"{self.schema}, _version int, _removed boolean")
+            changes = changes.unionByName(removed_keys.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
+        self.append(changes.withColumn("_version", F.lit(self.table.version + 1)), label)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those found by ``keys``."""
+        versions = self._placed() if keys is None else self.around(keys)
         if len(self.table.folders()) > 1:
-            versions = first_per_key(versions, self.key, [F.desc("_version")])
-        return versions.where("NOT _removed").drop("_version", "_removed")
+            versions = self._newest(versions)
+        return versions.where("NOT _removed").drop("_version", "_removed", "_position")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.key, [F.desc("_version")])
 
-    def _stamped(self, rows: DataFrame, removed: bool) -> DataFrame:
-        return rows.withColumns({"_version": F.lit(self.table.version + 1), "_removed": F.lit(removed)})
+    def _merge(self, placed: DataFrame) -> DataFrame:
+        return super()._merge(self._newest(placed))
 
 
 def maintain(aggregate: DataFrame, outputs: Outputs, name: str, key: Sequence[str], pace: Pace) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregate, and return its rows once the stream stops."""
-    table = UpsertTable(outputs.table(name), key, aggregate.schema)
+    table = UpsertTable(outputs.table(name), key, aggregate.schema.toNullable().toDDL())
     run_stream(aggregate, outputs, name, lambda changed, _: table.upsert(changed), pace)
     return table.read()

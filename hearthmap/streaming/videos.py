@@ -18,22 +18,21 @@ def stream_video_library(
 ) -> DataFrame:
     """Keep ``video_library``: every video that a search has returned, once, with its latest details.
 
-    Each appearance states two facts, that the video was seen there and that the query found it. Facts
-    are deduplicated one by one and then counted, so a popular video never holds a list of its queries.
+    A page states facts of two kinds: that its request was answered, and that its query found each video.
+    Facts are deduplicated one by one and then counted, so the state holds one key per request and per
+    pair of video and query, and a popular video never holds a list of its queries.
     """
     pages = answered_searches(Inputs(spark, data_dir).stream("video_pages", pace.files_per_batch))
-    facts = (
-        read_video_pages(pages, "q", "request_id", "fetched_at")
-        .where("video_id != ''")
-        .selectExpr(
-            "video_id",
-            "struct(fetched_at, request_id, -pos AS precedence, title, channel, thumb) AS seen",
-            "stack(2, true, concat_ws(':', request_id, pos), false, q) AS (is_sighting, fact)",
-        )
-        .dropDuplicates(["video_id", "is_sighting", "fact"])
-    )
+    answered = "struct(true AS is_sighting, string(request_id) AS fact, '' AS about, entries)"
+    found = "struct(false AS is_sighting, q AS fact, entry.id.videoId AS about, array(entry) AS entries)"
+    listed = f"inline(array_append(transform(entries, entry -> {found}), {answered}))"
+    facts = pages.selectExpr("request_id", "fetched_at", listed).dropDuplicates(["is_sighting", "fact", "about"])
+    seen = "if(is_sighting, struct(fetched_at, request_id, -pos AS precedence, title, channel, thumb), NULL)"
     library = (
-        facts.groupBy("video_id")
+        read_video_pages(facts, "is_sighting", "request_id", "fetched_at")
+        .where("video_id != ''")
+        .withColumn("seen", F.expr(seen))
+        .groupBy("video_id")
         .agg(
             F.max("seen").alias("latest"),
             F.min("seen.fetched_at").alias("first_seen"),

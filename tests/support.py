@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from hearthmap.sources import schemas
 from hearthmap.specs import spec_sql, with_views
+from hearthmap.streaming.runner import Pace
 
 START = datetime(2025, 1, 6, tzinfo=UTC)
 
@@ -54,6 +55,27 @@ def write_inputs(folder: Path, skip: Iterable[str] = (), **tables: Iterable[dict
     return str(folder)
 
 
+class Landing:
+    """An input folder in which the streamed tables start out empty and grow file by file."""
+
+    def __init__(self, root: Path, streamed: list[str], **tables: list[dict]):
+        self.folder = write_inputs(root / "in", skip=streamed, **tables)
+        self.output = str(root / "out")
+        self.files = 0
+        for name in streamed:
+            Path(self.folder, f"{name}.parquet").mkdir()
+
+    def land(self, name: str, rows: list[dict]) -> None:
+        self.files += 1
+        hidden = Path(self.folder, f"{name}.parquet", ".landing")
+        pq.write_table(arrow_table(rows, schemas.BY_TABLE[name]), hidden)
+        os.utime(hidden, (self.files, self.files))
+        hidden.rename(hidden.with_name(f"{self.files}.parquet"))
+
+    def run(self, job, spark, **options):
+        return job(spark, self.folder, self.output, Pace(files_per_batch=1), **options)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the input tables as views."""
     with duckdb.connect() as connection:
@@ -96,6 +118,15 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(spark: SparkSession, job_group: str) -> int:
+    """How many rows the jobs of a group have read from files, by the metrics of their tasks."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def _plain(value):
     return value.replace(tzinfo=UTC) if isinstance(value, datetime) and value.tzinfo is None else value
 

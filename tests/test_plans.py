@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from hearthmap.operators.joins import BROADCAST_BYTES, INLINE_ROWS, by_size, lookup, restrict_to, with_each
+from hearthmap.operators.joins import BROADCAST_BYTES, INLINE_ROWS, by_size, containing, lookup, restrict_to, with_each
+from hearthmap.operators.keys import insert_ignore_duplicates
+from hearthmap.plans.directory import requests
 from hearthmap.plans.directory.requests import search_area_businesses
 from hearthmap.plans.maps.pages import badge_counts, homes_for_sale_panel, neighborhood_map
 from hearthmap.plans.nearby.amenities import home_amenity_counts
@@ -14,7 +16,8 @@ from hearthmap.plans.neighborhoods.profiles import zip_profiles
 from hearthmap.plans.places.migration import market_category_counts
 from hearthmap.plans.videos.pins import market_video_pins
 from hearthmap.scratch import materialize, shared_folder, short_lived_steps
-from tests.support import plan_of
+from hearthmap.sources.inputs import Inputs
+from tests.support import frame, plan_of, rows_of, write_inputs
 
 
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir, configure):
@@ -28,8 +31,8 @@ def test_the_page_limit_is_applied_before_the_shuffle(spark, awkward_dir):
     assert "row_number(), 500, Partial" in plan_of(neighborhood_map(spark, awkward_dir))
 
 
-def test_a_body_is_parsed_once(spark, awkward_dir):
-    assert plan_of(market_video_pins(spark, awkward_dir)).count("from_json(StructField(bodies") == 1
+def test_a_sound_body_is_parsed_once(spark, awkward_dir):
+    assert plan_of(market_video_pins(spark, awkward_dir)).count("from_json(StructField(bodies,ArrayType(Struct") == 1
 
 
 @pytest.mark.parametrize("job", [badge_counts, home_amenity_counts, search_area_businesses, zip_profiles])
@@ -58,8 +61,29 @@ def test_only_what_is_small_is_broadcast_or_inlined(spark):
     rows = spark.range(INLINE_ROWS + 1)
     assert "BroadcastHashJoin" in plan_of(lookup(rows, by_size(rows, BROADCAST_BYTES), "id"))
     assert "Broadcast" not in plan_of(lookup(rows, by_size(rows, BROADCAST_BYTES + 1), "id"))
-    with pytest.raises(ValueError, match="at most"):
-        with_each(rows, rows)
+    repeated = with_each(spark.range(2), rows.toDF("option"))
+    assert "Subquery" in plan_of(repeated) and repeated.count() == 2 * (INLINE_ROWS + 1)
+
+
+def test_an_insert_shuffles_only_the_stored_keys_in_its_scope(spark, awkward_dir):
+    places = Inputs(spark, awkward_dir)["places"]
+    batch = frame(spark, "name string, zip string, turn int", [("a", "01001", 1)])
+    plan = plan_of(insert_ignore_duplicates(places, batch, ["name", "zip"], ["turn"], scope=batch.select("zip")))
+    assert plan.index("Exchange hashpartitioning(name") < plan.index("LeftSemi") < plan.index("FileScan")
+
+
+def test_names_are_cut_into_grams_only_where_somebody_asked(spark, tmp_path, monkeypatch):
+    searched = []
+
+    def watched(rows, *others, on):
+        searched.append(rows)
+        return containing(rows, *others, on)
+
+    monkeypatch.setattr(requests, "containing", watched)
+    businesses = [{"business_id": n, "name": "Cafe", "coordinates": {"latitude": n, "longitude": 1}} for n in (1, 50)]
+    lookups = [{"request_id": 7, "name": "caf", "lat": "1", "lng": "1"}]
+    found = requests.best_match_near(spark, write_inputs(tmp_path, businesses=businesses, business_pages=lookups))
+    assert rows_of(found) == [(7, 1, "Cafe", 0)] and rows_of(searched[0].select("business_id")) == [(1,)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -9,14 +9,15 @@ import pytest
 from hearthmap.plans.listings.refresh import load_listing_files
 from hearthmap.plans.maps.exports import export_map_tiles, export_place_geojson, page_feature_collections
 from hearthmap.sources import schemas
+from hearthmap.sources.exports import Export
 from hearthmap.sources.geojson import read_tile
 from hearthmap.sources.inputs import Inputs, scan_table
 from hearthmap.sources.layout import find_places, write_lookup_layout
 from hearthmap.sources.listing_files import read_listing_seed, write_listing_seed
-from hearthmap.sources.responses import business_answers, geocode_answers, read_geocode_hits
-from hearthmap.sources.tables import ConcurrentWriteError, Outputs, Table
+from hearthmap.sources.responses import business_answers, geocode_answers, read_geocode_hits, video_answers
+from hearthmap.sources.tables import MERGED_AT_ONCE, ConcurrentWriteError, Label, Outputs, Table
 from hearthmap.streaming.upserts import UpsertTable
-from tests.support import assert_same_rows, at, frame, plan_of, query, rows_of
+from tests.support import assert_same_rows, at, frame, plan_of, query, rows_of, rows_scanned
 
 NUMBERS = "n int, text string"
 
@@ -40,6 +41,28 @@ def test_only_a_whole_json_object_with_a_success_status_is_a_good_page(spark):
     assert_same_rows(business_answers(pages).select("status", "raw", "problem", "entries.rating"), expected)
 
 
+@pytest.mark.parametrize(
+    ("parse", "body", "entry", "field"),
+    [
+        (business_answers, '{"businesses": [%s]}', '{"name": "a", "location": 7}', "name"),
+        (geocode_answers, "[%s]", '{"lat": "a"}', "lat"),
+        (video_answers, '{"items": [%s]}', '{"snippet": [], "id": {"videoId": "a"}}', "id.videoId"),
+    ],
+)
+def test_odd_entries_spoil_no_others_and_a_body_cannot_end_early(spark, parse, body, entry, field):
+    # The damaged bodies are made up for this test.
+    expected = [
+        (body % f'1, {entry}, "text", [{entry}], null, {entry}', None, [None, "a", None, None, None, "a"]),
+        (body % '{"bodies": 1}', None, [None]),
+        *(
+            (body % "{}" + tail, "unreadable_body", None)
+            for tail in ('],"x":[1', "]", ",0]", "]}", '],"bodies":[' + body % "{}", ",", "," + body % "{}")
+        ),
+    ]
+    pages = frame(spark, "body string", [row[:1] for row in expected]).selectExpr("*", "200 AS status", "body AS raw")
+    assert_same_rows(parse(pages).select("raw", "problem", f"entries.{field}"), expected)
+
+
 def test_geocoder_hits_keep_their_order_and_an_object_is_no_list(spark):
     bodies = ['[{"lat": " +12.5N", "lon": "-3"}, {"lat": "n/a"}]', '{"lat": "1", "lon": "1"}']
     answers = geocode_answers(frame(spark, "status int, body string", [(200, body) for body in bodies]))
@@ -74,7 +97,7 @@ def test_appends_add_up_until_a_replacement_and_a_label_counts_once(spark, tmp_p
 
     row = frame(spark, NUMBERS, [(1, "a")])
     assert rows_of(reopened().read(NUMBERS)) == []
-    for label in ("", "", "load 1/2.csv", "load 1/2.csv"):
+    for label in (None, None, Label("load 1/2.csv"), Label("load 1/2.csv")):
         reopened().append(row, label)
     assert rows_of(reopened().read(NUMBERS)) == [(1, "a")] * 3
     reopened().replace(reopened().read(NUMBERS).selectExpr("n + 1 AS n", "text").distinct())
@@ -83,14 +106,28 @@ def test_appends_add_up_until_a_replacement_and_a_label_counts_once(spark, tmp_p
     assert rows_of(reopened().read()) == [(1, None, True), (2, "a", None)]
 
 
-def test_upserts_and_removals_survive_folding(spark, tmp_path):
-    table = UpsertTable(Table(spark, str(tmp_path)), ["n"], NUMBERS, batches_per_fold=2)
-    table.upsert(frame(spark, NUMBERS, [(1, "a"), (2, "b"), (3, "c")]))
+def test_a_torn_commit_leaves_the_version_before_it(spark, tmp_path):
+    Table(spark, str(tmp_path)).append(frame(spark, NUMBERS, [(1, "a")]))
+    (tmp_path / "_state.0.json").write_text('{"version": 2, "fold')
+    Table(spark, str(tmp_path)).append(frame(spark, NUMBERS, [(2, "b")]))
+    assert rows_of(Table(spark, str(tmp_path)).read()) == [(1, "a"), (2, "b")]
+
+
+def test_upserts_and_removals_survive_compaction_which_bounds_the_folders(spark, tmp_path):
+    def opened():
+        return UpsertTable(Table(spark, str(tmp_path)), ["n"], NUMBERS)
+
+    opened().upsert(frame(spark, NUMBERS, [(1, "a"), (2, "b"), (3, "c")]))
+    table, of_earlier_run = opened(), set(tmp_path.iterdir())
+    for number in range(30):
+        table.upsert(frame(spark, NUMBERS, [(4, str(number))]))
     table.upsert(frame(spark, NUMBERS, [(1, None)]), removed_keys=frame(spark, "n int", [(2,), (3,)]))
-    assert rows_of(table.read()) == [(1, None)]
+    assert rows_of(table.read()) == [(1, None), (4, "29")]
     table.upsert(frame(spark, NUMBERS, [(3, "back")]))
-    assert len(table.table.folders()) == 1
-    assert rows_of(table.read()) == [(1, None), (3, "back")]
+    assert rows_of(opened().read()) == [(1, None), (3, "back"), (4, "29")]
+    assert rows_of(table.read(frame(spark, "n int", [(2,), (3,)]))) == [(3, "back")]
+    assert len(table.table.folders()) == 5 and len(list(tmp_path.glob("0*"))) == 5 + MERGED_AT_ONCE + 1
+    assert of_earlier_run < set(tmp_path.iterdir())
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
@@ -131,18 +168,33 @@ def test_scan_reads_only_the_named_columns(spark, awkward_dir):
 
 def test_lookups_prune_and_also_find_rows_appended_later(spark, awkward_dir, tmp_path):
     places, table = Inputs(spark, awkward_dir)["places"], Table(spark, str(tmp_path))
-    assert_same_rows(write_lookup_layout(places, table), places)
+    assert_same_rows(write_lookup_layout(places, table, places.count()), places)
     assert "PartitionFilters: [(isnull(market_folder" in plan_of(find_places(table, "market", "", ["id"]))
     assert "EqualTo(zip,01001)" in plan_of(find_places(table, "zip", "01001", ["id"]))
     table.append(places)
     assert_same_rows(find_places(table, "market", "", ["id"]), places.union(places).where("market = ''").select("id"))
 
 
+def test_the_folders_grow_with_the_table_and_a_lookup_reads_one(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    places = spark.range(6400).selectExpr("id", "string(id % 640) AS market", "'1' AS zip", "'Gym' AS category")
+    write_lookup_layout(places, table, 6400, folder_rows=100)
+    assert len(list(tmp_path.glob("*/market_folder=*"))) == 64
+    spark.sparkContext.setJobGroup("lookup", "one market")
+    assert len(find_places(Table(spark, str(tmp_path)), "market", "7", ["id"]).collect()) == 10
+    assert 10 <= rows_scanned(spark, "lookup") <= 200
+
+
+def test_an_export_never_takes_the_place_of_other_files(spark, tmp_path):
+    (tmp_path / "mine").mkdir()
+    with pytest.raises(FileExistsError):
+        Export(Outputs(spark, str(tmp_path)), "mine").replace(frame(spark, NUMBERS, []), "json", ["n"])
+
+
 def test_geojson_files_hold_whole_features_and_a_rerun_replaces_them(spark, awkward_dir, tmp_path):
     export_place_geojson(spark, awkward_dir, str(tmp_path))
     exported = export_place_geojson(spark, awkward_dir, str(tmp_path))
-    (folder,) = Outputs(spark, str(tmp_path)).table("place_features").folders()
-    files = Path(folder).glob("market=*/part-*")
+    files = (tmp_path / "place_features").rglob("part-*")
     features = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
     assert len(features) == exported.count() == len(query("SELECT id FROM market_places", awkward_dir))
     assert all(list(feature) == ["type", "geometry", "properties"] for feature in features)
@@ -152,19 +204,23 @@ def test_geojson_files_hold_whole_features_and_a_rerun_replaces_them(spark, awkw
 
 def test_one_tile_is_read_without_the_rest(spark, awkward_dir, tmp_path):
     tile = export_map_tiles(spark, awkward_dir, str(tmp_path)).orderBy("feature_count", ascending=False).first()
-    found = read_tile(Outputs(spark, str(tmp_path)).table("place_tiles"), tile.zoom, tile.tile_x, tile.tile_y)
+    export = Export(Outputs(spark, str(tmp_path)), "place_tiles")
+    found = read_tile(export, tile.zoom, tile.tile_x, tile.tile_y)
     ids = [json.loads(row.feature)["properties"]["id"] for row in found.collect()]
     assert (len(ids), min(ids)) == (tile.feature_count, tile.min_id)
-    assert "PartitionFilters: [isnotnull(zoom" in plan_of(found) and f"EqualTo(tile_x,{tile.tile_x})" in plan_of(found)
-
-
-@pytest.mark.parametrize("category", ["all", "Coffee"])
-def test_page_collections_list_the_loaded_places_in_order(spark, data_dir, category):
-    shown = f"list(id ORDER BY id) FILTER (is_loaded AND '{category}' IN ('all', category))"
-    expected = query(f"SELECT market, {shown} FROM markets LEFT JOIN market_places USING (market) GROUP BY 1", data_dir)
-    pages = {row.market: row for row in page_feature_collections(spark, data_dir, category).collect()}
-    assert len(pages) == len(expected)
-    for market, ids in expected:
-        document = json.loads(pages[market].geojson)
-        assert document["type"] == "FeatureCollection" and len(document["features"]) == pages[market].feature_count
-        assert [feature["properties"]["id"] for feature in document["features"]] == (ids or [])
+    assert len({Path(file).parent for file in found.inputFiles()}) == 1
+    assert f"EqualTo(tile_x,{tile.tile_x})" in plan_of(found) and read_tile(export, 11, 700, 1999).isEmpty()
+
+
+def test_page_collections_list_every_place_in_order(spark, data_dir):
+    buttons = "(SELECT category AS button FROM category_groups UNION SELECT 'all')"
+    paged = "(SELECT *, (row_number() OVER (PARTITION BY market ORDER BY id) + 499) // 500 AS page FROM market_places)"
+    filled = f"FROM {paged} JOIN {buttons} ON button IN ('all', category) GROUP BY ALL"
+    expected = {row: [] for row in query(f"SELECT market, button, 1 FROM markets, {buttons}", data_dir)}
+    expected |= {row[:3]: row[3] for row in query(f"SELECT market, button, page, list(id) {filled}", data_dir)}
+    found = page_feature_collections(spark, data_dir).collect()
+    assert sorted(row[:3] for row in found) == sorted(expected)
+    for row in found:
+        document = json.loads(row.geojson)
+        assert document["type"] == "FeatureCollection" and len(document["features"]) == row.feature_count
+        assert [feature["properties"]["id"] for feature in document["features"]] == sorted(expected[row[:3]])

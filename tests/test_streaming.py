@@ -1,15 +1,14 @@
 """Streams give the batch result, however their input is cut into files and wherever they are stopped."""
 
-import os
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
-from hearthmap.sources import schemas
+from hearthmap.sources import tables as table_module
 from hearthmap.sources.tables import Outputs
 from hearthmap.streaming.listings import stream_geocode_listings, stream_listing_prices
 from hearthmap.streaming.monitoring import stream_fetch_health, stream_ingest_runs
@@ -17,11 +16,11 @@ from hearthmap.streaming.places import stream_cluster_cells, stream_ingest_place
 from hearthmap.streaming.runner import Pace
 from hearthmap.streaming.videos import stream_video_library
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_spec, assert_same_rows, at, write_inputs
+from tests.support import Landing, assert_matches_spec, assert_same_rows, at, rows_scanned
 
 # Each job with the tables that it streams and the number of writes that a batch makes.
 STREAMS = {
-    stream_ingest_places: (["business_pages"], 3),
+    stream_ingest_places: (["business_pages"], 4),
     stream_fetch_health: (["business_pages"], 1),
     stream_ingest_runs: (["business_pages"], 2),
     stream_listing_prices: (["listing_feed"], 2),
@@ -31,27 +30,6 @@ STREAMS = {
 }
 
 
-class Landing:
-    """An input folder in which the streamed tables start out empty and grow file by file."""
-
-    def __init__(self, root: Path, streamed: list[str], **tables: list[dict]):
-        self.folder = write_inputs(root / "in", skip=streamed, **tables)
-        self.output = str(root / "out")
-        self.files = 0
-        for name in streamed:
-            Path(self.folder, f"{name}.parquet").mkdir()
-
-    def land(self, name: str, rows: list[dict]) -> None:
-        self.files += 1
-        hidden = Path(self.folder, f"{name}.parquet", ".landing")
-        pq.write_table(arrow_table(rows, schemas.BY_TABLE[name]), hidden)
-        os.utime(hidden, (self.files, self.files))
-        hidden.rename(hidden.with_name(f"{self.files}.parquet"))
-
-    def run(self, job, spark, **options):
-        return job(spark, self.folder, self.output, Pace(files_per_batch=1), **options)
-
-
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_batches_restarts_and_a_replay_do_not_change_the_result(spark, tmp_path, stop_after, job):
     tables, (streamed, writes) = awkward_tables(seed=1), STREAMS[job]
@@ -94,11 +72,38 @@ def test_a_late_request_joins_two_runs(spark, requests):
     assert_same_rows(requests.run(stream_ingest_runs, spark), expected)
 
 
-def test_health_ignores_very_late_rows_only_when_told_to(spark, requests):
+def test_health_counts_rows_that_are_days_late(spark, requests):
     for rows in ([page(1, 0)], [page(2, 6000)], [page(3, 6001)], [page(4, 1)]):
         requests.land("business_pages", rows)
-    hours = requests.run(stream_fetch_health, spark, max_delay_hours=24).select("hour_start", "requests")
-    assert_same_rows(hours, [(at(), 1), (at(hours=100), 2)])
+    hours = requests.run(stream_fetch_health, spark).select("hour_start", "requests")
+    assert_same_rows(hours, [(at(), 2), (at(hours=100), 2)])
+
+
+@pytest.mark.parametrize(
+    "job", [stream_ingest_places, stream_ingest_runs, stream_listing_prices, stream_geocode_listings]
+)
+def test_a_late_batch_reads_no_more_than_an_early_one(spark, tmp_path, monkeypatch, job):
+    batches, streamed = 10, STREAMS[job][0]
+    zips = [{"zip": str(day), "market": str(day), "mapped": True} for day in range(batches)]
+    landing = Landing(tmp_path, streamed, zip_areas=zips, category_groups=[{"category": "Gym", "aliases": "gyms"}])
+    runs, wait = [], StreamingQuery.awaitTermination
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda stream: runs.append(stream.runId) or wait(stream))
+    monkeypatch.setattr(table_module, "MERGED_AT_ONCE", 4)
+
+    def row(day, number):
+        body = json.dumps({"businesses": [{"name": str(number), "rating": 5}]})
+        home = {"feed_id": number, "received_at": at(days=day), "address": "1 Oak St", "price": 1 + number % 7}
+        return {**page(number, day * 24 * 60, 200, body), **home, "zip": str(day)}
+
+    landing.land(streamed[-1], [])
+    scanned = []
+    for days in (range(2), [2], range(3, batches - 1), [batches - 1]):
+        for day in days:
+            landing.land(streamed[0], [row(day, 100 * day + number) for number in range(100)])
+        result = landing.run(job, spark)
+        scanned.append(rows_scanned(spark, runs[-1]))
+    assert 0 < scanned[3] <= 1.1 * scanned[1]
+    assert_matches_spec(result, job, landing.folder)
 
 
 def test_stream_ingest_sets_bad_rows_aside_once(spark, requests, stop_after):
@@ -112,6 +117,30 @@ def test_stream_ingest_sets_bad_rows_aside_once(spark, requests, stop_after):
     assert_same_rows(outputs.table("nameless_entries").read("request_id bigint, pos int"), [(2, 1)])
 
 
+def test_polling_cluster_cells_notice_a_commit_without_a_landed_file(spark, tmp_path):
+    markets, zips = [{"market": "A", "zoom": 9.0}], [{"zip": "1", "market": "A", "mapped": True}]
+    landing = Landing(tmp_path, ["places"], markets=markets, zip_areas=zips)
+    place = spark.sql("SELECT 1L AS id, '1' AS zip, 5D AS lat, 5D AS lng")
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(stream_cluster_cells, spark, landing.folder, landing.output, Pace(poll_seconds=1))
+        try:
+            wait_until(lambda: any(stream.lastProgress for stream in spark.streams.active))
+            Outputs(spark, landing.folder).table("places").append(place)
+            wait_until(lambda: Outputs(spark, landing.output).table("cluster_cells").exists())
+        finally:
+            for stream in spark.streams.active:
+                wait_until(lambda stream=stream: not stream.status["isTriggerActive"])
+                stream.stop()
+    assert_same_rows(job.result().select("point_count"), [(1,)])
+
+
+def wait_until(condition, seconds=60):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, requests):
     with ThreadPoolExecutor(1) as background:
         job = background.submit(stream_fetch_health, spark, requests.folder, requests.output, Pace(poll_seconds=1))

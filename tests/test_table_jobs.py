@@ -2,16 +2,19 @@
 
 import pytest
 
+from hearthmap.jobs import all_jobs
 from hearthmap.operators.geocoding import GeocodeMissError, geocode_join
 from hearthmap.operators.keys import DuplicateKeyError, insert_ignore_duplicates, require_unique
 from hearthmap.operators.places import PLACE_KEY
 from hearthmap.plans.directory.ingest import ingest_places_from_catalog, ingest_places_from_pages, upsert_place_ratings
+from hearthmap.plans.listings.geocodes import locate_stored_listings
 from hearthmap.plans.listings.refresh import merge_listing_feed, purge_unmapped_listings, refresh_listings
 from hearthmap.plans.places.duplicates import repair_duplicate_places, unique_key_violations
 from hearthmap.plans.places.migration import migrate_and_populate, migrate_places
 from hearthmap.sources import schemas
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.tables import Outputs
+from hearthmap.specs import spec_sql
 from tests.awkward import awkward_tables
 from tests.support import Stop, assert_matches_spec, assert_same_rows, at, frame, query, rows_of, write_inputs
 
@@ -49,8 +52,63 @@ def test_ingest_quarantines_failed_pages_and_can_infer_chains(spark, awkward_dir
     failed = f"SELECT DISTINCT request_id, true {pages} WHERE NOT ok"
     quarantine = stored(spark, tmp_path, "failed_ingest_pages", "request_id bigint, reason string")
     assert_same_rows(quarantine.selectExpr("request_id", "reason IS NOT NULL"), query(failed, awkward_dir))
-    added = stored(spark, tmp_path, "places", "name string, chain string, request_id bigint").dropna()
-    assert ("Velvo Deli", "Elvo") in rows_of(added.drop("request_id"))
+    added = stored(spark, tmp_path, "places").join(Inputs(spark, awkward_dir)["places"], "id", "left_anti")
+    assert ("Velvo Deli", "Elvo") in rows_of(added.select("name", "chain"))
+
+
+DUPLICATED = "FROM places WHERE name || zip || category IS NOT NULL"
+SIDE_TABLES = {
+    "failed_business_pages": (
+        "flatten_business_pages",
+        "request_id, reason",
+        "SELECT request_id, CASE WHEN status IS NULL THEN 'no_answer' WHEN status BETWEEN 200 AND 299 "
+        "THEN 'unreadable_body' ELSE 'http_error' END FROM directory_pages WHERE NOT ok",
+    ),
+    "business_replies": (
+        "answer_business_requests",
+        "request_id, explode(businesses.name)",
+        "SELECT request_id, h.name FROM directory_hits h JOIN directory_requests USING (request_id) "
+        "WHERE mode = 'lookup' OR mode = 'area' AND h.rating >= rating_min",
+    ),
+    "rejected_feed_rows": (
+        "merge_listing_feed",
+        "feed_id, reason",
+        "SELECT DISTINCT feed_id, CASE WHEN zip IS NULL THEN 'no_zip' WHEN coalesce(address_key, '') = '' THEN "
+        "'no_address' WHEN coalesce(price, 0) <= 0 THEN 'no_price' END AS why FROM keyed_feed WHERE why IS NOT NULL",
+    ),
+    "removed_places": (
+        "migrate_and_populate",
+        "id, kept_id",
+        f"SELECT id, min(id) OVER (PARTITION BY name, zip, category) AS kept {DUPLICATED} QUALIFY id > kept",
+    ),
+    "key_violations": (
+        "migrate_places",
+        "name, zip, category, row_count",
+        f"SELECT name, zip, category, count(*) {DUPLICATED} GROUP BY ALL HAVING count(*) > 1",
+    ),
+    "unlocated_listings": (
+        "locate_stored_listings",
+        "listing_id, outcome",
+        f"SELECT listing_id, outcome FROM ({spec_sql(locate_stored_listings)}) "
+        "WHERE outcome NOT IN ('kept', 'geocoded')",
+    ),
+}
+
+
+@pytest.mark.parametrize("table", SIDE_TABLES)
+def test_side_tables_hold_what_was_set_aside(spark, awkward_dir, tmp_path, table):
+    job, columns, statement = SIDE_TABLES[table]
+    all_jobs()[job](spark, awkward_dir, str(tmp_path))
+    expected = query(statement, awkward_dir)
+    assert expected
+    assert_same_rows(Outputs(spark, str(tmp_path)).table(table).read().selectExpr(*columns.split(",")), expected)
+
+
+def test_stored_sketches_merge_to_the_number_of_businesses_seen(spark, awkward_dir, tmp_path):
+    all_jobs()["approx_businesses_seen"](spark, awkward_dir, str(tmp_path))
+    sketches = stored(spark, tmp_path, "weekly_business_sketches", "sketch binary")
+    exact = "SELECT count(DISTINCT url) FROM directory_hits JOIN zip_areas USING (zip) WHERE url <> ''"
+    assert_same_rows(sketches.selectExpr("hll_sketch_estimate(hll_union_agg(sketch))"), query(exact, awkward_dir))
 
 
 @pytest.mark.parametrize(
@@ -91,8 +149,8 @@ def test_migration_adds_only_missing_columns(spark, tmp_path):
 
 
 def test_a_run_that_is_stopped_after_every_write_ends_with_the_same_table(spark, awkward_dir, tmp_path, stop_after):
-    for _ in range(3):
-        with stop_after(writes=1), pytest.raises(Stop):
+    for writes in (1, 1, 1, 2):
+        with stop_after(writes), pytest.raises(Stop):
             migrate_and_populate(spark, awkward_dir, str(tmp_path))
         assert stored(spark, tmp_path, "places").isEmpty()
     assert_matches_spec(migrate_and_populate(spark, awkward_dir, str(tmp_path)), migrate_and_populate, awkward_dir)
