@@ -37,7 +37,7 @@ FURNITURE_NAMES = frozenset(
     "popup promo related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe "
     "tags toolbar topbar widget".split()
 )
-ARTICLE_NAMES = frozenset("article entry main post story".split())
+ARTICLE_NAMES = frozenset("article content entry main post story".split())
 # A class with one of these describes a layout or a topic instead, as "has-sidebar" and "tag-social" do.
 QUALIFIERS = frozenset("category has layout no tag with without".split())
 
@@ -50,6 +50,7 @@ class Context(NamedTuple):
     """What the open elements say about the text in them. ``article`` and ``form`` number those elements, from 1."""
 
     block_tag: str = ""
+    block_depth: int = 0
     article: int = 0
     form: int = 0
     marked_depth: int = 0
@@ -147,6 +148,7 @@ class _BlockReader(HTMLParser):
         hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or "") is not None
         return Context(
             block_tag=tag if tag in BLOCKS else outer.block_tag,
+            block_depth=len(self.open) if tag in BLOCKS else outer.block_depth,
             article=outer.article or self.elements * (tag == "article"),
             form=self.elements if tag == "form" else outer.form,
             marked_depth=len(self.open) if marks_article else outer.marked_depth,

@@ -26,6 +26,13 @@ GOOD, NEAR_GOOD, SHORT, BAD = "good", "near good", "short", "bad"
 # Scripts that are written without spaces, and so show no stop words: Thai, kana and Han.
 UNSPACED = re.compile(r"[฀-๿぀-ヿ一-鿿]")
 
+# Headings under which a page goes on with something other than its article.
+APPENDIX = re.compile(
+    r"(\d+ |readers?'? )?(comments?|kommentare?|commentaires?|comentarios?|replies|leave a (comment|reply)"
+    r"|related (articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -62,13 +69,15 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     frames = {0} | {block.context.form for block in blocks if block.context.block_tag == "h1"}
     frames |= {block.context.form for block in blocks if block.context.article > block.context.form}
     verdicts = [judge_alone(block, rules) if block.context.form in frames else BAD for block in blocks]
+    for number in _appendices(blocks):
+        verdicts[number] = BAD
     inside = _article_extent(blocks, verdicts)
     verdicts = [verdict if number in inside else BAD for number, verdict in enumerate(verdicts)]
     return "\n".join(block.text for block in _settle_by_neighbors(blocks, _with_seed(blocks, verdicts)))
 
 
 def judge_alone(block: Block, rules: BlockRules) -> str:
-    """The first pass. A paragraph or a part of a marked article that lacks stop words is left undecided."""
+    """The first pass. A lack of stop words rejects only long blocks outside paragraphs and marked articles."""
     text, link_share, _, context = block
     heading, paragraph = context.block_tag in HEADINGS, context.block_tag in PARAGRAPHS
     if context.furniture or (context.article_header and not heading):
@@ -87,7 +96,18 @@ def judge_alone(block: Block, rules: BlockRules) -> str:
         return GOOD if len(text) >= rules.long_length else NEAR_GOOD
     if stop_share >= rules.low_stop_share:
         return NEAR_GOOD
-    return SHORT if paragraph or context.marked_depth else BAD
+    return SHORT if paragraph or context.marked_depth or len(text) < rules.long_length else BAD
+
+
+def _appendices(blocks: list[Block]) -> Iterator[int]:
+    """The blocks from a heading such as "Comments" to the end of the element that it heads."""
+    depth = math.inf
+    for number, block in enumerate(blocks):
+        if block.shared_depth < depth:
+            is_appendix = block.context.block_tag in HEADINGS - {"h1"} and APPENDIX.fullmatch(block.text)
+            depth = block.context.block_depth - 1 if is_appendix else math.inf
+        if depth < math.inf:
+            yield number
 
 
 def _article_extent(blocks: list[Block], verdicts: list[str]) -> set[int]:

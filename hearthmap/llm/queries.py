@@ -30,9 +30,9 @@ SCHEMAS = {
 MIXING_TEMPERATURE = 2.0
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables."""
-    return scan_table(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    return scan_table(spark, f"{folder}/{name}.parquet", SCHEMAS[name])
 
 
 def mixed_documents(spark: SparkSession, data_dir: str, temperature: float = MIXING_TEMPERATURE) -> DataFrame:
@@ -109,10 +109,8 @@ def duplicate_groups(spark: SparkSession, data_dir: str, percent: int = 85) -> D
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(percent))
 
 
-def _held_out_scores(
-    spark: SparkSession, data_dir: str, fit: Callable, held_out: Column, threshold: float
-) -> DataFrame:
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+def _held_out_scores(spark: SparkSession, folder: str, fit: Callable, held_out: Column, threshold: float) -> DataFrame:
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = fit(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return model.score(docs).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", predicted)

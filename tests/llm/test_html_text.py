@@ -28,6 +28,7 @@ LAYOUTS = {
     "teasers": "<article><h2>Teaser</h2>{other}</article><article>{story}</article>",
     "unmarked": "<div>{other}</div><div>{links}</div><div><div>{story}</div><div><h3>Readers</h3>{other}</div></div>"
     "<div>{legal}</div>",
+    "comments": "<div id=content>{story}<h3><b>3 Comments</b></h3>{other}<div>{other}{other}</div></div>",
     "table": "<table><tr><td>{links}<td>{story}<td>Buy now<tr><td>{legal}</table>",
     "flat": "<div>Welcome</div>{links}{story}{links}<div>Contact us</div><p>{legal}</p>",
     "in a form": "<form><div>{links}</div><div>{story}</div><div>{legal}</div></form>",

@@ -9,7 +9,6 @@ from itertools import accumulate
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hearthmap.llm import queries
