@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmap.llm.fingerprints import with_fingerprint
 from hearthmap.llm.html_text import extract_main_text
 from hearthmap.llm.mixing import mix_sources, temperature_weights
 from hearthmap.llm.near_duplicates import Similarity, near_duplicate_groups
@@ -98,6 +99,11 @@ def secret_findings(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, by which it can be recognized later even after an edit."""
+    return with_fingerprint(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's rule statistics and anomaly score, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

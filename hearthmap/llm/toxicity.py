@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.llm.arrays import arrow_bytes, arrow_lists, bounds_of, distinct, hash_spans, index_in, owners, sums, utf8
@@ -39,6 +39,8 @@ MAX_TERMS = 8192
 
 # The penalty on a weight's square, in units of one document's loss. It grows with the term's share of harmless uses.
 SHRINKAGE = 0.01
+
+# The same for the weight of the length, which begins to count at about this many characters.
 LENGTH_SHRINKAGE = 10.0
 USUAL_LENGTH = 1000
 
@@ -101,9 +103,8 @@ def fit_toxicity_model(
         rows = rows.drop("text").toArrow().sort_by("draw")
         pairs = counterfactuals(sample, identity_terms)
         pairs = pairs.select(*(per_text(known, "array<int>", side).alias(side) for side in ("sentence", "swapped")))
-        changes = pairs.groupBy(
-            F.array_except("sentence", "swapped").alias("lost"), F.array_except("swapped", "sentence").alias("gained")
-        )
+        sides = {"lost": _surplus("sentence", "swapped"), "gained": _surplus("swapped", "sentence")}
+        changes = pairs.withColumns(sides).groupBy(*sides)
         changes = changes.count().withColumn("draw", F.xxhash64("lost", F.size("lost"), "gained"))
         changes = changes.toArrow().sort_by("draw")
 
@@ -164,6 +165,15 @@ class _TermLists:
         return np.bincount(self.numbers, np.repeat(per_list, np.diff(self.bounds)), self.term_count)
 
 
+def _surplus(ours: str, theirs: str) -> Column:
+    """The uses of terms in one sorted list that the other does not match."""
+
+    def uses(terms: str) -> str:
+        return f"transform({terms}, (term, place) -> struct(term, place - array_position({terms}, term) AS use))"
+
+    return F.expr(f"array_except({uses(ours)}, {uses(theirs)}).term")
+
+
 def _excess_length(lengths: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.log1p(lengths.to_numpy() / USUAL_LENGTH)
 

@@ -20,7 +20,7 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-# Neutral English names of groups of people. Those in one row can stand in for each other in a sentence.
+# Neutral names of groups of people in those languages. Those in one row can stand in for each other.
 IDENTITY_TERMS = (
     ("atheist", "buddhist", "catholic", "christian", "hindu", "jewish", "muslim", "protestant", "sikh"),
     ("atheists", "buddhists", "catholics", "christians", "hindus", "jews", "muslims", "protestants", "sikhs"),
@@ -32,4 +32,7 @@ IDENTITY_TERMS = (
     ("boys", "girls", "men", "women"),
     ("female", "male"),
     ("autistic", "blind", "deaf", "disabled", "elderly", "young"),
+    ("ausländer", "christen", "frauen", "juden", "lesben", "männer", "muslime", "schwule"),
+    ("chrétiens", "femmes", "hommes", "homosexuels", "immigrés", "juifs", "musulmans"),
+    ("cristianos", "hombres", "homosexuales", "inmigrantes", "judíos", "mujeres", "musulmanes"),
 )

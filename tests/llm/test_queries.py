@@ -3,6 +3,7 @@
 import hashlib
 import html
 import re
+import runpy
 import zlib
 from itertools import accumulate
 
@@ -124,3 +125,9 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample, name, stage)
     result = stage(spark, docs, sample)
     assert result.collect() and (name == "packing" or result.dtypes == docs.dtypes[:5])
     assert not stage(spark, docs.limit(0), sample).collect()
+
+
+def test_a_job_runs_from_the_command_line(spark, sample, texts, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["llm", "document_fingerprints", sample, "--save", f"{tmp_path}/out"])
+    runpy.run_module("hearthmap.llm", run_name="__main__")
+    assert spark.read.parquet(f"{tmp_path}/out").select("fingerprint").distinct().count() == len(set(texts.values()))
