@@ -10,7 +10,7 @@ nothing is shuffled and an order given to the corpus survives from pool to pool.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.llm.arrays import arrow_bytes, bounds_of, owners, text_chunks
-from hearthmap.llm.tokenizer import BATCH_BYTES, Encoder, read_tokenizer
+from hearthmap.llm.tokenizer import BATCH_BYTES, Encoder, shared_encoder
 
 PIECES = (
     "doc_id bigint, doc_row bigint, doc_tokens bigint, start bigint, length bigint, sequence_id bigint, "
@@ -74,7 +74,7 @@ def pack_documents(
     """
     if not windows or min(windows) < 1 or workers < 1:
         raise ValueError("windows and workers must be positive")
-    pack = partial(_pack_task, read_tokenizer(tokenizer_path), end_id, sorted(set(windows)), workers)
+    pack = partial(_pack_task, shared_encoder(docs.sparkSession, end_id, tokenizer_path), sorted(set(windows)), workers)
     return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").mapInArrow(pack, PIECES)
 
 
@@ -129,15 +129,13 @@ def balance_steps(sequences: list[Packed], worker_tokens: int, workers: int) ->
 
 
 def _pack_task(
-    definition: str, end_id: int, windows: list[int], workers: int, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], Encoder], windows: list[int], workers: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     first_row = first_sequence = first_step = TaskContext.get().partitionId() << SERIAL_BITS
     for batch in batches:
-        encoder = encoder or Encoder(definition, end_id)
         doc_ids = batch["doc_id"]
         for texts in text_chunks(batch["text"], BATCH_BYTES):
-            ids, doc_bounds = encoder.encode(texts)
+            ids, doc_bounds = encoder().encode(texts)
             doc_tokens = np.diff(doc_bounds)
             placed = balance_steps(pack_pool(doc_tokens.tolist(), windows), windows[-1], workers)
             sequences, steps, seats = zip(*placed, strict=True)

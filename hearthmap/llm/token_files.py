@@ -14,7 +14,7 @@ that Spark accepts are listed, so a lost executor or a stopped job cannot spoil
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthmap.llm.arrays import arrow_bytes, slices, text_chunks
-from hearthmap.llm.tokenizer import BATCH_BYTES, Encoder, read_tokenizer
+from hearthmap.llm.tokenizer import BATCH_BYTES, Encoder, shared_encoder
 from hearthmap.operators.joins import across_cores
 from hearthmap.scratch import hadoop_path
 
@@ -71,7 +71,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_path:
         raise FileExistsError(f"{folder} already holds token files")
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     order = "doc_id", F.xxhash64("text")
-    write = partial(_write_shard, _uri(spark, folder), read_tokenizer(tokenizer_path), end_id)
+    write = partial(_write_shard, _uri(spark, folder), shared_encoder(spark, end_id, tokenizer_path))
     shards = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, SHARDS)
     # This window sees one row per task.
     base = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
@@ -90,12 +90,12 @@ def _uri(spark: SparkSession, folder: str) -> str:
 
 
 def _write_shard(
-    folder: str, definition: str, end_id: int, batches: Iterator[pa.RecordBatch]
+    folder: str, get_encoder: Callable[[], Encoder], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     first_batch = next(batches, None)
     if first_batch is None:
         return
-    encoder = Encoder(definition, end_id)
+    encoder = get_encoder()
     shard = TaskContext.get().partitionId()
     name = f"{shard:07d}-{uuid.uuid4().hex[:12]}"
     files, root = fs.FileSystem.from_uri(folder)

@@ -1,39 +1,45 @@
 """Token ids of whole texts, by a vocabulary file of the ``tokenizers`` library.
 
 A byte-level tokenizer never merges across the end of a word, and most words of a corpus are
-repeats. So texts are cut at word ends, and the library is asked only about words that the task has
+repeats. So texts are cut at word ends, and the library is asked only about words that the worker has
 not met yet. The ids are those of encoding each text in one go, at a fraction of the cost.
 """
 
 from __future__ import annotations
 
+import codecs
 import os
 import string
-from itertools import chain
+from collections.abc import Callable
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from hearthmap.llm.arrays import arrow_bytes, bounds_of, byte_table, flags, ranges, slices, text_chunks, utf8
+from hearthmap.llm.arrays import arrow_bytes, bounds_of, byte_table, flags, ranges, slices, sums, text_chunks, utf8
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# How much text to hand to ``Encoder.encode`` at a time, and how many words an encoder remembers.
+# How much text to hand to ``Encoder.encode`` at a time, and how many bytes of words an encoder remembers.
 BATCH_BYTES = 2**23
-REMEMBERED_WORDS = 2**20
+REMEMBERED_BYTES = 2**24
 
 # The library is given short strings and little at a time, because it needs many times their size in memory.
-STRING_BYTES = 2**10
+STRING_BYTES = 2**9
 CALL_BYTES = 2**16
 
 ALPHANUMERIC = byte_table((string.ascii_letters + string.digits).encode())
 VISIBLE = byte_table(bytes(range(0x21, 0x7F)))
+SPACE, LINE_FEED = byte_table(b" "), byte_table(b"\n")
 # The first bytes of U+00C0 to U+07FF, a range without white space.
 TWO_BYTE_LEAD = byte_table(bytes(range(0xC3, 0xE0)))
-SPACES, STOPS = " \n", ",."
+
+# Words of Latin or Cyrillic letters, which the tokenizer's splitting rule is known to leave whole.
+PLAIN_WORD = r"^ ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}\x{400}-\x{481}]+$"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -41,8 +47,20 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
 
 
+def shared_encoder(spark: SparkSession, end_id: int, path: str | None = None) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder, which keeps the words that earlier tasks have met."""
+    shared = spark.sparkContext.broadcast({"definition": read_tokenizer(path)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
+        return shared.value["encoder"]
+
+    return encoder
+
+
 class Encoder:
-    """Encodes texts without adding special tokens, and closes each with ``end_id``. One serves a whole task."""
+    """Encodes texts without adding special tokens, and closes each with ``end_id``."""
 
     def __init__(self, definition: str, end_id: int):
         # A task has one core.
@@ -50,12 +68,13 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.unsplit = Tokenizer(self.tokenizer.model)
         vocabulary = self.tokenizer.get_vocab()
         self.end_id = end_id
         self.id_type = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 2**16 else "<u4")
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.by_words = _keeps_words_apart(self.tokenizer, vocabulary)
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = byte_table(string.punctuation.encode().translate(None, special.encode()))
         self.words = pa.array([], pa.binary())
         self.word_ids = np.zeros(0, self.id_type)
         self.word_bounds = np.zeros(1, np.int64)
@@ -65,80 +84,92 @@ class Encoder:
         ids, bounds = self._encode_by_words(texts) if self.by_words else self._encode_each(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: pa.Array, tokenizer: Tokenizer | None = None) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [np.zeros(0, self.id_type)], []
-        for chunk in text_chunks(texts.cast(pa.string()), CALL_BYTES):
-            lists = [found.ids for found in self.tokenizer.encode_batch_fast(chunk.tolist(), add_special_tokens=False)]
+        for chunk in text_chunks(texts, CALL_BYTES):
+            encodings = (tokenizer or self.tokenizer).encode_batch_fast(chunk.tolist(), add_special_tokens=False)
+            lists = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(lists), self.id_type))
             counts += map(len, lists)
         return np.concatenate(ids), bounds_of(np.array(counts, np.int64))
 
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words that need no splitting go straight to the model, many to a string, parted by zero bytes."""
+        data, bounds = utf8(pc.binary_join_element_wise(words, "", "\0"))
+        spelled, _ = codecs.charmap_decode(data, "strict", _byte_spellings())
+        strings = pa.array([spelled[bounds[first] : bounds[end]] for first, end in slices(bounds, STRING_BYTES)], "str")
+        ids, _ = self._encode_each(strings, self.unsplit)
+        is_end = ids == self.unsplit.token_to_id(_byte_spellings()[0])
+        return ids[~is_end], np.append(0, np.flatnonzero(is_end) - np.arange(len(words)))
+
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.words) > REMEMBERED_WORDS:
-            self._forget_after(REMEMBERED_WORDS // 2)
-        words, text_bounds = zip(*map(_cut_into_words, text_chunks(texts)), strict=True)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self.words, *words]))
-        _, *chunks, _ = np.split(numbered.indices.to_numpy(), np.cumsum([len(self.words), *map(len, words)]))
-        self._learn(numbered.dictionary[len(self.words) :])
+        words, text_bounds = zip(*(_cut_into_words(chunk, self.marks) for chunk in text_chunks(texts)), strict=True)
+        found = pc.dictionary_encode(pa.concat_arrays(words))
+        numbers = self._numbers(found.dictionary)
+        starts, counts = self.word_bounds[numbers], self.word_bounds[numbers + 1] - self.word_bounds[numbers]
         ids, totals = [], []
-        for numbers, bounds in zip(chunks, text_bounds, strict=True):
-            starts = self.word_bounds[numbers]
-            counts = self.word_bounds[numbers + 1] - starts
-            ids.append(self.word_ids[ranges(starts, counts)])
-            totals.append(np.diff(bounds_of(counts)[bounds]))
+        chunks = np.split(found.indices.to_numpy(), np.cumsum(list(map(len, words)))[:-1])
+        for chunk, bounds in zip(chunks, text_bounds, strict=True):
+            lengths = counts[chunk]
+            ids.append(self.word_ids[ranges(starts[chunk], lengths)])
+            totals.append(sums(lengths, bounds))
         return np.concatenate(ids), bounds_of(np.concatenate(totals))
 
-    def _learn(self, words: pa.Array) -> None:
-        """Encode new words. Those that can follow each other are strung together and told apart by their sizes."""
-        strung = pc.match_substring_regex(words.cast(pa.string()), r"^ [!-~À-\x{7FF}]+$").to_numpy(False)
-        data, byte_bounds = utf8(words.filter(strung))
-        string_bounds = byte_bounds[[0, *(end for _, end in slices(byte_bounds, STRING_BYTES))]]
-        strung_ids, _ = self._encode_each(arrow_bytes(np.frombuffer(data, np.uint8), string_bounds))
-        other_ids, other_bounds = self._encode_each(words.filter(~strung))
-
-        counts = np.zeros(len(words), np.int64)
-        counts[strung] = np.diff(np.searchsorted(bounds_of(self.token_bytes[strung_ids]), byte_bounds))
-        counts[~strung] = np.diff(other_bounds)
-        ids = np.zeros(counts.sum(), self.id_type)
-        ids[np.repeat(strung, counts)] = strung_ids
-        ids[np.repeat(~strung, counts)] = other_ids
-        self.words = pa.concat_arrays([self.words, words])
-        self.word_bounds = np.concatenate([self.word_bounds, len(self.word_ids) + np.cumsum(counts)])
-        self.word_ids = np.concatenate([self.word_ids, ids])
-
-    def _forget_after(self, count: int) -> None:
-        """Keep the words that were met first, among which are the frequent ones."""
-        self.words = self.words[:count]
-        self.word_bounds = self.word_bounds[: count + 1]
-        self.word_ids = self.word_ids[: self.word_bounds[-1]]
-
-
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before a space or line feed that follows no white space, and before a word's comma or full stop."""
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among the remembered ones, to which new ones are added."""
+        if self.words.nbytes > REMEMBERED_BYTES:
+            # The words that were met first include the frequent ones.
+            self.words = self.words[: 2 * len(self.words) // 3]
+            self.word_bounds = self.word_bounds[: len(self.words) + 1]
+            self.word_ids = self.word_ids[: self.word_bounds[-1]]
+        asked = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        numbers = np.full(len(words), -1)
+        numbers[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = np.flatnonzero(numbers < 0)
+        is_plain = pc.match_substring_regex(words.take(new).cast("str"), PLAIN_WORD).to_numpy(False)
+        for places, encode in ((new[is_plain], self._encode_plain), (new[~is_plain], self._encode_each)):
+            ids, bounds = encode(words.take(places).cast("str"))
+            numbers[places] = len(self.words) + np.arange(len(places))
+            self.words = pa.concat_arrays([self.words, words.take(places)])
+            self.word_bounds = np.concatenate([self.word_bounds, len(self.word_ids) + bounds[1:]])
+            self.word_ids = np.concatenate([self.word_ids, ids])
+        return numbers
+
+
+def _cut_into_words(texts: pa.Array, marks: bytes) -> tuple[pa.Array, np.ndarray]:
+    """Cut where white space begins, after a line feed that stands alone, and before the ``marks`` that end a word."""
     data, bounds = utf8(texts)
-    after_visible = flags(b"\0" + data, VISIBLE) | flags(b"\0\0" + data, TWO_BYTE_LEAD)[:-1]
-    cut = after_visible & flags(data + b"\0", byte_table(SPACES.encode()))
-    cut |= flags(b"\0" + data, ALPHANUMERIC) & flags(data + b"\0", byte_table(STOPS.encode()))
+    padded = b"\0\0" + data + b"\0"
+    visible, lead, line_feed = (flags(padded, table) for table in (VISIBLE, TWO_BYTE_LEAD, LINE_FEED))
+    cut = (visible[1:-1] | lead[:-2]) & (flags(padded, SPACE) | line_feed)[2:]
+    cut[1:] |= cut[:-1] & line_feed[2:-1] & (visible | lead)[3:]
+    cut |= flags(padded, ALPHANUMERIC)[1:-1] & flags(padded, marks)[2:]
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
     return arrow_bytes(np.frombuffer(data, np.uint8), cuts), np.searchsorted(cuts, bounds)
 
 
+def _byte_spellings() -> str:
+    """The character for each byte in a byte-level vocabulary: itself if it is visible, else the next from U+0100."""
+    spare = count(256)
+    return "".join(chr(value if chr(value).isprintable() and value != 32 else next(spare)) for value in range(256))
+
+
 def _keeps_words_apart(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
-    """Whether the tokenizer is plain byte-level BPE, whose tokens never reach across a cut."""
-    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    """Whether the tokenizer is plain byte-level BPE, whose tokens reach across neither a cut nor a zero byte."""
+    splitter, model, spellings = tokenizer.pre_tokenizer, tokenizer.model, _byte_spellings()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and vocabulary.keys() >= set(splitter.alphabet())
+        and vocabulary.keys() >= set(spellings)
+        and "".join(vocabulary).count(spellings[0]) == 1
         and isinstance(model, models.BPE)
-        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix or model.ignore_merges)
         and all(
-            token.content.isascii()
-            and set(token.content).isdisjoint(SPACES + STOPS)
-            and not (token.lstrip or token.rstrip or token.single_word)
+            set(token.content).isdisjoint(" \n")
+            and not (token.content.isalpha() or token.lstrip or token.rstrip or token.single_word)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )

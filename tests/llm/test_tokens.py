@@ -24,7 +24,7 @@ def encoded(encoder, texts):
 
 
 def test_encoding_by_words_equals_encoding_whole_texts(monkeypatch):
-    monkeypatch.setattr(tokenizer, "REMEMBERED_WORDS", 4000)
+    monkeypatch.setattr(tokenizer, "REMEMBERED_BYTES", 50_000)
     draw, encoder = random.Random(0), Encoder(read_tokenizer(), 7)
     assert encoder.by_words
     scrambled = (["".join(draw.choices(FRAGMENTS, k=draw.randrange(14))) for _ in range(4000)] for _ in range(5))
