@@ -116,19 +116,20 @@ class Table:
     def compact(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Merge the latest appended folders, so that their number grows only with the logarithm of the appends.
 
-        Merged folders that this very object wrote are removed one merge later, when readers are done with them.
+        Merged folders that this very object wrote are removed at its next merge, when readers are done with them.
         """
-        while True:
-            kept, latest = self._state["folders"][:-MERGED_AT_ONCE], self._state["folders"][-MERGED_AT_ONCE:]
-            if [part.get("tier") for part in latest] != [self.note("tier")] * MERGED_AT_ONCE:
-                return
+        merged_now = set()
+        while [part.get("tier") for part in self._state["folders"]].count(self.note("tier")) >= MERGED_AT_ONCE:
+            parts, tier = self._state["folders"], self.note("tier")
+            kept = [part for part in parts if part.get("tier") != tier]
+            merged = self.folders()[len(kept) :]
+            self._commit(arrange(self._scan(None, merged)), kept, None, {**parts[-1], "tier": tier + 1})
+            merged_now.update(merged)
+        if merged_now:
             for folder in self._merged & self._written:
                 file_system, path = hadoop_path(self.spark, folder)
                 file_system.delete(path, True)
-            self._written -= self._merged
-            merged = self.folders()[len(kept) :]
-            self._commit(arrange(self._scan(None, merged)), kept, None, {**latest[-1], "tier": self.note("tier") + 1})
-            self._merged = set(merged)
+            self._written, self._merged = self._written - self._merged, merged_now
 
     def _commit(
         self,
