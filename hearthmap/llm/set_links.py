@@ -19,8 +19,8 @@ from hearthmap.scratch import materialize
 
 PARITY_WORDS = 8
 
-# The sets that hold one element are searched in slices of about this many, each by a task of its own.
-SLICE_SETS = 64
+# The sets that hold one element are searched in slices of about this many, which spreads them over tasks.
+SLICE_SETS = 1024
 
 
 def parities(elements: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -49,13 +49,15 @@ def links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> D
     so the sets of a large group never meet each other.
     """
     entries = _prefix_entries(lookup(sets, measured(members), "node"), percent)
-    per_group = entries.groupBy("element", "group").count()
+    per_group = entries.groupBy("element", "group").agg(F.count("*").alias("count"), F.min("size").alias("size"))
     contested = per_group.groupBy("element").agg(
         F.max(F.struct("count", "group"))["group"].alias("major"),
         F.ceil(F.sum("count") / SLICE_SETS).alias("slices"),
         F.count("*").alias("groups"),
+        F.min("size").alias("smallest"),
     )
     entries = lookup(entries, contested.where("groups > 1"), "element")
+    entries = entries.where(_is_enough(F.col("room").cast("bigint"), F.expr("size + smallest"), percent))
     entries = lookup(entries, sets.select("node", "parity"), "node")
     entry = "struct(node, group, size, room, parity)"
     entries = materialize(entries.selectExpr("element", "slices", "group = major AS major", f"{entry} AS entry"))
