@@ -119,8 +119,9 @@ def record_unseen(versions: DataFrame, ledger: Table, rules: Sequence[Rule] = DE
     if due.isEmpty():
         return ledger.read(LEDGER).limit(0)
 
-    unseen = lookup(blobs, measured(due.select("blob_id"), BLOB_ID_BYTES), "blob_id", "left_semi")
-    unseen = unseen.dropDuplicates(["blob_id"]).join(due, "blob_id")
+    if ledger.exists():
+        blobs = lookup(blobs, measured(due.select("blob_id"), BLOB_ID_BYTES), "blob_id", "left_semi")
+    unseen = blobs.dropDuplicates(["blob_id"]).join(due, "blob_id")
     matches = F.flatten(F.array_compact(F.array(*map(_matches, rules))))
     scanned = materialize(unseen.select("blob_id", "rule_versions", matches.alias("matches")))
     return ledger.append(scanned.drop("matches").join(_positions(scanned), "blob_id", "left"))
