@@ -60,7 +60,7 @@ DEFAULT_RULES = (
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
     Rule("url_password", r"://[^\s:/@]{1,128}+:[^\s/@]{3,256}+@"),
     Rule("bearer", r"Bearer [A-Za-z0-9._~+/-]{24,}=*"),
-    Rule("prefixed_token", r"[gxs](?:(?<=g)h[pousr]_\w{36,}|(?<=x)ox[abprs]-[\w-]{20,}|(?<=s)k_live_\w{24,})"),
+    Rule("prefixed_token", r"gh[pousr]_\w{36,}|xox[abprs]-[\w-]{20,}|sk_live_\w{24,}"),
 )
 
 
@@ -69,7 +69,7 @@ def scan_secrets(versions: DataFrame, ledger: Table, rules: Sequence[Rule] = DEF
 
     A row is one version of one path; its other columns say which, and pass through unless they have
     one of those two names. A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points
-    from 0, and the same in bytes. Findings are ordered by start, ties by the order of the rules.
+    from 0. Findings are ordered by start, ties by the order of the rules.
 
     A null text is the empty blob, which has no findings, and a very long one is scanned whole. Repeated
     rows are scanned once and each get the findings. An empty table adds nothing and stays empty.
