@@ -12,7 +12,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.functions import once
 from hearthmap.functions.numbers import leading_number
 from hearthmap.functions.text import non_empty
 
@@ -136,30 +135,27 @@ def _parse(pages: DataFrame, entry: str, list_field: str | None = None, *text_fi
         entries = F.transform(entries, read_entry) if read_entry else entries
         return F.struct(entries.alias("entries"), *(body[name].alias(name) for name in text_fields))
 
+    def read(parsed: Column) -> Column:
+        body, second = F.get(parsed["bodies"], 0), F.get(parsed["bodies"], 1)
+        sealed = (second if list_field else F.get(second, 0))["seal"] == seal
+        flawless = parsed["flawed"].isNull() & sealed & body.isNotNull() & F.expr("NOT contains(body, 'bodies')")
+        at_once = answer(body, None if list_field else lambda hit: hit.dropFields("seal"))
+        # Any other page is read again: first for its syntax alone, and then entry by entry.
+        one_value = F.expr(
+            f"startswith(trim(LEADING ' \\t\\r\\n' FROM body), '{opening[0]}') AND "
+            "json_array_length('[' || body || ']') = 1 AND json_array_length('[' || body || ',0]') = 2"
+        )
+        is_valid = one_value & F.from_json(envelope, "unread int, flawed string", STRICT_JSON)["flawed"].isNull()
+        as_texts = F.from_json("body", body_type("string"))
+        one_by_one = answer(as_texts, lambda raw: F.when(raw.startswith("{"), F.from_json(raw, f"struct<{entry}>")))
+        return F.when(flawless, at_once).when(succeeded & is_valid, one_by_one)
+
     succeeded = F.expr("status BETWEEN 200 AND 299")
     whole_type = body_type(f"struct<{entry}>" if list_field else f"struct<{entry}, seal: string>")
     whole = F.from_json(envelope, f"bodies array<{whole_type}>, flawed string", STRICT_JSON)
-    parsed = pages.withColumn("parsed", once(F.when(succeeded, whole)))
-    body, second = F.get("parsed.bodies", 0), F.get("parsed.bodies", 1)
-    sealed = (second if list_field else F.get(second, 0))["seal"] == seal
-    flawless = F.isnull("parsed.flawed") & sealed & body.isNotNull() & ~F.contains("body", F.lit('"bodies"'))
-
-    # Any other page is read again: first for its syntax alone, and then entry by entry.
-    values = F.from_json(envelope, "bodies array<string>, flawed string", STRICT_JSON)
-    is_valid = (
-        F.col("body").rlike(rf"^\s*\{opening[0]}")
-        & values["flawed"].isNull()
-        & F.contains(F.get(values["bodies"], 1), seal)
-        & (F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2)
-        & (F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1)
-    )
-    as_texts = F.from_json("body", body_type("string"))
-    one_by_one = answer(as_texts, lambda raw: F.when(raw.startswith("{"), F.from_json(raw, f"struct<{entry}>")))
-    at_once = answer(body, None if list_field else lambda hit: hit.dropFields("seal"))
-    found = F.when(succeeded, F.when(flawless, at_once).when(is_valid, one_by_one))
     problem = F.when(F.isnull("status"), NO_ANSWER).when(~succeeded, HTTP_ERROR).when(F.isnull("answer"), UNREADABLE)
     return (
-        parsed.withColumn("answer", once(found))
+        pages.withColumn("answer", F.explode(F.transform(F.array(F.when(succeeded, whole)), read)))
         .withColumn("problem", problem)
-        .selectExpr("* EXCEPT (parsed, answer, body)", "answer.*", "if(problem IS NULL, NULL, body) AS body")
+        .selectExpr("* EXCEPT (answer, body)", "answer.*", "if(problem IS NULL, NULL, body) AS body")
     )
