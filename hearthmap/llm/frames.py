@@ -6,21 +6,35 @@ import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.llm.arrays import text_chunks
 from hearthmap.operators.joins import ROW_BYTES, by_size
 from hearthmap.scratch import materialize
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
 
-def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str = "text") -> Column:
+
+def text_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """An Arrow function for columns of texts.
+
+    Unless the session has a limit of its own, this gives it one on the size of Arrow batches. Spark's
+    default suits narrow rows, and with texts every task holds several copies of such a batch.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return F.arrow_udf(function, returns)
+
+
+def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: str = "text") -> Column:
     """A column computed from whole texts. ``function`` gets them in small runs, with nulls made empty."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in text_chunks(texts)])
 
-    return F.arrow_udf(in_chunks, returns)((F.col(text) if isinstance(text, str) else text).cast("string"))
+    return text_udf(in_chunks, returns)(F.col(text).cast("string"))
 
 
 def working_name(purpose: str) -> str:
