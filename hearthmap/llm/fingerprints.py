@@ -16,11 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.llm.arrays import GOLDEN, mix, owners, run_starts, utf8
-from hearthmap.llm.frames import per_text
+from hearthmap.llm.arrays import GOLDEN, mix, owners, run_starts, text_chunks, utf8
+from hearthmap.llm.frames import text_udf, with_fields
 
 SIGNATURES = 128
 
@@ -39,14 +40,24 @@ class Level(NamedTuple):
     bounds: np.ndarray
 
 
-def with_fingerprint(docs: DataFrame, text: str = "text", output: str = "fingerprint") -> DataFrame:
-    """Add the fingerprint of each row's whole text, without a shuffle.
+def with_fingerprint(docs: DataFrame, **further: str) -> DataFrame:
+    """Add the ``fingerprint`` of each row's whole ``text``, without a shuffle.
 
-    Equal texts get equal fingerprints, and a text of any length takes at most 128 signatures. A null
-    or empty text has the root 0 and none. Other columns, null or not, and repeated rows stay as they
-    are; a column named like ``output`` is replaced; an empty table stays empty.
+    ``further`` names more columns to add, each with the column of its texts. Equal texts get equal
+    fingerprints, and a text of any length takes at most 128 signatures. A null or empty text has the root 0
+    and none. Other columns, null or not, and repeated rows stay as they are; columns with the added names
+    are replaced; an empty table stays empty.
     """
-    return docs.withColumn(output, per_text(fingerprints, "string", text))
+    texts = {"fingerprint": "text", **further}
+
+    def of_batch(*columns: pa.Array) -> pa.Array:
+        # Copies within a batch are parsed once.
+        found = pc.dictionary_encode(pa.concat_arrays(columns).fill_null(""))
+        parsed = pa.concat_arrays([fingerprints(chunk) for chunk in text_chunks(found.dictionary)])
+        return pa.StructArray.from_arrays(map(parsed.take, np.split(found.indices.to_numpy(), len(texts))), list(texts))
+
+    udf = text_udf(of_batch, ", ".join(f"{name} string" for name in texts))
+    return with_fields(docs, udf(*(F.col(text).cast("string") for text in texts.values())))
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -56,8 +67,8 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     """
     ours, theirs = (F.array_remove(F.split(F.substring_index(side, ":", -1), "-"), "") for side in (first, second))
     lowest = F.slice(F.sort_array(F.array_union(ours, theirs)), 1, SIGNATURES)
-    shared = F.size(F.array_intersect(lowest, F.array_intersect(ours, theirs)))
-    return F.when(F.size(lowest) == 0, 1.0).otherwise(shared / F.size(lowest))
+    unshared = F.array_size(F.array_except(lowest, F.array_intersect(ours, theirs)))
+    return 1 - unshared / F.greatest(F.size(lowest), F.lit(1))
 
 
 def fingerprints(texts: pa.Array) -> pa.Array:

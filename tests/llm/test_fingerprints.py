@@ -48,9 +48,9 @@ def test_likeness_estimates_the_share_of_common_phrases(spark):
 
     text, other = prose(1000, seed=1), prose(1000, seed=2)
     variants = [text, "Hello. " + text, edited(text, 30, seed=3), text[:2500] + other[:2500], other, None]
-    pairs = frame(spark, "a string, b string", [(None, ""), *((text, variant) for variant in variants)])
-    pairs = with_fingerprint(with_fingerprint(pairs, "a", "a"), "b", "b")
-    empty, *found = (row[0] for row in pairs.select(likeness("a", "b")).collect())
+    pairs = frame(spark, "text string, b string", [(None, ""), *((text, variant) for variant in variants)])
+    pairs = with_fingerprint(pairs, b="b")
+    empty, *found = (row[0] for row in pairs.select(likeness("fingerprint", "b")).collect())
     exact = [len(telling(text) & theirs) / len(telling(text) | theirs) for theirs in map(telling, variants)]
     assert found == pytest.approx(exact, abs=0.1) and found == sorted(found, reverse=True)
     assert empty == found[0] == 1 and found[-1] == 0 and found[-2] < 0.05
