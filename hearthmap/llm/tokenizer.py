@@ -26,7 +26,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How much text to hand to ``Encoder.encode`` at a time, and how many bytes of words an encoder remembers.
 BATCH_BYTES = 2**23
-REMEMBERED_BYTES = 2**24
+REMEMBERED_BYTES = 2**23
 
 # The library is given short strings and little at a time, because it needs many times their size in memory.
 STRING_BYTES = 2**9
