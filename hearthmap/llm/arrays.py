@@ -6,6 +6,7 @@ Lists of varying length are held as one flat array with ``bounds``: list ``i`` i
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -113,6 +114,13 @@ def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         yield texts[first:end].fill_null("")
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of texts without nulls, and their bounds."""
     wide = texts.cast(pa.large_binary())

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmap.llm.arrays import text_chunks
+from hearthmap.llm.arrays import release_memory, text_chunks
 from hearthmap.operators.joins import ROW_BYTES, by_size
 from hearthmap.scratch import materialize
 
@@ -25,7 +25,13 @@ def text_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., C
     settings = SparkSession.active().conf
     if settings.get(BATCH_SETTING, None) is None:
         settings.set(BATCH_SETTING, BATCH_BYTES)
-    return F.arrow_udf(function, returns)
+
+    def frugally(*texts: pa.Array) -> pa.Array:
+        result = function(*texts)
+        release_memory()
+        return result
+
+    return F.arrow_udf(frugally, returns)
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: str = "text") -> Column:

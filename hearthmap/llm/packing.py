@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.llm.arrays import arrow_bytes, bounds_of, owners, text_chunks
+from hearthmap.llm.arrays import arrow_bytes, bounds_of, owners, release_memory, text_chunks
 from hearthmap.llm.tokenizer import BATCH_BYTES, Encoder, shared_encoder
 
 PIECES = (
@@ -162,3 +162,4 @@ def _pack_task(
             first_row += len(texts)
             first_sequence += len(sequences)
             first_step += steps[-1] + 1
+    release_memory()

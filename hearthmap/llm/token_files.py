@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthmap.llm.arrays import arrow_bytes, slices, text_chunks
+from hearthmap.llm.arrays import arrow_bytes, release_memory, slices, text_chunks
 from hearthmap.llm.tokenizer import BATCH_BYTES, Encoder, shared_encoder
 from hearthmap.operators.joins import across_cores
 from hearthmap.scratch import hadoop_path
@@ -116,6 +116,7 @@ def _write_shard(
                 tokens.write(ids)
                 offsets.write((total + bounds[1:]).astype("<u8"))
                 total += len(ids)
+    release_memory()
     summary = {"shard": shard, "name": name, "id_bytes": encoder.id_type.itemsize, "documents": documents}
     yield pa.RecordBatch.from_pylist([{**summary, "tokens": total}])
 
