@@ -78,8 +78,8 @@ def scan_secrets(versions: DataFrame, ledger: Table, rules: Sequence[Rule] = DEF
     finding = F.struct("kind", "start", "end").alias("finding")
     ordered = F.sort_array(F.collect_set(F.struct("start", "rank", finding)))["finding"]
     found = working_name("found")
-    joined = _join_back(versions, _findings(ledger, rules).groupBy("blob_id").agg(ordered.alias(found)))
-    return joined.withColumns({"blob_id": _address(), "findings": F.coalesce(found, F.array())}).drop(found)
+    joined = _join_back(versions, _findings(ledger, rules).groupBy("blob_id").agg(ordered.alias(found)), "blob_id")
+    return joined.withColumn("findings", F.coalesce(found, F.array())).drop(found)
 
 
 def redact_secrets(
@@ -94,8 +94,9 @@ def redact_secrets(
     findings = _findings(ledger, rules).withColumn("reached", F.max("byte_end").over(earlier))
     clean_part = "CASE WHEN reached IS NULL OR reached <= byte_start THEN array(coalesce(reached, 0), byte_start) END"
     parts = F.expr(f"array_append(sort_array(collect_list({clean_part})), array(max(byte_end), {2**31 - 2}))")
-    clean = working_name("clean")
-    joined = _join_back(versions, findings.groupBy("blob_id").agg(parts.cast("array<array<int>>").alias(clean)))
+    clean, address = working_name("clean"), working_name("address")
+    per_blob = findings.groupBy("blob_id").agg(parts.cast("array<array<int>>").alias(clean))
+    joined = _join_back(versions, per_blob, address).drop(address)
 
     def masked(data: Column) -> Column:
         kept = F.transform(clean, lambda part: F.substring(data, part[0] + 1, part[1] - part[0]).cast("string"))
@@ -110,6 +111,7 @@ def record_unseen(versions: DataFrame, ledger: Table, rules: Sequence[Rule] = DE
     """Run each rule on the blobs that it has not seen; commit the outcome at once and return the new ledger rows."""
     if len({rule.kind for rule in rules}) != len(rules) or not rules:
         raise ValueError("expected one or more rules, each of its own kind")
+    ledger.compact()
     current = F.array(*(F.lit(rule.version) for rule in rules))
     blobs = versions.select(F.unhex(_address()).alias("blob_id"), F.coalesce("text", F.lit("")).alias("text"))
     seen = ledger.read(LEDGER).groupBy("blob_id").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
@@ -172,8 +174,12 @@ def _findings(ledger: Table, rules: Sequence[Rule]) -> DataFrame:
     return found.withColumn("kind", F.element_at(F.lit([rule.kind for rule in rules]), F.col("rank")))
 
 
-def _join_back(versions: DataFrame, per_blob: DataFrame) -> DataFrame:
-    """Give every version the list that a table of ``blob_id`` and one list holds for its blob, or null."""
+def _join_back(versions: DataFrame, per_blob: DataFrame, address: str) -> DataFrame:
+    """Give every version its ``address``, and the list that a table of ``blob_id`` and one list holds for it, or null.
+
+    The address is taken before the join, so a text enters a shuffle only if the caller goes on to use it.
+    """
     blob, listed = working_name("blob"), per_blob.columns[1]
     known = measured(per_blob, BLOB_ID_BYTES + FINDING_BYTES * F.size(listed)).toDF(blob, listed)
-    return versions.join(known, F.unhex(_address()).eqNullSafe(F.col(blob)), "left").drop(blob)
+    addressed = versions.withColumn(address, _address())
+    return addressed.join(known, F.unhex(address).eqNullSafe(F.col(blob)), "left").drop(blob)

@@ -6,7 +6,8 @@ import re
 import pytest
 
 from hearthmap.llm.secret_scan import BASE_RULES, Rule, record_unseen, redact_secrets, scan_secrets
-from hearthmap.sources.tables import Table
+from hearthmap.scratch import materialize
+from hearthmap.sources.tables import MERGED_AT_ONCE, Table
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame, plan_of
 
@@ -85,5 +86,25 @@ def test_redaction_masks_overlapping_findings_once(spark, ledger):
     assert_same_rows(redact_secrets(docs, ledger, mask="*"), [(*row, "extra", "extra") for row in expected])
 
 
+def test_findings_too_large_to_broadcast_are_joined_without_the_texts(spark, ledger, monkeypatch, capsys):
+    monkeypatch.setattr("hearthmap.operators.joins.BROADCAST_BYTES", -1)
+    docs = materialize(documents(spark, [(1, f"key {HEX}"), (2, f"key {HEX}"), (3, None)]))
+    counts = scan_secrets(docs, ledger).selectExpr("doc_id", "size(findings)")
+    counts.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+    assert_same_rows(counts, [(1, 1), (2, 1), (3, 0)])
+    assert_same_rows(redact_secrets(docs, ledger, mask="*"), [(1, "key *"), (2, "key *"), (3, None)])
+
+
+def test_a_ledger_of_many_runs_is_merged_and_forgets_nothing(spark, ledger):
+    docs = documents(spark, [(1, f"key {HEX}")])
+    first_run = record_unseen(docs, ledger, BASE_RULES)
+    for _ in range(MERGED_AT_ONCE - 1):
+        ledger.append(first_run.limit(0))
+    assert_same_rows(scan_secrets(docs, ledger, BASE_RULES).selectExpr("inline(findings)"), [("hex", 4, 20)])
+    assert len(ledger.folders()) == 1
+
+
 def test_an_empty_table_leaves_the_ledger_alone(spark, ledger):
     assert scan_secrets(documents(spark, []), ledger).count() == ledger.version == 0
