@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from hearthmap.llm.packing import pack_documents
 from hearthmap.llm.quality_rules import fit_quality_rules
 from hearthmap.llm.queries import MIXING_TEMPERATURE, describe_pieces, read_table
 from hearthmap.llm.secret_scan import redact_secrets
-from hearthmap.sources.tables import Outputs
+from hearthmap.sources.tables import Label, Outputs, Table, fingerprint
 
 # All stages but the last return exactly these columns, and ignore any others. An empty table stays empty.
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -35,9 +37,12 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret in every whole text, and recount ``n_chars``. All rows stay, and a null text stays null."""
-    redacted = redact_secrets(docs.select(*COLUMNS), Outputs(spark).table("secret_ledger"))
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger: Table | None = None) -> DataFrame:
+    """Mask every secret in every whole text, and recount ``n_chars``. All rows stay, and a null text stays null.
+
+    Repeated texts are scanned once, and those in the ``ledger`` of an earlier run not at all.
+    """
+    redacted = redact_secrets(docs.select(*COLUMNS), ledger or Outputs(spark).table("secret_ledger"))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
 
@@ -71,11 +76,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, keeping each one's result as a Parquet table in ``output_dir``.
 
-    A folder serves one run. Given the folder of a stopped run, this carries on after its last finished stage.
+    Given the folder of a run on the same documents and labels, this carries on after its last finished stage.
+    If they have changed, every stage is redone, but the folder's ledger spares known texts a second secret scan.
     """
     outputs = Outputs(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
+    # Only a folder that the caller names can be met again, so only then are the inputs worth a pass of their own.
+    label = Label("pipeline", fingerprint(docs, read_table(spark, sf_dir, "labels")) if output_dir else "")
     for name, stage in STAGES:
+        if stage is mask_secrets:
+            stage = partial(stage, ledger=outputs.table("secret_ledger"))
         table = outputs.table(name)
-        docs = table.read() if table.exists() else table.replace(stage(spark, docs, sf_dir))
+        docs = table.read() if table.has_label(label) else table.replace(stage(spark, docs, sf_dir), label)
     return docs

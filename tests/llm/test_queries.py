@@ -118,6 +118,23 @@ def test_each_stage_of_a_resumed_pipeline_takes_effect(spark, sample, texts, tmp
     assert sum(piece.length for piece in pieces) == sum(len(token_ids(text, 0)) for _, text in mixed)
 
 
+def test_a_reused_folder_takes_in_new_documents_and_scans_only_those(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("secret_scan", corpus_pipeline.mask_secrets)])
+    pq.write_table(arrow_table([], queries.SCHEMAS["labels"]), tmp_path / "labels.parquet")
+
+    def run(*texts):
+        rows = ({"doc_id": number, "text": text} for number, text in enumerate(texts))
+        pq.write_table(arrow_table(rows, queries.SCHEMAS["documents"]), tmp_path / "documents.parquet")
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").select("doc_id", "text")
+
+    assert_same_rows(run("old"), [(0, "old")])
+    for _ in range(2):
+        # The credential is made up for the test.
+        assert_same_rows(run("old", f"new token={'z' * 12}"), [(0, "old"), (1, "new [REDACTED]")])
+    outputs = Outputs(spark, f"{tmp_path}/out")
+    assert outputs.table("secret_scan").version == outputs.table("secret_ledger").read().count() == 2
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample, name, stage):
     schema = f"{queries.SCHEMAS['documents']}, kept string, findings string, copy string, start string"
