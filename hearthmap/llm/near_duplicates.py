@@ -5,7 +5,8 @@
 3. Every node is verified against the most central node of each of its buckets. That is linear in the
    size of a bucket, and it settles all pairs and all groups that gather around one text.
 4. The nodes of buckets that are still not joined up go through an exact search for the links between
-   their groups. A passage that many documents quote leads to no pair there.
+   their groups. A passage that many documents quote leads to no pair there, and in a large family of
+   near copies a node stops searching once one link has joined it to the rest.
 5. The connected components of the verified links are the groups of near duplicates.
 
 No bucket is capped, collected in one task or expanded into all its pairs.

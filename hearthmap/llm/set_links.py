@@ -7,6 +7,9 @@ proven bound, so none loses a link.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hearthmap.llm.arrays import arrow_lists, owners
 from hearthmap.llm.frames import measured
+from hearthmap.operators.components import connected_components
 from hearthmap.operators.joins import lookup
 from hearthmap.scratch import materialize
 
@@ -22,6 +26,15 @@ PARITY_WORDS = 8
 # The sets that hold one element are searched in slices of about this many, which spreads them over tasks.
 SLICE_SETS = 1024
 
+# These numbers change the work, never the result. More sets than this are a crowd, in which each tries a
+# partner from each of so many lots.
+CROWD_SETS = 64
+LOTS = 3
+
+# They try again if the groups have fallen below this share, unless a full search takes no more meetings than this.
+THINNING = 0.9
+FEW_MEETINGS = 100_000
+
 
 def parities(elements: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """For each set, 512 bits, one of which every element flips (Sandes, Teodoro and Melo, 2020).
@@ -42,34 +55,84 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 
 def links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All links ``(a, b)`` between ``members`` (``node``, ``group``) of different groups, by prefix filtering.
+    """Links ``(a, b)`` that connect the groups of ``members`` (``node``, ``group``) just as all their links would.
 
     With elements ordered from rare to common, linked sets share one near the start of both (Xiao et
     al., 2008). For each element, the group that holds it most often is searched but does not search,
     so the sets of a large group never meet each other.
+
+    One link is enough to join two groups. So where a crowd of sets holds an element, each first tries only
+    its likeliest partners, and the groups that this joins are merged, for as long as that thins the crowd.
+    The full search then runs between the groups that are still apart.
     """
-    entries = _prefix_entries(lookup(sets, measured(members), "node"), percent)
+    entries = _contested(_prefix_entries(lookup(sets, measured(members), "node"), percent), percent)
+    entries = materialize(lookup(entries, sets.select("node", "parity"), "node"))
+    links, apart_before = [], math.inf
+    while 0 < (apart := _groups_worth_merging(entries)) < apart_before:
+        links.append(_confirmed(_likeliest_pairs(_crowded(entries), percent), sets, percent))
+        if links[-1].isEmpty():
+            break
+        entries, apart_before = materialize(_contested(_regrouped(entries, links[-1]), percent)), THINNING * apart
+    pairs = _meetings(entries, "explode(sequence(0, slices - 1))", percent).where("major OR x.node < y.node")
+    return reduce(DataFrame.union, links, _confirmed(_unordered(pairs, "x.node", "y.node"), sets, percent))
+
+
+def _contested(entries: DataFrame, percent: int) -> DataFrame:
+    """The entries that may link two groups, with their element's ``holders`` and whether their group is ``major``."""
     per_group = entries.groupBy("element", "group").agg(F.count("*").alias("count"), F.min("size").alias("size"))
-    contested = per_group.groupBy("element").agg(
+    elements = per_group.groupBy("element").agg(
         F.max(F.struct("count", "group"))["group"].alias("major"),
-        F.ceil(F.sum("count") / SLICE_SETS).alias("slices"),
+        F.sum("count").alias("holders"),
         F.count("*").alias("groups"),
         F.min("size").alias("smallest"),
     )
-    entries = lookup(entries, contested.where("groups > 1"), "element")
+    entries = lookup(entries.drop("major", "holders"), elements.where("groups > 1"), "element")
     entries = entries.where(_is_enough(F.col("room").cast("bigint"), F.expr("size + smallest"), percent))
-    entries = lookup(entries, sets.select("node", "parity"), "node")
-    entry = "struct(node, group, size, room, parity)"
-    entries = materialize(entries.selectExpr("element", "slices", "group = major AS major", f"{entry} AS entry"))
+    return entries.withColumn("major", F.expr("group = major")).drop("groups", "smallest")
+
+
+def _crowded(entries: DataFrame) -> DataFrame:
+    return entries.where(F.col("holders") > CROWD_SETS)
+
+
+def _groups_worth_merging(entries: DataFrame) -> int:
+    """How many groups search in crowds, or 0 if even their full search is little work."""
+    groups, meetings = _crowded(entries).where("NOT major").agg(F.count_distinct("group"), F.sum("holders")).first()
+    return groups if (meetings or 0) > FEW_MEETINGS else 0
 
-    held = entries.selectExpr("element", "pmod(xxhash64(entry.node), slices) AS slice", "major", "entry AS y")
-    asked = entries.where("NOT major").selectExpr("element", "explode(sequence(0, slices - 1)) AS slice", "entry AS x")
-    pairs = lookup(asked.hint("merge"), held, ["element", "slice"])
-    pairs = pairs.where("x.group != y.group AND (major OR x.node < y.node)")
+
+def _meetings(entries: DataFrame, searched_slices: str, percent: int) -> DataFrame:
+    """Each searching set ``x`` with every ``y`` of another group that lies in those slices and passes the bounds."""
+    entries = entries.withColumn("slices", F.ceil(F.col("holders") / SLICE_SETS))
+    entries = entries.withColumn("own_slice", F.expr("pmod(xxhash64(node, element), slices)"))
+    entry = "struct(node, group, size, room, parity)"
+    held = entries.selectExpr("element", "own_slice AS slice", "major", f"{entry} AS y")
+    asked = entries.where("NOT major").selectExpr("element", f"{searched_slices} AS slice", f"{entry} AS x")
+    pairs = lookup(asked.hint("merge"), held, ["element", "slice"]).where("x.group != y.group")
     at_most = F.least("x.room", "y.room", _most_shared("x", "y"))
-    pairs = pairs.where(_is_enough(at_most, F.expr("x.size + y.size"), percent))
-    pairs = pairs.selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b").distinct()
-    return _confirmed(pairs, sets, percent)
+    return pairs.where(_is_enough(at_most, F.expr("x.size + y.size"), percent))
+
+
+def _likeliest_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Each searching set with the best of every lot of those that it meets in its own slices."""
+    lot = F.pmod(F.xxhash64("y.node"), F.lit(LOTS))
+    likeness = _most_shared("x", "y") / F.expr("x.size + y.size")
+    lots = _meetings(entries, "own_slice", percent).groupBy(F.col("x.node").alias("a"), lot)
+    return _unordered(lots.agg(F.max_by("y.node", likeness).alias("b")), "a", "b")
+
+
+def _unordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    return pairs.selectExpr(f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b").distinct()
+
+
+def _regrouped(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """The entries, with the groups that the links connect made one."""
+    members = materialize(entries.select("node", "group").distinct())
+    for end in "ab":
+        links = lookup(links, members.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("group", end)
+    merged = materialize(connected_components(links).selectExpr("node AS group", "component"))
+    members = lookup(members, merged, "group", "left").selectExpr("node", "coalesce(component, group) AS group")
+    return lookup(entries.drop("group"), materialize(members), "node")
 
 
 def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:

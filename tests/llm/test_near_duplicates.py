@@ -5,6 +5,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
+from hearthmap.llm import set_links
 from hearthmap.llm.arrays import bounds_of, mix
 from hearthmap.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from hearthmap.llm.sketches import EMPTY, similarity_sketches
@@ -53,6 +54,22 @@ def test_groups_equal_those_of_all_pairs(spark, configure, similarity):
     assert_same_rows(near_duplicate_groups(docs, similarity), brute_force_groups(rows, similarity.percent))
 
 
+def test_a_family_without_its_original_is_joined_by_few_comparisons(spark, monkeypatch):
+    confirm, compared = set_links._confirmed, []
+
+    def counting(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirm(pairs, sets, percent)
+
+    monkeypatch.setattr(set_links, "_confirmed", counting)
+    monkeypatch.setattr(set_links, "SLICE_SETS", 128)
+    monkeypatch.setattr(set_links, "FEW_MEETINGS", 0)
+    monkeypatch.setattr("hearthmap.operators.joins.BROADCAST_BYTES", -1)
+    rows = [(number, edited(numbered(0, 300), 1 + number % 5, number)) for number in range(700)]
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), Similarity(85)), brute_force_groups(rows, 85))
+    assert sum(compared) < 8 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(300, seed=7)
     docs = documents(spark, [*ODD_ROWS, (71, text), (70, edited(text, 2, 1)), (71, text)], "kept", "text_hash")
