@@ -7,7 +7,7 @@ Lists of varying length are held as one flat array with ``bounds``: list ``i`` i
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -114,6 +114,22 @@ def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         yield texts[first:end].fill_null("")
 
 
+def blocks_of(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into blocks that end once they hold ``size`` bytes of a column, however they were batched."""
+    held, room = [], size
+    for batch in batches:
+        # Every row counts for something, so empty texts cannot pile up.
+        filled = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1)
+        first = 0
+        while (end := int(np.searchsorted(filled, filled[first] + room))) <= len(batch):
+            yield pa.concat_batches([*held, batch[first:end]])
+            held, room, first = [], size, end
+        held.append(batch[first:])
+        room -= filled[-1] - filled[first]
+    if room < size:
+        yield pa.concat_batches(held)
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. Workers are reused, and would each keep their peak for good."""
     pa.default_memory_pool().release_unused()

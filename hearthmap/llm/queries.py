@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmap.llm.byte_bpe import decode_tokens, encode_texts
+from hearthmap.llm.clustering import KMeans, cluster_vectors
+from hearthmap.llm.collocations import PhraseRules, mine_collocations
 from hearthmap.llm.fingerprints import with_fingerprint
 from hearthmap.llm.html_text import extract_main_text
 from hearthmap.llm.mixing import mix_sources, temperature_weights
@@ -24,6 +28,7 @@ from hearthmap.sources.tables import Outputs
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "embeddings": "vec_id bigint, embedding array<double>",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
 }
@@ -115,6 +120,34 @@ def duplicate_groups(spark: SparkSession, data_dir: str, percent: int = 85) -> D
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(percent))
 
 
+def token_round_trips(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Encode every document and decode its ids again; give their number and the digests of both results."""
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks_path)
+    return decode_tokens(encoded, ranks_path).selectExpr(
+        "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded_bytes, 256) AS decoded_sha256"
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str, settings: KMeans = KMeans()) -> DataFrame:
+    """Every embedding's cluster and squared distance, with the inertias and a digest of the cluster's centroid."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), settings)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": F.get(F.lit(found.inertias).cast("array<bigint>"), "cluster"),
+            "inertia": F.lit(sum(found.inertias)).cast("bigint"),
+            "centroid_sha256": F.get(F.lit(digests).cast("array<string>"), "cluster"),
+        }
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str, rules: PhraseRules = PhraseRules()) -> DataFrame:
+    """Each language's strongest phrases: used ``a`` times among ``n`` words, their parts ``l`` and ``r`` times."""
+    phrases = mine_collocations(read_table(spark, data_dir, "documents"), rules)
+    counts = "count AS a", "head_count AS l", "rest_count AS r", "total_words AS n"
+    return phrases.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
 def _held_out_scores(spark: SparkSession, folder: str, fit: Callable, held_out: Column, threshold: float) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     model = fit(docs, read_table(spark, folder, "labels").where(~held_out))
