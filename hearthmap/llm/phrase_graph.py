@@ -7,7 +7,8 @@ flow out of it plus the pieces that end with it. That gives the nodes, and in th
 
 1. Every block of text is reduced to its graph, with unary paths compacted, and stored. A word then takes
    its space once instead of once per edge, and whatever the block repeats takes none.
-2. The edges of all blocks are sorted, which is the one large shuffle. Those that begin alike now lie together.
+2. The edges of all blocks are sorted, so that those that begin alike lie together. This is the one large shuffle.
+   Edges are tiny, so those that are bound for the same range travel as one row.
 3. Every batch adds up its flows. A phrase that reaches the batch's border is completed by a small aggregation,
    so the edges of a very common word can be spread over any number of tasks.
 
@@ -37,6 +38,7 @@ from hearthmap.llm.arrays import (
     utf8,
 )
 from hearthmap.scratch import materialize
+from hearthmap.session import task_count
 
 PATHS = "lang string, words string, weight bigint, ends bigint"
 FLOWS = "lang string, words string, weight bigint"
@@ -52,6 +54,11 @@ SPACE = ord(" ")
 # The text that a task turns into one graph. This changes the work, never a count.
 BLOCK_BYTES = 2**22
 
+# The ranges of the sort are cut at the first characters of a sample of edges: so many per range, and so many at most.
+CUT_CHARACTERS = 48
+SAMPLED_PER_RANGE = 200
+MOST_SAMPLED = 500_000
+
 
 def build_graph(docs: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The stored graph of each ``lang`` of the documents, as one row per unary path.
@@ -77,8 +84,10 @@ def phrase_counts(graph: DataFrame, order: int, min_count: int) -> DataFrame:
 
     The empty phrase has the number of all words.
     """
-    edges = graph.mapInArrow(partial(_edges_and_ends, order), FLOWS)
-    in_order = edges.repartitionByRange("words").sortWithinPartitions("words")
+    cuts = _range_cuts(graph, order)
+    bundles = graph.mapInArrow(partial(_bundles, order, cuts), f"{FLOWS}, range int")
+    edges = bundles.repartitionById(len(cuts) + 1, "range").withColumn("words", F.explode(F.split("words", "\n")))
+    in_order = edges.drop("range").sortWithinPartitions("words")
     parts = in_order.mapInArrow(partial(_sum_flows, order, min_count), FLOWS)
     counts = parts.groupBy("lang", F.rtrim("words").alias("phrase")).agg(F.sum("weight").alias("count"))
     return counts.where(F.col("count") >= min_count)
@@ -164,6 +173,28 @@ def _tally(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.bincount(numbers)[numbers], np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
 
 
+def _range_cuts(graph: DataFrame, order: int) -> list[str]:
+    """Texts that cut the sorted edges into one range per task, all of about the same size."""
+    wanted = min(SAMPLED_PER_RANGE * task_count(graph.sparkSession), MOST_SAMPLED)
+    paths = graph.sample(min(1.0, wanted / max(graph.count(), 1)), seed=0)
+    edges = paths.mapInArrow(partial(_edges_and_ends, order), FLOWS).orderBy(F.rand(0))
+    sample = sorted(words for (words,) in edges.select(F.left("words", F.lit(CUT_CHARACTERS))).take(wanted))
+    step = max(1, wanted // task_count(graph.sparkSession))
+    return sample[step::step]
+
+
+def _bundles(order: int, cuts: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block's edges and ends of the same range, language and weight in one row, as sorted lines."""
+    for edges in _edges_and_ends(order, batches):
+        merged = pc.sort_indices(pa.concat_arrays([pa.array(cuts, pa.string()), edges["words"]])).to_numpy()
+        is_cut = merged < len(cuts)
+        in_order = pa.table(edges.take(merged[~is_cut] - len(cuts)))
+        placed = in_order.append_column("range", pa.array(np.cumsum(is_cut, dtype=np.int32)[~is_cut]))
+        lists = placed.group_by(["lang", "weight", "range"], use_threads=False).aggregate([("words", "list")])
+        bundles = lists.append_column("words", pc.binary_join(lists["words_list"], "\n"))
+        yield from bundles.select(placed.column_names).to_batches()
+
+
 def _edges_and_ends(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unfold paths into their edges, and into every shorter phrase with which pieces end there."""
     for paths in blocks_of(batches, "words", BLOCK_BYTES):
@@ -181,7 +212,7 @@ def _edges_and_ends(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             )
             for places in map(np.flatnonzero, (lengths == order, (lengths < order) & (weights > 0)))
         )
-        yield from pa.concat_tables([edges, _summed(ends)]).to_batches()
+        yield from pa.concat_tables([edges, _summed(ends)]).combine_chunks().to_batches()
     release_memory()
 
 
