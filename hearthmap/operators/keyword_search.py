@@ -6,15 +6,20 @@ breaks ties. Joining queries and documents on words is fine for rare words, but
 list per word combination is enough: a document that shares only these words with a query ranks
 behind all earlier documents that hold them too. The work then grows with the number of queries plus
 the number of documents, not with their product.
+
+Texts with very many common words have too many combinations, and very deep queries need too long lists.
+Those are ranked by ``block_search``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmap.operators.block_search import BLOCK_DOCUMENTS, best_in_blocks
 from hearthmap.operators.joins import ROW_BYTES, across_cores, by_size, lookup
 from hearthmap.operators.ranking import MAP_SIDE_RANKS, top_k
 from hearthmap.scratch import materialize
@@ -22,25 +27,38 @@ from hearthmap.scratch import materialize
 # A word is common when joining on it would give more than this many pairs per row that holds it.
 PAIRS_PER_ROW = 32
 
-# Combinations are listed for up to this many common words. Texts with more are joined word by word.
+# Combinations are listed for up to this many common words.
 COMBINED_WORDS = 10
 
+# Pairs queries (terms, depth, words) with documents (tie order, words), as ``best_in_blocks`` does.
+Search = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
-def rank_by_shared_words(queries: DataFrame, documents: DataFrame, tie_order: Sequence[str], **limits) -> DataFrame:
+def rank_by_shared_words(
+    queries: DataFrame, documents: DataFrame, tie_order: Sequence[str], block_documents: int = BLOCK_DOCUMENTS, **limits
+) -> DataFrame:
     """Rank the documents that share a word with each query, down to the query's ``depth``.
 
     Takes the arguments of ``shortlist`` and gives ``terms``, ``tie_order``, ``score`` and ``rank``.
     """
-    scored, deepest = shortlist(queries, documents, tie_order, **limits)
+    in_blocks = partial(best_in_blocks, block_documents=block_documents)
+    scored, deepest = shortlist(queries, documents, tie_order, search_unlisted=in_blocks, **limits)
     return top_k(scored, ["terms"], [F.desc("score"), *tie_order], deepest).where("rank <= depth").drop("depth")
 
 
+def all_matches(queries: DataFrame, documents: DataFrame, tie_order: Sequence[str]) -> DataFrame:
+    """The search that suits any ranking, because it leaves nothing out."""
+    asked, held = (rows.withColumn("words", F.explode("words")) for rows in (queries, documents))
+    return _counted(lookup(held, asked.hint("merge"), "words"), tie_order)
+
+
 def shortlist(
     queries: DataFrame,
     documents: DataFrame,
     tie_order: Sequence[str],
     pairs_per_row: float = PAIRS_PER_ROW,
     combined_words: int = COMBINED_WORDS,
+    search_unlisted: Search = all_matches,
 ) -> tuple[DataFrame, int]:
     """Pair each query with documents among which its best ``depth`` are certain to be.
 
@@ -66,12 +84,24 @@ def shortlist(
     deepest, too_many_pairs, asked_bytes = totals.first()
     if not too_many_pairs:
         pairs = lookup(held, by_size(lookup(asked, vocabulary, "word", "left_semi"), asked_bytes), "word")
-        return pairs.groupBy("terms", "depth", *tie_order).agg(F.count("*").cast("int").alias("score")), deepest
+        return _counted(pairs, tie_order), deepest
 
     vocabulary = vocabulary.selectExpr("word", "excess_pairs > 0 AS is_common")
     queries = _with_word_lists(asked, vocabulary, ["terms", "depth"])
     documents = _with_word_lists(held, vocabulary, tie_order)
-    return _score_shortlists(queries, documents, tie_order, deepest, combined_words), deepest
+    few_words = F.size("common") <= combined_words
+    queries = queries.withColumn("listed", few_words & F.expr(f"depth <= {MAP_SIDE_RANKS} OR size(common) = 0"))
+    documents = documents.withColumn("listed", few_words)
+    depth, all_listed = queries.selectExpr("max(if(listed AND size(common) > 0, depth, 1))", "min(listed)").first()
+    pairs = _score_lists(queries, documents, tie_order, depth)
+    searched = documents.where("NOT listed" if all_listed else "size(common) > 0")
+    if not searched.isEmpty():
+        pairs = pairs.union(_score_unlisted(queries, searched, tie_order, search_unlisted))
+    return pairs.groupBy("terms", "depth", *tie_order).agg(F.max("score").alias("score")), deepest
+
+
+def _counted(pairs: DataFrame, tie_order: Sequence[str]) -> DataFrame:
+    return pairs.groupBy("terms", "depth", *tie_order).agg(F.count("*").cast("int").alias("score"))
 
 
 def _with_word_lists(postings: DataFrame, vocabulary: DataFrame, owner: Sequence[str]) -> DataFrame:
@@ -86,48 +116,45 @@ def _with_word_lists(postings: DataFrame, vocabulary: DataFrame, owner: Sequence
     )
 
 
-def _score_shortlists(
-    queries: DataFrame, documents: DataFrame, tie_order: Sequence[str], depth: int, combined_words: int
-) -> DataFrame:
-    """Score every query against a set of documents that holds its best ones.
+def _score_lists(queries: DataFrame, documents: DataFrame, tie_order: Sequence[str], depth: int) -> DataFrame:
+    """Score the pairs that share a rare word, and the best of the others in which both sides are ``listed``.
 
-    Documents are filed in lists and queries read lists. A list is named by a mark and its words:
-    'all:' lists are read by every query with the word, 'best:' lists hold the first documents with a
-    combination of common words, and 'rest:' lists serve the queries that 'best:' lists cannot.
+    Documents are filed in lists and queries read lists. A list is named by a mark and its words: an 'all:' list
+    holds every document with a rare word, and a 'best:' list the first ones with a combination of common words.
     """
-    few_words = F.size("common") <= combined_words
-    served = few_words & (F.col("depth") <= MAP_SIDE_RANKS)
-    reads = queries.select(
-        "terms",
-        "depth",
-        F.concat("rare", "common").alias("asked"),
-        F.explode(
-            F.concat(
-                _lists("all:", F.concat("rare", "common")),
-                F.when(served, _lists("best:", _combinations("common"))).otherwise(_lists("rest:", "common")),
-            )
-        ).alias("list"),
-    )
+    combinations = F.when(F.col("listed"), _lists("best:", _combinations("common"))).otherwise(F.array())
+    wanted = F.explode(F.concat(_lists("all:", "rare"), combinations)).alias("list")
+    reads = queries.select("terms", "depth", F.concat("rare", "common").alias("asked"), wanted)
 
     def filed(rows: DataFrame, lists: Column) -> DataFrame:
         return rows.select(*tie_order, F.concat("rare", "common").alias("held"), F.explode(lists).alias("list"))
 
-    def first_of(rows: DataFrame, key: str) -> DataFrame:
-        return top_k(rows, [key], tie_order, min(depth, MAP_SIDE_RANKS))
-
-    by_common_word = F.when(few_words, _lists("rest:", "common")).otherwise(_lists("all:", "common"))
-    whole_lists = filed(documents, F.concat(_lists("all:", "rare"), by_common_word)).withColumn("rank", F.lit(0))
-    contenders = across_cores(first_of(documents.where(few_words), "common"), *tie_order)
-    best_lists = first_of(filed(contenders, _lists("best:", _combinations("common"))), "list")
+    whole_lists = filed(documents, _lists("all:", "rare")).withColumn("rank", F.lit(0))
+    contenders = across_cores(top_k(documents.where("listed"), ["common"], tie_order, depth), *tie_order)
+    best_lists = top_k(filed(contenders, combinations), ["list"], tie_order, depth)
     # Both sides are exploded, so either is larger than Spark would take it to be, and neither is broadcast.
     return (
         lookup(reads, whole_lists.union(best_lists).hint("merge"), "list")
         .where("rank <= depth")
         .select("terms", "depth", *tie_order, F.size(F.array_intersect("asked", "held")).alias("score"))
-        .distinct()
     )
 
 
+def _score_unlisted(queries: DataFrame, documents: DataFrame, tie_order: Sequence[str], search: Search) -> DataFrame:
+    """Score, by their common words alone, the best pairs in which a side is not ``listed``.
+
+    Marks on the words keep listed queries and listed documents apart. Queries that differ only in rare words
+    are searched for once.
+    """
+    listed, unlisted = _lists("listed:", "common"), _lists("unlisted:", "common")
+    held = documents.select(*tie_order, F.when(F.col("listed"), listed).otherwise(unlisted).alias("words"))
+    asked = queries.withColumn("words", F.when(F.col("listed"), unlisted).otherwise(F.concat(listed, unlisted)))
+    asked = asked.where("size(common) > 0").withColumn("alike", F.array_join("words", " "))
+    searches = asked.groupBy(F.col("alike").alias("terms"), "words").agg(F.max("depth").alias("depth"))
+    found = search(searches, held, tie_order).selectExpr("terms AS alike", *tie_order, "score")
+    return lookup(asked, found, "alike").select("terms", "depth", *tie_order, "score")
+
+
 def _lists(mark: str, names: Column | str) -> Column:
     return F.transform(names, lambda name: F.concat(F.lit(mark), name))
 

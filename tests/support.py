@@ -120,11 +120,40 @@ def plan_of(rows: DataFrame) -> str:
 
 def rows_scanned(spark: SparkSession, job_group: str) -> int:
     """How many rows the jobs of a group have read from files, by the metrics of their tasks."""
+    return sum(stage.inputRecords() for stage in _stages(spark, job_group))
+
+
+def rows_shuffled(spark: SparkSession, job_group: str) -> int:
+    """How many rows the jobs of a group have put into shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, job_group))
+
+
+def plan_nodes(rows: DataFrame) -> list:
+    """Run a query and list the operators of its final plan, each before those that feed it."""
+    rows.collect()
+    return nodes_under(rows._jdf.queryExecution().executedPlan())
+
+
+def nodes_under(node) -> list:
+    """An operator and all that feed it."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return nodes_under(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return nodes_under(node.plan())
+    children = (node.children().apply(number) for number in range(node.children().size()))
+    return [node, *(below for child in children for below in nodes_under(child))]
+
+
+def data_files(folder: Path | str) -> dict[Path, int]:
+    """The data files in and below a folder, with the time at which each was written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
+
+
+def _stages(spark: SparkSession, job_group: str) -> list:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
     stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
-    known = filter(tracker.getStageInfo, stages)
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+    return [context.statusStore().lastStageAttempt(stage) for stage in filter(tracker.getStageInfo, stages)]
 
 
 def _plain(value):

@@ -5,10 +5,11 @@ from itertools import combinations
 
 import pytest
 
+from hearthmap.operators import block_search
 from hearthmap.operators.chains import infer_chain
 from hearthmap.operators.keyword_search import rank_by_shared_words
 from hearthmap.operators.similar_text import similar_texts
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_shuffled
 
 
 @pytest.mark.parametrize(
@@ -18,6 +19,7 @@ from tests.support import assert_same_rows, frame
         pytest.param({"pairs_per_row": 4}, 12, id="common words"),
         pytest.param({"pairs_per_row": 4, "combined_words": 2}, 12, id="texts with too many to combine"),
         pytest.param({"pairs_per_row": 4}, 1100, id="a very deep query"),
+        pytest.param({"pairs_per_row": 4, "combined_words": 2, "block_documents": 50}, 90, id="many small blocks"),
     ],
 )
 def test_keyword_ranking(spark, limits, deepest):
@@ -29,14 +31,39 @@ def test_keyword_ranking(spark, limits, deepest):
 
     documents = [(n, some_words(12)) for n in range(1600)]
     depths = {" ".join(some_words(7)): rng.randrange(12) for _ in range(70)} | {"w0 w1 w2": deepest, "absent": 3}
-    expected = []
+    queries = frame(spark, "terms string, depth int", [*depths.items(), ("w0 w1 w2", 1)])
+    found = rank_by_shared_words(queries, frame(spark, "id int, words array<string>", documents), ["id"], **limits)
+    assert_same_rows(found, plain_ranking(depths, documents))
+
+
+def plain_ranking(depths, documents):
     for terms, depth in depths.items():
         scored = sorted((-len(set(terms.split()) & set(words)), number) for number, words in documents)
-        expected += [(terms, number, -score, rank) for rank, (score, number) in enumerate(scored[:depth], 1) if score]
+        yield from ((terms, number, -score, rank) for rank, (score, number) in enumerate(scored[:depth], 1) if score)
 
-    queries = frame(spark, "terms string, depth int", [*depths.items(), ("w0 w1 w2", 1)])
-    found = rank_by_shared_words(queries, frame(spark, "id int, words array<string>", documents), ["id"], **limits)
-    assert_same_rows(found, expected)
+
+def test_twelve_common_words_and_rank_2000_take_rows_in_proportion_to_the_input(spark):
+    rng, vocabulary = random.Random(2), [f"w{n}" for n in range(30)]
+    for size in (2500, 10_000):
+        documents = [(number, rng.sample(vocabulary, 12)) for number in range(size)]
+        depths = {" ".join(rng.sample(vocabulary, 12)): 7 if number % 25 else 2000 for number in range(size // 25)}
+        queries = frame(spark, "terms string, depth int", depths.items())
+        spark.sparkContext.setJobGroup(f"search {size}", "")
+        titles = frame(spark, "id int, words array<string>", documents)
+        found = rank_by_shared_words(queries, titles, ["id"], pairs_per_row=8)
+        assert_same_rows(found, plain_ranking(depths, documents))
+    assert rows_shuffled(spark, "search 10000") < min(4.4 * rows_shuffled(spark, "search 2500"), 400 * 10_000 / 5)
+
+
+def test_blocks_that_cannot_beat_the_floor_are_not_visited(spark, monkeypatch):
+    visited, visits = [], block_search.visits
+    monkeypatch.setattr(block_search, "visits", lambda *sides: visited.append(visits(*sides)) or visited[-1])
+    words = {0: "ab", 1: "bc", 150: "abc"}
+    rows = [(number, list(words.get(number, ["ab", "ac", "b"][number % 3]))) for number in range(160)]
+    queries = frame(spark, "terms string, depth int, words array<string>", [("abc", 2, list("abc"))])
+    found = block_search.best_in_blocks(queries, frame(spark, "id int, words array<string>", rows), ["id"], 10)
+    assert_same_rows(found.select("id", "score"), [(0, 2), (1, 2), (150, 3)])
+    assert [wave.count() for wave in visited] == [1, 0, 1]
 
 
 @pytest.mark.parametrize(("threshold", "rare_gram_texts"), [(0.8, 1000), (0.8, 30), (0.8, 0), (0.5, 0)])
