@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthmap.sources import schemas
+from hearthmap.sources.split_csv import parse_lines
 
 # CSV follows RFC 4180: quotes are doubled, a quoted field may span lines, and spaces count.
 # A field with nothing in it is null, whereas "" is an empty text.
@@ -24,11 +26,25 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Spark's CSV reader takes "" for null unless it is told of another spelling. No text file holds this one.
 UNUSED_NULL_SPELLING = "\0null\0"
 
+# The largest CSV file that is left to one task.
+TASK_BYTES = 2**27
 
-def read_listing_seed(spark: SparkSession, path: str, file_format: str, **options: str) -> DataFrame:
-    """Read drop files with the feed's schema. A wrong header or a malformed record fails the read."""
-    options |= {**_options(file_format), "mode": "FAILFAST", "nullValue": UNUSED_NULL_SPELLING}
-    return spark.read.load(path, file_format, schemas.LISTING_FEED, **options)
+
+def read_listing_seed(
+    spark: SparkSession, path: str, file_format: str, task_bytes: int = TASK_BYTES, **listing: str
+) -> DataFrame:
+    """Read drop files with the feed's schema. A wrong header or a malformed record fails the read.
+
+    Spark cannot split CSV whose fields may span lines, so files of more than ``task_bytes`` go through ``split_csv``.
+    ``listing`` are Spark's options for finding the files.
+    """
+    options = {**_options(file_format), "mode": "FAILFAST", "nullValue": UNUSED_NULL_SPELLING}
+    rows = spark.read.load(path, file_format, schemas.LISTING_FEED, **options, **listing)
+    if file_format != "csv":
+        return rows
+    is_large = F.col("_metadata.file_size") > task_bytes
+    lines = spark.read.text(path, lineSep="\n", **listing).where(is_large)
+    return rows if lines.isEmpty() else rows.where(~is_large).union(parse_lines(lines, schemas.LISTING_FEED, options))
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
