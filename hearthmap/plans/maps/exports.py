@@ -24,7 +24,7 @@ def export_place_geojson(
 ) -> DataFrame:
     """Export every market's places as GeoJSON point features, and return them as read back from the files.
 
-    Publishes ``place_features``, with one folder per market; a rerun replaces the earlier export.
+    Publishes ``place_features``, with one folder per market; a rerun replaces those whose features have changed.
     """
     inputs = Inputs(spark, data_dir)
     places = filter_zip_scope(inputs["places"], inputs["zip_areas"])
@@ -59,7 +59,7 @@ def export_map_tiles(
 ) -> DataFrame:
     """Cut all located places into map tiles, so that a page loads just what is in view; return the tile index.
 
-    Publishes ``place_tiles``, from which ``geojson.read_tile`` serves one tile; a rerun replaces it.
+    Publishes ``place_tiles``, from which ``geojson.read_tile`` serves one tile; a rerun replaces what has changed.
     """
     zoom = F.col("zoom")
     tiled = (

@@ -15,6 +15,7 @@ from hearthmap.plans.directory.ingest import pages_fingerprint, places_on_pages
 from hearthmap.plans.listings.refresh import replace_markets
 from hearthmap.plans.maps.pages import featured_homes
 from hearthmap.plans.videos.pins import market_video_pins
+from hearthmap.scratch import materialize
 from hearthmap.sources import schemas
 from hearthmap.sources.exports import Export
 from hearthmap.sources.geojson import PLACE_PROPERTIES, point_feature
@@ -29,13 +30,15 @@ def refresh_and_publish_site(
     """Ingest businesses, refresh the listings and publish every market's bundle; return what each bundle holds.
 
     A bundle is the folder ``site/market=<market>``, with JSON lines in the layers ``places``, ``homes``, ``videos``
-    and ``summary``; a rerun replaces it. A stage whose input is already in its table is not applied again, so
-    a stopped run can simply be repeated, and a later one takes in what has landed or been added since.
+    and ``summary``; a rerun replaces it if it has changed. A stage whose input is already in its table is not applied
+    again, so a stopped run can simply be repeated, and a later one takes in what has landed or been added since.
     Keeps ``places``, ``home_listings``, ``site_added_places``, ``missed_addresses`` and, for each service, its
     failed pages: ``failed_ingest_pages``, ``failed_geocode_pages`` and ``failed_video_pages``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     markets, zip_areas = inputs["markets"], inputs["zip_areas"]
+    site = Export(outputs, "site")
+    site.finish_swap()
     places, added = _ingest(inputs, outputs, links)
     listings, _ = replace_markets(inputs["listing_feed"], inputs, outputs)
     for name, parse in (("geocode_pages", geocode_answers), ("video_pages", video_answers)):
@@ -48,8 +51,8 @@ def refresh_and_publish_site(
         _layer("videos", market_video_pins(spark, data_dir, links)),
         _layer("summary", _summaries(markets, added, outputs.table("missed_addresses").read("market string"))),
     )
-    lines = reduce(DataFrame.union, layers).hint("rebalance", "market", "layer")
-    return _bundle_counts(Export(outputs, "site").replace(lines, "text", ["market", "layer"]))
+    lines = materialize(reduce(DataFrame.union, layers))
+    return _bundle_counts(site.replace(lines, "text", ["market"], subfolders=["layer"]))
 
 
 def _ingest(inputs: Inputs, outputs: Outputs, links: Links) -> tuple[DataFrame, DataFrame]:

@@ -1,46 +1,121 @@
-"""Files for readers other than Spark jobs, such as a web server, at a path that never changes."""
+"""Files for readers other than Spark jobs, such as a web server, at a path that never changes.
+
+An export consists of *units*, such as the folders of markets. A digest of each is kept, and a run writes only the
+units whose digest has changed. It writes them aside, records what it is about to swap, and then swaps them in one
+by one. So a reader finds every unit whole, in its old or its new state, and all but at most one of them present.
+"""
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hearthmap.scratch import hadoop_path
-from hearthmap.sources.tables import KEEP_NULLS, Outputs
+from hearthmap.functions.text import non_empty
+from hearthmap.operators.changes import changed_groups, group_digests
+from hearthmap.operators.joins import lookup
+from hearthmap.scratch import hadoop_path, materialize
+from hearthmap.sources.tables import KEEP_NULLS, Label, Outputs
 
 # Tells an export from a folder of other files, which is never touched.
 MARKER = "_EXPORT"
 
+EXPORTER = "export"
+LISTED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class Export:
-    """The folder ``name`` among a job's outputs, which holds one complete run's files and no others."""
+    """The folder ``name`` among a job's outputs, which holds the latest run's rows and no others."""
 
     def __init__(self, outputs: Outputs, name: str):
         self.spark = outputs.spark
         self.path = f"{outputs.folder}/{name}"
         self._aside = f"{outputs.folder}/_exports/{name}"
+        self._digests = outputs.table(f"_exports/{name}/digests")
 
-    def replace(self, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> DataFrame:
-        """Write the rows, swap them in once they are complete, and return them as read back.
+    def replace(
+        self,
+        rows: DataFrame,
+        file_format: str,
+        units: Sequence[str],
+        subfolders: Sequence[str] = (),
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Make the export hold these rows, in folders by ``units`` and ``subfolders``, and return them as read back.
 
-        The earlier export is kept under ``_exports``, to fall back on or for a retention rule to remove.
+        The rows are read twice. ``arrange`` turns those that have to be written into the files' rows. Units that
+        are replaced or have no rows left are kept under ``_exports``, to fall back on or for a retention rule.
         """
-        file_system, current = hadoop_path(self.spark, self.path)
-        if file_system.exists(current) and not file_system.exists(current.suffix(f"/{MARKER}")):
+        if self._exists(self.path) and not self._exists(f"{self.path}/{MARKER}"):
             raise FileExistsError(f"{self.path} holds something other than an export")
-        run = f"{self._aside}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-        rows.write.save(f"{run}.new", file_format, partitionBy=list(partition_by), **KEEP_NULLS)
-        file_system.create(hadoop_path(self.spark, f"{run}.new/{MARKER}")[1]).close()
-        if file_system.exists(current):
-            self._move(self.path, f"{run}.replaced")
-        self._move(f"{run}.new", self.path)
-        stored = self.spark.read.load(self.path, file_format, rows.schema).select(rows.columns)
-        return stored if stored.inputFiles() else rows.limit(0)
+        self.finish_swap()
+        folders = [*units, *subfolders]
+        arrange = arrange or (lambda due: due.hint("rebalance", *folders))
+        # In a folder's name every value is text, and an empty one is the same as null.
+        names = {f"{unit}_name": non_empty(F.col(unit).cast("string")) for unit in units}
+        named = rows.withColumns(names)
+        digests = group_digests(named, list(names))
+        if self._exists(self.path):
+            digests = materialize(digests)
+            changed = materialize(changed_groups(self._published(units).toDF(*digests.columns), digests))
+            due = None if changed.isEmpty() else lookup(named, changed, names, "left_semi", nulls_match=True)
+        else:
+            changed, due = digests.drop("digest").limit(0), named
+
+        if due is not None:
+            run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+            staged = f"{self._aside}/{run}.new"
+            arrange(due.drop(*names)).write.save(staged, file_format, partitionBy=folders, **KEEP_NULLS)
+            self._touch(f"{staged}/{MARKER}")
+            both = digests.unionByName(changed.withColumn("changed", F.lit(True)), allowMissingColumns=True)
+            record = both.groupBy(*names).agg(F.max("digest"), F.max("changed")).toDF(*units, "digest", "changed")
+            self._digests.replace(record, Label(EXPORTER, run))
+            self.finish_swap()
+        written = arrange(rows)
+        stored = self.spark.read.load(self.path, file_format, written.schema).select(written.columns)
+        return stored if stored.inputFiles() else written.limit(0)
+
+    def finish_swap(self) -> None:
+        """Swap in what the latest run has written, as far as it has not got to that itself."""
+        run = f"{self._aside}/{self._digests.last_step(EXPORTER)}"
+        if not self._exists(f"{run}.new") or self._exists(f"{run}.swapped"):
+            return
+        if not self._exists(self.path):
+            self._move(f"{run}.new", self.path)
+            return
+        folder_name = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+        changed = self._digests.read().where("changed").drop("changed")
+        for *values, digest in changed.toLocalIterator():
+            unit = "/".join(map(folder_name, changed.columns, values))
+            is_waiting = self._exists(f"{run}.new/{unit}")
+            if (is_waiting or digest is None) and self._exists(f"{self.path}/{unit}"):
+                self._move(f"{self.path}/{unit}", f"{run}.replaced/{unit}")
+            if is_waiting:
+                self._move(f"{run}.new/{unit}", f"{self.path}/{unit}")
+        self._touch(f"{run}.swapped")
+
+    def _published(self, units: Sequence[str]) -> DataFrame:
+        """The units that are there, by a listing that opens no file, with the ``digest`` on record or an empty one."""
+        declared = ", ".join(f"{unit} string" for unit in units)
+        files = self.spark.read.load(self.path, "binaryFile", f"{LISTED_FILE}, {declared}")
+        recorded = self._digests.read(f"{declared}, digest string")
+        if not files.inputFiles():
+            return recorded.limit(0)
+        return lookup(files.select(*units).distinct(), recorded, units, "left", nulls_match=True).fillna({"digest": ""})
+
+    def _exists(self, path: str) -> bool:
+        file_system, located = hadoop_path(self.spark, path)
+        return file_system.exists(located)
+
+    def _touch(self, path: str) -> None:
+        file_system, located = hadoop_path(self.spark, path)
+        file_system.create(located).close()
 
     def _move(self, source: str, target: str) -> None:
-        file_system, path = hadoop_path(self.spark, source)
-        if not file_system.rename(path, hadoop_path(self.spark, target)[1]):
+        file_system, destination = hadoop_path(self.spark, target)
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(hadoop_path(self.spark, source)[1], destination):
             raise OSError(f"could not move {source} to {target}")

@@ -47,7 +47,7 @@ def export_geojson(features: DataFrame, export: Export) -> DataFrame:
     Each feature is a line of its own, so no market has to fit in memory or be written by one task.
     """
     lines = features.select("market", point_feature(PLACE_PROPERTIES).alias("feature")).select("market", "feature.*")
-    stored = export.replace(lines.hint("rebalance", "market"), "json", ["market"])
+    stored = export.replace(lines, "json", ["market"])
     # The folder of a market whose name is empty reads back as null.
     flat = stored.fillna({"market": ""}).selectExpr(
         "market", "geometry.coordinates[0] AS lng", "geometry.coordinates[1] AS lat", "properties.*"
@@ -75,10 +75,13 @@ def export_tiles(tiled: DataFrame, export: Export) -> DataFrame:
     region = (F.floor(F.col(axis) * F.pow(2.0, REGION_ZOOM - F.col("zoom"))) for axis in ("tile_x", "tile_y"))
     filed = tiled.withColumn("region", F.concat_ws("_", *region))
     text = F.to_json(point_feature(TILE_PROPERTIES), KEEP_NULLS)
-    laid_out = filed.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = export.replace(
-        laid_out.select("tile_x", "tile_y", text.alias("feature"), "zoom", "region"), "parquet", ["zoom", "region"]
-    )
+
+    def laid_out(places: DataFrame) -> DataFrame:
+        in_order = places.repartitionByRange(*order).sortWithinPartitions(*order)
+        return in_order.select("tile_x", "tile_y", text.alias("feature"), "zoom", "region")
+
+    content = filed.select(*order[:-1], "lng", "lat", *TILE_PROPERTIES)
+    stored = export.replace(content, "parquet", ["zoom", "region"], arrange=laid_out)
     parsed = F.from_json("feature", "geometry struct<coordinates: array<double>>, properties struct<id: bigint>")
     return stored.withColumn("feature", once(parsed)).selectExpr(
         "zoom",
