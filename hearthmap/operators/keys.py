@@ -52,14 +52,21 @@ def unstored(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFra
 
 
 def insert_ignore_duplicates(
-    target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str], scope: DataFrame | None = None
+    target: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    scope: DataFrame | None = None,
+    highest: int | None = None,
 ) -> DataFrame:
     """The rows that inserting ``batch`` adds to ``target``, each with a new ``id``. Stored rows never change.
 
     ``scope`` may list the values that the batch has in one part of the key; no other stored key is then shuffled.
+    The ids lie above ``highest``, by default the highest that ``target`` holds now.
     """
     rivals = target if scope is None else lookup(target, scope.distinct(), scope.columns, "left_semi")
-    return with_new_ids(first_claims(rivals, batch, key, order), "id", highest_id(target), [*key, *order])
+    highest = highest_id(target) if highest is None else highest
+    return with_new_ids(first_claims(rivals, batch, key, order), "id", highest, [*key, *order])
 
 
 def first_claims(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,21 +18,26 @@ from hearthmap.operators.directory import (
     normalize_businesses,
     per_search,
     top_rated_per_search,
+    well_rated_entries,
 )
 from hearthmap.operators.joins import lookup
-from hearthmap.operators.keys import highest_id, insert_ignore_duplicates, unstored, with_new_ids
+from hearthmap.operators.keys import insert_ignore_duplicates, unstored, with_new_ids
 from hearthmap.operators.markets import filter_zip_scope, mapped_zips
 from hearthmap.operators.places import PLACE_KEY
 from hearthmap.operators.ranking import first_per_key, latest_page_first
 from hearthmap.scratch import materialize
 from hearthmap.sources import schemas
 from hearthmap.sources.inputs import Inputs
+from hearthmap.sources.key_index import BucketedKeys
+from hearthmap.sources.parsed_pages import PARSED_PAGES, parse_new_pages
 from hearthmap.sources.responses import business_answers, failed_pages, once_per_request, read_business_pages
 from hearthmap.sources.tables import Outputs, Table, fingerprint
 
 # The order in which businesses arrive on pages.
 ARRIVAL = ("request_id", "pos")
 
+KEY_BUCKETS = "place_key_buckets"
+
 ADDED_PLACE = ("market", "zip", "category", "name", "lat", "lng", "rating", "yelp_url", "waymo_url", "phone", "address")
 
 
@@ -70,8 +77,35 @@ def places_on_pages(inputs: Inputs, outputs: Outputs, stored: DataFrame, links:
     answers = materialize(ingest_answers(inputs))
     outputs.table("failed_ingest_pages").replace(failed_pages(answers))
     offers = filter_min_rating(offered_businesses(answers)).drop("fetched_at")
-    added = insert_ignore_duplicates(stored, offers, PLACE_KEY, ARRIVAL, scope=answers.select("zip"))
-    return normalize_businesses(added, links)
+    return normalize_businesses(_inserted(offers, ARRIVAL, answers.select("zip"), stored, outputs), links)
+
+
+def _inserted(offers: DataFrame, order: Sequence[str], zips: DataFrame, stored: DataFrame, kept: Outputs) -> DataFrame:
+    """The offers whose key is free, with ids that ``places`` has never held. Uses the key index if there is one."""
+    places = kept.table("places")
+    if not (places.exists() and kept.table(KEY_BUCKETS).exists()):
+        return insert_ignore_duplicates(stored, offers, PLACE_KEY, order, zips, places.highest_id())
+    claims = BucketedKeys(kept.table(KEY_BUCKETS), places, PLACE_KEY).first_claims(offers, order)
+    return with_new_ids(claims, "id", places.highest_id(), [*PLACE_KEY, *order])
+
+
+def ingest_places_by_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    buckets: int | None = None,
+    links: Links = DEFAULT_LINKS,
+) -> DataFrame:
+    """Index the keys of the places table, then ingest the saved responses against that index; return the added rows.
+
+    Keeps ``place_key_buckets``, a bucketed table, with as many ``buckets`` as its size calls for unless told.
+    From then on every batch ingest in that output folder shuffles only its own offers and no stored key.
+    Otherwise this is ``ingest_places_from_pages``.
+    """
+    outputs = Outputs(spark, output_dir)
+    places = outputs.seeded("places", Inputs(spark, data_dir).spread("places"))
+    BucketedKeys(outputs.table(KEY_BUCKETS), places, PLACE_KEY, buckets).catch_up()
+    return ingest_places_from_pages(spark, data_dir, outputs.folder, links=links)
 
 
 def pages_fingerprint(inputs: Inputs) -> str:
@@ -97,7 +131,7 @@ def ingest_places_from_catalog(
     finds = top_rated_per_search(match_category_groups(businesses, inputs["category_groups"]).drop("aliases"), SEARCH)
     initial, zips = inputs.spread("places"), mapped_zips(inputs["zip_areas"]).select("zip")
     table = outputs.seeded("places", initial)
-    added = insert_ignore_duplicates(table.read(initial.schema), finds, PLACE_KEY, ["rank"], scope=zips)
+    added = _inserted(finds, ["rank"], zips, table.read(initial.schema), outputs)
     return _append(normalize_businesses(added, links), table, inputs, infer_chains).select("business_id", *ADDED_PLACE)
 
 
@@ -127,6 +161,23 @@ def flatten_business_pages(spark: SparkSession, data_dir: str, output_dir: str |
     return outputs.table("business_hits").replace(hits)
 
 
+def store_parsed_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Parse the bodies of new directory pages once and for all; return what every stored page holds.
+
+    Keeps ``parsed_business_pages``, whose ``body`` is a variant with all fields of the answer. When that table lies in
+    the data folder, every batch job reads it in place of the text, and parses only the pages that landed since.
+    """
+    table = Outputs(spark, output_dir).table(PARSED_PAGES)
+    parse_new_pages(Inputs(spark, data_dir).as_delivered("business_pages"), table)
+    return business_answers(table.read(schemas.PARSED_BUSINESS_PAGES), "name", "rating").select(
+        "request_id",
+        F.isnull("problem").alias("readable"),
+        F.array_size("entries").alias("businesses"),
+        F.size(well_rated_entries()).alias("well_rated"),
+        F.get("entries", 0)["name"].alias("first_name"),
+    )
+
+
 def upsert_place_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, links: Links = DEFAULT_LINKS
 ) -> DataFrame:
@@ -147,8 +198,9 @@ def upsert_place_ratings(
         {"old_rating": old_rating, "action": action, "rating": F.coalesce(sighted, "rating")}
     )
     new = unstored(filter_min_rating(latest), stored, PLACE_KEY)
-    inserted = normalize_businesses(with_new_ids(new, "id", highest_id(stored), PLACE_KEY), links)
-    outputs.table("places").replace(revised.select(stored.columns).union(inserted.select(stored.columns)))
+    table = outputs.table("places")
+    inserted = normalize_businesses(with_new_ids(new, "id", table.highest_id(), PLACE_KEY), links)
+    table.replace(revised.select(stored.columns).union(inserted.select(stored.columns)))
 
     changes = revised.select("id", *PLACE_KEY, "old_rating", nan_as_null("rating").alias("rating"), "action")
     return changes.union(new.selectExpr("NULL", *PLACE_KEY, "NULL", "rating", "'inserted'"))

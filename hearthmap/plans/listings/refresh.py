@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.functions.text import match_key
+from hearthmap.operators.changes import changed_groups, group_digests
 from hearthmap.operators.geocoding import FOUND, geocode_join
 from hearthmap.operators.joins import lookup
-from hearthmap.operators.keys import has_key, highest_id, unstored, with_new_ids
+from hearthmap.operators.keys import has_key, unstored, with_new_ids
 from hearthmap.operators.listings import (
     ACTIVE,
     HOME,
@@ -25,8 +28,10 @@ from hearthmap.operators.ranking import first_per_key
 from hearthmap.scratch import materialize
 from hearthmap.sources import schemas
 from hearthmap.sources.inputs import Inputs
-from hearthmap.sources.listing_files import read_drop_folder, read_listing_seed
-from hearthmap.sources.tables import Label, Outputs, fingerprint
+from hearthmap.sources.layout import MarketFiles
+from hearthmap.sources.listing_files import TASK_BYTES, read_drop_folder, read_listing_seed
+from hearthmap.sources.rewrites import rewrite_files
+from hearthmap.sources.tables import Label, Outputs
 
 # What a feed row can change about a stored listing.
 OFFERED_COLUMNS = ("price", "beds", "baths", "sqft", "mls_status")
@@ -38,7 +43,7 @@ def refresh_listings(spark: SparkSession, data_dir: str, output_dir: str | None
     One address without a hit leaves its whole market as it was, and is reported in
     ``missed_addresses``. Otherwise everything in the market's mapped zips gives way to its feed rows.
     Removal and insertion are one write to ``home_listings``, so no market is ever left empty by a stop.
-    A rerun on the same input leaves the table as it is, ids included.
+    A market that already holds exactly its feed rows keeps them, ids included, and its files are not rewritten.
     """
     inputs = Inputs(spark, data_dir)
     listings, _ = replace_markets(inputs["listing_feed"], inputs, Outputs(spark, output_dir))
@@ -75,16 +80,22 @@ def replace_markets(feed: DataFrame, inputs: Inputs, outputs: Outputs) -> tuple[
     )
     incoming = build_property_rows(unstored(geocoded, missed, ["market"]))
 
-    table = outputs.table("home_listings")
-    label = Label("refresh", fingerprint(geocoded.drop("serial"), mapped_zips(zip_areas)))
-    if not table.has_label(label, latest=True):
-        stored = outputs.current("home_listings", inputs["home_listings"])
-        highest = highest_id(stored, "listing_id")
-        new_rows = with_new_ids(incoming, "listing_id", highest, ["feed_id", "serial"])
-        zips = unstored(mapped_zips(zip_areas), missed, ["market"])
-        table.replace(replace_zip_scope(stored, new_rows, zips), label, new_above=highest)
-    inserted = F.col("listing_id") > table.note("new_above")
-    return table.read(schemas.HOME_LISTINGS).withColumn("inserted", inserted), incoming
+    table, stored = outputs.table("home_listings"), outputs.current("home_listings", inputs["home_listings"])
+    zips = refreshed = unstored(mapped_zips(zip_areas), missed, ["market"])
+    if table.exists():
+        versions = filter_zip_scope(stored, refreshed), incoming
+        old, new = (group_digests(rows.select("market", *stored.columns[1:]), ["market"]) for rows in versions)
+        zips = materialize(lookup(refreshed, changed_groups(old, new), "market", "left_semi"))
+    new_rows = with_new_ids(_in_zips(incoming, zips), "listing_id", table.highest_id(), ["feed_id", "serial"])
+    layout = MarketFiles(zip_areas, max(stored.count(), geocoded.count()))
+    replaced = partial(replace_zip_scope, rows=new_rows, zips=zips)
+    listings = rewrite_files(table, stored, partial(_in_zips, zips=zips), replaced, layout)
+    flagged = lookup(listings, refreshed.selectExpr("zip", "true AS inserted"), "zip", "left")
+    return flagged.fillna({"inserted": False}), incoming
+
+
+def _in_zips(rows: DataFrame, zips: DataFrame) -> DataFrame:
+    return lookup(rows, zips.select("zip"), "zip", "left_semi")
 
 
 def merge_listing_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,7 +118,7 @@ def merge_listing_feed(spark: SparkSession, data_dir: str, output_dir: str | Non
     revised = revised.withColumns({**revisions, "action": action})
     new = unstored(offers, homes, HOME).withColumn("action", F.lit("inserted"))
 
-    inserted = with_new_ids(new, "listing_id", highest_id(stored, "listing_id"), HOME)
+    inserted = with_new_ids(new, "listing_id", outputs.table("home_listings").highest_id(), HOME)
     merged = revised.unionByName(inserted, allowMissingColumns=True)
     outputs.table("home_listings").replace(merged.select(stored.columns))
     changes = revised.unionByName(new, allowMissingColumns=True)
@@ -137,21 +148,33 @@ def listing_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_unmapped_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Delete the listings of all zips that are known but not mapped from ``home_listings``; return what remains."""
+    """Delete the listings of all zips that are known but not mapped from ``home_listings``; return what remains.
+
+    The table is kept in order of market and zip, and only the files that hold such a listing are written anew.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     stored = outputs.current("home_listings", inputs["home_listings"])
-    remaining = outputs.table("home_listings").replace(delete_by_zip(stored, inputs["zip_areas"].where("NOT mapped")))
+    zips, layout = inputs["zip_areas"].where("NOT mapped"), MarketFiles(inputs["zip_areas"], stored.count())
+    doomed, purged = partial(_in_zips, zips=zips), partial(delete_by_zip, zips=zips)
+    remaining = rewrite_files(outputs.table("home_listings"), stored, doomed, purged, layout)
     return remaining.select("listing_id", "address", "zip", "price", "mls_status")
 
 
 def load_listing_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "csv", load_id: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: str = "csv",
+    load_id: str = "",
+    task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """Append the CSV or JSON drop files in ``data_dir`` to ``loaded_listings`` as they are; return the whole table.
 
     Duplicates are not looked for. A load that is given a ``load_id`` can be repeated without adding anything.
+    A CSV file of more than ``task_bytes`` is read by many tasks.
     """
-    rows = read_listing_seed(spark, data_dir, file_format).select(F.lit(file_format).alias("file_format"), "*")
+    delivered = read_listing_seed(spark, data_dir, file_format, task_bytes)
+    rows = delivered.select(F.lit(file_format).alias("file_format"), "*")
     table = Outputs(spark, output_dir).table("loaded_listings")
     table.append(rows, Label(load_id) if load_id else None)
     return table.read(f"file_format string, {schemas.LISTING_FEED}").drop("received_at")

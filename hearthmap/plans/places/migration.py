@@ -11,10 +11,11 @@ from hearthmap.functions.links import DEFAULT_LINKS, Links
 from hearthmap.operators.joins import lookup
 from hearthmap.operators.keys import require_unique, surplus_rows, unique_key_violations
 from hearthmap.operators.markets import backfill_market
-from hearthmap.operators.places import PLACE_KEY, count_by_market_and_category, evolve_places_schema
+from hearthmap.operators.places import LATER_COLUMNS, PLACE_KEY, count_by_market_and_category, evolve_places_schema
 from hearthmap.operators.ranking import first_per_key
 from hearthmap.plans.directory.ingest import pages_fingerprint, places_on_pages
 from hearthmap.sources import schemas
+from hearthmap.sources.catalog import add_missing_columns, register_files, rename_table
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.layout import find_places, write_lookup_layout
 from hearthmap.sources.tables import Label, Outputs, Table, fingerprint
@@ -40,7 +41,26 @@ def migrate_places(
         raise FileExistsError(f"cannot rename {old_table}, because {target.root} holds another table")
     committed = target if target.exists() else Table(spark, f"{data_dir}/{old_table}")
     old = committed.read() if committed.exists() else spark.read.parquet(f"{data_dir}/{old_table}.parquet")
-    return migrate_table(old.drop("market_folder"), Inputs(spark, data_dir)["zip_areas"], outputs)
+    return migrate_table(old, Inputs(spark, data_dir)["zip_areas"], outputs)
+
+
+def migrate_catalog_table(
+    spark: SparkSession, data_dir: str, old_table: str = "restaurants", new_table: str = "places"
+) -> DataFrame:
+    """Rename an old business table in Spark's catalog and add the columns that it lacks, without writing a row.
+
+    If the catalog has neither name, the old table is first entered from ``<old_table>.parquet`` in the data folder.
+    Each step is skipped once it is done, so the job can be repeated after a stop. Returns the places as the catalog
+    now shows them, each with the ``backfilled_market`` that its next rewrite should store.
+    """
+    if not any(map(spark.catalog.tableExists, (old_table, new_table))):
+        register_files(spark, old_table, f"{data_dir}/{old_table.rpartition('.')[2]}.parquet")
+    rename_table(spark, old_table, new_table)
+    add_missing_columns(spark, new_table, LATER_COLUMNS)
+    places = spark.table(new_table).withColumn("stored_market", F.col("market"))
+    return backfill_market(places, Inputs(spark, data_dir)["zip_areas"]).selectExpr(
+        "id", *PLACE_KEY, "stored_market AS market", "chain", "redfin_url", "market AS backfilled_market"
+    )
 
 
 def migrate_table(old: DataFrame, zip_areas: DataFrame, outputs: Outputs) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmap.sources import schemas
+from hearthmap.sources.parsed_pages import PARSED_PAGES, all_pages
 from hearthmap.sources.tables import Table
 
 
@@ -20,7 +21,8 @@ class Inputs:
     """A folder with one ``<table>.parquet`` file or folder per table.
 
     Where a job has committed a newer ``<table>`` into the same folder, that one is read instead,
-    so jobs build on each other when they share one folder for input and output.
+    so jobs build on each other when they share one folder for input and output. Likewise, directory
+    pages that a job has stored there in parsed form come in that form.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -28,6 +30,12 @@ class Inputs:
         self.folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name == "business_pages" and (parsed := Table(self.spark, f"{self.folder}/{PARSED_PAGES}")).exists():
+            return all_pages(self.as_delivered(name), parsed)
+        return self.as_delivered(name)
+
+    def as_delivered(self, name: str) -> DataFrame:
+        """A table with exactly its declared columns and types."""
         committed = Table(self.spark, f"{self.folder}/{name}")
         if committed.exists():
             return committed.read(schemas.BY_TABLE[name])

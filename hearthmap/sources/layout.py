@@ -1,47 +1,148 @@
-"""Storing places so that a lookup by market, zip or category reads little.
-
-Markets are hashed into folders, as many as the table's size calls for, so a market lookup opens one of
-them. A folder per market would make far too many, and would not keep null and '' apart. Within a folder
-the rows are sorted by market, zip and category, so Parquet's statistics skip most of what is not needed.
-"""
+"""Ways to store a table so that a lookup, a stream's batch or a change touches little of it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmap.operators.curves import hilbert_position
+from hearthmap.operators.joins import lookup
+from hearthmap.scratch import materialize
 from hearthmap.sources import schemas
-from hearthmap.sources.tables import Label, Table
+from hearthmap.sources.tables import Label, Layout, Table, union_all
 
+# The market folders of places: their fewest number and usual size, and the row groups in one of that size.
 FEWEST_FOLDERS = 16
 FOLDER_ROWS = 4_000_000
+FOLDER_ROW_GROUPS = 32
+SMALLEST_ROW_GROUP = 64
+
+# The folders of a stream's state: their usual size until there are the most that one write may make.
+FILED_ROWS = 16_384
+MOST_FILED_FOLDERS = 2**16
+
+# The files of listings: their fewest number, and the bounds of their size.
+FEWEST_FILES = 16
+SMALLEST_FILE, LARGEST_FILE = 256, 1_000_000
+
+
+class LookupLayout(Layout):
+    """Places, such that a lookup by market, by category or by zip each skips most of them.
+
+    Markets are hashed into folders, as many as the table's size calls for, so a market lookup opens one of them.
+    A folder per market would make far too many, and would not keep null and '' apart. Within a folder the rows
+    follow a Hilbert curve through category and zip, so every row group covers a narrow range of both, and
+    Parquet's statistics rule most of them out. The order ends with the id, so even one huge zip has many writers.
+    """
+
+    name = "lookups"
+
+    def __init__(self, row_count: int | None = None, folder_rows: int = FOLDER_ROWS):
+        super().__init__()
+        self.row_count = row_count
+        self.folder_rows = folder_rows
+
+    def write(self, rows: DataFrame, folder: str) -> dict:
+        row_count = rows.count() if self.row_count is None else self.row_count
+        if not row_count:
+            return {**super().write(rows, folder), "layout": self.name}
+        folders = max(FEWEST_FOLDERS, row_count // self.folder_rows)
+        curve = hilbert_position(rows, "category", "zip", row_count)
+        placed = rows.withColumns({"market_folder": _folder_of(F.col("market"), folders), "_curve": curve})
+        laid_out = _in_order(placed, "market_folder", "_curve", "category", "zip", "id").drop("_curve")
+        group_rows = max(SMALLEST_ROW_GROUP, row_count // (folders * FOLDER_ROW_GROUPS))
+        laid_out.write.option("parquet.block.row.count.limit", group_rows).parquet(folder, partitionBy="market_folder")
+        return {"layout": self.name, "market_folders": folders}
 
 
 def write_lookup_layout(
     places: DataFrame, table: Table, row_count: int, label: Label | None = None, folder_rows: int = FOLDER_ROWS
 ) -> DataFrame:
-    """Replace the table with about ``row_count`` places, laid out for lookups, and return them as stored.
-
-    The sort order ends with the id, so even one huge zip is written by many tasks.
-    """
-    folders = max(FEWEST_FOLDERS, row_count // folder_rows)
-    order = ["market_folder", "market", "zip", "category", "id"]
-    filed = places.withColumn("market_folder", _market_folder(F.col("market"), folders))
-    laid_out = filed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return table.replace(laid_out, label, ["market_folder"], market_folders=folders).drop("market_folder")
+    """Replace the table with about ``row_count`` places, laid out for lookups, and return them as stored."""
+    return table.replace(places, label, LookupLayout(row_count, folder_rows))
 
 
 def find_places(table: Table, by: str, value: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of the stored places whose column ``by`` is exactly ``value``."""
-    places = table.read(f"{schemas.PLACES}, market_folder int").where(F.col(by) == value)
-    if by == "market" and (folders := table.note("market_folders", folder=0)):
-        # Rows that were added since the table was laid out are in no market folder.
-        folder = F.col("market_folder")
-        places = places.where(folder.isNull() | (folder == _market_folder(F.lit(value), folders)))
-    return places.select(*columns)
+    found = []
+    for notes, places in table.parts(f"{schemas.PLACES}, market_folder int") or [({}, table.read(schemas.PLACES))]:
+        if by == "market" and "market_folders" in notes:
+            places = places.where(F.col("market_folder") == _folder_of(F.lit(value), notes["market_folders"]))
+        found.append(places.where(F.col(by) == value).select(*columns))
+    return union_all(found)
+
+
+class KeyFolders(Layout):
+    """Rows in folders by one ``column``, such as the zip, such that a join opens only the folders that it needs.
+
+    The values are hashed into folders of about ``folder_rows``. Large zips thus mostly have a folder of their own,
+    small ones share one, and a small write makes none. Within a folder the rows are sorted by ``order``.
+    """
+
+    name = "key folders"
+
+    def __init__(
+        self,
+        column: str,
+        order: str,
+        folder_rows: int = FILED_ROWS,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        super().__init__(arrange)
+        self.column = column
+        self.order = order
+        self.folder_rows = folder_rows
+
+    def write(self, rows: DataFrame, folder: str) -> dict:
+        rows = materialize(self.arrange(rows))
+        folders = min(2 ** (rows.count() // self.folder_rows).bit_length(), MOST_FILED_FOLDERS)
+        if folders == 1:
+            rows.sortWithinPartitions(self.order).write.parquet(folder)
+            return {}
+        filed = rows.withColumn("_folder", _folder_of(F.col(self.column), folders))
+        # The hash of the whole row lets many tasks share one very large folder.
+        _in_order(filed, "_folder", self.order, F.xxhash64(*rows.columns)).write.parquet(folder, partitionBy="_folder")
+        return {"layout": self.name, "folders": folders}
+
+    def read_for(self, wanted: DataFrame, table: Table, schema: str) -> DataFrame:
+        """The rows in the folders of the values that ``wanted`` has, however many those are.
+
+        The folders are found by a join, which Spark turns into a filter on the listing (dynamic partition pruning).
+        For that the other side must be a filtered scan and be broadcast; it has at most ``MOST_FILED_FOLDERS`` rows.
+        """
+        parts, found = table.parts(f"{schema}, _folder int"), []
+        if not any("folders" in notes for notes, _ in parts):
+            return table.read(schema)
+        values = materialize(wanted.select(self.column).distinct())
+        for notes, rows in parts:
+            if "folders" in notes:
+                needed = values.select(_folder_of(F.col(self.column), notes["folders"]).alias("_folder")).distinct()
+                rows = rows.join(F.broadcast(needed.where("_folder >= 0")), "_folder", "left_semi")
+            found.append(rows.drop("_folder"))
+        return union_all(found)
+
+
+class MarketFiles(Layout):
+    """Listings in order of their zip's market and their zip, in files of bounded size, so that a market is in few."""
+
+    name = "market files"
+
+    def __init__(self, zip_areas: DataFrame, table_rows: int):
+        super().__init__()
+        self.markets = zip_areas.selectExpr("zip", "market AS _market")
+        self.file_rows = min(max(table_rows // FEWEST_FILES, SMALLEST_FILE), LARGEST_FILE)
+
+    def write(self, rows: DataFrame, folder: str) -> dict:
+        in_order = _in_order(lookup(rows, self.markets, "zip", "left"), "_market", "zip", "listing_id")
+        in_order.drop("_market").write.option("maxRecordsPerFile", self.file_rows).parquet(folder)
+        return {"layout": self.name}
+
+
+def _in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def _market_folder(market: Column, folders: int) -> Column:
-    return F.pmod(F.xxhash64(market), F.lit(folders)).cast("int")
+def _folder_of(value: Column, folders: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(folders)).cast("int")

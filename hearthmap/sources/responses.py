@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from hearthmap.functions.numbers import leading_number
 from hearthmap.functions.text import non_empty
@@ -37,11 +38,44 @@ UNREADABLE = "unreadable_body"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
+# The only field of a stored body that has to be kept as text.
+AS_TEXT = "_text"
+
 
 def business_answers(pages: DataFrame, *fields: str) -> DataFrame:
-    """Parse directory pages, reading the named fields of each business, or else all."""
-    entry = ", ".join(f"{field}: {BUSINESS_FIELDS[field]}" for field in fields or BUSINESS_FIELDS)
-    return _parse(pages, entry, "businesses")
+    """Parse directory pages, reading the named fields of each business, or else all.
+
+    The bodies may be text, or come from ``with_parsed_bodies``, in which case most need no parsing.
+    """
+    entry = _business_entry(*fields)
+    if not isinstance(pages.schema["body"].dataType, VariantType):
+        return _parse(pages, entry, "businesses")
+    text = F.try_variant_get("body", f"$.{AS_TEXT}", "string")
+    ready = F.when(F.isnotnull("body") & text.isNull(), F.struct(_stored_entries("body", entry).alias("entries")))
+    answers, is_text = _parse(pages.withColumns({"ready": ready, "body": text}), entry, "businesses"), F.isnull("ready")
+    entries = F.when(is_text, F.col("entries")).otherwise(F.col("ready.entries"))
+    return answers.withColumns({"entries": entries, "problem": F.when(is_text, F.col("problem"))}).drop("ready")
+
+
+def with_parsed_bodies(pages: DataFrame) -> DataFrame:
+    """Turn the ``body`` of directory pages into a variant, which keeps all its fields and is read without parsing.
+
+    Spark is more lenient with variants: it ignores trailing text, and casts "4" to a number. So a body stays text,
+    wrapped in a variant, unless the page is good and both forms give the very same entries.
+    """
+    both = business_answers(pages.withColumns({"text": F.col("body"), "parsed": F.try_parse_json("body")}))
+    faithful = (
+        F.isnull("problem")
+        & F.isnotnull("parsed")
+        & F.try_variant_get("parsed", f"$.{AS_TEXT}", "string").isNull()
+        & _stored_entries("parsed", _business_entry()).eqNullSafe(F.col("entries"))
+    )
+    return both.withColumn("body", F.when(faithful, F.col("parsed")).otherwise(wrapped("text"))).select(pages.columns)
+
+
+def wrapped(text: str) -> Column:
+    """A body as a variant that just holds its text."""
+    return F.when(F.isnotnull(text), F.to_variant_object(F.struct(F.col(text).alias(AS_TEXT))))
 
 
 def geocode_answers(pages: DataFrame) -> DataFrame:
@@ -114,6 +148,14 @@ def thumbnail(medium: str, default: str) -> Column:
     return F.coalesce(non_empty(medium), default)
 
 
+def _business_entry(*fields: str) -> str:
+    return ", ".join(f"{field}: {BUSINESS_FIELDS[field]}" for field in fields or BUSINESS_FIELDS)
+
+
+def _stored_entries(body: str, entry: str) -> Column:
+    return F.try_variant_get(body, "$.businesses", f"array<struct<{entry}>>")
+
+
 def _parse(pages: DataFrame, entry: str, list_field: str | None = None, *text_fields: str) -> DataFrame:
     """Add ``problem``, ``entries`` and the ``text_fields``. Only failed pages keep their ``body``.
 

@@ -29,6 +29,8 @@ BUSINESS_PAGES = (
     "lat string, lng string, status int, body string"
 )
 
+PARSED_BUSINESS_PAGES = BUSINESS_PAGES.replace("body string", "body variant")
+
 HOME_LISTINGS = (
     "listing_id bigint, name string, class string, address string, neighborhood string, city string, zip string, "
     "lat double, lng double, price bigint, beds int, baths double, sqft int, mls_status string, redfin_url string"
@@ -65,6 +67,9 @@ BY_TABLE = {
     "video_pages": VIDEO_PAGES,
 }
 
+# The tables whose ids the jobs give out.
+ID_COLUMNS = {"places": "id", "home_listings": "listing_id"}
+
 
 def columns(schema: str) -> list[str]:
     """The column names of a declared schema."""

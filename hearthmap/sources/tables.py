@@ -12,15 +12,17 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthmap.scratch import fresh_folder, hadoop_path
+from hearthmap.sources.schemas import ID_COLUMNS
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +46,28 @@ class Label(NamedTuple):
     step: str = ""
 
 
+class Layout:
+    """How a write puts its rows into files. This plain one writes whatever ``arrange`` makes of them."""
+
+    name: str | None = None
+
+    def __init__(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self.arrange = arrange
+
+    def write(self, rows: DataFrame, folder: str) -> dict:
+        """Fill a new folder, and return the notes that its readers need. The ``layout`` note has it read on its own."""
+        self.arrange(rows).write.parquet(folder)
+        return {}
+
+
+PLAIN = Layout()
+
+
+def file_of_row() -> Column:
+    """The file that a row of ``Table.parts`` is in, from its version folder on. A filter on it skips whole files."""
+    return F.regexp_replace("_metadata.file_path", r"^.*/(?=\d{10}\.\w{12}/)", "")
+
+
 class Table:
     """A table at ``root``, as committed when it was opened, plus what was written through this object."""
 
@@ -53,6 +77,9 @@ class Table:
         self._state = self._stored_state()
         self._written: set[str] = set()
         self._merged: set[str] = set()
+        self._listed: dict[tuple[str, str], DataFrame] = {}
+        self._id_column = ID_COLUMNS.get(root.rpartition("/")[2])
+        self.initial: DataFrame | None = None
 
     @property
     def version(self) -> int:
@@ -71,39 +98,56 @@ class Table:
         """Whether its writer's last write has this label and, with ``latest``, nobody has written since."""
         return self.last_step(label.writer) == label.step and (not latest or self.note("writer") == label.writer)
 
-    def note(self, name: str, folder: int = -1):
-        """What was noted under that name with the latest write or, for ``folder`` 0, with the last replacement."""
-        return self._state["folders"][folder].get(name) if self.exists() else None
+    def note(self, name: str):
+        """What was noted under that name with the latest write."""
+        return self._state["folders"][-1].get(name) if self.exists() else None
+
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows. Any unlisted folder may be retired."""
+        return list(map(self._folder, self._state["folders"]))
+
+    def only_appended_since(self, version: int) -> bool:
+        """Whether all rows of that version are still there as they were."""
+        return all(part.get("tier") is not None for part in self._state["folders"] if part["version"] > version)
 
-    def folders(self, after_version: int = 0) -> list[str]:
-        """The folders that hold the current rows, or just the newer ones. Any unlisted folder may be retired."""
-        return [f"{self.root}/{part['name']}" for part in self._state["folders"] if part["version"] > after_version]
+    def highest_id(self) -> int:
+        """The highest id that the table, or the ``initial`` rows that it stands for, has ever held; or 0."""
+        if "highest_id" not in self._state:
+            self._state["highest_id"] = 0
+            if self.exists() or self.initial is not None:
+                self.reserve_ids(self.read(f"{self._id_column} bigint") if self.exists() else self.initial)
+        return self._state["highest_id"]
+
+    def reserve_ids(self, rows: DataFrame) -> None:
+        """Count the ids of these rows as given out, which the next write makes permanent."""
+        self._state["highest_id"] = max(self.highest_id(), rows.agg(F.max(self._id_column)).first()[0] or 0)
 
     def read(self, schema: StructType | str | None = None, after_version: int = 0) -> DataFrame:
-        """The rows of ``folders``, with exactly the declared columns or else with all that were written."""
-        if self.version <= after_version:
-            if schema is None:
-                raise FileNotFoundError(f"nothing has been committed to {self.root}")
-            return self.spark.createDataFrame([], schema).limit(0)
-        first, *later = self.folders(after_version)
-        rows = self._scan(schema, [first])
-        return rows.unionByName(self._scan(schema, later), allowMissingColumns=True) if later else rows
+        """The rows, or those written after a version, with exactly the declared columns or else with all."""
+        scans = [rows for _, rows in self.parts(schema, after_version)]
+        if not scans and schema is None:
+            raise FileNotFoundError(f"nothing has been committed to {self.root}")
+        return union_all(scans) if scans else self.spark.createDataFrame([], schema).limit(0)
+
+    def parts(self, schema: StructType | str | None, after_version: int = 0) -> list[tuple[dict, DataFrame]]:
+        """The same rows in parts that are stored alike, each with the notes of its write."""
+        return self._scans(schema, [part for part in self._state["folders"] if part["version"] > after_version])
 
     def replace(
         self,
         rows: DataFrame,
         label: Label | None = None,
-        partition_by: Sequence[str] = (),
+        layout: Layout = PLAIN,
         check: Check | None = None,
-        **notes,
+        files: Collection[str] | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored.
+        """Put ``rows`` in place of the whole table, or of the given ``files`` only, and return them as stored.
 
         ``check`` sees the written rows before any reader does; if it raises, the table stays as it was.
         """
-        return self._commit(rows, [], label, notes, partition_by, check)
+        return self._commit(rows, [] if files is None else self._without(files), label, {}, layout, check)
 
-    def append(self, rows: DataFrame, label: Label | None = None, **notes) -> DataFrame:
+    def append(self, rows: DataFrame, label: Label | None = None, layout: Layout = PLAIN) -> DataFrame:
         """Add ``rows``, duplicates and all, and return them as stored.
 
         A label makes the write safe to repeat: a second one with the same label adds nothing.
@@ -111,55 +155,84 @@ class Table:
         if label and self.has_label(label):
             logger.info("%s already holds the write labeled %s", self.root, label)
             return rows.limit(0)
-        return self._commit(rows, self._state["folders"], label, {**notes, "tier": 0})
+        return self._commit(rows, self._state["folders"], label, {"tier": 0}, layout)
+
+    def take_over(self, old: Table, defaults: Mapping[str, str | None]) -> None:
+        """Begin with the files of an old table, or else of its ``.parquet`` original, which stay where they are.
 
-    def compact(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        Of the text columns in ``defaults``, those that the files lack read as their default.
+        """
+        original = {"name": f"{old.root.rpartition('/')[2]}.parquet", "source": f"{old.root}.parquet"}
+        parts = [{**part, "source": old._folder(part), "version": 1} for part in old._state["folders"] or [original]]
+        for part in parts:
+            present = {column.lower() for column in self._scan(None, [part]).columns}
+            missing = {name: default for name, default in defaults.items() if name not in present}
+            part |= {"defaults": part.get("defaults", {}) | missing, "tier": None}
+        self._publish({**old._state, "version": 1, "folders": parts, "steps": {}})
+
+    def compact(self, layout: Layout = PLAIN, schema: str | None = None) -> None:
         """Merge the latest appended folders, so that their number grows only with the logarithm of the appends.
 
         Merged folders that this very object wrote are removed at its next merge, when readers are done with them.
         """
         merged_now = set()
-        while [part.get("tier") for part in self._state["folders"]].count(self.note("tier")) >= MERGED_AT_ONCE:
-            parts, tier = self._state["folders"], self.note("tier")
-            kept = [part for part in parts if part.get("tier") != tier]
-            merged = self.folders()[len(kept) :]
-            self._commit(arrange(self._scan(None, merged)), kept, None, {**parts[-1], "tier": tier + 1})
-            merged_now.update(merged)
+        while (tier := self.note("tier")) is not None:
+            merged = [part for part in self._state["folders"] if part.get("tier") == tier]
+            if len(merged) < MERGED_AT_ONCE:
+                break
+            kept = [part for part in self._state["folders"] if part not in merged]
+            rows = union_all([rows for _, rows in self._scans(schema, merged)])
+            self._commit(rows, kept, None, {"tier": tier + 1, "version": merged[-1]["version"]}, layout)
+            merged_now.update(map(self._folder, merged))
         if merged_now:
             for folder in self._merged & self._written:
                 file_system, path = hadoop_path(self.spark, folder)
                 file_system.delete(path, True)
             self._written, self._merged = self._written - self._merged, merged_now
 
+    def _without(self, files: Collection[str]) -> list[dict]:
+        """The folders that still have rows when those files are passed over."""
+        kept, unplaced = [], set(files)
+        for part in self._state["folders"]:
+            own = sorted(file for file in unplaced if f"/{part['name']}/" in f"/{unquote(file)}/")
+            unplaced.difference_update(own)
+            kept.append({**part, "replaced": [*part.get("replaced", ()), *own]})
+        if unplaced:
+            raise ValueError(f"{min(unplaced)} is no file of {self.root}")
+        return [part for part in kept if not self._scan("unread int", [part]).isEmpty()]
+
     def _commit(
         self,
         rows: DataFrame,
         kept: list[dict],
         label: Label | None,
         notes: dict,
-        partition_by: Sequence[str] = (),
+        layout: Layout,
         check: Check | None = None,
     ) -> DataFrame:
         version = self.version + 1
-        name = f"{version:010d}.{uuid.uuid4().hex[:12]}"
-        folder = f"{self.root}/{name}"
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        self._written.add(folder)
-        stored = self._scan(rows.schema, [folder])
+        part = {"name": f"{version:010d}.{uuid.uuid4().hex[:12]}", "version": version, "writer": label and label.writer}
+        part |= notes | layout.write(rows, self._folder(part))
+        self._written.add(self._folder(part))
+        stored = self._scan(rows.schema, [part])
         if check:
             check(stored)
-        if self._stored_state()["version"] != self.version:
-            raise ConcurrentWriteError(f"{self.root} has changed since version {self.version}")
-        part = {**notes, "name": name, "version": version, "writer": label and label.writer}
+        if self._id_column in stored.columns:
+            self.reserve_ids(stored)
         steps = self._state["steps"] | dict([label] if label else [])
-        state = {"version": version, "folders": [*kept, part], "steps": steps}
-        file_system, path = self._state_file(version % 2)
+        self._publish({**self._state, "version": version, "folders": [*kept, part], "steps": steps})
+        return stored
+
+    def _publish(self, state: dict) -> None:
+        if self._stored_state()["version"] != state["version"] - 1:
+            raise ConcurrentWriteError(f"{self.root} has changed since version {state['version'] - 1}")
+        file_system, path = self._state_file(state["version"] % 2)
         file = file_system.create(path, True)
         file.write(json.dumps(state).encode())
         file.close()
         self._state = state
-        logger.info("committed %s", folder)
-        return stored
+        self._listed = {key: rows for key, rows in self._listed.items() if key[0] in self.folders()}
+        logger.info("committed %s", self.folders()[-1])
 
     def _stored_state(self) -> dict:
         states = [{"version": 0, "folders": [], "steps": {}}]
@@ -180,11 +253,29 @@ class Table:
         is_local = file_system.getUri().getScheme() == "file"
         return file_system.getRawFileSystem() if is_local else file_system, path
 
-    def _scan(self, schema: StructType | str | None, folders: list[str]) -> DataFrame:
-        if schema is None:
-            return self.spark.read.parquet(*folders, mergeSchema=True)
-        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self.spark.read.schema(declared).parquet(*folders).selectExpr(*declared.names)
+    def _folder(self, part: dict) -> str:
+        return part.get("source") or f"{self.root}/{part['name']}"
+
+    def _scans(self, schema: StructType | str | None, parts: list[dict]) -> list[tuple[dict, DataFrame]]:
+        plain = [part for part in parts[1:] if not any(map(part.get, ("layout", "replaced", "source")))]
+        groups = filter(None, [*([part] for part in parts if part not in plain), plain])
+        return [(group[0], self._scan(schema, group)) for group in groups]
+
+    def _scan(self, schema: StructType | str | None, alike: list[dict]) -> DataFrame:
+        part, folders = alike[0], list(map(self._folder, alike))
+        rows = self._listed.get((folders[0], str(schema)))
+        if rows is None and schema is None:
+            rows = self.spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup="layout" in part)
+        elif rows is None:
+            declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            rows = self.spark.read.schema(declared).parquet(*folders).selectExpr(*declared.names)
+        if "layout" in part:
+            # It may have thousands of subfolders, which a stream should list only once.
+            self._listed[folders[0], str(schema)] = rows
+        for name, default in part.get("defaults", {}).items():
+            if schema is None or name in rows.columns:
+                rows = rows.withColumn(name, F.lit(default).cast("string"))
+        return rows.where(~file_of_row().isin(part["replaced"])) if part.get("replaced") else rows
 
 
 class Outputs:
@@ -204,6 +295,7 @@ class Outputs:
     def current(self, name: str, initial: DataFrame) -> DataFrame:
         """The rows that a job has to change: those of an earlier run, else the ``initial`` ones."""
         table = self.table(name)
+        table.initial = initial
         return table.read(initial.schema) if table.exists() else initial
 
     def seeded(self, name: str, initial: DataFrame) -> Table:
@@ -221,6 +313,11 @@ class Outputs:
         return table.read(schema)
 
 
+def union_all(parts: Collection[DataFrame]) -> DataFrame:
+    """The rows of all parts, with nulls in the columns that a part lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def fingerprint(*inputs: DataFrame) -> str:
     """A name for a step that is the same whenever its inputs hold the same rows, in whatever order."""
     hashes = (rows.select(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)").alias("hash")) for rows in inputs)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthmap.operators.joins import restrict_to
-from hearthmap.sources.tables import Label, Table
+from hearthmap.sources.layout import FILED_ROWS, KeyFolders
+from hearthmap.sources.tables import Label, Layout, Table
 
 # Up to this many keys of a batch are pushed into the scan. More would hit most pages of the files anyway.
 PUSHED_KEYS = 1024
@@ -33,19 +35,28 @@ class Log:
     """A table that a stream appends to, kept in few folders and sorted by ``position``.
 
     That is a number, either a time or the hash of a key. Parquet keeps its range for every page,
-    which it does not do for timestamps, so a read skips all but the pages that it needs.
+    which it does not do for timestamps, so a read skips all but the pages that it needs. A batch of many keys
+    would hit most pages, so a log can also be ``filed_by`` a part of the key, such as the zip, in subfolders.
     """
 
-    def __init__(self, table: Table, schema: StructType | str, position: Column):
+    def __init__(
+        self,
+        table: Table,
+        schema: StructType | str,
+        position: Column,
+        filed_by: str | None = None,
+        folder_rows: int = FILED_ROWS,
+    ):
         self.table = table
-        self.schema = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+        self.schema = f"{schema if isinstance(schema, str) else schema.toNullable().toDDL()}, _position bigint"
         self.position = position
+        self.filed_by = filed_by
+        self.folder_rows = folder_rows
 
     def append(self, rows: DataFrame, label: Label | None = None) -> DataFrame:
         """Add the rows and return them as stored."""
-        self.table.compact(self._merge)
-        placed = rows.withColumn("_position", self.position).sortWithinPartitions("_position")
-        return self.table.append(placed, label).drop("_position")
+        self.table.compact(self._layout(self._merge))
+        return self.table.append(rows.withColumn("_position", self.position), label, self._layout()).drop("_position")
 
     def between(self, start: int, end: int) -> DataFrame:
         """The rows whose position lies in that range, both ends included."""
@@ -53,12 +64,19 @@ class Log:
 
     def around(self, keys: DataFrame) -> DataFrame:
         """The rows that have the same position as one of ``keys``."""
+        near = self._layout().read_for(keys, self.table, self.schema) if self.filed_by else self._placed()
         positions = keys.select(self.position.alias("_position"))
-        return restrict_to(self._placed(), positions, "_position", PUSHED_KEYS).drop("_position")
+        return restrict_to(near, positions, "_position", PUSHED_KEYS).drop("_position")
 
     def _placed(self) -> DataFrame:
-        return self.table.read(f"{self.schema}, _position bigint")
+        return self.table.read(self.schema)
 
-    def _merge(self, placed: DataFrame) -> DataFrame:
+    def _layout(self, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Layout:
+        if self.filed_by:
+            return KeyFolders(self.filed_by, "_position", self.folder_rows, prepare)
         # Every task sorts its own part, so a position with very many rows does not gather in one.
-        return placed.sortWithinPartitions("_position")
+        return Layout(lambda rows: prepare(rows).sortWithinPartitions("_position"))
+
+    def _merge(self, placed: DataFrame) -> DataFrame:
+        """What remains of the rows of several folders when they are merged."""
+        return placed

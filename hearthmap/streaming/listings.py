@@ -14,6 +14,7 @@ from hearthmap.operators.listings import HOME, priced_offers
 from hearthmap.operators.sequences import with_previous
 from hearthmap.scratch import materialize
 from hearthmap.sources.inputs import Inputs
+from hearthmap.sources.layout import FILED_ROWS
 from hearthmap.sources.tables import Label, Outputs
 from hearthmap.streaming.history import Log, TimeSpan
 from hearthmap.streaming.runner import CATCH_UP, Pace, run_stream
@@ -27,18 +28,22 @@ GEOCODED_LISTINGS = "feed_id bigint, outcome string, request_id bigint, wait_sec
 
 
 def stream_listing_prices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    folder_rows: int = FILED_ROWS,
 ) -> DataFrame:
     """Keep ``listing_prices``: every incoming home's first and current price, and its record of price cuts.
 
     A late row falls between earlier ones and changes which are cuts. So all offers are logged in
-    ``price_offers``, and each batch works out anew the homes that it touches.
+    ``price_offers``, in zip folders of about ``folder_rows``, and each batch works out anew the homes that it touches.
     """
     outputs = Outputs(spark, output_dir)
     records = UpsertTable(outputs.table("listing_prices"), HOME, PRICE_RECORDS)
     feed = Inputs(spark, data_dir).stream("listing_feed", pace.files_per_batch)
     offers = priced_offers(feed).select(*HOME, "received_at", "feed_id", "price")
-    log = Log(outputs.table("price_offers"), offers.schema, F.xxhash64(*HOME))
+    log = Log(outputs.table("price_offers"), offers.schema, F.xxhash64(*HOME), "zip", folder_rows)
 
     def update(batch: DataFrame, _: Label) -> None:
         history = log.around(log.append(batch))

@@ -10,14 +10,15 @@ from hearthmap.functions.links import DEFAULT_LINKS, Links
 from hearthmap.operators.chains import with_key_flag
 from hearthmap.operators.clusters import CELL, MAX_CLUSTER_ZOOM, with_cell
 from hearthmap.operators.directory import filter_min_rating, ingest_pages, normalize_businesses
-from hearthmap.operators.joins import restrict_to
-from hearthmap.operators.keys import first_claims, highest_id, with_new_ids
+from hearthmap.operators.keys import with_new_ids
 from hearthmap.operators.markets import filter_zip_scope
 from hearthmap.operators.places import PLACE_KEY
 from hearthmap.plans.directory.ingest import ARRIVAL, offered_businesses
 from hearthmap.scratch import materialize
 from hearthmap.sources import schemas
 from hearthmap.sources.inputs import Inputs, scan_table
+from hearthmap.sources.key_index import FiledKeys
+from hearthmap.sources.layout import FILED_ROWS
 from hearthmap.sources.responses import business_answers, failed_pages, once_per_request
 from hearthmap.sources.tables import Label, Outputs, Table
 from hearthmap.streaming.runner import CATCH_UP, Pace, run_stream
@@ -42,22 +43,24 @@ def stream_ingest_places(
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
     links: Links = DEFAULT_LINKS,
+    folder_rows: int = FILED_ROWS,
 ) -> DataFrame:
     """Add well-rated businesses to ``places`` as directory responses land, and return all that the stream added.
 
-    The first arrival of a key wins for good. The table itself says which keys are taken, so they never
-    expire, and a batch checks only the zips it has pages for. Keeps ``streamed_places``, its own record of
-    what it added, and also ``failed_stream_pages`` and ``nameless_entries``, which have no key to go by.
+    The first arrival of a key wins for good, and keys never expire. They are indexed in ``place_keys``, in zip
+    folders of about ``folder_rows``, and a batch opens only the folders of its own zips. Also keeps
+    ``streamed_places``, its own record of what it added, ``failed_stream_pages`` and ``nameless_entries``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    places = outputs.seeded("places", _by_zip(inputs.spread("places")))
+    places = outputs.seeded("places", inputs.spread("places"))
+    keys = FiledKeys(outputs.table("place_keys"), places, PLACE_KEY, "zip", folder_rows)
     failed, nameless, streamed = map(outputs.table, ("failed_stream_pages", "nameless_entries", "streamed_places"))
 
     def ingest(pages: DataFrame, label: Label) -> None:
         if places.has_label(label):
             return
-        places.compact(_by_zip)
-        for table in (failed, nameless, streamed):
+        keys.catch_up()
+        for table in (places, failed, nameless, streamed):
             table.compact()
         searches = ingest_pages(pages, inputs["zip_areas"], inputs["category_groups"])
         answers = materialize(once_per_request(business_answers(searches)))
@@ -65,27 +68,30 @@ def stream_ingest_places(
         failed.append(failed_pages(answers), label)
         nameless.append(offers.where("name IS NULL"), label)
 
-        stored, named = places.read(schemas.PLACES), offers.where("name IS NOT NULL")
-        highest = places.note("highest_id") or highest_id(stored)
-        new = first_claims(restrict_to(stored, answers, "zip"), named, PLACE_KEY, ARRIVAL)
-        added = materialize(normalize_businesses(with_new_ids(new, "id", highest, PLACE_KEY), links))
+        new = keys.first_claims(offers.where("name IS NOT NULL"), ARRIVAL, scope=answers)
+        added = materialize(normalize_businesses(with_new_ids(new, "id", places.highest_id(), PLACE_KEY), links))
         streamed.append(added.select(schemas.columns(STREAMED_PLACES)), label)
-        places.append(_by_zip(added.select(stored.columns)), label, highest_id=max(highest, highest_id(added)))
+        places.append(added.select(schemas.columns(schemas.PLACES)), label)
 
     run_stream(inputs.stream("business_pages", pace.files_per_batch), outputs, "places", ingest, pace)
     return streamed.read(STREAMED_PLACES)
 
 
 def stream_cluster_cells(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    folder_rows: int = FILED_ROWS,
 ) -> DataFrame:
     """Keep ``cluster_cells``, the grid clusters of each market's opening view, current as places are added.
 
     It follows both the files that land in ``places.parquet`` and the rows that jobs add to the committed
     ``places`` table. A rewrite of that table counts nothing twice, and places that it removes stay counted.
+    The cells lie in market folders of about ``folder_rows``, of which a batch opens only its own.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    cells = UpsertTable(outputs.table("cluster_cells"), CELL, CELL_ROWS)
+    cells = UpsertTable(outputs.table("cluster_cells"), CELL, CELL_ROWS, filed_by="market", folder_rows=folder_rows)
 
     def update(landed: DataFrame, label: Label) -> None:
         if not landed.isEmpty():
@@ -100,13 +106,8 @@ def stream_cluster_cells(
     return cells.read()
 
 
-def _by_zip(places: DataFrame) -> DataFrame:
-    """Sorted within each file, so that a batch skips the pages of the zips that it does not touch."""
-    return places.sortWithinPartitions("zip")
-
-
 def _follow_commits(cells: UpsertTable, inputs: Inputs) -> None:
-    """Count the committed places that are new. Jobs give them ids above all others, whatever else they rewrite."""
+    """Count the committed places that are new. Their ids lie above all that the table has ever held."""
     places = Table(inputs.spark, f"{inputs.folder}/places")
     seen_version, seen_id = map(int, (cells.table.last_step(COMMITTED_PLACES) or "0 0").split())
     if places.version == seen_version:
@@ -116,9 +117,7 @@ def _follow_commits(cells: UpsertTable, inputs: Inputs) -> None:
         added = written.where(F.col("id") > seen_id)
     else:
         added = written.join(scan_table(inputs.spark, f"{places.root}.parquet", "id bigint"), "id", "left_anti")
-    rewritten = places.folders(seen_version) == places.folders()
-    highest = highest_id(written) if rewritten else max(seen_id, highest_id(written))
-    _add_to_cells(cells, added, inputs, Label(COMMITTED_PLACES, f"{places.version} {highest}"))
+    _add_to_cells(cells, added, inputs, Label(COMMITTED_PLACES, f"{places.version} {places.highest_id()}"))
 
 
 def _add_to_cells(cells: UpsertTable, places: DataFrame, inputs: Inputs, label: Label) -> None:

@@ -17,10 +17,11 @@ class UpsertTable(Log):
     """A table with one row per key. A batch writes only its changes, and the newest version of a key counts.
 
     Rows can be fetched by their key or, if that is given, by the part of it in ``found_by``.
+    ``filing`` are the options of a ``Log`` for its subfolders.
     """
 
-    def __init__(self, table: Table, key: Sequence[str], schema: str, found_by: Sequence[str] = ()):
-        super().__init__(table, f"{schema}, _version int, _removed boolean", F.xxhash64(*(found_by or key)))
+    def __init__(self, table: Table, key: Sequence[str], schema: str, found_by: Sequence[str] = (), **filing):
+        super().__init__(table, f"{schema}, _version int, _removed boolean", F.xxhash64(*(found_by or key)), **filing)
         self.key = key
 
     def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None, label: Label | None = None) -> None:
@@ -34,14 +35,11 @@ class UpsertTable(Log):
         """The current rows: all, or those found by ``keys``."""
         versions = self._placed() if keys is None else self.around(keys)
         if len(self.table.folders()) > 1:
-            versions = self._newest(versions)
+            versions = self._merge(versions)
         return versions.where("NOT _removed").drop("_version", "_removed", "_position")
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.key, [F.desc("_version")])
-
     def _merge(self, placed: DataFrame) -> DataFrame:
-        return super()._merge(self._newest(placed))
+        return first_per_key(placed, self.key, [F.desc("_version")])
 
 
 def maintain(aggregate: DataFrame, outputs: Outputs, name: str, key: Sequence[str], pace: Pace) -> DataFrame:

@@ -12,12 +12,13 @@ from tests.support import Stop, sample_dir, write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session. Its time zone is neither UTC nor a whole hour from it, which no result may notice."""
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

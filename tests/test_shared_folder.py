@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hearthmap.jobs import all_jobs
@@ -10,7 +11,7 @@ from hearthmap.sources import schemas
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.listing_files import write_listing_seed
 from hearthmap.sources.tables import Outputs
-from tests.support import Landing, Stop, assert_same_rows, at, frame, rows_of
+from tests.support import Landing, Stop, arrow_table, assert_same_rows, at, frame, rows_of
 
 POINT = {"latitude": 10.0, "longitude": 10.0}
 
@@ -101,6 +102,31 @@ def test_cluster_cells_follow_committed_places_and_count_no_rewrite_twice(site):
         assert_same_rows(site("stream_cluster_cells").select("point_count", "lat"), [(len(site.names()), 10.0)])
 
 
+@pytest.mark.parametrize("is_committed", [True, False])
+def test_an_id_is_not_given_out_again_after_a_job_removed_the_highest(site, is_committed):
+    place = {"name": "old", "zip": "1", "category": "Gym", "lat": 10.0, "lng": 10.0}
+    stored = arrow_table([{"id": 1, **place}, {"id": 10**9, **place}], schemas.PLACES)
+    pq.write_table(stored, f"{site.folder}/places.parquet")
+    if is_committed:
+        site("lookup_stored_places")
+    for job in ("stream_cluster_cells", "repair_duplicate_places", "ingest_places_from_pages"):
+        site(job)
+    assert site.table("places").where("name = 'first'").first().id > 10**9
+    assert_same_rows(site("stream_cluster_cells").select("point_count"), [(3,)])
+
+
+def test_the_key_indexes_follow_what_other_jobs_add_and_remove(site):
+    assert_same_rows(site("ingest_places_by_index").select("name"), [("first",)])
+    site.offer("second")
+    site("stream_ingest_places")
+    assert site("ingest_places_from_pages").isEmpty()
+    Outputs(site.spark, site.folder).table("places").replace(site.table("places").where("name = 'old'"))
+    site.offer("first", "old")
+    site("stream_ingest_places")
+    assert_same_rows(site("ingest_places_from_pages").select("name"), [("second",)])
+    assert site.names() == ["first", "old", "old", "second"]
+
+
 def test_published_tables_have_exactly_their_declared_columns(site):
     rewriters = {
         "places": ["stream_ingest_places", "ingest_places_from_catalog", "upsert_place_ratings"]

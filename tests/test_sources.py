@@ -169,7 +169,7 @@ def test_scan_reads_only_the_named_columns(spark, awkward_dir):
 def test_lookups_prune_and_also_find_rows_appended_later(spark, awkward_dir, tmp_path):
     places, table = Inputs(spark, awkward_dir)["places"], Table(spark, str(tmp_path))
     assert_same_rows(write_lookup_layout(places, table, places.count()), places)
-    assert "PartitionFilters: [(isnull(market_folder" in plan_of(find_places(table, "market", "", ["id"]))
+    assert "PartitionFilters: [isnotnull(market_folder" in plan_of(find_places(table, "market", "", ["id"]))
     assert "EqualTo(zip,01001)" in plan_of(find_places(table, "zip", "01001", ["id"]))
     table.append(places)
     assert_same_rows(find_places(table, "market", "", ["id"]), places.union(places).where("market = ''").select("id"))

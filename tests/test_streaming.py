@@ -106,6 +106,37 @@ def test_a_late_batch_reads_no_more_than_an_early_one(spark, tmp_path, monkeypat
     assert_matches_spec(result, job, landing.folder)
 
 
+@pytest.mark.parametrize("job", [stream_ingest_places, stream_listing_prices, stream_cluster_cells])
+def test_a_batch_of_thousands_of_keys_reads_only_its_own_folders(spark, tmp_path, monkeypatch, job):
+    zips, stored_rows, streamed = [str(number) for number in range(64)], 96_000, STREAMS[job][0][0]
+
+    def row(number, zip_code):
+        home = {"feed_id": number, "received_at": at(), "address": f"{number % stored_rows} Oak St", "price": 9}
+        point = {"lat": 1 + number % 997 / 20, "lng": 1 + number % 991 / 10}
+        return {"id": number, "name": str(number), "category": "Gym", "zip": zip_code, **home, **point}
+
+    stored = [row(number, zips[number % 64]) for number in range(stored_rows)]
+    batch = [row(stored_rows + number, "0") for number in range(1100)]
+    landing = Landing(
+        tmp_path,
+        [streamed],
+        markets=[{"market": zip_code, "zoom": 15.0, "key_chains": []} for zip_code in zips],
+        zip_areas=[{"zip": zip_code, "market": zip_code, "mapped": True} for zip_code in zips],
+        category_groups=[{"category": "Gym", "aliases": "gyms"}],
+        places=stored,
+    )
+    if job is stream_ingest_places:
+        bodies = (json.dumps({"businesses": [{"name": str(number), "rating": 5}]}) for number in range(1100))
+        stored, batch = [page(-1, 0)], [{**page(n, 0, 200, body), "zip": "0"} for n, body in enumerate(bodies)]
+    runs, wait = [], StreamingQuery.awaitTermination
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda stream: runs.append(stream.runId) or wait(stream))
+    for rows in (stored, batch):
+        landing.land(streamed, rows)
+        result = landing.run(job, spark, folder_rows=2000)
+    assert 0 < rows_scanned(spark, runs[-1]) < stored_rows / 3
+    assert_matches_spec(result, job, landing.folder)
+
+
 def test_stream_ingest_sets_bad_rows_aside_once(spark, requests, stop_after):
     body = '{"businesses": [{"name": "a", "rating": 4}, {"rating": 5}]}'
     requests.land("business_pages", [page(1, 0), page(2, 0, 200, body)])
