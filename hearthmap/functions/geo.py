@@ -18,6 +18,9 @@ SERIES_CHORD_M = 40_000
 MAX_MAP_LATITUDE = 85.051129
 WORLD_PIXELS = 512
 
+# A point farther than this from the center of its zip does not belong there.
+ZIP_REACH_M = 50_000
+
 
 def is_located(lat: str = "lat", lng: str = "lng") -> Column:
     """Whether both coordinates are in range and neither is null, NaN or 0; never null itself."""
@@ -79,6 +82,16 @@ def map_y(lat: Column | str = "lat") -> Column:
     return 0.5 - F.log(F.tan(F.radians(clamped) / 2 + math.pi / 4)) / (2 * math.pi)
 
 
+def longitude_at(x: Column) -> Column:
+    """The inverse of ``map_x``, from -180 up to but not including 180. The map repeats to both sides."""
+    return F.pmod(x, F.lit(1.0)) * 360 - 180
+
+
+def latitude_at(y: Column) -> Column:
+    """The inverse of ``map_y``."""
+    return F.degrees(F.atan(F.sinh((0.5 - y) * 2 * math.pi)))
+
+
 def world_pixels(zoom: Column | int) -> Column:
     """The width of the whole map at a zoom level."""
     return F.pow(2.0, zoom) * WORLD_PIXELS
