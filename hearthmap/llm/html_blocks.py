@@ -7,6 +7,8 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from hearthmap.llm.html_hints import ARTICLE_NAMES, FAINT, LIKELY, Hint, Suspect, read_names
+
 # HTML elements by the part that they play in a page's text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre summary".split())
@@ -29,30 +31,21 @@ IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words in a class, id or role that mark the surroundings of an article, and those that mark the article.
-FURNITURE_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer "
-    "gdpr header login masthead menu menubar meta modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe "
-    "tags toolbar topbar widget".split()
-)
-ARTICLE_NAMES = frozenset("article content entry main post story".split())
-# A class with one of these describes a layout or a topic instead, as "has-sidebar" and "tag-social" do.
-QUALIFIERS = frozenset("category has layout no tag with without".split())
-
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Context(NamedTuple):
-    """What the open elements say about the text in them. ``article`` and ``form`` number those elements, from 1."""
+    """What the open elements say about the text in them. ``article`` numbers those elements, from 1.
+
+    ``furniture`` is certain, whereas the innermost ``suspect`` has yet to be judged; ``aside_depth`` is that of either.
+    """
 
     block_tag: str = ""
     block_depth: int = 0
     article: int = 0
-    form: int = 0
+    suspect: Suspect | None = None
+    aside_depth: int = 0
     marked_depth: int = 0
     furniture: bool = False
     article_header: bool = False
@@ -120,10 +113,10 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         context = self.open[-1][1]
         # Furniture within a line, such as an inline advert, is left out without ending the block.
-        if context.unseen or (context.furniture and self.first_context and not self.first_context.furniture):
+        if context.unseen or (self.first_context and context.aside_depth > self.first_context.aside_depth):
             return
         if visible := data.strip():
-            if self.first_context and self.first_context.furniture and not context.furniture:
+            if self.first_context and context.aside_depth < self.first_context.aside_depth:
                 self.end_block()
             self.first_context = self.first_context or context
             self.link_chars += len(visible) * context.link
@@ -139,27 +132,26 @@ class _BlockReader(HTMLParser):
 
     def _context_in(self, tag: str, attributes: dict[str, str | None]) -> Context:
         outer = self.open[-1][1]
-        names = _names(attributes) if attributes and tag not in ("html", "body", "main") else set()
-        furniture = names & FURNITURE_NAMES | {tag} & FURNITURE
+        in_code = tag not in BLOCKS and (self.open_counts["pre"] or self.open_counts["code"])
+        is_named = attributes and not in_code and tag not in ("html", "body", "main")
+        names, hint = read_names(attributes, tag == "section" or tag in HEADINGS) if is_named else (set(), None)
         marks_article = tag in ("article", "main") or (tag in BLOCKS and not names.isdisjoint(ARTICLE_NAMES))
-        article_header = furniture == {"header"} and (marks_article or outer.marked_depth > 0)
-        # An article within another is a comment on it.
-        is_furniture = (bool(furniture) and not article_header) or (tag == "article" and outer.article > 0)
+        roles = {tag} & FURNITURE | (hint.words if hint else set())
+        heads_article = roles == {"header"} and (marks_article or outer.marked_depth > 0)
+        # An article within another is mostly a comment on it.
+        if tag == "form" or (tag == "article" and outer.article):
+            hint = hint if hint and hint.strength > LIKELY else Hint(LIKELY)
+        is_suspect = hint is not None and tag not in FURNITURE and (tag in BLOCKS or hint.strength > FAINT)
         hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or "") is not None
         return Context(
             block_tag=tag if tag in BLOCKS else outer.block_tag,
             block_depth=len(self.open) if tag in BLOCKS else outer.block_depth,
             article=outer.article or self.elements * (tag == "article"),
-            form=self.elements if tag == "form" else outer.form,
+            suspect=Suspect(self.elements, outer.suspect, hint, heads_article) if is_suspect else outer.suspect,
+            aside_depth=len(self.open) if is_suspect or tag in FURNITURE else outer.aside_depth,
             marked_depth=len(self.open) if marks_article else outer.marked_depth,
-            furniture=is_furniture or (outer.furniture and tag != "main"),
-            article_header=outer.article_header or article_header,
+            furniture=(tag in FURNITURE and not heads_article) or (outer.furniture and tag != "main"),
+            article_header=outer.article_header or (heads_article and tag == "header"),
             link=outer.link or (tag == "a" and "href" in attributes),
             unseen=outer.unseen or hidden or tag in UNSEEN,
         )
-
-
-def _names(attributes: dict[str, str | None]) -> set[str]:
-    labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")).split()
-    parts = ({part.lower() for part in NAME_PARTS.findall(label)} for label in labels)
-    return set().union(*(words for words in parts if words.isdisjoint(QUALIFIERS)))

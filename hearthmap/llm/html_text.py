@@ -2,8 +2,8 @@
 
 The first pass judges each block of text alone, by its length, its share of stop words and its share
 of link text. That leaves short and borderline blocks undecided, and in the second pass they take
-after their nearest decided neighbors. Markup that names a part of the page, as ``<nav>``,
-``<article>`` or ``class="sidebar"`` do, counts as evidence in both passes.
+after their nearest decided neighbors. Elements such as ``<nav>`` and ``<article>`` count as evidence in both
+passes. A name such as ``class="sidebar"`` only makes its element a suspect, which the first pass can clear.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hearthmap.llm.frames import per_text
-from hearthmap.llm.html_blocks import FURNITURE_NAMES, HEADINGS, PARAGRAPHS, Block, read_blocks
+from hearthmap.llm.html_blocks import HEADINGS, PARAGRAPHS, Block, read_blocks
+from hearthmap.llm.html_hints import FAINT, FURNITURE_NAMES, OUTRIGHT, Suspect
 from hearthmap.llm.word_lists import STOP_WORDS
 
 GOOD, NEAR_GOOD, SHORT, BAD = "good", "near good", "short", "bad"
@@ -26,12 +27,17 @@ GOOD, NEAR_GOOD, SHORT, BAD = "good", "near good", "short", "bad"
 # Scripts that are written without spaces, and so show no stop words: Thai, kana and Han.
 UNSPACED = re.compile(r"[฀-๿぀-ヿ一-鿿]")
 
-# Headings under which a page goes on with something other than its article.
+# Headings under which a page goes on with something other than its article, and those that an article may use too.
 APPENDIX = re.compile(
-    r"(\d+ |readers?'? )?(comments?|kommentare?|commentaires?|comentarios?|replies|leave a (comment|reply)"
-    r"|related (articles|posts|stories))[\W\d]*",
+    r"(\d+ |one |no |readers?'? |user )?(comments?|kommentare?|commentaires?|comentarios?|replies)[\W\d]*"
+    r"|(\d+|one|no) (comments?|responses?|repl(y|ies)|thoughts?)( (on|to) [\"“‘'].*|\W*)"
+    r"|(leave a (comment|reply)|related (articles|posts|stories))[\W\d]*",
     re.IGNORECASE,
 )
+TOPIC = re.compile(r"[^\W\d]+")
+
+# Prose that is this many times longer than other prose is taken for the article, whatever the markup says.
+OUTWEIGHS = 4
 
 
 @dataclass(frozen=True)
@@ -65,11 +71,10 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The article of one page."""
     blocks = read_blocks(html)
-    # Some sites put the whole page in a form.
-    frames = {0} | {block.context.form for block in blocks if block.context.block_tag == "h1"}
-    frames |= {block.context.form for block in blocks if block.context.article > block.context.form}
-    verdicts = [judge_alone(block, rules) if block.context.form in frames else BAD for block in blocks]
-    for number in _appendices(blocks):
+    verdicts = [judge_alone(block, rules) for block in blocks]
+    blocks = _with_suspects_judged(blocks, verdicts, rules)
+    verdicts = [BAD if block.context.furniture else verdict for block, verdict in zip(blocks, verdicts, strict=True)]
+    for number in list(_appendices(blocks, verdicts)):
         verdicts[number] = BAD
     inside = _article_extent(blocks, verdicts)
     verdicts = [verdict if number in inside else BAD for number, verdict in enumerate(verdicts)]
@@ -99,17 +104,97 @@ def judge_alone(block: Block, rules: BlockRules) -> str:
     return SHORT if paragraph or context.marked_depth or len(text) < rules.long_length else BAD
 
 
-def _appendices(blocks: list[Block]) -> Iterator[int]:
-    """The blocks from a heading such as "Comments" to the end of the element that it heads."""
+def _with_suspects_judged(blocks: list[Block], verdicts: list[str], rules: BlockRules) -> list[Block]:
+    """Mark the blocks of suspect elements as furniture, unless what the first pass found in them clears them.
+
+    An element is cleared if it holds the title with a fair part of the text, if its id just repeats its heading,
+    or if its name is faint and it holds prose. Where none holds the title, one that has nearly all the text is.
+    """
+    body, titled, cleared, suspects = Counter(), set(), set(), set()
+    for block, verdict in zip(blocks, verdicts, strict=True):
+        suspect, tag = block.context.suspect, block.context.block_tag
+        for opened in _enclosing(suspect, suspects):
+            if tag in HEADINGS and opened.hint.is_anchor_of(block.text):
+                cleared.add(opened)
+        if verdict != BAD and tag == "h1":
+            titled.update(_enclosing(suspect, titled), [None])
+        if verdict in (GOOD, NEAR_GOOD) or (verdict == SHORT and tag == "p"):
+            body[suspect] += len(block.text)
+    outside_in = sorted(suspects, key=lambda suspect: suspect.number)
+    faint = (suspect for suspect in suspects if suspect.hint.strength == FAINT)
+    cleared.update(suspect for suspect in faint if body[suspect] >= rules.short_length)
+
+    most = max(map(body.__getitem__, titled), default=0)
+    frames = [suspect for suspect in titled if suspect and _is_frame(suspect, body[suspect], most)]
+    if not most:
+        possible = [suspect for suspect in outside_in if suspect.hint.strength < OUTRIGHT]
+        outermost = (suspect for suspect in possible if not suspect.outer or body[suspect.outer] < rules.long_length)
+        largest = max(outermost, key=body.__getitem__, default=None)
+        frames = [largest] * (body[largest] > OUTWEIGHS * body[None])
+    around_article = set()
+    for frame in frames:
+        cleared.update(_enclosing(frame, around_article))
+
+    # For each suspect, whether it costs its headings and whether its other blocks.
+    drops = {None: (False, False)}
+    for suspect in outside_in:
+        stands, (headings, others) = suspect not in cleared, drops[suspect.outer]
+        drops[suspect] = headings or (stands and not suspect.heads_article), others or stands
+    return [
+        block._replace(context=block.context._replace(furniture=True))
+        if drops[block.context.suspect][block.context.block_tag not in HEADINGS]
+        else block
+        for block in blocks
+    ]
+
+
+def _is_frame(titled: Suspect, own_text: int, most_text: int) -> bool:
+    """A page's or an article's header also holds a title, so an element that is called one needs the most text."""
+    is_header = titled.heads_article or titled.hint.strength == OUTRIGHT
+    return own_text > 0 and own_text * (1 if is_header else OUTWEIGHS) >= most_text
+
+
+def _enclosing(suspect: Suspect | None, met: set[Suspect]) -> Iterator[Suspect]:
+    """A suspect and those around it, as far as they have not been met yet. They are added to ``met``."""
+    while suspect and suspect not in met:
+        met.add(suspect)
+        yield suspect
+        suspect = suspect.outer
+
+
+def _appendices(blocks: list[Block], verdicts: list[str]) -> Iterator[int]:
+    """The blocks from a heading such as "3 Comments" to the end of the element that it heads."""
     depth = math.inf
     for number, block in enumerate(blocks):
         if block.shared_depth < depth:
             is_appendix = block.context.block_tag in HEADINGS - {"h1"} and APPENDIX.fullmatch(block.text)
+            if is_appendix and TOPIC.fullmatch(block.text) and _article_goes_on(blocks, verdicts, number):
+                is_appendix = False
             depth = block.context.block_depth - 1 if is_appendix else math.inf
         if depth < math.inf:
             yield number
 
 
+def _article_goes_on(blocks: list[Block], verdicts: list[str], heading: int) -> bool:
+    """Whether code stands right under a heading, or another section with prose follows it on the same footing."""
+    own, in_next_section = blocks[heading].context, False
+    # A section may be wrapped in an element of its own.
+    shared = max(own.block_depth - 2, own.marked_depth)
+    for number in range(heading + 1, len(blocks)):
+        text, _, shared_depth, context = blocks[number]
+        if shared_depth < shared:
+            break
+        if verdicts[number] == BAD or context.block_depth != own.block_depth:
+            continue
+        if context.block_tag == "pre" or (in_next_section and verdicts[number] != SHORT):
+            return True
+        if context.block_tag in HEADINGS and context.block_tag <= own.block_tag:
+            in_next_section = not APPENDIX.fullmatch(text)
+            if not in_next_section:
+                break
+    return False
+
+
 def _article_extent(blocks: list[Block], verdicts: list[str]) -> set[int]:
     """The blocks of the first candidate for the article that holds the title or a fair part of the page's prose."""
     open_blocks = {number: block for number, block in enumerate(blocks) if verdicts[number] != BAD}

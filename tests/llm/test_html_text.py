@@ -1,6 +1,7 @@
 """Main text extraction, on made-up pages."""
 
 import random
+import re
 
 import pytest
 
@@ -40,6 +41,57 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout].format(**SLOTS)).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_is_found_without_any_class_or_id(layout):
+    # Without its name, an advert in prose between two paragraphs is just another paragraph.
+    page = re.sub(r" (class|id)=[^>]+", "", LAYOUTS[layout].replace("<div class='ad'>{other}</div>", ""))
+    assert main_text(page.format(**SLOTS)).split("\n") == BLOCKS
+
+
+@pytest.mark.parametrize("title", ["h1", "h2"])
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<div class='content-sidebar-wrap'>",
+        "<div class='page sidebar-right'>",
+        "<div class='header-fixed'>",
+        "<div class='content header-fixed'>",
+        "<app-root class='site nav-closed'><div class='menu-open'>",
+        "<article class='post comments-open'>",
+        "<article class='story share-enabled'>",
+        "<article><article>",
+        "<form>",
+    ],
+)
+def test_no_name_condemns_the_element_that_holds_the_article(opening, title):
+    story, talk = SLOTS["story"].replace("h1", title), SLOTS["other"] * 12
+    page = f"<div id=cookie-notice>{SLOTS['other']}</div>{opening}{story}<div class=comments>{talk}</div>"
+    assert main_text(page).split("\n") == BLOCKS
+
+
+@pytest.mark.parametrize(
+    ("section", "blocks"),
+    [
+        ("<section id='binary-search'><h2>Halving</h2>{p}<p>So.</p></section>", ["Halving", "{p}", "So."]),
+        ("<section id='side-effects'>{p}</section>", ["{p}"]),
+        ("<section id='cookies'><h2 id='cookies-1'>Cookies</h2>{p}</section>", ["Cookies", "{p}"]),
+        ("<pre>x = 1 <span class='hljs-comment'># one</span></pre>{p}", ["x = 1 # one", "{p}"]),
+        ("<h2>Comments</h2>{p}<h2>Loops</h2>{p}", ["Comments", "{p}", "Loops", "{p}"]),
+        ("<h2>Comments</h2>{p}<pre># so</pre>", ["Comments", "{p}", "# so"]),
+        ("<section id=comments><h2>Comments</h2>{p}</section><section><h2>B</h2>{p}", ["Comments", "{p}", "B", "{p}"]),
+        ("<ol class='commentlist'><li>{p}<li>{p}</ol>", []),
+        ("<div id='disqus_thread'>{p}{p}</div>", []),
+        ("<section><h2>2 responses</h2>{p}{p}</section>", []),
+        ("<h2>Comments</h2><div><h2>Ann</h2>{p}</div><h2>Leave a reply</h2>{p}", []),
+        ("<section id=comments><h2>Your say</h2>" + "{p}" * 20 + "</section>", []),
+    ],
+)
+def test_sections_of_the_article_stay_and_reader_comments_go(section, blocks):
+    text = prose(50, 4)
+    page = f"<article>{SLOTS['story']}{section.format(p=f'<p>{text}</p>')}</article>"
+    assert main_text(page).split("\n") == BLOCKS + [block.format(p=text) for block in blocks]
+
+
 def test_the_first_pass_uses_length_stop_words_and_links():
     texts = [prose(60, 1), prose(25, 1), "Short.", "keyword " * 40, f"<a href=x>{prose(60, 1)}</a>", "日本語の文章。" * 40]
     blocks = read_blocks("".join(f"<div>{text}</div>" for text in texts))
@@ -61,6 +113,7 @@ def test_broken_markup_never_fails():
     draw = random.Random(0)
     bits = "< </ > <! <![ <!-- --> <? & &# &#xD800; &#99999999999; <p> </p> <li> <td> <a href= ' \" <h1> <article> <br>"
     bits = [*bits.split(), "</article>", "<script>", "<form>", " text ", "\0", prose(60, 1), f"&#{'9' * 5000};"]
+    bits += ["<i class=ad>", "<div class=header>", "<section id=side-note>", "<h2>Comments</h2>"]
     for _ in range(5000):
         main_text("".join(draw.choices(bits, k=draw.randrange(14)))).encode()
 
