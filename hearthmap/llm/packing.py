@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.llm.arrays import arrow_bytes, bounds_of, owners, release_memory, text_chunks
-from hearthmap.llm.tokenizer import BATCH_BYTES, Encoder, shared_encoder
+from hearthmap.llm.arrays import arrow_bytes, blocks_of, bounds_of, owners, release_memory
+from hearthmap.llm.tokenizer import Encoder, shared_encoder
 
 PIECES = (
     "doc_id bigint, doc_row bigint, doc_tokens bigint, start bigint, length bigint, sequence_id bigint, "
@@ -32,6 +32,8 @@ PIECES = (
 # Rows, sequences and steps are numbered within their task, whose own number goes in the bits above these.
 SERIAL_BITS = 36
 
+POOL_BYTES = 6 * 2**20
+
 
 class Piece(NamedTuple):
     """A stretch of a document's tokens. Pieces sort by length."""
@@ -59,6 +61,7 @@ def pack_documents(
     end_id: int = 0,
     workers: int = 8,
     tokenizer_path: str | None = None,
+    pool_bytes: int = POOL_BYTES,
 ) -> DataFrame:
     """Encode every document, close it with ``end_id`` and pack it; return one row per piece.
 
@@ -70,11 +73,13 @@ def pack_documents(
     A null or empty text is just its end id, and a very long one is cut into whole windows and a rest.
     Repeated rows and null ids are all packed; ``doc_row`` tells them apart. Ties go by input order,
     other columns are ignored, and an empty table gives no pieces. Which documents share a sequence
-    follows the order and the splits of the input, so store an input whose order is not fixed.
+    follows ``pool_bytes``, the text in a pool, and the order and the splits of the input, so store an
+    input whose order is not fixed.
     """
-    if not windows or min(windows) < 1 or workers < 1:
-        raise ValueError("windows and workers must be positive")
-    pack = partial(_pack_task, shared_encoder(docs.sparkSession, end_id, tokenizer_path), sorted(set(windows)), workers)
+    if not windows or min(*windows, workers, pool_bytes) < 1:
+        raise ValueError("windows, workers and pool_bytes must be positive")
+    encoder = shared_encoder(docs.sparkSession, end_id, tokenizer_path)
+    pack = partial(_pack_task, encoder, sorted(set(windows)), workers, pool_bytes)
     return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").mapInArrow(pack, PIECES)
 
 
@@ -129,37 +134,34 @@ def balance_steps(sequences: list[Packed], worker_tokens: int, workers: int) ->
 
 
 def _pack_task(
-    encoder: Callable[[], Encoder], windows: list[int], workers: int, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], Encoder], windows: list[int], workers: int, pool_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     first_row = first_sequence = first_step = TaskContext.get().partitionId() << SERIAL_BITS
-    for batch in batches:
-        doc_ids = batch["doc_id"]
-        for texts in text_chunks(batch["text"], BATCH_BYTES):
-            ids, doc_bounds = encoder().encode(texts)
-            doc_tokens = np.diff(doc_bounds)
-            placed = balance_steps(pack_pool(doc_tokens.tolist(), windows), windows[-1], workers)
-            sequences, steps, seats = zip(*placed, strict=True)
-            length, doc, start = np.array([piece for sequence in sequences for piece in sequence.pieces]).T
-            sequence_bounds = bounds_of([len(sequence.pieces) for sequence in sequences])
-            number, token_bounds = owners(sequence_bounds), bounds_of(length)
-            tokens = [ids[first : first + count] for first, count in zip(doc_bounds[doc] + start, length, strict=True)]
-            yield pa.record_batch(
-                {
-                    "doc_id": doc_ids.take(doc),
-                    "doc_row": first_row + doc,
-                    "doc_tokens": doc_tokens[doc],
-                    "start": start,
-                    "length": length,
-                    "sequence_id": first_sequence + number,
-                    "offset": token_bounds[:-1] - token_bounds[sequence_bounds[number]],
-                    "window": np.array([sequence.window for sequence in sequences])[number],
-                    "step_id": first_step + np.array(steps)[number],
-                    "worker": np.array(seats)[number],
-                    "token_ids": arrow_bytes(np.concatenate(tokens, dtype="<u4"), token_bounds),
-                }
-            )
-            doc_ids = doc_ids[len(texts) :]
-            first_row += len(texts)
-            first_sequence += len(sequences)
-            first_step += steps[-1] + 1
+    for pool in blocks_of(batches, "text", pool_bytes):
+        ids, doc_bounds = encoder().encode(pool["text"])
+        doc_tokens = np.diff(doc_bounds)
+        placed = balance_steps(pack_pool(doc_tokens.tolist(), windows), windows[-1], workers)
+        sequences, steps, seats = zip(*placed, strict=True)
+        length, doc, start = np.array([piece for sequence in sequences for piece in sequence.pieces]).T
+        sequence_bounds = bounds_of([len(sequence.pieces) for sequence in sequences])
+        number, token_bounds = owners(sequence_bounds), bounds_of(length)
+        tokens = [ids[first : first + count] for first, count in zip(doc_bounds[doc] + start, length, strict=True)]
+        yield pa.record_batch(
+            {
+                "doc_id": pool["doc_id"].take(doc),
+                "doc_row": first_row + doc,
+                "doc_tokens": doc_tokens[doc],
+                "start": start,
+                "length": length,
+                "sequence_id": first_sequence + number,
+                "offset": token_bounds[:-1] - token_bounds[sequence_bounds[number]],
+                "window": np.array([sequence.window for sequence in sequences])[number],
+                "step_id": first_step + np.array(steps)[number],
+                "worker": np.array(seats)[number],
+                "token_ids": arrow_bytes(np.concatenate(tokens, dtype="<u4"), token_bounds),
+            }
+        )
+        first_row += len(pool)
+        first_sequence += len(sequences)
+        first_step += steps[-1] + 1
     release_memory()

@@ -60,9 +60,11 @@ def test_every_token_is_packed_once_and_sequences_are_gapless(spark):
     assert not sequences and padded <= 3
 
 
-def test_a_task_with_several_pools_numbers_on(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
-    pieces = pack_documents(documents(spark, [(n, prose(50, n)) for n in range(90)]), windows=(64,)).collect()
+def test_a_task_with_several_pools_numbers_on_at_any_batch_size(spark, configure):
+    docs = documents(spark, [(n, prose(50, n)) for n in range(90)])
+    pieces = pack_documents(docs, windows=(64,), pool_bytes=2500).collect()
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    assert pack_documents(docs, windows=(64,), pool_bytes=2500).collect() == pieces
     assert len({(piece.doc_id, piece.doc_row) for piece in pieces}) == len({piece.doc_row for piece in pieces}) == 90
     assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
     assert len({(piece.step_id, piece.worker) for piece in pieces}) == len({piece.sequence_id for piece in pieces})
