@@ -7,8 +7,8 @@ The corpus is cut into shards by ranges of ``doc_id``. A shard is three files:
 - ``<name>.doc_ids``: the documents' ids, as an Arrow stream.
 
 The Parquet table ``manifest`` lists the shards, each with its ``base``, the number of tokens before it.
-It is written last. Every attempt of a task writes files of its own, and only those of the attempt
-that Spark accepts are listed, so a lost executor or a stopped job cannot spoil what a reader sees.
+It is written last, and counts only once it has its marker. Every attempt of a task writes files of its own, and
+only those that Spark accepts are listed, so a lost executor or a stopped job cannot spoil what a reader sees.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ DOC_IDS = pa.schema([("doc_id", pa.int64())])
 
 READ_TOKENS = 2**21
 
+MARKER = "manifest/_FINISHED"
+
 
 class Shard:
     """The ``tokens``, ``offsets`` and ``doc_ids`` of a shard: mapped from a mounted disk, else read in ranges."""
@@ -66,20 +68,27 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_path:
     ignored, and an empty table gives a manifest without shards.
     """
     spark = docs.sparkSession
-    file_system, finished = hadoop_path(spark, f"{folder}/manifest/_SUCCESS")
+    file_system, finished = hadoop_path(spark, f"{folder}/{MARKER}")
     if file_system.exists(finished):
         raise FileExistsError(f"{folder} already holds token files")
+    manifest = finished.getParent()
+    if file_system.exists(manifest):
+        file_system.rename(manifest, manifest.suffix(f".unfinished-{uuid.uuid4().hex[:12]}"))
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     order = "doc_id", F.xxhash64("text")
     write = partial(_write_shard, _uri(spark, folder), shared_encoder(spark, end_id, tokenizer_path))
     shards = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, SHARDS)
     # This window sees one row per task.
     base = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
-    shards.withColumn("base", base).write.mode("append").parquet(f"{folder}/manifest")
+    shards.withColumn("base", base).write.parquet(f"{folder}/manifest")
+    file_system.create(finished).close()
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stored document: its ``start`` in the corpus and its ``token_ids``, 32-bit little-endian."""
+    file_system, finished = hadoop_path(spark, f"{folder}/{MARKER}")
+    if not file_system.exists(finished):
+        raise FileNotFoundError(f"{folder} holds no finished token files")
     manifest = spark.read.schema(f"{SHARDS}, base bigint").parquet(f"{folder}/manifest")
     return across_cores(manifest, "shard").mapInArrow(partial(_read_shards, _uri(spark, folder)), DOCUMENTS)
 

@@ -10,8 +10,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from hearthmap.llm import tokenizer
-from hearthmap.llm.token_files import read_token_files, write_token_files
+from hearthmap.llm.token_files import MARKER, read_token_files, write_token_files
 from hearthmap.llm.tokenizer import Encoder, read_tokenizer
+from hearthmap.session import unless_configured
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, prose, token_ids, unpacked
 from tests.support import assert_same_rows
 
@@ -65,6 +66,19 @@ def test_files_of_a_lost_attempt_are_ignored_and_a_finished_corpus_is_kept(spark
     assert_same_rows(read_token_files(spark, str(tmp_path)).drop("token_ids"), [(1, 0, 2)])
 
 
+def test_a_corpus_is_never_doubled_and_an_unfinished_one_is_not_read(spark, tmp_path):
+    docs = documents(spark, [(1, "one")])
+    with unless_configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        write_token_files(docs, str(tmp_path), end_id=2)
+        with pytest.raises(FileExistsError):
+            write_token_files(docs, str(tmp_path), end_id=2)
+    (tmp_path / MARKER).unlink()
+    with pytest.raises(FileNotFoundError):
+        read_token_files(spark, str(tmp_path))
+    write_token_files(docs, str(tmp_path), end_id=2)
+    assert read_token_files(spark, str(tmp_path)).count() == 1
+
+
 def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), end_id=2)
     assert read_token_files(spark, str(tmp_path)).count() == 0
