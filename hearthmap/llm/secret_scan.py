@@ -53,10 +53,19 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 
+# A PEM private key runs to its closing line, whatever lies between. Without one, it runs over any header lines and
+# then over all that looks like lines of Base64, which may be parted by escapes and quotes as in source code.
+KEY_LABEL = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+KEY_BREAK = r"""(?:[\s"']|\\++[nr]?)*+"""
+CLOSED_KEY = rf"[^-]*+(?:-(?!----[BE])[^-]*+)*+-----END {KEY_LABEL}"
+KEY_HEADER = r"(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+"
+KEY_LINE = r"""(?:[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?:(?<==)|(?=[\r\n\\"']|$)))"""
+OPEN_KEY = f"(?:{KEY_BREAK}{KEY_HEADER})*+(?:{KEY_BREAK}{KEY_LINE})*+"
+
 # Those, and PEM private keys, JSON web tokens, passwords in URLs, bearer tokens and tokens with a published prefix.
 DEFAULT_RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{11,31}-----)?"),
+    Rule("private_key", f"-----BEGIN {KEY_LABEL}(?:{CLOSED_KEY}|{OPEN_KEY})"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
     Rule("url_password", r"://[^\s:/@]{1,128}+:[^\s/@]{3,256}+@"),
     Rule("bearer", r"Bearer [A-Za-z0-9._~+/-]{24,}=*"),

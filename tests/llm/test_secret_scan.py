@@ -59,6 +59,23 @@ def test_the_further_rules_add_their_kinds(spark, ledger):
     assert_same_rows(scanned.selectExpr("inline(findings)"), [(kind, 4, 4 + len(text)) for kind, text in texts.items()])
 
 
+def test_no_part_of_a_private_key_survives(spark, ledger):
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "TWFkZSB1cA/+" * 5
+    headers, escaped = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n", body.replace("/", r"\/")
+    cases = {
+        rf'{{"key": "{begin}\n{body}\nTQ==\n{end}\n", "id": 1}}': r'{"key": "*\n", "id": 1}',
+        f"a\n{begin}\n{headers}\n{body}\n{end}\nb": "a\n*\nb",
+        f"> {begin}\n> {body}\n> {end}": "> *",
+        f"{begin}\n{headers}\n{body}\r\n{body}\nTWFk\n\nThat was the key.": "*\n\nThat was the key.",
+        rf'"{begin}\n{escaped}\nTW", and {begin} {body} TQ== or so': '"*", and * or so',
+        f"It starts with {begin} and goes on.": "It starts with * and goes on.",
+        begin + f"\n{body}" * 20_000: "*",
+        begin + " -" * 50_000 + end: "*",
+    }
+    masked = redact_secrets(documents(spark, enumerate(cases)), ledger, mask="*")
+    assert_same_rows(masked, enumerate(cases.values()))
+
+
 def test_only_unseen_blobs_and_changed_rules_are_scanned(spark, ledger):
     def history(*rows):
         return frame(spark, "path string, commit int, text string", rows)
