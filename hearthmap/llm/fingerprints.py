@@ -40,38 +40,40 @@ class Level(NamedTuple):
     bounds: np.ndarray
 
 
-def with_fingerprint(docs: DataFrame, **further: str) -> DataFrame:
+def with_fingerprint(docs: DataFrame, size: int | None = SIGNATURES, **further: str) -> DataFrame:
     """Add the ``fingerprint`` of each row's whole ``text``, without a shuffle.
 
     ``further`` names more columns to add, each with the column of its texts. Equal texts get equal
-    fingerprints, and a text of any length takes at most 128 signatures. A null or empty text has the root 0
-    and none. Other columns, null or not, and repeated rows stay as they are; columns with the added names
-    are replaced; an empty table stays empty.
+    fingerprints, and a text of any length takes at most ``size`` signatures; None keeps them all. A null or empty
+    text has the root 0 and none. Other columns, null or not, and repeated rows stay as they are; columns with the
+    added names are replaced; an empty table stays empty.
     """
     texts = {"fingerprint": "text", **further}
 
     def of_batch(*columns: pa.Array) -> pa.Array:
         # Copies within a batch are parsed once.
         found = pc.dictionary_encode(pa.concat_arrays(columns).fill_null(""))
-        parsed = pa.concat_arrays([fingerprints(chunk) for chunk in text_chunks(found.dictionary)])
+        parsed = pa.concat_arrays([fingerprints(chunk, size) for chunk in text_chunks(found.dictionary)])
         return pa.StructArray.from_arrays(map(parsed.take, np.split(found.indices.to_numpy(), len(texts))), list(texts))
 
     udf = text_udf(of_batch, ", ".join(f"{name} string" for name in texts))
     return with_fields(docs, udf(*(F.col(text).cast("string") for text in texts.values())))
 
 
-def likeness(first: Column | str, second: Column | str) -> Column:
+def likeness(first: Column | str, second: Column | str, size: int | None = SIGNATURES) -> Column:
     """Estimate from two fingerprints the share of their texts' phrases that both hold, from 0 to 1.
 
+    ``size`` is that of the fingerprints; with all signatures, the share is counted instead of estimated.
     It is 1 for equal texts, also empty ones, and null if a fingerprint is null.
     """
     ours, theirs = (F.array_remove(F.split(F.substring_index(side, ":", -1), "-"), "") for side in (first, second))
-    lowest = F.slice(F.sort_array(F.array_union(ours, theirs)), 1, SIGNATURES)
+    either = F.array_union(ours, theirs)
+    lowest = either if size is None else F.slice(F.sort_array(either), 1, size)
     unshared = F.array_size(F.array_except(lowest, F.array_intersect(ours, theirs)))
     return 1 - unshared / F.greatest(F.size(lowest), F.lit(1))
 
 
-def fingerprints(texts: pa.Array) -> pa.Array:
+def fingerprints(texts: pa.Array, size: int | None = SIGNATURES) -> pa.Array:
     """The fingerprint of each text."""
     keys = []
     for level in parse(texts):
@@ -84,7 +86,7 @@ def fingerprints(texts: pa.Array) -> pa.Array:
     ordered = np.sort(np.concatenate(keys))
     ordered = ordered[run_starts(ordered, [0])]
     bounds = np.searchsorted(ordered, np.arange(len(texts) + 1) << 32).tolist()
-    lowest = (ordered[start:end][:SIGNATURES].astype(">u4").tobytes() for start, end in pairwise(bounds))
+    lowest = (ordered[start:end][:size].astype(">u4").tobytes() for start, end in pairwise(bounds))
     return pa.array([f"{root:016x}:{kept.hex('-', 4)}" for root, kept in zip(roots.tolist(), lowest, strict=True)])
 
 

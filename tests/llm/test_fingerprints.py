@@ -1,9 +1,13 @@
 """Locally consistent parsing and the fingerprints made from it."""
 
+from functools import reduce
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from hearthmap.llm.arrays import GOLDEN, mix
 from hearthmap.llm.fingerprints import TELLING_BYTES, fingerprints, likeness, parse, with_fingerprint
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import assert_same_rows, frame
@@ -26,6 +30,44 @@ def test_a_passage_has_the_same_inner_phrases_at_any_offset(offset):
     assert np.bincount([height for height, *_ in lost]).max() <= 8
 
 
+def plain_levels(text):
+    """The phrases of each level as pairs of name and length, by loops over single names."""
+
+    def scrambled(name):
+        return int(mix(np.array([name % 2**64], np.uint64))[0])
+
+    def tossed(label, before):
+        bit = 0 if before is None else next(bit for bit in range(64) if (label ^ before) >> bit & 1)
+        return 2 * bit + (label >> bit & 1)
+
+    level = [(byte, 1) for byte in text.encode()]
+    while len(level) > 1:
+        runs = [list(run) for _, run in groupby(level, key=lambda phrase: phrase[0])]
+        labels = names = [(run[0][0] + (len(run) - 1) * int(GOLDEN)) % 2**64 for run in runs]
+        for _ in range(4):
+            labels = list(map(tossed, labels, [None, *labels]))
+        peaks = [at for at in range(2, len(names) - 1) if labels[at - 1] < labels[at] > labels[at + 1]]
+        level = []
+        for start, end in pairwise([0, *peaks, len(names)]):
+            name = reduce(lambda so_far, further: scrambled(scrambled(so_far) + further), names[start:end])
+            level.append((name, sum(length for run in runs[start:end] for _, length in run)))
+        yield level
+
+
+@pytest.mark.parametrize("text", ["ab", "aaab", "é😀" * 9 + "x" * 30, prose(400, 1)], ids=range(4))
+def test_the_parse_equals_plain_loops(text):
+    levels = parse(pa.array([text]))
+    found = [list(zip(names.tolist(), np.diff(bounds).tolist(), strict=True)) for names, bounds, _ in levels]
+    assert found == list(plain_levels(text))
+
+
+def test_with_all_signatures_the_likeness_is_exact(spark):
+    text, other = prose(1000, seed=1), edited(prose(1000, seed=1), 30, seed=3)
+    ours, theirs = ({name for level in plain_levels(side) for name, _ in level} for side in (text, other))
+    pair = with_fingerprint(frame(spark, "text string, b string", [(text, other)]), size=None, b="b")
+    assert_same_rows(pair.select(likeness("fingerprint", "b", size=None)), [(len(ours & theirs) / len(ours | theirs),)])
+
+
 def test_every_level_is_at_most_half_the_one_below():
     sizes = [len(level.names) for level in parse(pa.array([prose(2000, 1) + "ab" * 500 + "z" * 500]))]
     assert sizes[-1] == 1 and all(2 * upper <= lower for lower, upper in zip(sizes, sizes[1:], strict=False))
