@@ -29,13 +29,12 @@ from hearthmap.scratch import short_lived_steps
 # The lengths, in bytes, of the word beginnings that stand for a word's family.
 STEMS = (4, 6, 8)
 
-# A term counts each time that a text uses it, up to this often.
+# By default a term counts each time that a text uses it, up to this often.
 COUNTED_USES = 4
 
 # A term may get a weight if so many toxic documents hold it, and if its G statistic against the label is this high.
 MIN_SUPPORT = 2
 MIN_EVIDENCE = 13.0
-MAX_TERMS = 8192
 
 # The penalty on a weight's square, in units of one document's loss. It grows with the term's share of harmless uses.
 SHRINKAGE = 0.01
@@ -58,6 +57,7 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     length_weight: float
+    counted_uses: int | None = COUNTED_USES
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1 and the higher the likelier the whole text is toxic, without a shuffle.
@@ -69,7 +69,7 @@ class ToxicityModel:
         return docs.withColumn("score", per_text(self._score, "double"))
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        numbers, bounds = _known_terms(texts, self.terms)
+        numbers, bounds = _known_terms(texts, self.terms, self.counted_uses)
         baseline = self.bias + self.length_weight * _excess_length(pc.utf8_length(texts))
         return pa.array(sigmoid(baseline + sums(self.weights[numbers], bounds)))
 
@@ -83,10 +83,12 @@ def fit_toxicity_model(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     bound: SampleBound = SampleBound(),
     steps: int = 600,
+    counted_uses: int | None = COUNTED_USES,
 ) -> ToxicityModel:
     """Fit the model to at most ``bound`` of the documents that ``labels`` marks 1 (toxic) or 0 by ``doc_id``.
 
-    Missing a toxic document costs ``miss_cost`` times as much as a false alarm.
+    Missing a toxic document costs ``miss_cost`` times as much as a false alarm. A term adds to a text's score
+    up to ``counted_uses`` times, so that repeating a mild word is no proof; None counts every use.
     ``fairness`` weighs the mean squared change of logit under the swaps against the mean cross-entropy.
     ``identity_terms`` are rows of lower-case words that can stand in for each other. Rows with a null id
     or label teach nothing, repeated ones count once, and labels that disagree are averaged. Without any
@@ -97,7 +99,7 @@ def fit_toxicity_model(
         terms, purity = _telling_terms(sample)
 
         def known(texts: pa.Array) -> pa.Array:
-            return arrow_lists(*_known_terms(texts, terms))
+            return arrow_lists(*_known_terms(texts, terms, counted_uses))
 
         rows = sample.withColumns({"terms": per_text(known, "array<int>"), "length": F.length("text")})
         rows = rows.drop("text").toArrow().sort_by("draw")
@@ -127,7 +129,7 @@ def fit_toxicity_model(
 
     fitted = descend({"weights": np.zeros(len(terms)), "bias": 0.0, "length": 0.0}, gradient, steps, 0.2, "weights")
     used = fitted["weights"] > 0
-    return ToxicityModel(terms[used], fitted["weights"][used], fitted["bias"], fitted["length"])
+    return ToxicityModel(terms[used], fitted["weights"][used], fitted["bias"], fitted["length"], counted_uses)
 
 
 def counterfactuals(docs: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
@@ -179,7 +181,7 @@ def _excess_length(lengths: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _telling_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that are most clearly over-represented in the toxic documents, and those documents' share of each."""
+    """The terms that are clearly over-represented in the toxic documents, and those documents' share of each."""
     base_rate = sample.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
         return np.zeros(0, np.int64), np.zeros(0)
@@ -192,20 +194,20 @@ def _telling_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for count, rate in ((toxic, base_rate), (documents - toxic, 1 - base_rate))
     )
     telling = counts.where((toxic >= MIN_SUPPORT) & (toxic > documents * base_rate) & (evidence >= MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "term").limit(MAX_TERMS)
-    terms, purity = best.select("term", (toxic + base_rate) / (documents + 2)).toArrow().columns
+    terms, purity = telling.select("term", (toxic + base_rate) / (documents + 2)).toArrow().sort_by("term").columns
     return terms.to_numpy(), purity.to_numpy()
 
 
-def _known_terms(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the ``known`` terms in each text, each up to ``COUNTED_USES`` times, and the texts' bounds."""
+def _known_terms(texts: pa.Array, known: np.ndarray, counted_uses: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the ``known`` terms in each text, each up to ``counted_uses`` times, and the texts' bounds."""
     keys = []
     for terms, text in _terms(texts):
         numbers = index_in(terms, known)
         hits = np.flatnonzero(numbers >= 0)
         keys.append(text[hits] << 32 | numbers[hits])
     keys = np.sort(np.concatenate(keys))
-    keys = keys[np.arange(len(keys)) - np.searchsorted(keys, keys) < COUNTED_USES]
+    if counted_uses is not None:
+        keys = keys[np.arange(len(keys)) - np.searchsorted(keys, keys) < counted_uses]
     return keys.astype(np.int32), np.searchsorted(keys, np.arange(len(texts) + 1) << 32)
 
 

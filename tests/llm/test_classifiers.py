@@ -1,14 +1,18 @@
 """The quality and toxicity classifiers. The insults here are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from hearthmap.llm.quality_classifier import Bags, fit_quality_model, initial_weights, passage_features
-from hearthmap.llm.toxicity import counterfactuals, fit_toxicity_model
+from hearthmap.llm.toxicity import ToxicityModel, counterfactuals, fit_toxicity_model
 from hearthmap.llm.training import SampleBound, labelled_sample
+from hearthmap.llm.words import Words
 from tests.llm.corpus import ODD_ROWS, documents, junk, prose
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -67,6 +71,21 @@ def test_each_sentence_that_names_a_group_is_swapped_for_all_others(spark):
     assert_same_rows(pairs, [(" a martian met a “jovian”", other) for other in swapped])
 
 
+@pytest.mark.parametrize("counted_uses", [4, None])
+def test_a_toxicity_score_equals_a_plain_sum(spark, counted_uses):
+    weights = {"dolt": 0.3, "oaf": 0.2}
+    hashes = Words(pa.array([" ".join(weights)])).hashes.view(np.int64)
+    model = ToxicityModel(hashes, np.array([*weights.values()]), -3.0, -0.5, counted_uses)
+    texts = ["", "Dolt! An oaf, a “dolt”.", *(f"{prose(50, 1)} {'oaf ' * uses}" for uses in (4, 5, 500))]
+
+    def plain(text):
+        uses = Counter(re.findall("[a-z]+", text.lower()))
+        evidence = sum(weight * min(uses[word], counted_uses or math.inf) for word, weight in weights.items())
+        return 1 / (1 + math.exp(3 + 0.5 * math.log(1 + len(text) / 1000) - evidence))
+
+    assert scores(spark, model, texts) == pytest.approx(list(map(plain, texts)))
+
+
 def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(spark):
     draw, rows = random.Random(0), []
     for number in range(900):
