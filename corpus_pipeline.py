@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.llm.mixing import mix_sources, temperature_weights
-from hearthmap.llm.near_duplicates import drop_near_duplicates
-from hearthmap.llm.packing import pack_documents
+from hearthmap.llm.near_duplicates import Similarity, drop_near_duplicates
+from hearthmap.llm.packing import POOL_BYTES, pack_documents
 from hearthmap.llm.quality_rules import fit_quality_rules
 from hearthmap.llm.queries import MIXING_TEMPERATURE, describe_pieces, read_table
-from hearthmap.llm.secret_scan import redact_secrets
+from hearthmap.llm.secret_scan import DEFAULT_RULES, redact_secrets
+from hearthmap.llm.tokenizer import read_tokenizer
+from hearthmap.scratch import materialize, short_lived_steps
 from hearthmap.sources.tables import Label, Outputs, Table, fingerprint
 
 # All stages but the last return exactly these columns, and ignore any others. An empty table stays empty.
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+FOREST = {"trees": 100, "docs_per_tree": 256, "seed": 0}
+SIMILARITY = Similarity(percent=80, shingle_words=5)
+SECRET_RULES = DEFAULT_RULES
+PACKING = {"windows": (128, 256, 512, 1024), "end_id": 0, "workers": 8, "pool_bytes": POOL_BYTES}
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them.
@@ -26,7 +34,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     and nulls in other columns do not matter.
     """
     docs = docs.select(*COLUMNS)
-    return fit_quality_rules(docs, read_table(spark, sf_dir, "labels")).filter(docs)
+    return fit_quality_rules(docs, read_table(spark, sf_dir, "labels"), **FOREST).filter(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +42,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Long texts are compared whole and a repeated row stays once. Rows without an id or without words all stay.
     """
-    return drop_near_duplicates(docs.select(*COLUMNS))
+    return drop_near_duplicates(docs.select(*COLUMNS), SIMILARITY)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger: Table | None = None) -> DataFrame:
@@ -42,7 +50,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger: Tabl
 
     Repeated texts are scanned once, and those in the ``ledger`` of an earlier run not at all.
     """
-    redacted = redact_secrets(docs.select(*COLUMNS), ledger or Outputs(spark).table("secret_ledger"))
+    redacted = redact_secrets(docs.select(*COLUMNS), ledger or Outputs(spark).table("secret_ledger"), SECRET_RULES)
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
 
@@ -61,7 +69,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is just its end id, and a long one is cut into several pieces.
     """
-    return describe_pieces(pack_documents(docs))
+    return describe_pieces(pack_documents(docs, **PACKING))
 
 
 STAGES = [
@@ -76,16 +84,33 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, keeping each one's result as a Parquet table in ``output_dir``.
 
-    Given the folder of a run on the same documents and labels, this carries on after its last finished stage.
-    If they have changed, every stage is redone, but the folder's ledger spares known texts a second secret scan.
+    Given the folder of an earlier run, this skips the stages whose settings and input are as they were, and redoes
+    the rest; the folder's ledger spares known texts a second scan by the same rule. That folder also holds the texts
+    from before their masking. Without a folder, every result but the last is removed as soon as that is written.
     """
-    outputs = Outputs(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
-    # Only a folder that the caller names can be met again, so only then are the inputs worth a pass of their own.
-    label = Label("pipeline", fingerprint(docs, read_table(spark, sf_dir, "labels")) if output_dir else "")
+    if output_dir is None:
+        with short_lived_steps(spark):
+            for number, (_, stage) in enumerate(STAGES, 1):
+                docs = materialize(stage(spark, docs, sf_dir), lasting=number == len(STAGES))
+        return docs
+
+    outputs, step = Outputs(spark, output_dir), fingerprint(docs, read_table(spark, sf_dir, "labels"))
     for name, stage in STAGES:
+        step = hashlib.sha256(repr((step, name, _settings().get(name))).encode()).hexdigest()
         if stage is mask_secrets:
             stage = partial(stage, ledger=outputs.table("secret_ledger"))
-        table = outputs.table(name)
+        table, label = outputs.table(name), Label("pipeline", step)
         docs = table.read() if table.has_label(label) else table.replace(stage(spark, docs, sf_dir), label)
     return docs
+
+
+def _settings() -> dict[str, object]:
+    """What each stage's result depends on, besides its input."""
+    return {
+        "quality_rules": FOREST,
+        "near_dedup": SIMILARITY,
+        "secret_scan": SECRET_RULES,
+        "source_mixing": MIXING_TEMPERATURE,
+        "packing": (PACKING, read_tokenizer()),
+    }
