@@ -6,6 +6,7 @@ import re
 import runpy
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ import pytest
 
 import corpus_pipeline
 from hearthmap.llm import queries
+from hearthmap.llm.secret_scan import Rule
 from hearthmap.sources.tables import Outputs
 from tests.llm.corpus import ODD_ROWS, brute_force_groups, token_ids
 from tests.llm.test_quality_rules import plain_counts
@@ -135,6 +137,30 @@ def test_a_reused_folder_takes_in_new_documents_and_scans_only_those(spark, tmp_
     assert outputs.table("secret_scan").version == outputs.table("secret_ledger").read().count() == 2
 
 
+def test_a_new_rule_takes_effect_in_a_reused_folder_and_reruns_only_itself(spark, sample, tmp_path, monkeypatch):
+    copy = ("copy", lambda spark, docs, folder: docs)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [copy, *corpus_pipeline.STAGES[2:4]])
+    assert not corpus_pipeline.run(spark, sample, str(tmp_path)).where("text LIKE '% with %'").isEmpty()
+    monkeypatch.setattr(corpus_pipeline, "SECRET_RULES", (*corpus_pipeline.SECRET_RULES, Rule("word", " with(?= )")))
+    assert corpus_pipeline.run(spark, sample, str(tmp_path)).where("text LIKE '% with %'").isEmpty()
+    outputs = Outputs(spark, str(tmp_path))
+    assert [outputs.table(name).version for name, _ in corpus_pipeline.STAGES] == [1, 2, 2]
+    rescans = outputs.table("secret_ledger").read(after_version=1)
+    assert_same_rows(rescans.selectExpr("size(rule_versions)").distinct(), [(1,)])
+
+
+def test_a_run_without_a_folder_leaves_no_unmasked_copy(spark, sample, texts, monkeypatch):
+    unmasked = []
+
+    def mask(spark, docs, folder):
+        unmasked.extend(Path(file.removeprefix("file://")) for file in docs.inputFiles())
+        return corpus_pipeline.mask_secrets(spark, docs, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, folder: docs), ("mask", mask)])
+    assert corpus_pipeline.run(spark, sample).count() == len(texts)
+    assert unmasked and not any(map(Path.exists, unmasked))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample, name, stage):
     schema = f"{queries.SCHEMAS['documents']}, kept string, findings string, copy string, start string"
