@@ -52,7 +52,7 @@ ENDS_PIECE, ENDS_WORD = byte_table(PIECE_ENDS), byte_table(PIECE_ENDS + WORD_END
 SPACE = ord(" ")
 
 # The text that a task turns into one graph. This changes the work, never a count.
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**20
 
 # The ranges of the sort are cut at the first characters of a sample of edges: so many per range, and so many at most.
 CUT_CHARACTERS = 48
