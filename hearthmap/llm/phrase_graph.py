@@ -56,7 +56,7 @@ BLOCK_BYTES = 2**20
 
 # The ranges of the sort are cut at the first characters of a sample of edges: so many per range, and so many at most.
 CUT_CHARACTERS = 48
-SAMPLED_PER_RANGE = 200
+SAMPLED_PER_RANGE = 100
 MOST_SAMPLED = 500_000
 
 
@@ -175,12 +175,14 @@ def _tally(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _range_cuts(graph: DataFrame, order: int) -> list[str]:
     """Texts that cut the sorted edges into one range per task, all of about the same size."""
-    wanted = min(SAMPLED_PER_RANGE * task_count(graph.sparkSession), MOST_SAMPLED)
-    paths = graph.sample(min(1.0, wanted / max(graph.count(), 1)), seed=0)
-    edges = paths.mapInArrow(partial(_edges_and_ends, order), FLOWS).orderBy(F.rand(0))
-    sample = sorted(words for (words,) in edges.select(F.left("words", F.lit(CUT_CHARACTERS))).take(wanted))
-    step = max(1, wanted // task_count(graph.sparkSession))
-    return sample[step::step]
+    tasks = task_count(graph.sparkSession)
+    wanted, size = min(SAMPLED_PER_RANGE * tasks, MOST_SAMPLED), F.octet_length("words")
+    draws = F.floor(size * (wanted / (graph.agg(F.sum(size)).first()[0] or 1)) + F.rand(0)).cast("int")
+    paths = graph.select(F.explode(F.array_repeat("words", draws)).alias("words")).select(F.split("words", " "))
+    words = paths[0]
+    edge = F.array_join(F.slice(words, (F.rand(1) * (F.size(words) - 1)).cast("int") + 1, order), " ")
+    sample = sorted(text for (text,) in paths.select(F.left(edge, F.lit(CUT_CHARACTERS))).take(2 * wanted))
+    return sorted({sample[len(sample) * number // tasks] for number in range(1, tasks) if sample})
 
 
 def _bundles(order: int, cuts: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
