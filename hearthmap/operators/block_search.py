@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,14 +47,15 @@ def best_in_blocks(
         .groupBy("wave", "block", "word")
         .agg(F.max("length").alias("most"), F.collect_list("place").alias("places"))
     )
-    searching = queries = materialize(queries.select("terms", "depth", "words", F.lit(0).alias("floor")))
+    queries = materialize(queries.select("terms", "depth", "words", F.lit(0).alias("floor")))
     results = queries.agg(F.sum(F.least("depth", F.lit(block_documents)) + QUERY_RESULTS)).first()[0]
-    slices, found = math.ceil((results or 1) / SLICE_RESULTS), []
+    slices, found = math.ceil((results or 1) / SLICE_RESULTS), None
     for wave in range(1 + (filed.agg(F.max("wave")).first()[0] or 0)):
-        if found:
-            searching = _with_floors(queries.drop("floor"), reduce(DataFrame.union, found))
-        found.append(materialize(_search_wave(searching, postings.where(F.col("wave") == wave), slices)))
-    pairs = lookup(reduce(DataFrame.union, found), filed.select("place", *tie_order), "place")
+        new = materialize(_search_wave(queries, postings.where(F.col("wave") == wave), slices))
+        found = new if found is None else found.union(new)
+        queries = materialize(_with_floors(queries.drop("floor"), found))
+    standing = lookup(found, queries.select("terms", "floor"), "terms").where("score >= floor")
+    pairs = lookup(standing, filed.select("place", *tie_order), "place")
     return pairs.select("terms", "depth", *tie_order, "score")
 
 

@@ -37,7 +37,7 @@ class KeyIndex:
         if seen == self.indexed.version:
             return
         label, anew = Label(INDEXER, str(self.indexed.version)), not (seen and self.indexed.only_appended_since(seen))
-        keys = self.indexed.read(self.schema, 0 if anew else seen).where(has_key(self.key)).distinct()
+        keys = self.indexed.read(self.schema, 0 if anew else seen).where(has_key(self.key))
         if anew:
             self.index.replace(keys, label, self._layout(anew))
         else:
@@ -103,5 +103,5 @@ class _Buckets(Layout):
         self.buckets = buckets
 
     def write(self, rows: DataFrame, folder: str) -> dict:
-        write_buckets(rows, folder, self.key, self.buckets)
+        write_buckets(rows.distinct(), folder, self.key, self.buckets)
         return {"layout": self.name, "buckets": self.buckets}

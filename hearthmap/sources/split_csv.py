@@ -12,14 +12,20 @@ in CR LF, and as with Spark's own reader such a line break within a field is rea
 from __future__ import annotations
 
 import csv
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthmap.operators.joins import ROW_BYTES, by_size
 from hearthmap.scratch import materialize
+from hearthmap.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # A longer record is taken for the work of a stray quote, which would otherwise swallow the rest of its file.
 MOST_RECORD_BYTES = 2**26
@@ -56,11 +62,24 @@ def count_quotes(lines: DataFrame) -> DataFrame:
         "monotonically_increasing_id() AS line",
         "value AS text",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flip""",
+        "value NOT IN ('', '\\r') AS is_filled",
     )
-    so_far = Window.partitionBy("file", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    is_filled = F.expr("text NOT IN ('', '\\r')")
-    is_header = (F.col("split") == 0) & is_filled & (F.count_if(is_filled).over(so_far) == 1)
-    return placed.withColumns({"flips": F.sum("flip").over(so_far), "is_header": is_header})
+    return placed.mapInArrow(_count_along, f"{placed.schema.toNullable().toDDL()}, flips bigint, is_header boolean")
+
+
+def _count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task meets the lines of its splits in order, so it can count along where a window would shuffle them."""
+    current, flips, filled = None, [0], [0]
+    for batch in batches:
+        while len(batch):
+            split = batch["file"][0], batch["split"][0]
+            length = pc.and_(pc.equal(batch["file"], split[0]), pc.equal(batch["split"], split[1])).true_count
+            lines, batch = batch[:length], batch[length:]
+            flips = np.cumsum(lines["flip"], dtype=np.int64) + flips[-1] * (split == current)
+            filled = np.cumsum(lines["is_filled"]) + filled[-1] * (split == current)
+            is_header = np.asarray(lines["is_filled"]) & (filled == 1) & (split[1].as_py() == 0)
+            yield lines.append_column("flips", pa.array(flips)).append_column("is_header", pa.array(is_header))
+            current = split
 
 
 def _with_earlier_flips(counted: DataFrame) -> DataFrame:

@@ -183,3 +183,91 @@ def test_a_title_has_to_name_the_whole_street(run):
 def test_there_may_be_hundreds_of_categories(run, job, rows):
     groups = [{"category": f"c{number}", "aliases": f"a{number}"} for number in range(300)]
     assert len(run(job, category_groups=groups, places=numbered("id", groups, zip="1")).collect()) == rows
+
+
+def test_churn_compares_sets_of_well_rated_urls_across_a_failed_page(run):
+    a, b, c = ({"url": url, "rating": 4} for url in "abc")
+    later = [b, b, c, {"url": "a", "rating": 3.99}, {"url": "", "rating": 5}]
+    pages = directory_pages((2, 200, later), (1, 500, [c]), (0, 200, [a, b]), (2, 200, None))
+    expected = [("1", "Gym", 1, 3, 1, 1, 1), ("1", "Gym", 4, 1, 0, 2, 0)]
+    assert_same_rows(run("search_result_churn", business_pages=pages * 2), expected)
+
+
+def test_a_rating_that_comes_back_opens_a_period_and_an_instant_counts_once(run):
+    days = [(3, [4]), (0, [4]), (1, [4, 1]), (2, [1]), (2, [None, 5])]
+    pages = directory_pages(*((day, 200, [{"url": "a", "rating": stars} for stars in seen]) for day, seen in days))
+    expected = [(1, 4.0, at(), at(days=2), 2), (2, 5.0, at(days=2), at(days=3), 1), (3, 4.0, at(days=3), None, 1)]
+    assert_same_rows(run("business_rating_history", business_pages=pages).drop("url"), expected)
+
+
+def test_an_outlier_lies_beyond_six_deviations_in_a_zip_of_five(run):
+    prices = {"1": [94, 99, 100, 101, 107], "four": [99, 100, 101, 900], "flat": [5, 5, 5, 5, 900]}
+    homes = numbered("listing_id", [{"zip": key, "price": price} for key in prices for price in prices[key]], sqft=1)
+    assert_same_rows(run("listing_price_outliers", home_listings=homes), [(5, "1", 107.0, 100.0, 1.0, "high")])
+
+
+def test_an_amenity_at_1000_metres_counts_but_adds_nothing_and_the_cheaper_home_wins(run):
+    offers = [(1000.4, 800_000), (1000.6, 750_000), (400, 900_000), (0, 749_999)]
+    rows = [{"lat": north(metres), "price": price} for metres, price in offers]
+    homes = numbered("listing_id", rows, zip="1", lng=10.0, mls_status="active")
+    gyms = numbered("id", [{"lat": 10.0, "rating": 4}, {"lat": north(400), "rating": 5.1}], lng=10.0, category="Gym")
+    expected = [("A", 1, 3, 900_000, 600, 1), ("A", 2, 2, 750_000, 0, 0), ("A", 3, 1, 800_000, 0, 1)]
+    assert_same_rows(run("rank_homes_by_amenities", home_listings=homes, places=gyms), expected)
+
+
+@pytest.mark.parametrize(("metres", "nearest"), [(25_000.4, (2, 25_000)), (25_000.6, (None, None))])
+def test_a_poor_place_leaves_a_gap_whose_alternative_is_within_25_km(run, metres, nearest):
+    rows = [{"zip": "1", "lat": 10.0, "rating": 3.9}, *[{"zip": "2", "lat": north(metres), "rating": 5}] * 2]
+    homes = numbered("listing_id", [{"mls_status": "active"}, {"mls_status": "Active"}], zip="1")
+    gaps = run("category_gaps", places=numbered("id", rows, lng=10.0, category="Gym"), home_listings=homes)
+    assert_same_rows(gaps, [("A", "1", "Gym", *nearest, 1)])
+
+
+def test_colocation_counts_distinct_sites_within_200_metres_in_each_direction(run):
+    sites = [("Tea", 0), ("Gym", 200.4), ("Gym", 200.4), ("Gym", 200.6)]
+    places = numbered("id", [{"category": name, "lat": north(metres)} for name, metres in sites], lng=10.0)
+    found = run("category_colocation", places=places, category_groups=[{"category": "Gym"}, {"category": "Tea"}])
+    assert_same_rows(found, [("Gym", "Tea", 2, 1, 0.5), ("Tea", "Gym", 1, 1, 1.0)])
+
+
+def test_a_place_halfway_belongs_to_the_lower_zip_once_distances_are_rounded(run):
+    zips = [{"zip": code, "market": "A", "lat": north(metres), "lng": 10.0} for code, metres in (("1", 0), ("2", 2000))]
+    stored = [("2", 1000.4), ("2", 1000.6), (None, 27_000.4), (None, 27_000.6)]
+    places = numbered("id", [{"zip": code, "lat": north(metres)} for code, metres in stored], lng=10.0)
+    expected = [(1, "2", "1", "A", 1000), (3, None, "2", "A", 25_000)]
+    assert_same_rows(run("misfiled_places", places=places, zip_areas=zips), expected)
+
+
+def test_an_entity_chains_over_name_phone_and_page_but_not_over_empty_values(run):
+    rows = [
+        {"lat": north(0), "name": " Iron  GYM"},
+        {"lat": north(100.4), "name": "iron gym", "phone": "(555) 01"},
+        {"lat": north(200), "phone": "55501", "yelp_url": "page"},
+        {"yelp_url": "page"},
+        {"lat": north(-100.6), "name": "iron gym", "phone": "n/a", "yelp_url": ""},
+        {"lat": north(-100.6), "phone": "n/a", "yelp_url": ""},
+    ]
+    expected = [*((number, 1, 4) for number in range(1, 5)), (5, 5, 1), (6, 6, 1)]
+    assert_same_rows(run("resolve_business_entities", places=numbered("id", rows, lng=10.0)), expected)
+
+
+def test_a_listing_keeps_its_latest_hit_whatever_fails_later(run):
+    hits = '[{"lat": " 12.5N", "lon": "east"}, {"lat": "1", "lon": "1"}]'
+    asked = [(" A  st", 1, 200, hits), ("a st", 0, 200, "[{}]"), ("a st", 2, 200, "[]"), ("a st", 3, 500, hits)]
+    asked += [("b st", 0, 200, "[]"), ("b st", 1, 500, ""), ("c st", 0, 200, "{}")]
+    pages = [{"q": q, "fetched_at": at(days=day), "status": status, "body": body} for q, day, status, body in asked]
+    feed = numbered("feed_id", [{"address": text} for text in ("a st", "b st", "c st", "d st", "  ")], received_at=at())
+    expected = [(n, why, *[None] * 4) for n, why in enumerate(["no_hit", "failed", "not_asked", "no_address"], 2)]
+    found = run("geocode_listing_feed", listing_feed=feed * 2, geocode_pages=numbered("request_id", pages))
+    assert_same_rows(found, [(1, "found", 1, 2, 12.5, None), *expected])
+
+
+def test_the_video_proxy_checks_the_query_first_and_keeps_items_without_fields(run):
+    item = {"id": {"videoId": "v"}, "snippet": {"thumbnails": {"medium": {"url": ""}, "default": {"url": "small"}}}}
+    good = json.dumps({"nextPageToken": "2", "items": [item, {}]})
+    rows = [{"max_results": "", "page_token": ""}, {"q": "", "status": 403}, {"status": 403}, {"body": good[:-1]}]
+    pages = numbered("request_id", rows, q=" ", status=299, body=good, fetched_at=at())
+    shown = "request_id", "pos", "reply_status", "max_results", "page_token", "video_id", "thumb", "next_page_token"
+    expected = [(1, 0, 200, "", None, "v", "small", "2"), (1, 1, 200, "", None, None, None, "2")]
+    expected += [(number, -1, status, "6", *[None] * 4) for number, status in ((2, 400), (3, 403), (4, 500))]
+    assert_same_rows(run("answer_video_requests", video_pages=pages).select(*shown), expected)
