@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.operators.joins import lookup
+from hearthmap.operators.joins import restrict_to
 from hearthmap.operators.keys import first_claims, has_key
 from hearthmap.operators.ranking import first_per_key
 from hearthmap.sources.catalog import read_buckets, write_buckets
@@ -61,8 +61,7 @@ class FiledKeys(KeyIndex):
         ``scope`` has all values of the batch in the column that the index is filed by, and is cheap to read.
         """
         self.catch_up()
-        values = scope.select(self.folders.column).distinct()
-        taken = lookup(self.folders.read_for(values, self.index, self.schema), values, values.columns, "left_semi")
+        taken = restrict_to(self.folders.read_for(scope, self.index, self.schema), scope, self.folders.column)
         return first_claims(taken, batch, self.key, order)
 
     def _layout(self, anew: bool) -> Layout:

@@ -79,9 +79,8 @@ class Landing:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the input tables as views."""
     with duckdb.connect() as connection:
-        for name in schemas.BY_TABLE:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(statement))
 
 
