@@ -35,6 +35,11 @@ LOTS = 3
 THINNING = 0.9
 FEW_MEETINGS = 100_000
 
+# A crowd is split by a further element if its sets have at most so many of them on average, and if that saves this
+# share of its meetings.
+MOST_FURTHER = 64
+SAVING = 0.5
+
 
 def parities(elements: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """For each set, 512 bits, one of which every element flips (Sandes, Teodoro and Melo, 2020).
@@ -61,12 +66,18 @@ def links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> D
     al., 2008). For each element, the group that holds it most often is searched but does not search,
     so the sets of a large group never meet each other.
 
-    One link is enough to join two groups. So where a crowd of sets holds an element, each first tries only
+    Texts from one template hold every element in a crowd, yet few of them are linked. Such a crowd is split by
+    the next element that its sets would have to share, and so on, for as long as that saves work.
+
+    One link is enough to join two groups. So where a crowd remains, each of its sets first tries only
     its likeliest partners, and the groups that this joins are merged, for as long as that thins the crowd.
     The full search then runs between the groups that are still apart.
     """
-    entries = _contested(_prefix_entries(lookup(sets, measured(members), "node"), percent), percent)
+    ranked = _ranked_elements(lookup(sets, measured(members), "node"), percent)
+    entries = _contested(ranked.where(_leaves_room(percent)), percent)
     entries = materialize(lookup(entries, sets.select("node", "parity"), "node"))
+    while _groups_worth_merging(entries) and (finer := _with_crowds_split(entries, ranked, percent)) is not None:
+        entries = finer
     links, apart_before = [], math.inf
     while 0 < (apart := _groups_worth_merging(entries)) < apart_before:
         links.append(_confirmed(_likeliest_pairs(_crowded(entries), percent), sets, percent))
@@ -135,13 +146,53 @@ def _regrouped(entries: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(entries.drop("group"), materialize(members), "node")
 
 
-def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's shared elements that can be the rarest one in a link, with the ``room`` for overlap from there on."""
-    elements = sets.select("node", "group", "size", F.explode("elements").alias("element"))
-    shared = elements.groupBy("element").count().where("count > 1")
+def _ranked_elements(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set's shared elements from rare to common, with the ``room`` for overlap from there on.
+
+    Elements that the very same sets hold, such as the shingles around one word, act as one under a hash of those
+    sets. ``rest`` is the room after it, and ``further`` the number of entries there.
+    """
+    elements = sets.select("node", "group", "size", F.explode("elements").alias("single"))
+    shared = elements.groupBy("single").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("element"))
     from_common = Window.partitionBy("node").orderBy(F.desc("count"), "element")
-    ranked = lookup(elements.hint("merge"), shared, "element").withColumn("room", F.row_number().over(from_common))
-    return materialize(ranked.where(F.col("room").cast("bigint") * 100 >= percent * F.col("size")).drop("count"))
+    places = {
+        "room": F.count("*").over(from_common),
+        "rest": F.rank().over(from_common) - 1,
+        "further": F.dense_rank().over(from_common) - 1,
+        "turn": F.row_number().over(from_common),
+    }
+    ranked = lookup(elements.hint("merge"), shared.where("count > 1"), "single").withColumns(places)
+    return materialize(ranked.where("turn = room").drop("single", "count", "turn"))
+
+
+def _leaves_room(percent: int) -> Column:
+    return F.col("room") * 100 >= percent * F.col("size")
+
+
+def _with_crowds_split(entries: DataFrame, ranked: DataFrame, percent: int) -> DataFrame | None:
+    """The entries with some crowds split up, or None if that pays for none.
+
+    Two linked sets share a next element, or have enough in common already. So an entry is replaced by one for
+    each later element that leaves enough room, and by one for none if that does.
+    """
+    meetings = F.sum(F.expr("if(major, 0, holders)"))
+    crowds = _crowded(entries).groupBy("element").agg(meetings.alias("before"), F.avg("further").alias("further"))
+    crowds = materialize(crowds.where(f"further <= {MOST_FURTHER} AND before > {CROWD_SETS**2}").drop("further"))
+    if crowds.isEmpty():
+        return None
+    split = lookup(entries, crowds, "element", "left_semi").withColumnRenamed("element", "crowd")
+    later = lookup(split, ranked.selectExpr("node", "struct(element, room, rest, further) AS next"), "node")
+    none = split.withColumn("next", F.expr("struct(0L AS element, 0L AS room, 0 AS rest, 0 AS further)"))
+    extended = {"element": F.xxhash64("crowd", "next.element"), "room": F.expr("room - rest + next.room")}
+    extended |= {name: F.col("next")[name] for name in ("rest", "further")}
+    parts = later.where("next.room <= rest").union(none).withColumns(extended).drop("next")
+    parts = materialize(_contested(materialize(parts.where(_leaves_room(percent))), percent))
+    costs = crowds.toDF("crowd", "before").join(parts.groupBy("crowd").agg(meetings.alias("after")), "crowd", "left")
+    paying = materialize(costs.where(f"coalesce(after, 0) <= {1 - SAVING} * before").select("crowd"))
+    if paying.isEmpty():
+        return None
+    unsplit = lookup(entries, paying.toDF("element"), "element", "left_anti")
+    return materialize(unsplit.unionByName(lookup(parts, paying, "crowd", "left_semi").drop("crowd")))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

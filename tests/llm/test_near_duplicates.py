@@ -1,5 +1,6 @@
 """Similarity sketches, and near-duplicate groups against a comparison of all pairs."""
 
+import random
 from itertools import accumulate
 
 import numpy as np
@@ -70,6 +71,22 @@ def test_a_family_without_its_original_is_joined_by_few_comparisons(spark, monke
     assert sum(compared) < 8 * len(rows)
 
 
+def test_form_letters_are_linked_exactly_by_far_fewer_meetings_than_pairs(spark, monkeypatch):
+    meet, meetings, draw = set_links._meetings, [], random.Random(0)
+
+    def counting(entries, *arguments):
+        meetings.append(entries.selectExpr("coalesce(sum(if(major, 0, holders)), 0)").first()[0])
+        return meet(entries, *arguments)
+
+    for name, value in (("_meetings", counting), ("CROWD_SETS", 16), ("FEW_MEETINGS", 20_000)):
+        monkeypatch.setattr(set_links, name, value)
+    letters = ([f"{numbered(24 * n, 24 * n + 24)} slot{draw.randrange(20)}" for n in range(5)] for _ in range(1200))
+    rows = [(number, " ".join([*parts, numbered(900, 904)])) for number, parts in enumerate(letters)]
+    expected = brute_force_groups(rows, 85)
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), Similarity(85)), expected)
+    assert 100 < sum(kept for *_, kept in expected) < 1100 and sum(meetings) < len(rows) ** 2 / 20
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(300, seed=7)
     docs = documents(spark, [*ODD_ROWS, (71, text), (70, edited(text, 2, 1)), (71, text)], "kept", "text_hash")
