@@ -107,11 +107,20 @@ def slices(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
 
 
 def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Runs of whole texts of about ``size`` bytes, with nulls made empty."""
+    """Runs of whole texts of about ``size`` bytes, with nulls made empty. A longer text is a run of its own."""
     # Once it has seen a block this large freed, the C allocator keeps one run's arrays for the next run.
     np.empty(31 * 2**20, np.uint8)
-    for first, end in slices(bounds_of(pc.binary_length(texts).fill_null(0).to_numpy()), size):
-        yield texts[first:end].fill_null("")
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+    for first, end in slices(bounds_of(lengths), size):
+        long = first + np.flatnonzero(lengths[first:end] > size)
+        for start, stop in pairwise(np.unique([first, *long, *(long + 1), end]).tolist()):
+            yield texts[start:stop].fill_null("")
+
+
+def long_text(texts: pa.Array) -> pa.Buffer | None:
+    """The bytes of a run that is a single text too long to work on in one piece, and else None."""
+    data = texts[0].as_buffer() if len(texts) == 1 else b""
+    return data if len(data) > CHUNK_BYTES else None
 
 
 def blocks_of(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ A text is parsed bottom up, from its UTF-8 bytes. On each level, runs of one nam
 deterministic coin tossing (Cole and Vishkin, 1986) cuts the names into phrases of two to ten, which
 are named by their content and make up the next level (Mehlhorn, Sundar and Uhrig, 1997). A cut
 depends only on the few names around it, so a passage has the same inner phrases wherever it stands.
+For the same reason a very long text can be parsed piece by piece, with just a few names of each level carried over.
 
 A fingerprint is the name of the root, a colon, and the lowest signatures of all phrases.
 """
@@ -11,7 +12,7 @@ A fingerprint is the name of the root, a colon, and the lowest signatures of all
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.llm.arrays import GOLDEN, mix, owners, run_starts, text_chunks, utf8
+from hearthmap.llm.arrays import CHUNK_BYTES, GOLDEN, bounds_of, long_text, mix, owners, run_starts, text_chunks, utf8
 from hearthmap.llm.frames import text_udf, with_fields
 
 SIGNATURES = 128
@@ -75,19 +76,35 @@ def likeness(first: Column | str, second: Column | str, size: int | None = SIGNA
 
 def fingerprints(texts: pa.Array, size: int | None = SIGNATURES) -> pa.Array:
     """The fingerprint of each text."""
+    if data := long_text(texts):
+        return pa.array([fingerprint_in_pieces(data, size)])
     keys = []
     for level in parse(texts):
-        signatures = (mix(level.names) >> 33).view(np.int64)
-        signatures |= (np.diff(level.byte_bounds) < TELLING_BYTES) << 31
-        keys.append(owners(level.bounds) << 32 | signatures)
+        keys.append(owners(level.bounds) << 32 | _signatures(level.names, np.diff(level.byte_bounds)))
     roots = np.zeros(len(texts), np.uint64)
     roots[owners(level.bounds)] = level.names
 
-    ordered = np.sort(np.concatenate(keys))
-    ordered = ordered[run_starts(ordered, [0])]
+    ordered = _in_order(np.concatenate(keys))
     bounds = np.searchsorted(ordered, np.arange(len(texts) + 1) << 32).tolist()
-    lowest = (ordered[start:end][:size].astype(">u4").tobytes() for start, end in pairwise(bounds))
-    return pa.array([f"{root:016x}:{kept.hex('-', 4)}" for root, kept in zip(roots.tolist(), lowest, strict=True)])
+    lowest = (ordered[start:end][:size] for start, end in pairwise(bounds))
+    return pa.array(list(map(_spelled, roots.tolist(), lowest)))
+
+
+def fingerprint_in_pieces(data: pa.Buffer | bytes, size: int | None, piece_bytes: int = CHUNK_BYTES) -> str:
+    """The same fingerprint of one text that is not empty, in memory that follows the piece and not the text."""
+    levels, lowest = [], []
+    for start in range(0, len(data), piece_bytes):
+        names = np.frombuffer(data[start : start + piece_bytes], np.uint8)
+        lengths, is_last = np.ones(len(names), np.int64), start + piece_bytes >= len(data)
+        for height in count():
+            if height == len(levels):
+                levels.append(_OpenLevel())
+            names, lengths = levels[height].extend(names, lengths, is_last)
+            lowest.append(_in_order(_signatures(names, lengths))[:size].astype(np.uint32))
+            is_root = is_last and len(names) == 1 and height == len(levels) - 1
+            if is_root or not len(names):
+                break
+    return _spelled(int(names[0]), _in_order(np.concatenate(lowest))[:size])
 
 
 def parse(texts: pa.Array) -> Iterator[Level]:
@@ -101,6 +118,42 @@ def parse(texts: pa.Array) -> Iterator[Level]:
             return
 
 
+class _OpenLevel:
+    """The last runs of one level of a text: a few that are ``settled`` in phrases, and those that are not yet."""
+
+    def __init__(self):
+        self.names, self.counts, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.settled = 0
+
+    def extend(self, names: np.ndarray, lengths: np.ndarray, is_last: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Take further names with their lengths in bytes, and give the phrases that no later name can change."""
+        counts = np.concatenate([self.counts, np.ones(len(names), np.int64)])
+        names, lengths = np.concatenate([self.names, names]), np.concatenate([self.lengths, lengths])
+        runs = run_starts(names, [0])
+        names, counts, lengths = names[runs], np.add.reduceat(counts, runs), np.add.reduceat(lengths, runs)
+        run_names = (counts - 1).view(np.uint64) * GOLDEN + names
+        # The last run may go on, and a cut looks one run ahead.
+        cuts, certain = _phrase_cuts(run_names, bounds_of([len(names)])), len(names) - (0 if is_last else 3)
+        cuts = np.append(self.settled, cuts[(cuts > self.settled) & (cuts <= certain)])
+        first = max(cuts[-1] - TOSSES, 0)
+        self.names, self.counts, self.lengths = (values[first:].copy() for values in (names, counts, lengths))
+        self.settled = cuts[-1] - first
+        return _name_phrases(run_names, cuts), np.diff(bounds_of(lengths)[cuts])
+
+
+def _signatures(names: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return (mix(names) >> 33).view(np.int64) | (lengths < TELLING_BYTES) << 31
+
+
+def _in_order(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered, [0])]
+
+
+def _spelled(root: int, signatures: np.ndarray) -> str:
+    return f"{root:016x}:{signatures.astype('>u4').tobytes().hex('-', 4)}"
+
+
 def _merge_runs(level: Level) -> Level:
     """Give each run of one name a single name that reflects its length, so that neighbors differ."""
     cuts = np.append(run_starts(level.names, level.bounds), len(level.names))
@@ -111,17 +164,21 @@ def _merge_runs(level: Level) -> Level:
 
 
 def _merge_phrases(level: Level) -> Level:
+    cuts = _phrase_cuts(level.names, level.bounds)
+    return Level(_name_phrases(level.names, cuts), level.byte_bounds[cuts], np.searchsorted(cuts, level.bounds))
+
+
+def _phrase_cuts(names: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Start a phrase at each name whose label is above both of its neighbors' labels."""
-    firsts = level.bounds[:-1][np.diff(level.bounds) > 0]
-    labels = level.names
+    firsts = bounds[:-1][np.diff(bounds) > 0]
+    labels = names
     for _ in range(TOSSES):
         labels = _toss(labels, firsts)
     cut = np.zeros(len(labels) + 1, bool)
     cut[1:-2] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])
     cut[firsts + 1] = cut[firsts - 1] = False
-    cut[level.bounds] = True
-    cuts = np.flatnonzero(cut)
-    return Level(_name_phrases(level.names, cuts), level.byte_bounds[cuts], np.searchsorted(cuts, level.bounds))
+    cut[bounds] = True
+    return np.flatnonzero(cut)
 
 
 def _toss(labels: np.ndarray, firsts: np.ndarray) -> np.ndarray:

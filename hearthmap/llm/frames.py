@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,20 +12,22 @@ from pyspark.sql import functions as F
 
 from hearthmap.llm.arrays import release_memory, text_chunks
 from hearthmap.operators.joins import ROW_BYTES, by_size
-from hearthmap.scratch import materialize
+from hearthmap.scratch import materialize, short_lived_steps
+from hearthmap.session import unless_configured
 
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
+# Spark's default suits narrow rows, and with texts every task holds several copies of a batch. No result depends on it.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
 
 
-def text_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """An Arrow function for columns of texts.
+@contextmanager
+def text_steps(spark: SparkSession) -> Iterator[None]:
+    """A block of ``short_lived_steps`` that gives Python texts in small batches, and leaves the session as it was."""
+    with short_lived_steps(spark), unless_configured(spark, SMALL_BATCHES):
+        yield
 
-    Unless the session has a limit of its own, this gives it one on the size of Arrow batches. Spark's
-    default suits narrow rows, and with texts every task holds several copies of such a batch.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_BYTES)
+
+def text_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """An Arrow function for columns of texts, which hands its memory back after each batch."""
 
     def frugally(*texts: pa.Array) -> pa.Array:
         result = function(*texts)

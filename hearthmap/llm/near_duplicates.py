@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.llm.arrays import arrow_lists, arrow_struct, distinct
-from hearthmap.llm.frames import measured, per_text, working_name
+from hearthmap.llm.frames import measured, per_text, text_steps, working_name
 from hearthmap.llm.set_links import links_between_groups, parities, verified_links
 from hearthmap.llm.sketches import band_keys, bands_needed, similarity_sketches
 from hearthmap.llm.words import Words
 from hearthmap.operators.components import connected_components
 from hearthmap.operators.joins import lookup
-from hearthmap.scratch import materialize, short_lived_steps
+from hearthmap.scratch import materialize
 
 PROFILE = "size bigint, digest binary, parity array<bigint>, buckets array<bigint>"
 
@@ -98,7 +98,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _judged_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     docs = docs.select("doc_id", "text")
-    with short_lived_steps(docs.sparkSession):
+    with text_steps(docs.sparkSession):
         profile = per_text(similarity.profiles, PROFILE).alias("profile")
         rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), profile)
         # The ids of stored rows stay the same whatever is recomputed later.

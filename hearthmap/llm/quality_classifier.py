@@ -8,18 +8,30 @@ model learns which passages matter, and one bad passage can sink a long document
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hearthmap.llm.arrays import arrow_lists, arrow_struct, bounds_of, owners, ranges, sums, utf8
-from hearthmap.llm.frames import per_text, with_fields
+from hearthmap.llm.arrays import (
+    CHUNK_BYTES,
+    arrow_bytes,
+    arrow_lists,
+    arrow_struct,
+    bounds_of,
+    long_text,
+    owners,
+    ranges,
+    slices,
+    sums,
+    utf8,
+)
+from hearthmap.llm.frames import per_text, text_steps, with_fields
 from hearthmap.llm.training import SampleBound, Weights, descend, flat_lists, labelled_sample, sigmoid
 from hearthmap.llm.word_lists import STOP_WORDS
-from hearthmap.llm.words import NON_ASCII, Words
-from hearthmap.scratch import short_lived_steps
+from hearthmap.llm.words import NON_ASCII, LongText, Words
 
 PASSAGE_WORDS = 64
 
@@ -57,18 +69,27 @@ class QualityModel:
         """Add ``score``, the chance from 0 to 1 that the whole text is good, without a shuffle.
 
         ``n_passages`` and ``top_passage``, the first of those with the most attention, from 0, explain it.
-        Only the text counts. A null or empty one is a single blank passage, and a very long one has all its
-        passages weighed. Other columns, null or not, and repeated rows stay as they are; columns with
-        those three names are replaced; an empty table stays empty.
+        Only the text counts. A null or empty one is a single blank passage. A very long one has all its passages
+        weighed, some at a time, in about 20 bytes of memory per word. Other columns, null or not, and repeated
+        rows stay as they are; columns with those three names are replaced; an empty table stays empty.
         """
         return with_fields(docs, per_text(self._score, "score double, n_passages bigint, top_passage bigint"))
 
     def _score(self, texts: pa.Array) -> pa.Array:
+        if data := long_text(texts):
+            return self._score_in_pieces(data)
         features, bounds = passage_features(texts)
         bags = Bags(self.weights, features.astype(np.float64), bounds)
         top = np.lexsort((-bags.attention, bags.owner))[bounds[:-1]] - bounds[:-1]
         return arrow_struct(score=bags.scores.round(9), n_passages=np.diff(bounds), top_passage=top)
 
+    def _score_in_pieces(self, data: pa.Buffer) -> pa.Array:
+        """The scorer is linear, so two numbers stand for a passage: its claim to attention and its own logit."""
+        parts = (Bags(self.weights, rows.astype(np.float64), bounds_of([len(rows)])) for rows in _long_features(data))
+        strength, logits = np.hstack([(part.strength, part.encoded @ self.weights["scorer"]) for part in parts])
+        logit = np.average(logits, weights=np.exp(strength - strength.max())) + self.weights["scorer_bias"]
+        return arrow_struct(score=sigmoid(logit).round(9), n_passages=[len(logits)], top_passage=[strength.argmax()])
+
 
 def fit_quality_model(
     docs: DataFrame,
@@ -88,7 +109,7 @@ def fit_quality_model(
         features, bounds = passage_features(texts)
         return arrow_lists(features.ravel(), bounds * FEATURES)
 
-    with short_lived_steps(docs.sparkSession):
+    with text_steps(docs.sparkSession):
         sample = labelled_sample(docs, labels, label, bound)
         sample = sample.select("draw", "label", per_text(described, "array<float>").alias("passages")).toArrow()
     values, bounds = flat_lists(sample["passages"])
@@ -110,7 +131,30 @@ def fit_quality_model(
 
 def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Cut each text into even passages of at most ``PASSAGE_WORDS``; return a row for each, and the texts' bounds."""
+    if data := long_text(texts):
+        features = np.concatenate(list(_long_features(data)))
+        return features, bounds_of([len(features)])
     words = Words(texts, lower=True)
+    return _features(texts, words, words.echoes(), words.in_repeated_window(PHRASE_WORDS))
+
+
+def _long_features(data: pa.Buffer) -> Iterator[np.ndarray]:
+    """The rows of a very long text, some at a time. Each passage is described as if it were a text of its own."""
+    text = LongText(data, PHRASE_WORDS, lower=True)
+    count = max(-(-len(text.echoes) // PASSAGE_WORDS), 1)
+    word_bounds = np.arange(count + 1) * len(text.echoes) // count
+    cuts = []
+    for start, places, words in text.pieces():
+        first, end = np.searchsorted(word_bounds[1:-1], [places.start, places.stop])
+        cuts.append(start + words.starts[word_bounds[1 + first : 1 + end] - places.start])
+    byte_bounds = np.concatenate([[0], *cuts, [len(data)]])
+    for first, end in slices(byte_bounds, CHUNK_BYTES):
+        passages = arrow_bytes(np.frombuffer(data, np.uint8), byte_bounds[first : end + 1])
+        places = slice(word_bounds[first], word_bounds[end])
+        yield _features(passages, Words(passages, lower=True), text.echoes[places], text.repeated[places])[0]
+
+
+def _features(texts: pa.Array, words: Words, echoes: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
     bounds = bounds_of(counts)
     text = owners(bounds)
@@ -120,7 +164,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     byte_bounds[bounds] = words.byte_bounds
 
     sizes = np.diff(word_bounds)
-    marks = words.among(STOP_WORDS), words.echoes(), words.in_repeated_window(PHRASE_WORDS)
+    marks = words.among(STOP_WORDS), echoes, repeated
     shares = (
         _shares(np.frombuffer(utf8(texts)[0].translate(KIND_OF_BYTE), np.uint8), len(BYTE_KINDS) + 1, byte_bounds),
         _shares(np.minimum(words.lengths, WORD_LENGTHS) - 1, WORD_LENGTHS, word_bounds),
@@ -156,9 +200,9 @@ class Bags:
         self.encoded = np.tanh(features @ weights["encoder"] + weights["encoder_bias"])
         self.content = np.tanh(self.encoded @ weights["content"])
         self.gate = sigmoid(self.encoded @ weights["gate"])
-        strength = (self.content * self.gate) @ weights["attention"]
-        strength = np.exp(strength - np.maximum.reduceat(strength, bounds[:-1])[self.owner])
-        self.attention = strength / sums(strength, bounds)[self.owner]
+        self.strength = (self.content * self.gate) @ weights["attention"]
+        claims = np.exp(self.strength - np.maximum.reduceat(self.strength, bounds[:-1])[self.owner])
+        self.attention = claims / sums(claims, bounds)[self.owner]
         self.pooled = sums(self.attention[:, None] * self.encoded, bounds)
         self.scores = sigmoid(self.pooled @ weights["scorer"] + weights["scorer_bias"])
 
@@ -187,5 +231,8 @@ class Bags:
 
 def _shares(kinds: np.ndarray, kind_count: int, bounds: np.ndarray) -> np.ndarray:
     """For each list, the share of its values that are of each kind."""
-    counts = np.bincount(owners(bounds) * kind_count + kinds, minlength=(len(bounds) - 1) * kind_count)
+    counts, step = np.zeros((len(bounds) - 1) * kind_count, np.int64), 2 * CHUNK_BYTES
+    for first in range(0, len(kinds), step):
+        cells = owners(np.clip(bounds, first, first + step)) * kind_count + kinds[first : first + step]
+        counts += np.bincount(cells, minlength=len(counts))
     return counts.reshape(-1, kind_count) / np.maximum(np.diff(bounds), 1)[:, None]

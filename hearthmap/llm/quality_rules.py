@@ -7,7 +7,9 @@ score, is calibrated on labelled documents.
 
 from __future__ import annotations
 
+import io
 import string
+from collections import Counter
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,14 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.llm.arrays import arrow_lists, arrow_struct, byte_table, distinct, flags, hash_spans, sums
-from hearthmap.llm.frames import per_text, with_fields
+from hearthmap.llm.arrays import arrow_lists, arrow_struct, byte_table, distinct, flags, hash_spans, long_text, sums
+from hearthmap.llm.frames import per_text, text_steps, with_fields
 from hearthmap.llm.isolation_forest import IsolationForest
 from hearthmap.llm.training import flat_lists, mean_labels
 from hearthmap.llm.word_lists import STOP_WORDS
-from hearthmap.llm.words import LETTER, Words
-from hearthmap.operators.joins import lookup
-from hearthmap.scratch import materialize, short_lived_steps
+from hearthmap.llm.words import LETTER, LongText, Words
+from hearthmap.operators.joins import BROADCAST_BYTES, ROW_BYTES, lookup
+from hearthmap.scratch import materialize
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -74,9 +76,9 @@ class QualityRules:
         the words in five-word windows that occur more than once (``n_repeat_words``). The base rules fail
         a text of under 10 words, or one with over 20% of them repeated; it is then never kept.
 
-        A null or empty text has no words and fails, and a very long one is counted whole. Other columns,
-        null or not, and repeated rows stay as they are; columns with the added names are replaced; an empty
-        table stays empty.
+        A null or empty text has no words and fails. A very long one is counted whole, piece by piece, in about
+        20 bytes of memory per word. Other columns, null or not, and repeated rows stay as they are; columns with
+        the added names are replaced; an empty table stays empty.
         """
         return with_fields(docs, per_text(self._judge, VERDICT))
 
@@ -105,6 +107,9 @@ def fit_quality_rules(
     the fewest of all labelled documents; of tied limits, the middle one. It stays at its default unless
     both labels occur. Null ids and labels count as unlabelled, and labels that disagree are averaged.
     With fewer than two documents to grow on, only the base rules reject.
+
+    Unlabelled texts are analyzed only if the forest needs them, or if the labels are too many to broadcast:
+    picking out the labelled texts would then shuffle them all. The result is the same either way.
     """
 
     def described(texts: pa.Array) -> pa.Array:
@@ -112,53 +117,81 @@ def fit_quality_rules(
         lists = arrow_lists(shares.ravel(), np.arange(len(texts) + 1) * len(SHARES))
         return arrow_struct(base_failed=counts["base_failed"], shares=lists)
 
-    with short_lived_steps(docs.sparkSession):
+    def passing(texts: DataFrame) -> DataFrame:
         statistics = per_text(described, "base_failed boolean, shares array<float>").alias("found")
-        rows = materialize(docs.select("doc_id", statistics)).select("doc_id", "found.*").where("NOT base_failed")
-        rows = materialize(lookup(rows, mean_labels(labels, label), "doc_id", "left"))
-        good = rows.where("label >= 0.5")
-        ordinary = rows.where("label IS NULL") if good.isEmpty() else good
+        return materialize(texts.select("doc_id", statistics)).select("doc_id", "found.*").where("NOT base_failed")
+
+    with text_steps(docs.sparkSession):
+        docs, given = docs.select("doc_id", "text"), materialize(mean_labels(labels, label))
+        are_few = given.count() * ROW_BYTES <= BROADCAST_BYTES
+        picked = lookup(docs, F.broadcast(given), "doc_id", "left_semi") if are_few else docs
+        labelled = materialize(lookup(passing(picked), given, "doc_id"))
+        good = labelled.where("label >= 0.5")
+        ordinary = lookup(passing(docs), given, "doc_id", "left_anti") if good.isEmpty() else good
         sample = ordinary.orderBy(F.xxhash64(F.lit(seed), "doc_id", "shares")).limit(trees * docs_per_tree)
         points = _points(sample.select("shares").toArrow()["shares"])
         rules = QualityRules(IsolationForest.grow(points, trees, docs_per_tree, seed))
-        return _calibrated(rules, rows.where("label IS NOT NULL")) if len(points) > 1 else rules
+        return _calibrated(rules, labelled) if len(points) > 1 else rules
 
 
 def rule_statistics(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """The counts of each text with the base rules' verdict, and a row of its ``SHARES``."""
-    words = Words(texts)
-    data, repeated = words.data, words.in_repeated_window(WINDOW_WORDS)
-    symbols, last_bytes = flags(data, SYMBOL), words.starts + words.lengths - 1
-    spaces = np.diff(words.byte_bounds) - sums(words.lengths, words.bounds)
-    n_repeat_words = sums(repeated, words.bounds)
+    if data := long_text(texts):
+        totals = _totals_in_pieces(LongText(data, WINDOW_WORDS))
+    else:
+        words = Words(texts)
+        totals = _totals(words, words.echoes(), words.in_repeated_window(WINDOW_WORDS))
+        totals["duplicate_lines"] = _duplicate_lines(words)
+    n_words, n_repeat_words = totals["words"], totals["repeated"]
     counts = {
-        "n_words": words.counts,
-        "word_chars": pc.utf8_length(texts).to_numpy() - spaces,
-        "n_symbols": np.diff(np.searchsorted(np.flatnonzero(symbols), words.byte_bounds)),
-        "n_dup_lines": _duplicate_lines(words),
+        "n_words": n_words,
+        "word_chars": pc.utf8_length(texts).to_numpy() - totals["spaces"],
+        "n_symbols": totals["symbols"],
+        "n_dup_lines": totals["duplicate_lines"],
         "n_repeat_words": n_repeat_words,
-        "base_failed": (words.counts < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * words.counts),
+        "base_failed": (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words),
     }
+    shares = np.column_stack([totals[name] for name in SHARES]) / np.maximum(n_words, 1)[:, None]
+    return counts, shares.astype(np.float32)
+
+
+def _totals(words: Words, echoes: np.ndarray, repeated: np.ndarray) -> dict[str, np.ndarray]:
+    """The figures of each text that add up over its pieces."""
 
     def holds(marked: np.ndarray) -> np.ndarray:
         return np.logical_or.reduceat(marked, words.starts)
 
-    inner_capitals = flags(data, CAPITAL).copy()
+    data = words.data
+    symbols, inner_capitals = flags(data, SYMBOL), flags(data, CAPITAL).copy()
     inner_capitals[words.starts] = False
     per_word = {
         "with_symbol": holds(symbols),
-        "ending_in_symbol": symbols[last_bytes],
+        "ending_in_symbol": symbols[words.starts + words.lengths - 1],
         "with_punctuation": holds(flags(data, PUNCTUATION)),
         "without_letter": ~holds(flags(data, LETTER)),
         "with_digit": holds(flags(data, DIGIT)),
         "in_capitals": holds(inner_capitals),
         "stop_words": words.among(STOP_WORDS),
-        "echoes": words.echoes(),
+        "echoes": echoes,
         "repeated": repeated,
         "mean_length": np.minimum(words.lengths, LONG_WORD) / LONG_WORD,
     }
-    totals = np.column_stack([sums(per_word[name], words.bounds) for name in SHARES])
-    return counts, (totals / np.maximum(words.counts, 1)[:, None]).astype(np.float32)
+    return {
+        "words": words.counts,
+        "spaces": np.diff(words.byte_bounds) - sums(words.lengths, words.bounds),
+        "symbols": np.diff(np.searchsorted(np.flatnonzero(symbols), words.byte_bounds)),
+        **{name: sums(per_word[name], words.bounds) for name in SHARES},
+    }
+
+
+def _totals_in_pieces(text: LongText) -> dict[str, np.ndarray]:
+    totals = Counter()
+    for _, places, words in text.pieces():
+        totals.update(_totals(words, text.echoes[places], text.repeated[places]))
+    lines = (line.removesuffix(b"\n") for line in io.BytesIO(text.data) if not line.isspace())
+    hashes = np.fromiter(map(hash, lines), np.int64)
+    hashes.sort()
+    return {**totals, "duplicate_lines": np.array([np.count_nonzero(hashes[1:] == hashes[:-1])])}
 
 
 def _duplicate_lines(words: Words) -> np.ndarray:

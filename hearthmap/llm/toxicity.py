@@ -20,11 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.llm.arrays import arrow_bytes, arrow_lists, bounds_of, distinct, hash_spans, index_in, owners, sums, utf8
-from hearthmap.llm.frames import per_text
+from hearthmap.llm.frames import per_text, text_steps
 from hearthmap.llm.training import SampleBound, Weights, descend, flat_lists, labelled_sample, sigmoid
 from hearthmap.llm.word_lists import IDENTITY_TERMS
 from hearthmap.llm.words import Words
-from hearthmap.scratch import short_lived_steps
 
 # The lengths, in bytes, of the word beginnings that stand for a word's family.
 STEMS = (4, 6, 8)
@@ -94,7 +93,7 @@ def fit_toxicity_model(
     or label teach nothing, repeated ones count once, and labels that disagree are averaged. Without any
     labelled document, the model scores everything 0.5.
     """
-    with short_lived_steps(docs.sparkSession):
+    with text_steps(docs.sparkSession):
         sample = labelled_sample(docs, labels, label, bound)
         terms, purity = _telling_terms(sample)
 

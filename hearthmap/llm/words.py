@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+import re
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from hearthmap.llm.arrays import GOLDEN, bounds_of, byte_table, flags, hash_spans, index_in, mix, owners, ranges, utf8
+from hearthmap.llm.arrays import (
+    CHUNK_BYTES,
+    GOLDEN,
+    bounds_of,
+    byte_table,
+    flags,
+    hash_spans,
+    index_in,
+    mix,
+    owners,
+    ranges,
+    utf8,
+)
 
 NON_ASCII = bytes(range(128, 256))
 NOT_SPACE = byte_table(bytes(range(256)).translate(None, string.whitespace.encode()))
 LETTER = byte_table(string.ascii_letters.encode() + NON_ASCII)
+SPACE = re.compile(rb"\s")
 
 
 class Words:
@@ -68,3 +82,52 @@ class Words:
     def among(self, listed: Iterable[str]) -> np.ndarray:
         """For each word, whether it is one of the listed ones."""
         return index_in(self.hashes, Words(pa.array([" ".join(listed)])).hashes) >= 0
+
+
+class LongText:
+    """One very long text, read in pieces of about ``piece_bytes`` that end between words.
+
+    What a piece cannot tell is worked out first, from eight bytes per word: for every word, whether it ``echoes``
+    the one before, and whether it is ``repeated``, that is in a window of ``width`` words that occurs more than once.
+    """
+
+    def __init__(self, data: pa.Buffer, width: int, lower: bool = False, piece_bytes: int = CHUNK_BYTES):
+        self.data, self.lower, self.piece_bytes = data, lower, piece_bytes
+        hashes = np.concatenate([words.hashes for _, _, words in self.pieces()])
+        self.echoes = np.zeros(len(hashes), bool)
+        self.echoes[1:] = hashes[1:] == hashes[:-1]
+        self.repeated = self._in_repeated_window(hashes, width)
+
+    def pieces(self) -> Iterator[tuple[int, slice, Words]]:
+        """Each piece's first byte, the places of its words among all, and its words."""
+        start = first_word = 0
+        while start < len(self.data):
+            space = SPACE.search(self.data, start + self.piece_bytes)
+            end = space.end() if space else len(self.data)
+            words = Words(pa.array([self.data[start:end].to_pybytes()]), self.lower)
+            yield start, slice(first_word, first_word + len(words.starts)), words
+            start, first_word = end, first_word + len(words.starts)
+
+    def _in_repeated_window(self, hashes: np.ndarray, width: int) -> np.ndarray:
+        """Overwrites each word's hash with that of the window that it begins."""
+        windows, step = hashes[: max(len(hashes) - width + 1, 0)], self.piece_bytes
+        blocks = {first: windows[first : first + step] for first in range(0, len(windows), step)}
+        for first, block in blocks.items():
+            joined = np.zeros_like(block)
+            for offset in range(first, first + width):
+                joined = joined * GOLDEN + hashes[offset : offset + len(block)]
+            block[:] = joined
+        twice, covered = _recurring(windows), np.zeros(len(hashes), bool)
+        for first, block in blocks.items() if len(twice) else ():
+            found = first + np.flatnonzero(twice.take(np.searchsorted(twice, block), mode="clip") == block)
+            for offset in range(width):
+                covered[found + offset] = True
+        return covered
+
+
+def _recurring(values: np.ndarray) -> np.ndarray:
+    """The values that occur more than once, each once and in order."""
+    ordered = np.sort(values)
+    again = ordered[1:] == ordered[:-1]
+    again[1:] &= ~again[:-1]
+    return ordered[1:][again]

@@ -1,5 +1,6 @@
 """The rule statistics, the isolation forest and its calibration."""
 
+import math
 import random
 from collections import Counter
 
@@ -7,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from hearthmap.llm import quality_rules
 from hearthmap.llm.isolation_forest import IsolationForest
 from hearthmap.llm.quality_rules import DEFAULT_LIMIT, fit_quality_rules, rule_statistics
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, junk, prose, words_of
@@ -53,6 +55,42 @@ def test_a_point_is_more_anomalous_the_farther_out_it_is_even_where_the_sample_i
     assert center <= slightly < 0.6 < 0.8 < min(far, sideways)
 
 
+def test_anomaly_scores_equal_walking_each_tree_with_its_sample():
+    points = np.random.default_rng(1).random((40, 3)).round(1)[[*range(40), 0, 0, 0, 1]]
+    forest = IsolationForest.grow(points, trees=5, points_per_tree=len(points), seed=2)
+
+    def path_length(point, node, others):
+        if forest.child[node] == node:
+            n = len(others)
+            return 2 * (math.log(n - 1) + np.euler_gamma - (n - 1) / n) if n > 2 else n == 2
+        feature, split = forest.feature[node], forest.split[node]
+        alike = [other for other in others if (other[feature] > split) == (point[feature] > split)]
+        return 1 + path_length(point, forest.child[node] + (point[feature] > split), alike)
+
+    asked = np.vstack([points, [[2, 2, 2], [0.5, -1, 0.5]]])
+    means = np.array([sum(path_length(point, root, points) for root in range(5)) / 5 for point in asked])
+    assert forest.anomaly(asked) == pytest.approx(2 ** -(means / means[: len(points)].mean()))
+
+
+def test_the_limit_misjudges_the_fewest_however_the_labels_meet_the_texts(spark, monkeypatch):
+    given = {number: int(number % 10 != 0) ^ (number % 17 == 0) for number in range(300)}
+    fitted = fit_quality_rules(documents(spark, ROWS), labels(spark, given.items()))
+    judged = fitted.judge(documents(spark, ROWS[:300])).where("NOT base_failed").collect()
+    errors = [sum((row.anomaly < step / 1000) != given[row.doc_id] for row in judged) for step in range(1002)]
+    best = [step / 1000 for step, count in enumerate(errors) if count == min(errors)]
+    assert min(errors) > 0 and fitted.limit == pytest.approx(best[len(best) // 2])
+
+    monkeypatch.setattr(quality_rules, "BROADCAST_BYTES", 0)
+    again = fit_quality_rules(documents(spark, ROWS), labels(spark, given.items()))
+    assert again.limit == fitted.limit and np.array_equal(again.forest.split, fitted.forest.split)
+
+
+def test_fitting_and_judging_leave_the_session_as_it_was(spark):
+    before, docs = spark.conf.getAll, documents(spark, ROWS[:20])
+    fit_quality_rules(docs, labels(spark, [])).filter(docs).count()
+    assert spark.conf.getAll == before and "spark.sql.execution.arrow.maxBytesPerBatch" not in before
+
+
 def test_the_calibrated_limit_separates_unlabelled_junk_from_prose(spark, rules):
     assert rules.limit != DEFAULT_LIMIT
     assert_same_rows(rules.filter(documents(spark, ROWS[300:])), [row for row in ROWS[300:] if row[0] % 10])
