@@ -59,7 +59,8 @@ def mix_sources(
     A null source is a source like any other, and a null size is 0. A source without a positive size
     and weight is left out, and the others share its part. Texts pass through unchanged, be they
     null, empty or very long. A draw depends on ``seed``, ``doc_id``, ``source`` and ``text``, null or
-    not, so repeated rows all count and draw alike. An empty table gives an empty result.
+    not, so repeated rows all count and draw alike. Their copies tie on ``shuffle_key``, and tied rows are all kept,
+    next to each other in no set order. An empty table gives an empty result.
     """
     if epochs < 0:
         raise ValueError("epochs must not be negative")

@@ -3,17 +3,19 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from hearthmap.llm.quality_classifier import Bags, fit_quality_model, initial_weights, passage_features
+from hearthmap.llm.quality_classifier import Bags, QualityModel, fit_quality_model, initial_weights, passage_features
 from hearthmap.llm.toxicity import ToxicityModel, counterfactuals, fit_toxicity_model
 from hearthmap.llm.training import SampleBound, labelled_sample
+from hearthmap.llm.word_lists import STOP_WORDS
 from hearthmap.llm.words import Words
-from tests.llm.corpus import ODD_ROWS, documents, junk, prose
+from tests.llm.corpus import LOWER_A_TO_Z, ODD_ROWS, ODD_TEXTS, documents, junk, prose
 from tests.support import assert_same_rows, frame, rows_of
 
 PEOPLES = (("martian", "venusian", "jovian"),)
@@ -42,6 +44,46 @@ def test_the_sample_keeps_its_bounds_and_ignores_the_partitions(spark):
     assert few == rows_of(labelled_sample(docs.repartition(5), given, "quality", SampleBound(text_bytes=799)))
 
 
+def plain_passages(text):
+    """The features of each passage, word by word."""
+    data = text.encode()
+    found = list(re.finditer(rb"\S+", text.translate(LOWER_A_TO_Z).encode()))
+    words, buckets = [match[0] for match in found], (Words(pa.array([text]), lower=True).hashes % 64).tolist()
+    phrases = [tuple(words[at : at + 4]) for at in range(len(words) - 3)]
+    repeated = {at + k for at, phrase in enumerate(phrases) if phrases.count(phrase) > 1 for k in range(4)}
+    kinds = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation]
+    kinds = [*(set(kind.encode()) for kind in kinds), set(range(128, 256))]
+    kinds.append(set(range(256)).difference(*kinds))
+    count = max(math.ceil(len(words) / 64), 1)
+    for number in range(count):
+        places = range(number * len(words) // count, (number + 1) * len(words) // count)
+        end = found[places.stop].start() if number + 1 < count else len(data)
+        passage = data[found[places.start].start() if number else 0 : end]
+        per_word = [
+            *(sum(min(len(words[at]), 16) == length for at in places) for length in range(1, 17)),
+            *(sum(buckets[at] == bucket for at in places) for bucket in range(64)),
+            sum(words[at].decode() in STOP_WORDS for at in places),
+            sum(at > 0 and words[at] == words[at - 1] for at in places),
+            len(repeated.intersection(places)),
+        ]
+        by_byte = [sum(byte in kind for byte in passage) / max(len(passage), 1) for kind in kinds]
+        yield np.sqrt([*by_byte, *(total / max(len(places), 1) for total in per_word), len(places) / 64])
+
+
+def test_a_quality_score_equals_plain_loops(spark):
+    draw = np.random.default_rng(0)
+    weights = {name: draw.normal(0, 0.5, value.shape) for name, value in initial_weights(draw).items()}
+    texts = [*ODD_TEXTS[1:-1], spoiled(3), prose(64, 1), prose(65, 1), f" {prose(90, 2)}\n{prose(90, 2).upper()} "]
+
+    def plain(text):
+        encoded = [np.tanh(row @ weights["encoder"] + weights["encoder_bias"]) for row in plain_passages(text)]
+        gated = (np.tanh(row @ weights["content"]) / (1 + np.exp(-row @ weights["gate"])) for row in encoded)
+        pooled = np.average(encoded, axis=0, weights=[math.exp(row @ weights["attention"]) for row in gated])
+        return 1 / (1 + math.exp(-pooled @ weights["scorer"] - weights["scorer_bias"][0]))
+
+    assert scores(spark, QualityModel(weights), texts) == pytest.approx(list(map(plain, texts)), abs=1e-6)
+
+
 def test_the_attention_gradient_equals_finite_differences():
     draw = np.random.default_rng(0)
     weights = {name: draw.normal(0, 0.3, value.shape) for name, value in initial_weights(draw).items()}

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,13 +18,32 @@ def corpus(spark):
     return spark.range(10_000).selectExpr("id AS doc_id", "repeat('x', if(id < 9000, 1, 10)) AS text", source)
 
 
-def test_the_quantile_inverts_the_distribution(spark):
-    cases = [(mean, step / 97) for mean in (0.0, 0.2, 1.0, 7.5, 16.0) for step in range(97)]
+def quantile(mean, uniform):
+    chances = (math.exp(-mean) * mean**count / math.factorial(count) for count in range(99))
+    return sum(total <= uniform for total in accumulate(chances))
+
+
+def test_the_copies_equal_plain_loops_over_the_hashes(corpus):
+    weights = {"web": 0.5, "books": 0.3, "code": 0.175, None: 0.025}
+    hashes = "transform(array(1L, 2L), part -> xxhash64(xxhash64(7, doc_id, source, text), part))"
+    rows = corpus.selectExpr("doc_id", "source", hashes).collect()
+    sizes, expected = Counter(row.source for row in rows), []
+    for doc_id, source, drawn in rows:
+        rate = weights[source] * len(rows) / sizes[source]
+        parts = drawn[: math.ceil(rate / 16)]
+        count = sum(quantile(rate / len(parts), (part % 2**64 >> 16) / 2**48) for part in parts)
+        expected += [(doc_id, copy) for copy in range(count)]
+    assert_same_rows(mix_sources(corpus, weights, seed=7).select("doc_id", "copy"), expected)
 
-    def quantile(mean, uniform):
-        chances = (math.exp(-mean) * mean**count / math.factorial(count) for count in range(99))
-        return sum(total <= uniform for total in accumulate(chances))
 
+def test_the_tied_copies_of_repeated_rows_all_stay_and_lie_together(spark):
+    docs = documents(spark, [(number % 20, "text") for number in range(60)], "source")
+    order = mix_sources(docs, {"extra": 1}, epochs=3).select("shuffle_key", "doc_id", "copy").collect()
+    assert {len(list(tied)) for _, tied in groupby(order)} == {3}
+
+
+def test_the_quantile_inverts_the_distribution(spark):
+    cases = [(mean, step / 97) for mean in (0.0, 0.2, 1.0, 7.5, 16.0) for step in range(97)]
     rows = spark.createDataFrame(cases, "mean double, uniform double")
     found = rows.select("*", poisson_quantile(F.col("mean"), F.col("uniform")))
     assert_same_rows(found, [(*case, quantile(*case)) for case in cases])

@@ -25,6 +25,37 @@ def test_gaps_are_filled_from_shorter_tiers_before_anything_is_cut():
     ]
 
 
+def plain_packing(doc_tokens, windows):
+    """Always take the longest piece that fits, from one unsorted heap."""
+
+    def tier(length):
+        return min(window for window in windows if window >= length)
+
+    longest, sequences = windows[-1], []
+    cuts = ((doc, total, start) for doc, total in enumerate(doc_tokens) for start in range(0, total, longest))
+    heap = {Piece(min(longest, total - start), doc, start) for doc, total, start in cuts}
+    while heap:
+        pieces, gap = [], tier(max(heap).length)
+        while gap and heap:
+            shortest_tier = [piece for piece in heap if tier(piece.length) == tier(min(heap).length)]
+            length, doc, start = taken = max([piece for piece in heap if piece.length <= gap] or shortest_tier)
+            heap.remove(taken)
+            if length > gap:
+                heap.add(Piece(length - gap, doc, start + gap))
+            pieces.append(Piece(min(length, gap), doc, start))
+            gap -= pieces[-1].length
+        sequences.append(Packed(tier(sum(piece.length for piece in pieces)), pieces))
+    return sequences
+
+
+def test_the_placement_equals_a_plain_search():
+    draw = random.Random(0)
+    for _ in range(300):
+        windows = sorted(draw.sample([2, 4, 8, 16, 32], draw.randint(1, 4)))
+        doc_tokens = [1 + int(draw.expovariate(0.1)) for _ in range(draw.randrange(25))]
+        assert pack_pool(doc_tokens, windows) == plain_packing(doc_tokens, windows)
+
+
 def test_steps_hold_one_window_and_load_the_workers_alike():
     draw = random.Random(0)
     sequences = pack_pool([int(draw.lognormvariate(4.5, 1.2)) + 1 for _ in range(8000)], [128, 256, 512, 1024])
