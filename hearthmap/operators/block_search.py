@@ -1,10 +1,11 @@
 """Top-k by shared words, with score bounds over blocks of postings (block-max WAND; Ding and Suel, 2011).
 
-Documents are searched in *waves*, in the order that breaks ties, each wave four times as large as the one before.
-After a wave, a query's *floor* is the score of the last document that it needs, and a later document counts only
-if it beats that. Within a wave, documents of like length and words form *blocks*. Every posting list of a block
-knows the most words that any of its documents has, and a document can only beat a floor if more than that many
-of the query's lists allow it. Just the blocks that pass this bound are scored.
+A document earns *points* for each word that it shares with a query: by default one, or else the word's weight on top
+of a bonus of its own. Documents are searched in *waves*, in the order that breaks ties, each wave four times as large
+as the one before. After a wave, a query's *floor* is the points of the last document that it needs, and a later
+document counts only if it beats that. Within a wave, documents of like length and words form *blocks*. Every posting
+list of a block knows the most words and the best bonus that any of its documents has, which bounds their points.
+Just the lists and the blocks that pass this bound are scored.
 
 A query is thus joined with a block's lists, never with single documents, and gets back little more than it needs.
 """
@@ -13,10 +14,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmap.operators.joins import across_cores, lookup
@@ -32,39 +34,89 @@ BLOCK_DOCUMENTS = 16_384
 SLICE_RESULTS = 1_000_000
 QUERY_RESULTS = 200
 
+# The floor of a query that has not yet found enough documents.
+NO_FLOOR = -(2**62)
+
+FOUND = "terms string, depth bigint, place bigint, score int, points bigint"
+
+
+class Weighting(NamedTuple):
+    """Points in whole numbers, so that no sum depends on its order.
+
+    ``words`` has each ``word`` once, with a ``weight`` of 0 or more; a word that it lacks weighs 0.
+    ``bonus`` is computed from the columns of a document's tie order, and is never null.
+    """
+
+    words: DataFrame
+    bonus: Column
+
 
 def best_in_blocks(
-    queries: DataFrame, documents: DataFrame, tie_order: Sequence[str], block_documents: int = BLOCK_DOCUMENTS
+    queries: DataFrame,
+    documents: DataFrame,
+    tie_order: Sequence[str],
+    block_documents: int = BLOCK_DOCUMENTS,
+    weighting: Weighting | None = None,
 ) -> DataFrame:
-    """Pair each query with documents among which its best ``depth``, by ``score`` and then ``tie_order``, are.
+    """Pair each query with documents among which its best ``depth``, by points and then ``tie_order``, are.
 
-    Both sides have distinct ``words``. ``terms`` tells the queries apart, and ``tie_order`` the documents.
-    Gives ``terms``, ``depth``, ``tie_order`` and ``score``, the number of shared words.
+    Both sides have distinct ``words``, and a pair must share one. ``terms`` tells the queries apart, and ``tie_order``
+    the documents. Gives ``terms``, ``depth``, ``tie_order`` and ``score``, the number of shared words.
     """
-    filed = _in_blocks(documents, tie_order, block_documents)
+    bonus = weighting.bonus if weighting else F.lit(0)
+    filed = _in_blocks(documents.withColumn("_bonus", bonus.cast("bigint")), tie_order, block_documents)
     postings = materialize(
-        filed.select("wave", "block", "place", F.size("words").alias("length"), F.explode("words").alias("word"))
+        filed.selectExpr("wave", "block", "place", "_bonus AS bonus", "size(words) AS length", "explode(words) AS word")
         .groupBy("wave", "block", "word")
-        .agg(F.max("length").alias("most"), F.collect_list("place").alias("places"))
+        .agg(
+            F.max("length").alias("most"),
+            F.max("bonus").alias("bonus"),
+            F.collect_list(F.struct("place", "bonus")).alias("holders"),
+        )
     )
-    queries = materialize(queries.select("terms", "depth", "words", F.lit(0).alias("floor")))
+    queries = materialize(_weighed(queries, weighting).withColumn("floor", F.lit(NO_FLOOR)))
     results = queries.agg(F.sum(F.least("depth", F.lit(block_documents)) + QUERY_RESULTS)).first()[0]
     slices, found = math.ceil((results or 1) / SLICE_RESULTS), None
-    for wave in range(1 + (filed.agg(F.max("wave")).first()[0] or 0)):
-        new = materialize(_search_wave(queries, postings.where(F.col("wave") == wave), slices))
+    # Waves grow fourfold, so there are never more than 32.
+    for wave, best_bonus in sorted(filed.groupBy("wave").max("_bonus").take(32)) or [(0, 0)]:
+        hopeful = queries.where(_total("words.weight", F.lit(best_bonus)) > F.col("floor"))
+        new = materialize(_search_wave(hopeful, postings.where(F.col("wave") == wave), slices))
         found = new if found is None else found.union(new)
         queries = materialize(_with_floors(queries.drop("floor"), found))
-    standing = lookup(found, queries.select("terms", "floor"), "terms").where("score >= floor")
+    standing = lookup(found, queries.select("terms", "floor"), "terms").where("points >= floor")
     pairs = lookup(standing, filed.select("place", *tie_order), "place")
     return pairs.select("terms", "depth", *tie_order, "score")
 
 
 def visits(queries: DataFrame, postings: DataFrame) -> DataFrame:
     """Each query with every ``block`` in which a document may beat its floor, and the ``words`` that it may hold."""
-    asked = queries.where("size(words) > floor").withColumn("word", F.explode("words")).hint("merge")
-    useful = lookup(asked, postings.select("word", "block", "most"), "word").where("most > floor")
-    bounded = useful.groupBy("terms", "depth", "floor", "block").agg(F.collect_list("word").alias("words"))
-    return bounded.where("size(words) > floor")
+    asked = queries.selectExpr("terms", "depth", "floor", "array_max(words.weight) AS heaviest", "inline(words)")
+    lists = lookup(asked.hint("merge"), postings.select("word", "block", "most", "bonus"), "word")
+    return (
+        lists.where("most * heaviest + bonus > floor")
+        .groupBy("terms", "depth", "floor", "block")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False).alias("words"),
+            F.max("most").alias("most"),
+            F.max("bonus").alias("bonus"),
+        )
+        .where(_total(F.slice("words.weight", 1, F.col("most")), F.col("bonus")) > F.col("floor"))
+        .drop("most", "bonus")
+    )
+
+
+def _total(weights: Column | str, bonus: Column) -> Column:
+    return F.aggregate(weights, bonus.cast("bigint"), lambda total, weight: total + weight)
+
+
+def _weighed(queries: DataFrame, weighting: Weighting | None) -> DataFrame:
+    """Make each of a query's ``words`` a pair of ``weight`` and ``word``."""
+    if weighting is None:
+        pairs = "transform(words, word -> named_struct('weight', 1L, 'word', word)) AS words"
+        return queries.selectExpr("terms", "depth", pairs)
+    asked = lookup(queries.selectExpr("terms", "depth", "explode(words) AS word"), weighting.words, "word", "left")
+    pair = F.struct(F.expr("coalesce(bigint(weight), 0L) AS weight"), "word")
+    return asked.groupBy("terms", "depth").agg(F.collect_list(pair).alias("words"))
 
 
 def _in_blocks(documents: DataFrame, tie_order: Sequence[str], block_documents: int) -> DataFrame:
@@ -78,40 +130,45 @@ def _in_blocks(documents: DataFrame, tie_order: Sequence[str], block_documents:
 
 
 def _with_floors(queries: DataFrame, found: DataFrame) -> DataFrame:
-    """The highest score that ``depth`` found documents reach, or 0. A window holds one row per score."""
-    reaching = F.sum("count").over(Window.partitionBy("terms").orderBy(F.desc("score")))
-    scores = found.groupBy("terms", "depth", "score").count().withColumn("reaching", reaching)
-    floors = scores.where("reaching >= depth").groupBy("terms").agg(F.max("score").alias("floor"))
-    return queries.join(floors, "terms", "left").fillna({"floor": 0})
+    """The most points that ``depth`` found documents reach. A window holds one row per number of points."""
+    reaching = F.sum("count").over(Window.partitionBy("terms").orderBy(F.desc("points")))
+    levels = found.groupBy("terms", "depth", "points").count().withColumn("reaching", reaching)
+    floors = levels.where("reaching >= depth").groupBy("terms").agg(F.max("points").alias("floor"))
+    return queries.join(floors, "terms", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
 
 
 def _search_wave(queries: DataFrame, postings: DataFrame, slices: int) -> DataFrame:
     visiting = materialize(visits(queries, postings).withColumn("slice", F.pmod(F.xxhash64("terms"), F.lit(slices))))
-    needed = visiting.select("block", "slice", F.explode("words")).toDF("block", "slice", "word").distinct()
-    lists = lookup(needed, postings.select("block", "word", "places").hint("merge"), ["block", "word"])
+    needed = visiting.select("block", "slice", F.explode("words.word")).toDF("block", "slice", "word").distinct()
+    lists = lookup(needed, postings.select("block", "word", "holders").hint("merge"), ["block", "word"])
+    visiting = visiting.withColumns({"weights": F.col("words.weight"), "words": F.col("words.word")})
     ours, theirs = (across_cores(rows, "block", "slice").groupBy("block", "slice") for rows in (visiting, lists))
-    return ours.cogroup(theirs).applyInArrow(_best_of_block, "terms string, depth bigint, place bigint, score int")
+    return ours.cogroup(theirs).applyInArrow(_best_of_block, FOUND)
 
 
 def _best_of_block(queries: pa.Table, postings: pa.Table) -> pa.Table:
     """Each query's best documents of one block, as far as they beat its floor."""
-    lists = postings["places"].combine_chunks()
-    places, slots = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    lists = postings["holders"].combine_chunks()
+    listed_places, listed_bonuses = (field.to_numpy() for field in lists.flatten().flatten())
+    places, firsts, slots = np.unique(listed_places, return_index=True, return_inverse=True)
+    bonuses = listed_bonuses[firsts]
     holders = dict(zip(postings["word"].to_pylist(), np.split(slots, lists.offsets.to_numpy()[1:-1]), strict=True))
-    best, their_scores = [], []
-    for query in queries.select(["words", "depth", "floor"]).to_pylist():
-        scores = np.bincount(np.concatenate([holders[word] for word in query["words"]]))
-        above = np.flatnonzero(scores > query["floor"])
-        if len(above) > query["depth"]:
-            above = above[np.argpartition(above - scores[above] * len(places), query["depth"])[: query["depth"]]]
-        best.append(places[above])
-        their_scores.append(scores[above])
-    askers = queries.select(["terms", "depth"]).take(np.repeat(np.arange(len(queries)), list(map(len, best))))
-    return pa.table(
-        {
-            "terms": askers["terms"],
-            "depth": askers["depth"].cast(pa.int64()),
-            "place": np.concatenate(best),
-            "score": np.concatenate(their_scores).astype(np.int32),
-        }
-    )
+    best = []
+    for query in queries.select(["words", "weights", "depth", "floor"]).to_pylist():
+        points, scores = bonuses.copy(), np.bincount(np.concatenate([holders[word] for word in query["words"]]))
+        for word, weight in zip(query["words"], query["weights"], strict=True):
+            points[holders[word]] += weight
+        above = np.flatnonzero((scores > 0) & (points[: len(scores)] > query["floor"]))
+        above = above[_highest(points[above], query["depth"])]
+        best.append((places[above], scores[above].astype(np.int32), points[above]))
+    askers = queries.select(["terms", "depth"]).take(np.repeat(np.arange(len(best)), [len(own[0]) for own in best]))
+    columns = [askers["terms"], askers["depth"].cast(pa.int64()), *map(np.concatenate, zip(*best, strict=True))]
+    return pa.table(columns, names=["terms", "depth", "place", "score", "points"])
+
+
+def _highest(values: np.ndarray, count: int) -> np.ndarray:
+    """The positions of the ``count`` highest values; of equal ones, the first."""
+    if len(values) <= count:
+        return np.arange(len(values))
+    last = np.partition(values, -count)[-count]
+    return np.concatenate([np.flatnonzero(values > last), np.flatnonzero(values == last)])[:count]

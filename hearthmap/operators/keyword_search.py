@@ -13,13 +13,12 @@ Those are ranked by ``block_search``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.operators.block_search import BLOCK_DOCUMENTS, best_in_blocks
+from hearthmap.operators.block_search import BLOCK_DOCUMENTS, Weighting, best_in_blocks
 from hearthmap.operators.joins import ROW_BYTES, across_cores, by_size, lookup
 from hearthmap.operators.ranking import MAP_SIDE_RANKS, top_k
 from hearthmap.scratch import materialize
@@ -30,40 +29,29 @@ PAIRS_PER_ROW = 32
 # Combinations are listed for up to this many common words.
 COMBINED_WORDS = 10
 
-# Pairs queries (terms, depth, words) with documents (tie order, words), as ``best_in_blocks`` does.
-Search = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
-
-def rank_by_shared_words(
-    queries: DataFrame, documents: DataFrame, tie_order: Sequence[str], block_documents: int = BLOCK_DOCUMENTS, **limits
-) -> DataFrame:
+def rank_by_shared_words(queries: DataFrame, documents: DataFrame, tie_order: Sequence[str], **limits) -> DataFrame:
     """Rank the documents that share a word with each query, down to the query's ``depth``.
 
     Takes the arguments of ``shortlist`` and gives ``terms``, ``tie_order``, ``score`` and ``rank``.
     """
-    in_blocks = partial(best_in_blocks, block_documents=block_documents)
-    scored, deepest = shortlist(queries, documents, tie_order, search_unlisted=in_blocks, **limits)
+    scored, deepest = shortlist(queries, documents, tie_order, **limits)
     return top_k(scored, ["terms"], [F.desc("score"), *tie_order], deepest).where("rank <= depth").drop("depth")
 
 
-def all_matches(queries: DataFrame, documents: DataFrame, tie_order: Sequence[str]) -> DataFrame:
-    """The search that suits any ranking, because it leaves nothing out."""
-    asked, held = (rows.withColumn("words", F.explode("words")) for rows in (queries, documents))
-    return _counted(lookup(held, asked.hint("merge"), "words"), tie_order)
-
-
 def shortlist(
     queries: DataFrame,
     documents: DataFrame,
     tie_order: Sequence[str],
     pairs_per_row: float = PAIRS_PER_ROW,
     combined_words: int = COMBINED_WORDS,
-    search_unlisted: Search = all_matches,
+    block_documents: int = BLOCK_DOCUMENTS,
+    weighting: Weighting | None = None,
 ) -> tuple[DataFrame, int]:
     """Pair each query with documents among which its best ``depth`` are certain to be.
 
-    That holds for any ranking in which neither a further shared word nor an earlier place in
-    ``tie_order`` does harm. ``queries`` has ``terms`` (distinct words joined by spaces) and ``depth``.
+    Documents rank by their number of shared words, ``score``, or else by the points of a ``weighting`` whose bonus
+    never rises along ``tie_order``. ``queries`` has ``terms`` (distinct words joined by spaces) and ``depth``.
     ``documents`` has ``words`` (distinct) and the ``tie_order`` columns, which tell them apart.
     Returns the pairs, as ``terms``, ``depth``, ``tie_order`` and ``score``, and the greatest depth.
     """
@@ -96,7 +84,7 @@ def shortlist(
     pairs = _score_lists(queries, documents, tie_order, depth)
     searched = documents.where("NOT listed" if all_listed else "size(common) > 0")
     if not searched.isEmpty():
-        pairs = pairs.union(_score_unlisted(queries, searched, tie_order, search_unlisted))
+        pairs = pairs.union(_score_unlisted(queries, searched, tie_order, block_documents, weighting))
     return pairs.groupBy("terms", "depth", *tie_order).agg(F.max("score").alias("score")), deepest
 
 
@@ -140,7 +128,9 @@ def _score_lists(queries: DataFrame, documents: DataFrame, tie_order: Sequence[s
     )
 
 
-def _score_unlisted(queries: DataFrame, documents: DataFrame, tie_order: Sequence[str], search: Search) -> DataFrame:
+def _score_unlisted(
+    queries: DataFrame, documents: DataFrame, tie_order: Sequence[str], block_size: int, weighting: Weighting | None
+) -> DataFrame:
     """Score, by their common words alone, the best pairs in which a side is not ``listed``.
 
     Marks on the words keep listed queries and listed documents apart. Queries that differ only in rare words
@@ -151,7 +141,11 @@ def _score_unlisted(queries: DataFrame, documents: DataFrame, tie_order: Sequenc
     asked = queries.withColumn("words", F.when(F.col("listed"), unlisted).otherwise(F.concat(listed, unlisted)))
     asked = asked.where("size(common) > 0").withColumn("alike", F.array_join("words", " "))
     searches = asked.groupBy(F.col("alike").alias("terms"), "words").agg(F.max("depth").alias("depth"))
-    found = search(searches, held, tie_order).selectExpr("terms AS alike", *tie_order, "score")
+    if weighting:
+        marked = F.expr("explode(array('listed:' || word, 'unlisted:' || word))")
+        weighting = weighting._replace(words=weighting.words.withColumn("word", marked))
+    found = best_in_blocks(searches, held, tie_order, block_size, weighting)
+    found = found.selectExpr("terms AS alike", *tie_order, "score")
     return lookup(asked, found, "alike").select("terms", "depth", *tie_order, "score")
 
 

@@ -4,7 +4,10 @@ Put every text's trigrams in the same order, rarest first. Two similar texts dif
 so the first trigram they share comes early in both, and only texts with such a trigram in common are
 compared (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007). In a large group
 even a text's rarest trigrams can be widespread. The join is then on the first three shared
-trigrams together, which are early in both texts for the same reason.
+trigrams together, which are early in both texts for the same reason. A long text would have too many
+such threesomes, so its trigrams are hashed into classes and only combined within a class: among the
+first 2c + 1 shared trigrams, one of c classes has three (Wang et al., "Local similarity search for
+unstructured text", 2016). A text's signatures thus grow in proportion to its length.
 
 Any fixed order gives the exact result, so how rare a trigram is only needs to be estimated. Most
 candidates are then ruled out by a 64-bit fingerprint, in which each trigram flips one bit: two
@@ -14,6 +17,7 @@ fingerprints differ in no more bits than their sets differ in trigrams.
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +39,8 @@ HASH_BITS = 40
 # A trigram that is expected in more texts of its group than this is not joined on alone.
 RARE_GRAM_TEXTS = 200
 
-# Texts with more trigrams than this have too many threesomes, and are joined on single trigrams.
-SHORT_TEXT_GRAMS = 48
+# The classes of trigrams double in number whenever a text has more than this many for each.
+CLASS_GRAMS = 48
 
 # Keeps floating-point error from making a bound stricter than it is.
 ROUNDING = 1e-9
@@ -59,7 +63,7 @@ def similar_texts(
     )
 
     def side(name: str, shared: float, smallest_pair: str) -> DataFrame:
-        signed = ordered.withColumn("signature", F.explode(_signatures(shared, smallest_pair, threshold)))
+        signed = _with_signatures(ordered, shared, smallest_pair, threshold)
         return signed.selectExpr(group, "signature", f"text AS {name}", f"size AS {name}_size", f"bits AS {name}_bits")
 
     # In a pair, the smaller set can spare fewer of its trigrams than the larger one.
@@ -98,21 +102,30 @@ def _rarest_first(texts: DataFrame) -> Column:
     return F.sort_array(F.transform("grams", sort_key))
 
 
-def _signatures(shared: float, smallest_pair: str, threshold: float) -> Column:
-    """What a text is joined on, given that it shares at least that part of its trigrams with any partner.
+def _with_signatures(texts: DataFrame, shared: float, smallest_pair: str, threshold: float) -> DataFrame:
+    """A row for each ``signature`` that a text is joined on, given that it shares that part with any partner.
 
-    A pair's smaller set decides whether threesomes are used. It has from ``smallest_pair`` to ``size`` trigrams.
+    A pair's smaller set decides whether threesomes are used, and in how many classes. It has from ``smallest_pair``
+    to ``size`` trigrams, and a text is signed for each choice that such a set can make.
     """
     shares_three = 2 / threshold + ROUNDING
-    may_use_three = f"(size > {shares_three} AND {smallest_pair} <= {SHORT_TEXT_GRAMS})"
-    may_use_one = f"({smallest_pair} <= {shares_three} OR size > {SHORT_TEXT_GRAMS})"
-    spare = f"int(size - ceil({shared}D * size - {ROUNDING}))"
+    # With a low threshold, classes must be larger for a pair to be sure to share three trigrams of one.
+    class_grams = max(CLASS_GRAMS, math.ceil(6 / threshold))
+
+    def doublings(size: str) -> str:
+        return f"if({size} <= {class_grams}, 0, length(bin(({size} - 1) DIV {class_grams})))"
+
+    spare, is_rare = f"int(size - ceil({shared}D * size - {ROUNDING}))", f"key >> {HASH_BITS} <= rare_up_to"
+    singles = f"filter(slice(keys, 1, {spare} + 1), key -> {is_rare} OR {smallest_pair} <= {shares_three})"
+    widespread = f"filter(slice(keys, 1, {spare} + 2 * classes + 1), key -> NOT ({is_rare}))"
+    choices = f"transform(sequence({doublings(smallest_pair)}, {doublings('size')}), times -> shiftleft(1, times))"
+    # If all trigrams that can be the first shared one are rare, they are enough.
+    needed = f"size > {shares_three} AND get(keys, {spare}) >> {HASH_BITS} > rare_up_to"
+    own = f"filter({widespread}, key -> key % classes = class)"
+    members = f"flatten(transform({choices}, classes -> transform(sequence(0, classes - 1), class -> {own})))"
     threesomes = (
-        f"flatten(transform(slice(keys, i + 2, {spare} + 1 - i), (second, j) -> "
-        f"transform(slice(keys, i + j + 3, {spare} + 1 - i - j), third -> xxhash64(first, second, third))))"
-    )
-    return F.expr(
-        f"flatten(transform(slice(keys, 1, {spare} + 1), (first, i) -> "
-        f"if(first >> {HASH_BITS} <= rare_up_to, array(first), "
-        f"concat(if({may_use_one}, array(first), array()), if({may_use_three}, {threesomes}, array())))))"
+        "flatten(transform(own, (first, i) -> flatten(transform(slice(own, i + 2, size(own)), (second, j) -> "
+        "transform(slice(own, i + j + 3, size(own)), third -> xxhash64(first, second, third))))))"
     )
+    signatures = f"concat({singles}, if({needed}, flatten(transform({members}, own -> {threesomes})), array()))"
+    return texts.withColumn("signature", F.explode(F.expr(signatures)))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.functions.text import words
+from hearthmap.operators.block_search import Weighting
 from hearthmap.operators.joins import lookup
 from hearthmap.operators.keyword_search import shortlist
 from hearthmap.operators.ranking import top_k
@@ -46,6 +47,9 @@ KEYWORD_WEIGHTS = {**dict.fromkeys(FEATURES, 0.0), "shared_words": 1.0, "is_engl
 # Dates are counted in years from this day; a video without a date counts as published then.
 BASE_DAY = "2024-01-01"
 
+# The search counts in whole points, this many to a unit of score. It takes scores closer than that for ties.
+POINTS = 10**9
+
 
 def learn_video_ranking(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_one_in: int = 5, negatives: int = 2
@@ -77,7 +81,9 @@ def learn_video_ranking(
 
     queries = market_queries(inputs["markets"])
     documents = videos.select((-_score(weights, VIDEO_FEATURES)).alias("handicap"), "video_id", "words")
-    contenders, deepest = shortlist(queries, documents, ["handicap", "video_id"])
+    word_weight = weights["shared_words"] + weights["shared_rarity"] * F.col("rarity")
+    weighting = Weighting(rarities.select("word", _points(word_weight).alias("weight")), _points(-F.col("handicap")))
+    contenders, deepest = shortlist(queries, documents, ["handicap", "video_id"], weighting=weighting)
     scored = _with_features(contenders, queries, videos, rarities).withColumn("score", _score(weights))
     ranked = top_k(scored.select("terms", "video_id", "score"), ["terms"], [F.desc("score"), "video_id"], deepest)
     best = lookup(queries, ranked, "terms").where("rank <= depth")
@@ -190,6 +196,10 @@ def _score(weights: dict[str, float], features: Sequence[str] = FEATURES) -> Col
     return sum(F.col(name) * weights[name] for name in features)
 
 
+def _points(score: Column) -> Column:
+    return F.rint(score * POINTS).cast("bigint")
+
+
 def _share_called_right(weights: dict[str, float]) -> Column:
     """A tie counts half."""
     return F.avg((F.signum(_score(weights)) + 1) / 2)

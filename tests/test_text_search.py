@@ -4,12 +4,13 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from hearthmap.operators import block_search
+from hearthmap.operators import block_search, similar_text
 from hearthmap.operators.chains import infer_chain
-from hearthmap.operators.keyword_search import rank_by_shared_words
+from hearthmap.operators.keyword_search import rank_by_shared_words, shortlist
 from hearthmap.operators.similar_text import similar_texts
-from tests.support import assert_same_rows, frame, rows_shuffled
+from tests.support import assert_same_rows, frame, rows_of, rows_shuffled
 
 
 @pytest.mark.parametrize(
@@ -55,6 +56,27 @@ def test_twelve_common_words_and_rank_2000_take_rows_in_proportion_to_the_input(
     assert rows_shuffled(spark, "search 10000") < min(4.4 * rows_shuffled(spark, "search 2500"), 400 * 10_000 / 5)
 
 
+def test_a_weighted_shortlist_holds_the_best_documents_and_few_others(spark):
+    rng, vocabulary = random.Random(3), [f"w{n}" for n in range(30)]
+    weights = {word: rng.randrange(9) for word in vocabulary[1:]} | {"rare": 40}
+    documents = [(rng.randrange(12), n, rng.sample(vocabulary, rng.randint(3, 14))) for n in range(1200)]
+    documents += [(11, 1200, ["rare"]), (-99, 1201, ["unasked"]), (0, 1202, [])]
+    depths = {" ".join(rng.sample(vocabulary, rng.randint(8, 13))): rng.randint(1, 9) for _ in range(40)}
+    depths |= {"w0": 3, f"rare {' '.join(vocabulary[:12])}": 4}
+    weighting = block_search.Weighting(frame(spark, "word string, weight int", weights.items()), -F.col("handicap"))
+    queries = frame(spark, "terms string, depth int", depths.items())
+    titles = frame(spark, "handicap int, id int, words array<string>", documents)
+    limits = {"pairs_per_row": 4, "combined_words": 2, "block_documents": 300}
+    pairs, _ = shortlist(queries, titles, ["handicap", "id"], weighting=weighting, **limits)
+
+    found = set(rows_of(pairs.select("terms", "id")))
+    for terms, depth in depths.items():
+        matches = ((handicap, n, set(words) & set(terms.split())) for handicap, n, words in documents)
+        ranked = sorted((h - sum(weights.get(word, 0) for word in shared), h, n) for h, n, shared in matches if shared)
+        assert {(terms, number) for *_, number in ranked[:depth]} <= found
+    assert len(found) < 2 * sum(depths.values())
+
+
 def test_blocks_that_cannot_beat_the_floor_are_not_visited(spark, monkeypatch):
     visited, visits = [], block_search.visits
     monkeypatch.setattr(block_search, "visits", lambda *sides: visited.append(visits(*sides)) or visited[-1])
@@ -85,6 +107,23 @@ def test_similar_texts_are_all_found(spark, threshold, rare_gram_texts):
     assert_same_rows(found, expected)
 
 
+def test_long_names_in_one_group_are_all_found_without_meeting_each_other(spark, monkeypatch):
+    sides, sign = [], similar_text._with_signatures
+    monkeypatch.setattr(similar_text, "_with_signatures", lambda *given: sides.append(sign(*given)) or sides[-1])
+    rng, texts = random.Random(4), set()
+    for _ in range(300):
+        stem = "".join(rng.choices("abcdefghij", k=rng.choice([52, 60, 100, 120, 230])))
+        texts |= {stem, stem[: -rng.randint(1, len(stem) // 4)]}
+    sets = {text: {text[i : i + 3] for i in range(len(text) - 2)} for text in sorted(texts)}
+    pairs = [("z", a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    expected = [pair for pair in pairs if pair[3] >= 0.8]
+
+    names = frame(spark, "zip string, name string", [("z", text) for text in texts])
+    assert_same_rows(similar_texts(names, "zip", "name", 0.8, rare_gram_texts=0), expected)
+    small, large = (side.selectExpr("signature", f"text AS {name}") for side, name in zip(sides, "ab", strict=True))
+    assert 200 < len(expected) and small.join(large, "signature").select("a", "b").distinct().count() < len(pairs) / 4
+
+
 @pytest.mark.parametrize("inline_chains", [100, 2])
 def test_list_order_decides_the_chain_for_short_and_long_lists(spark, inline_chains):
     chains = [("Yard", 5), ("Orbo Yard", 6), ("Elvo", 1), ("D.V.Q.", 2), ("QX", 2), ("Ñ", 9)]
