@@ -61,18 +61,28 @@ def inline_rows(table: DataFrame, limit: int = INLINE_ROWS) -> list[Row] | None:
 
 
 def with_each(rows: DataFrame, options: DataFrame) -> DataFrame:
-    """Repeat every row for each entry of a list of settings, such as the categories, without a shuffle.
+    """Repeat every row for each entry of a list of settings, such as the categories.
 
-    A short list is built into the plan, and a longer one is handed to the tasks by a subquery.
+    A short list is built into the plan, and a longer one is handed to the tasks by a subquery, both without a
+    shuffle. A list that measures too much for that is cut into parts, to which the rows travel.
     """
     listed = inline_rows(options)
     if listed is None:
+        size = options.agg(F.sum(F.octet_length(F.to_json(F.struct(*options.columns))) + ROW_BYTES)).first()[0]
+        if size > BROADCAST_BYTES:
+            return _with_each_in_parts(rows, options, max(size // BROADCAST_BYTES + 1, task_count(rows.sparkSession)))
         entries = options.agg(F.collect_list(F.struct(*options.columns))).scalar()
     else:
         entries = F.from_json(F.lit(json.dumps([row.asDict() for row in listed])), ArrayType(options.schema))
     return rows.withColumn("_entries", entries).select("*", F.inline("_entries")).drop("_entries")
 
 
+def _with_each_in_parts(rows: DataFrame, options: DataFrame, parts: int) -> DataFrame:
+    parted = options.withColumn("_part", F.pmod(F.hash(*options.columns), F.lit(parts)))
+    travelling = rows.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return lookup(travelling, parted.hint("merge"), "_part").drop("_part")
+
+
 def restrict_to(rows: DataFrame, others: DataFrame, column: str, listed_values: int = INLINE_ROWS) -> DataFrame:
     """The rows whose ``column`` has a value that occurs in ``others``. A few values become a filter on the scan."""
     values = others.select(column).distinct()

@@ -17,7 +17,7 @@ from hearthmap.plans.places.migration import market_category_counts
 from hearthmap.plans.videos.pins import market_video_pins
 from hearthmap.scratch import materialize, shared_folder, short_lived_steps
 from hearthmap.sources.inputs import Inputs
-from tests.support import frame, plan_of, rows_of, write_inputs
+from tests.support import assert_same_rows, frame, plan_of, rows_of, write_inputs
 
 
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir, configure):
@@ -65,6 +65,14 @@ def test_only_what_is_small_is_broadcast_or_inlined(spark):
     assert "Subquery" in plan_of(repeated) and repeated.count() == 2 * (INLINE_ROWS + 1)
 
 
+def test_a_list_too_large_for_one_task_is_joined_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("hearthmap.operators.joins.BROADCAST_BYTES", 1000)
+    options = [None, 0, *range(INLINE_ROWS)]
+    repeated = with_each(spark.range(2), frame(spark, "option int", zip(options)))
+    assert not any(step in plan_of(repeated) for step in ("Subquery", "Broadcast", "Cartesian"))
+    assert_same_rows(repeated, [(number, option) for number in range(2) for option in options])
+
+
 def test_an_insert_shuffles_only_the_stored_keys_in_its_scope(spark, awkward_dir):
     places = Inputs(spark, awkward_dir)["places"]
     batch = frame(spark, "name string, zip string, turn int", [("a", "01001", 1)])
