@@ -84,9 +84,8 @@ def _count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_earlier_flips(counted: DataFrame) -> DataFrame:
     """The prefix sum. Its window holds one row for each split of a file."""
-    splits = counted.groupBy("file", "split").agg(
-        F.sum("flip").alias("own"), F.expr("max(text) FILTER (WHERE is_header) AS header")
-    )
+    headers = counted.where("is_header").selectExpr("file", "split", "text AS header")
+    splits = counted.groupBy("file", "split").agg(F.sum("flip").alias("own")).join(headers, ["file", "split"], "left")
     in_file = Window.partitionBy("file").orderBy("split")
     crlf = F.max("header").over(in_file).endswith("\r")
     return splits.withColumns({"earlier": F.sum("own").over(in_file) - F.col("own"), "crlf": crlf})
