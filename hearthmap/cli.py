@@ -15,12 +15,20 @@ from hearthmap.session import build_session
 SHOWN_ROWS = 20
 
 
-def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
-    """Run one of the jobs, by default the site's, and save its result or show the first rows."""
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> None:
+    """Run one of the jobs, by default the site's, and save its result or show the first rows.
+
+    ``settings`` apply if a session has to be started.
+    """
     arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("hearthmap").setLevel(logging.INFO)
-    result = arguments.job(build_session(arguments.master), arguments.data_dir, **_values(arguments.job, arguments))
+    spark = build_session(arguments.master, settings)
+    result = arguments.job(spark, arguments.data_dir, **_values(arguments.job, arguments))
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
