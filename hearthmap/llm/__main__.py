@@ -3,6 +3,7 @@
 from hearthmap.cli import main
 from hearthmap.jobs import jobs_in
 from hearthmap.llm import queries
+from hearthmap.llm.frames import SMALL_BATCHES
 
 if __name__ == "__main__":
-    main(jobs=jobs_in(queries))
+    main(jobs=jobs_in(queries), settings=SMALL_BATCHES)
