@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, in five stages that are each stored before the next begins."""
+"""From raw documents to packed training sequences, in five stages that are each stored before the next begins.
+
+The stages run with small Arrow batches unless the session has a limit of its own. ``run`` takes that setting back
+at its end. A stage that is called directly has to leave it in place, because its result is computed later.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthmap.llm.frames import SMALL_BATCHES
 from hearthmap.llm.mixing import mix_sources, temperature_weights
 from hearthmap.llm.near_duplicates import Similarity, drop_near_duplicates
 from hearthmap.llm.packing import POOL_BYTES, pack_documents
@@ -16,6 +21,7 @@ from hearthmap.llm.queries import MIXING_TEMPERATURE, describe_pieces, read_tabl
 from hearthmap.llm.secret_scan import DEFAULT_RULES, redact_secrets
 from hearthmap.llm.tokenizer import read_tokenizer
 from hearthmap.scratch import materialize, short_lived_steps
+from hearthmap.session import unless_configured
 from hearthmap.sources.tables import Label, Outputs, Table, fingerprint
 
 # All stages but the last return exactly these columns, and ignore any others. An empty table stays empty.
@@ -33,6 +39,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     The rules are calibrated on the ``labels`` table. Long texts are judged whole, repeated rows alike,
     and nulls in other columns do not matter.
     """
+    _use_small_batches(spark)
     docs = docs.select(*COLUMNS)
     return fit_quality_rules(docs, read_table(spark, sf_dir, "labels"), **FOREST).filter(docs)
 
@@ -69,6 +76,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is just its end id, and a long one is cut into several pieces.
     """
+    _use_small_batches(spark)
     return describe_pieces(pack_documents(docs, **PACKING))
 
 
@@ -88,6 +96,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     the rest; the folder's ledger spares known texts a second scan by the same rule. That folder also holds the texts
     from before their masking. Without a folder, every result but the last is removed as soon as that is written.
     """
+    with unless_configured(spark, SMALL_BATCHES):
+        return _run_stages(spark, sf_dir, output_dir)
+
+
+def _run_stages(spark: SparkSession, sf_dir: str, output_dir: str | None) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     if output_dir is None:
         with short_lived_steps(spark):
@@ -105,6 +118,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def _settings() -> dict[str, object]:
     """What each stage's result depends on, besides its input."""
     return {
