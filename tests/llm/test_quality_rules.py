@@ -86,9 +86,10 @@ def test_the_limit_misjudges_the_fewest_however_the_labels_meet_the_texts(spark,
 
 
 def test_fitting_and_judging_leave_the_session_as_it_was(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     before, docs = spark.conf.getAll, documents(spark, ROWS[:20])
     fit_quality_rules(docs, labels(spark, [])).filter(docs).count()
-    assert spark.conf.getAll == before and "spark.sql.execution.arrow.maxBytesPerBatch" not in before
+    assert spark.conf.getAll == before
 
 
 def test_the_calibrated_limit_separates_unlabelled_junk_from_prose(spark, rules):
