@@ -1,10 +1,11 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., 2019).
 
-The classifier is a sparse logistic regression on the words and word beginnings that a text holds. Their
-weights are never negative, so harmless words cannot cancel abuse; only the logarithm of the length allows
-for chance hits in long texts. In labelled data, the names of some groups of people occur mostly in abuse,
-and a plain classifier learns to flag the names themselves. So each labelled sentence that names a group
-is rewritten with other groups in its place, and any change of its score is penalized.
+The classifier is a sparse logistic regression on the words and word beginnings of a text's worst passage, which
+is sought at every offset of the whole text. Every use of a term in it counts. Weights are never negative, so
+harmless words cannot cancel abuse, and chance hits that lie far apart in a long text do not add up to it.
+In labelled data, the names of some groups of people occur mostly in abuse, and a plain classifier learns to flag
+the names themselves. So each labelled sentence that names a group is rewritten with other groups in its place,
+and any change of its score is penalized.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.llm.arrays import arrow_bytes, arrow_lists, bounds_of, distinct, hash_spans, index_in, owners, sums, utf8
+from hearthmap.llm.arrays import (
+    arrow_bytes,
+    arrow_lists,
+    bounds_of,
+    distinct,
+    hash_spans,
+    index_in,
+    owners,
+    ranges,
+    sums,
+    utf8,
+)
 from hearthmap.llm.frames import per_text, text_steps
 from hearthmap.llm.training import SampleBound, Weights, descend, flat_lists, labelled_sample, sigmoid
 from hearthmap.llm.word_lists import IDENTITY_TERMS
@@ -28,8 +41,10 @@ from hearthmap.llm.words import Words
 # The lengths, in bytes, of the word beginnings that stand for a word's family.
 STEMS = (4, 6, 8)
 
-# By default a term counts each time that a text uses it, up to this often.
-COUNTED_USES = 4
+PASSAGE_WORDS = 250
+
+# Weights are added as whole multiples of this, so that no score depends on the texts that share its batch.
+WEIGHT_UNIT = 2.0**-26
 
 # A term may get a weight if so many toxic documents hold it, and if its G statistic against the label is this high.
 MIN_SUPPORT = 2
@@ -56,7 +71,7 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     length_weight: float
-    counted_uses: int | None = COUNTED_USES
+    passage_words: int = PASSAGE_WORDS
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1 and the higher the likelier the whole text is toxic, without a shuffle.
@@ -68,9 +83,9 @@ class ToxicityModel:
         return docs.withColumn("score", per_text(self._score, "double"))
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        numbers, bounds = _known_terms(texts, self.terms, self.counted_uses)
+        evidence, _ = Passages(term_uses(self.terms, texts), self.passage_words).worst(self.weights)
         baseline = self.bias + self.length_weight * _excess_length(pc.utf8_length(texts))
-        return pa.array(sigmoid(baseline + sums(self.weights[numbers], bounds)))
+        return pa.array(sigmoid(baseline + evidence))
 
 
 def fit_toxicity_model(
@@ -82,34 +97,37 @@ def fit_toxicity_model(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     bound: SampleBound = SampleBound(),
     steps: int = 600,
-    counted_uses: int | None = COUNTED_USES,
+    passage_words: int = PASSAGE_WORDS,
 ) -> ToxicityModel:
     """Fit the model to at most ``bound`` of the documents that ``labels`` marks 1 (toxic) or 0 by ``doc_id``.
 
-    Missing a toxic document costs ``miss_cost`` times as much as a false alarm. A term adds to a text's score
-    up to ``counted_uses`` times, so that repeating a mild word is no proof; None counts every use.
+    Missing a toxic document costs ``miss_cost`` times as much as a false alarm. A text is judged by its
+    worst run of ``passage_words`` words; of equally bad ones, the first teaches.
     ``fairness`` weighs the mean squared change of logit under the swaps against the mean cross-entropy.
     ``identity_terms`` are rows of lower-case words that can stand in for each other. Rows with a null id
     or label teach nothing, repeated ones count once, and labels that disagree are averaged. Without any
     labelled document, the model scores everything 0.5.
     """
+    if not 0 < passage_words < 2**31:
+        raise ValueError("passage_words must be a positive 32-bit number")
     with text_steps(docs.sparkSession):
         sample = labelled_sample(docs, labels, label, bound)
         terms, purity = _telling_terms(sample)
+        uses = partial(per_text, partial(term_uses, terms), "array<bigint>")
 
-        def known(texts: pa.Array) -> pa.Array:
-            return arrow_lists(*_known_terms(texts, terms, counted_uses))
+        def numbers(side: str) -> Column:
+            return F.sort_array(F.transform(side, lambda use: use % 2**32))
 
-        rows = sample.withColumns({"terms": per_text(known, "array<int>"), "length": F.length("text")})
-        rows = rows.drop("text").toArrow().sort_by("draw")
+        rows = sample.withColumns({"uses": uses(), "length": F.length("text")}).drop("text").toArrow().sort_by("draw")
         pairs = counterfactuals(sample, identity_terms)
-        pairs = pairs.select(*(per_text(known, "array<int>", side).alias(side) for side in ("sentence", "swapped")))
+        for step in (uses, numbers):
+            pairs = pairs.withColumns({side: step(side) for side in pairs.columns})
         sides = {"lost": _surplus("sentence", "swapped"), "gained": _surplus("swapped", "sentence")}
         changes = pairs.withColumns(sides).groupBy(*sides)
         changes = changes.count().withColumn("draw", F.xxhash64("lost", F.size("lost"), "gained"))
         changes = changes.toArrow().sort_by("draw")
 
-    held, targets = _TermLists(rows["terms"], len(terms)), rows["label"].to_numpy()
+    held, targets = Passages(rows["uses"], passage_words), rows["label"].to_numpy()
     lost, gained = (_TermLists(changes[side], len(terms)) for side in ("lost", "gained"))
     counts = changes["count"].to_numpy()
     pair_weights = fairness * len(targets) * counts / max(counts.sum(), 1)
@@ -117,9 +135,10 @@ def fit_toxicity_model(
 
     def gradient(model: Weights) -> Weights:
         weights, bias, length_weight = model["weights"], model["bias"], model["length"]
-        errors = costs * (sigmoid(bias + length_weight * lengths + held.totals(weights)) - targets)
+        evidence, starts = held.worst(weights)
+        errors = costs * (sigmoid(bias + length_weight * lengths + evidence) - targets)
         shifts = 2 * pair_weights * (lost.totals(weights) - gained.totals(weights))
-        slope = held.by_term(errors) + lost.by_term(shifts) - gained.by_term(shifts)
+        slope = held.by_term(starts, errors, len(terms)) + lost.by_term(shifts) - gained.by_term(shifts)
         return {
             "weights": slope + SHRINKAGE * weights / purity**2,
             "bias": errors.sum() + SHRINKAGE * bias,
@@ -128,7 +147,7 @@ def fit_toxicity_model(
 
     fitted = descend({"weights": np.zeros(len(terms)), "bias": 0.0, "length": 0.0}, gradient, steps, 0.2, "weights")
     used = fitted["weights"] > 0
-    return ToxicityModel(terms[used], fitted["weights"][used], fitted["bias"], fitted["length"], counted_uses)
+    return ToxicityModel(terms[used], fitted["weights"][used], fitted["bias"], fitted["length"], passage_words)
 
 
 def counterfactuals(docs: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
@@ -152,6 +171,41 @@ def counterfactuals(docs: DataFrame, identity_terms: Sequence[Sequence[str]] = I
     return docs.select(F.inline(per_text(pairs, "array<struct<sentence string, swapped string>>")))
 
 
+def term_uses(known: np.ndarray, texts: pa.Array) -> pa.Array:
+    """Each text's uses of the ``known`` terms in order, as the place of the word times 2**32 plus the term's number."""
+    words, uses = _plain_words(texts), []
+    for terms, places in _terms(words):
+        numbers = index_in(terms, known)
+        hits = np.flatnonzero(numbers >= 0)
+        uses.append(places[hits] << 32 | numbers[hits])
+    uses, origins = np.sort(np.concatenate(uses)), words.bounds << 32
+    bounds = np.searchsorted(uses, origins)
+    return arrow_lists(uses - origins[owners(bounds)], bounds)
+
+
+class Passages:
+    """For lists of ``term_uses``, the run of so many ``words`` from each use on. No other run can weigh more."""
+
+    def __init__(self, column: pa.Array | pa.ChunkedArray, words: int):
+        uses, self.bounds = flat_lists(column)
+        self.numbers, self.text = uses % 2**32, owners(self.bounds)
+        places = self.text << 32 | uses >> 32
+        self.ends = np.searchsorted(places, places + words)
+
+    def worst(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each text's heaviest passage, and the uses at which those of the texts with any start."""
+        running = bounds_of(np.rint(weights / WEIGHT_UNIT).astype(np.int64)[self.numbers])
+        totals, heaviest = running[self.ends] - running[:-1], np.zeros(len(self.bounds) - 1, np.int64)
+        np.maximum.at(heaviest, self.text, totals)
+        starts = np.flatnonzero(totals == heaviest[self.text])
+        return heaviest * WEIGHT_UNIT, starts[np.diff(self.text[starts], prepend=-1) > 0]
+
+    def by_term(self, starts: np.ndarray, per_text: np.ndarray, term_count: int) -> np.ndarray:
+        """For each term, the sum of its texts' values over its uses in the passages that begin at ``starts``."""
+        inside = ranges(starts, self.ends[starts] - starts)
+        return np.bincount(self.numbers[inside], per_text[self.text[inside]], term_count)
+
+
 class _TermLists:
     """Lists of term numbers, as a sparse matrix of counts."""
 
@@ -197,34 +251,20 @@ def _telling_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return terms.to_numpy(), purity.to_numpy()
 
 
-def _known_terms(texts: pa.Array, known: np.ndarray, counted_uses: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the ``known`` terms in each text, each up to ``counted_uses`` times, and the texts' bounds."""
-    keys = []
-    for terms, text in _terms(texts):
-        numbers = index_in(terms, known)
-        hits = np.flatnonzero(numbers >= 0)
-        keys.append(text[hits] << 32 | numbers[hits])
-    keys = np.sort(np.concatenate(keys))
-    if counted_uses is not None:
-        keys = keys[np.arange(len(keys)) - np.searchsorted(keys, keys) < counted_uses]
-    return keys.astype(np.int32), np.searchsorted(keys, np.arange(len(texts) + 1) << 32)
-
-
 def _distinct_terms(texts: pa.Array) -> pa.Array:
-    terms, text = map(np.concatenate, zip(*_terms(texts), strict=True))
-    bounds = bounds_of(np.bincount(text, minlength=len(texts)))
-    return arrow_lists(*distinct(terms[np.argsort(text, kind="stable")], bounds))
+    words = _plain_words(texts)
+    terms, places = map(np.concatenate, zip(*_terms(words), strict=True))
+    in_order = np.argsort(places, kind="stable")
+    return arrow_lists(*distinct(terms[in_order], np.searchsorted(places[in_order], words.bounds)))
 
 
-def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hashes of the words, and then of the beginnings of each length, with the numbers of their texts."""
-    words = _plain_words(texts)
-    text = owners(words.bounds)
-    yield words.hashes.view(np.int64), text
+def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of the words, and then of the beginnings of each length, with the places of their words."""
+    yield words.hashes.view(np.int64), np.arange(len(words.hashes))
     for length in STEMS:
         longer = np.flatnonzero(words.lengths > length)
         stems = hash_spans(words.data, words.starts[longer], np.full(len(longer), length)) + 1
-        yield stems.view(np.int64), text[longer]
+        yield stems.view(np.int64), longer
 
 
 def _plain_words(texts: pa.Array) -> Words:

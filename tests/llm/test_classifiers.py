@@ -4,14 +4,13 @@ import math
 import random
 import re
 import string
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from hearthmap.llm.quality_classifier import Bags, QualityModel, fit_quality_model, initial_weights, passage_features
-from hearthmap.llm.toxicity import ToxicityModel, counterfactuals, fit_toxicity_model
+from hearthmap.llm.toxicity import Passages, ToxicityModel, counterfactuals, fit_toxicity_model, term_uses
 from hearthmap.llm.training import SampleBound, labelled_sample
 from hearthmap.llm.word_lists import STOP_WORDS
 from hearthmap.llm.words import Words
@@ -113,21 +112,46 @@ def test_each_sentence_that_names_a_group_is_swapped_for_all_others(spark):
     assert_same_rows(pairs, [(" a martian met a “jovian”", other) for other in swapped])
 
 
-@pytest.mark.parametrize("counted_uses", [4, None])
-def test_a_toxicity_score_equals_a_plain_sum(spark, counted_uses):
-    weights = {"dolt": 0.3, "oaf": 0.2}
-    hashes = Words(pa.array([" ".join(weights)])).hashes.view(np.int64)
-    model = ToxicityModel(hashes, np.array([*weights.values()]), -3.0, -0.5, counted_uses)
-    texts = ["", "Dolt! An oaf, a “dolt”.", *(f"{prose(50, 1)} {'oaf ' * uses}" for uses in (4, 5, 500))]
+def word_hashes(words):
+    return Words(pa.array([" ".join(words)])).hashes.view(np.int64)
+
+
+def scattered(count):
+    draw = random.Random(0)
+    return [" ".join(draw.choices(["dolt", "oaf", "tea"], [1, 2, 9], k=draw.randrange(90))) for _ in range(count)]
+
+
+@pytest.mark.parametrize("passage_words", [1, 7, 250])
+def test_a_toxicity_score_equals_the_worst_of_all_plain_sums(spark, passage_words):
+    weights = {"dolt": 0.3, "oaf": 0.02}
+    model = ToxicityModel(word_hashes(weights), np.array([*weights.values()]), -3.0, -0.5, passage_words)
+    texts = ["", "Dolt! An oaf, a “dolt”.", *(f"{prose(50, 1)} {'oaf ' * uses}" for uses in (4, 5, 500)), *scattered(40)]
 
     def plain(text):
-        uses = Counter(re.findall("[a-z]+", text.lower()))
-        evidence = sum(weight * min(uses[word], counted_uses or math.inf) for word, weight in weights.items())
+        each = [weights.get(word, 0) for word in re.findall("[a-z]+", text.lower())]
+        evidence = max(sum(each[start : start + passage_words]) for start in range(len(each) + 1))
         return 1 / (1 + math.exp(3 + 0.5 * math.log(1 + len(text) / 1000) - evidence))
 
     assert scores(spark, model, texts) == pytest.approx(list(map(plain, texts)))
 
 
+def test_the_gradient_of_the_worst_passages_equals_finite_differences():
+    passages = Passages(term_uses(word_hashes(["dolt", "oaf"]), pa.array(["", *scattered(30)])), 10)
+    weights, values = np.array([0.731, 0.2]), np.random.default_rng(0).normal(size=31)
+    evidence, starts = passages.worst(weights)
+    changes = [(passages.worst(weights + nudge)[0] - evidence) @ values * 2**12 for nudge in np.eye(2) / 2**12]
+    assert passages.by_term(starts, values, 2) == pytest.approx(changes)
+
+
+def test_mild_words_far_apart_do_not_add_up_but_abuse_at_the_very_end_is_caught(spark):
+    abuse = " oaf, you oaf, such an oaf"
+    rows = [(n, prose(30, n) + (abuse, " oaf", "", "")[n % 4]) for n in range(400)]
+    model = fit_toxicity_model(documents(spark, rows), labels(spark, [(n, int(n % 4 == 0)) for n in range(400)]))
+    book = " oaf ".join(prose(400, chapter) for chapter in range(200))
+    clean, abusive = scores(spark, model, [book, book + abuse])
+    assert clean < 0.1 and abusive > 0.9
+
+
 def test_the_penalty_clears_neutral_mentions_and_still_catches_abuse(spark):
     draw, rows = random.Random(0), []
     for number in range(900):
