@@ -6,7 +6,8 @@ are ever counted in the text. A shorter phrase is either followed by a word or e
 flow out of it plus the pieces that end with it. That gives the nodes, and in the same way each shorter length.
 
 1. Every block of text is reduced to its graph, with unary paths compacted, and stored. A word then takes
-   its space once instead of once per edge, and whatever the block repeats takes none.
+   its space once instead of once per edge, and whatever the block repeats takes none. A very long text is
+   taken in overlapping stretches, and the overlaps get negative weights, which also undo the false piece ends.
 2. The edges of all blocks are sorted, so that those that begin alike lie together. This is the one large shuffle.
    Edges are tiny, so those that are bound for the same range travel as one row.
 3. Every batch adds up its flows. A phrase that reaches the batch's border is completed by a small aggregation,
@@ -17,6 +18,7 @@ Phrases are compared by their bytes, not by hashes. Within this module every wor
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -73,7 +75,12 @@ def build_graph(docs: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) ->
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, "text", block_bytes):
-            yield compact_paths(block["lang"], block["text"], order)
+            is_long = pc.binary_length(block["text"]).to_numpy() > block_bytes
+            if len(usual := block.filter(~is_long)):
+                yield compact_paths(usual["lang"], usual["text"], order)
+            for row in np.flatnonzero(is_long):
+                own = block.slice(row, 1)
+                yield from long_text_paths(own["lang"], own["text"][0].as_buffer(), order, block_bytes)
         release_memory()
 
     return materialize(docs.select(lang.alias("lang"), text.alias("text")).mapInArrow(of_task, PATHS))
@@ -132,6 +139,27 @@ def compact_paths(langs: pa.Array, texts: pa.Array, order: int) -> pa.RecordBatc
     )
 
 
+def long_text_paths(lang: pa.Array, text: pa.Buffer, order: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The graph of one text, as those of stretches of about ``block_bytes`` less those of their overlaps.
+
+    Neighbors share the words of one node, so every phrase lies whole in one of them, or in both and their overlap.
+    """
+    ends = re.escape(PIECE_ENDS + WORD_ENDS)
+    next_node = re.compile(b"[^%b]*[%b]+((?:[^%b]+[%b]+){%d})" % (ends, ends, ends, ends, order - 1))
+
+    def paths(start: int, end: int, sign: int) -> pa.RecordBatch:
+        graph = compact_paths(lang, pa.array([text[start:end].to_pybytes() + b"\n"]), order)
+        signed = {name: pc.multiply(graph[name], sign) for name in ("weight", "ends")}
+        return pa.record_batch({"lang": graph["lang"], "words": graph["words"], **signed})
+
+    start = 0
+    while overlap := next_node.match(text, start + block_bytes):
+        yield paths(start, overlap.end(), 1)
+        yield paths(*overlap.span(1), -1)
+        start = overlap.start(1)
+    yield paths(start, len(text), 1)
+
+
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All lower-cased words, and for each the number of its text and whether it ends a piece."""
     data, text_bounds = utf8(texts)
@@ -212,7 +240,7 @@ def _edges_and_ends(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                     "weight": weights[places],
                 }
             )
-            for places in map(np.flatnonzero, (lengths == order, (lengths < order) & (weights > 0)))
+            for places in map(np.flatnonzero, (lengths == order, (lengths < order) & (weights != 0)))
         )
         yield from pa.concat_tables([edges, _summed(ends)]).combine_chunks().to_batches()
     release_memory()

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import duckdb
@@ -10,7 +11,7 @@ import pytest
 
 from hearthmap.llm.arrays import blocks_of
 from hearthmap.llm.collocations import PhraseRules, mine_collocations, score_phrases
-from hearthmap.llm.phrase_graph import build_graph, compact_paths, phrase_counts
+from hearthmap.llm.phrase_graph import build_graph, compact_paths, long_text_paths, phrase_counts
 from hearthmap.llm.queries import top_collocations
 from hearthmap.specs import spec_sql
 from tests.llm.corpus import LOWER_A_TO_Z, ODD_TEXTS
@@ -81,6 +82,20 @@ def test_unary_paths_are_compacted_up_to_a_fork_or_the_end_of_a_piece():
     )
 
 
+def test_a_piece_of_millions_of_words_is_counted_whole_in_less_memory_than_it_takes():
+    repeats = 1_000_000
+    text = pa.py_buffer(b"One two three four five six seven " * repeats + b"\n")
+    tracemalloc.start()
+    try:
+        graph = pa.Table.from_batches(long_text_paths(pa.array(["en"]), text, 5, 2**18)).to_pylist()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(path["weight"] * (len(path["words"].split()) - 4) for path in graph) == 7 * repeats - 4
+    assert sum(path["ends"] for path in graph) == 1
+    assert peak < len(text)
+
+
 @pytest.mark.parametrize(("order", "min_count", "block_bytes"), [(5, 1, 2**22), (5, 7, 300), (2, 40, 1)])
 def test_flows_give_every_count_wherever_the_rows_are_cut(
     spark, configure, many_tasks, rows, order, min_count, block_bytes
