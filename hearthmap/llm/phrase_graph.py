@@ -62,11 +62,14 @@ SAMPLED_PER_RANGE = 100
 MOST_SAMPLED = 500_000
 
 
-def build_graph(docs: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def build_graph(
+    docs: DataFrame, order: int, block_bytes: int = BLOCK_BYTES, stretch_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The stored graph of each ``lang`` of the documents, as one row per unary path.
 
     Each edge along a path's ``words`` has its ``weight``, and ``ends`` pieces stop at its last word. A piece too
     short for an edge is a path without one. Paths of different blocks may share edges, whose weights then add up.
+    Texts are gathered into blocks of ``block_bytes``, and one of more than ``stretch_bytes`` is taken in stretches.
     """
     if order < 2:
         raise ValueError("an edge needs at least two words")
@@ -75,12 +78,12 @@ def build_graph(docs: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) ->
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, "text", block_bytes):
-            is_long = pc.binary_length(block["text"]).to_numpy() > block_bytes
+            is_long = pc.binary_length(block["text"]).to_numpy() > stretch_bytes
             if len(usual := block.filter(~is_long)):
                 yield compact_paths(usual["lang"], usual["text"], order)
             for row in np.flatnonzero(is_long):
                 own = block.slice(row, 1)
-                yield from long_text_paths(own["lang"], own["text"][0].as_buffer(), order, block_bytes)
+                yield from long_text_paths(own["lang"], own["text"][0].as_buffer(), order, stretch_bytes)
         release_memory()
 
     return materialize(docs.select(lang.alias("lang"), text.alias("text")).mapInArrow(of_task, PATHS))
@@ -139,8 +142,8 @@ def compact_paths(langs: pa.Array, texts: pa.Array, order: int) -> pa.RecordBatc
     )
 
 
-def long_text_paths(lang: pa.Array, text: pa.Buffer, order: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The graph of one text, as those of stretches of about ``block_bytes`` less those of their overlaps.
+def long_text_paths(lang: pa.Array, text: pa.Buffer, order: int, stretch_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The graph of one text, as those of stretches of about ``stretch_bytes`` less those of their overlaps.
 
     Neighbors share the words of one node, so every phrase lies whole in one of them, or in both and their overlap.
     """
@@ -153,7 +156,7 @@ def long_text_paths(lang: pa.Array, text: pa.Buffer, order: int, block_bytes: in
         return pa.record_batch({"lang": graph["lang"], "words": graph["words"], **signed})
 
     start = 0
-    while overlap := next_node.match(text, start + block_bytes):
+    while overlap := next_node.match(text, start + stretch_bytes):
         yield paths(start, overlap.end(), 1)
         yield paths(*overlap.span(1), -1)
         start = overlap.start(1)

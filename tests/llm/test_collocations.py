@@ -107,6 +107,20 @@ def test_flows_give_every_count_wherever_the_rows_are_cut(
     assert_same_rows(phrase_counts(graph, order, min_count), expected)
 
 
+@pytest.mark.parametrize(("order", "min_count", "stretch_bytes"), [(5, 7, 300), (3, 1, 9), (2, 40, 1)])
+def test_flows_give_every_count_wherever_a_text_is_cut(
+    spark, configure, many_tasks, rows, order, min_count, stretch_bytes
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    # Every stretch is a graph of its own, so the tiniest ones are not tried on the longest texts.
+    rows = [row for row in rows if len(row[1] or "") <= 5000 * stretch_bytes]
+    counts = plain_counts(rows, order).items()
+    expected = [(lang, " ".join(words), count) for (lang, words), count in counts if count >= min_count]
+    graph = build_graph(documents(spark, rows), order, stretch_bytes=stretch_bytes)
+    assert not graph.where("weight < 0").isEmpty()
+    assert_same_rows(phrase_counts(graph, order, min_count), expected)
+
+
 @pytest.mark.parametrize("rules", [PhraseRules(min_count=3), PhraseRules(5, max_words=4, absorbed_percent=60, top=25)])
 def test_collocations_equal_those_of_plain_counting(spark, rows, rules):
     assert_same_rows(mine_collocations(documents(spark, rows), rules), plain_collocations(rows, rules))
