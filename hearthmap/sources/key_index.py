@@ -1,26 +1,33 @@
-"""Copies of a table's unique keys, laid out so that an insert finds the taken ones cheaply.
+"""Copies of a table's keys, laid out so that an insert finds the taken ones, or a lookup its files, cheaply.
 
-An index remembers the version of the table that it reflects, and catches up before it is used. So the table stays
-the only truth, and other jobs may append to it or rewrite it without knowing of the index.
+Every entry names the file that holds its row, and counts only while the table lists that file. Before it is used, an
+index takes in the folders that it has not seen. So the table stays the only truth, other jobs may append to it or
+rewrite it without knowing of the index, and following them costs only as much as they wrote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmap.operators.joins import restrict_to
+from hearthmap.operators.joins import inline_rows, lookup, restrict_to
 from hearthmap.operators.keys import first_claims, has_key
 from hearthmap.operators.ranking import first_per_key
+from hearthmap.scratch import materialize
 from hearthmap.sources.catalog import read_buckets, write_buckets
 from hearthmap.sources.layout import FILED_ROWS, KeyFolders
-from hearthmap.sources.tables import Label, Layout, Table
+from hearthmap.sources.tables import Label, Layout, Table, file_of_row, union_all
 
-INDEXER = "index"
+# The writer whose last step lists the folders that an index has taken in.
+INDEXER = "indexed folders"
 BUCKET_ROWS = 2_000_000
 
+# A lookup that needs more files than this scans the table rather than list them.
+MOST_LISTED_FILES = 10_000
+
 
 class KeyIndex:
     """The text columns ``key`` of the table ``indexed``, kept in ``index``. Keys with a null part are left out."""
@@ -29,20 +36,32 @@ class KeyIndex:
         self.index = index
         self.indexed = indexed
         self.key = list(key)
-        self.schema = ", ".join(f"{part} string" for part in key)
+        self.key_schema = ", ".join(f"{part} string" for part in key)
+        self.schema = f"{self.key_schema}, _source string, _file string"
 
     def catch_up(self) -> None:
-        """Add the keys of appended rows or, if any row may have been changed or removed, start anew."""
-        seen = int(self.index.last_step(INDEXER) or 0)
-        if seen == self.indexed.version:
+        """Add the keys of the table's new folders, or start anew if even its oldest one is new."""
+        known, sources = json.loads(self.index.last_step(INDEXER) or "[]"), list(self.indexed.replaced_files())
+        unseen = [source for source in sources if source not in known]
+        if not unseen:
             return
-        label, anew = Label(INDEXER, str(self.indexed.version)), not (seen and self.indexed.only_appended_since(seen))
-        keys = self.indexed.read(self.schema, 0 if anew else seen).where(has_key(self.key))
+        label, anew = Label(INDEXER, json.dumps(sources)), sources[0] in unseen
         if anew:
-            self.index.replace(keys, label, self._layout(anew))
+            self.index.replace(self._entries(sources), label, self._layout(anew))
         else:
             self.index.compact(self._layout(anew), self.schema)
-            self.index.append(keys, label, self._layout(anew))
+            self.index.append(self._entries(unseen), label, self._layout(anew))
+
+    def _entries(self, sources: Sequence[str]) -> DataFrame:
+        folders = ((F.lit(source), self.indexed.read_folder(source, self.key_schema)) for source in sources)
+        located = [keys.withColumns({"_source": source, "_file": file_of_row()}) for source, keys in folders]
+        return union_all(located).where(has_key(self.key))
+
+    def _current(self, entries: DataFrame) -> DataFrame:
+        """The entries whose file the table still lists. The others are dropped when their folders merge."""
+        replaced = self.indexed.replaced_files()
+        gone = [file for files in replaced.values() for file in files]
+        return entries.where(F.col("_source").isin(list(replaced)) & ~F.col("_file").isin(gone))
 
     def _layout(self, anew: bool) -> Layout:
         raise NotImplementedError
@@ -53,21 +72,49 @@ class FiledKeys(KeyIndex):
 
     def __init__(self, index: Table, indexed: Table, key: Sequence[str], filed_by: str, folder_rows: int = FILED_ROWS):
         super().__init__(index, indexed, key)
-        self.folders = KeyFolders(filed_by, filed_by, folder_rows)
+        self.folders = KeyFolders(filed_by, filed_by, folder_rows, self._current)
 
     def first_claims(self, batch: DataFrame, order: Sequence[str], scope: DataFrame) -> DataFrame:
         """For each key that is still free, the batch's first row by ``order``; and all rows without a whole key.
 
         ``scope`` has all values of the batch in the column that the index is filed by, and is cheap to read.
         """
-        self.catch_up()
-        taken = restrict_to(self.folders.read_for(scope, self.index, self.schema), scope, self.folders.column)
+        taken = restrict_to(self._filed_with(scope), scope, self.folders.column)
         return first_claims(taken, batch, self.key, order)
 
+    def _filed_with(self, scope: DataFrame) -> DataFrame:
+        self.catch_up()
+        return self._current(self.folders.read_for(scope, self.index, self.schema))
+
     def _layout(self, anew: bool) -> Layout:
         return self.folders
 
 
+class FileFinder(FiledKeys):
+    """An index of a key that many rows share, such as zip and category, with one entry per key and file.
+
+    Parquet's statistics skip row groups, but only once a file is open. With this index the other files stay shut.
+    """
+
+    def find(self, wanted: DataFrame, schema: str) -> DataFrame:
+        """The table's rows, as ``schema``, whose key is in ``wanted``. Each comes once; a null part finds nothing."""
+        wanted = materialize(wanted.select(self.key).where(has_key(self.key)).distinct())
+        holders = lookup(self._filed_with(wanted), wanted, self.key, "left_semi").select("_file").distinct()
+        files, rows = inline_rows(holders, MOST_LISTED_FILES), self.indexed.read(schema)
+        if files == []:
+            return rows.limit(0)
+        if files:
+            is_listed = file_of_row().isin([file for (file,) in files])
+            rows = union_all([part.where(is_listed) for _, part in self.indexed.parts(schema)])
+        for column in self.key:
+            if values := inline_rows(wanted.select(column).distinct()):
+                rows = rows.where(F.col(column).isin([value for (value,) in values]))
+        return lookup(rows, wanted, self.key, "left_semi")
+
+    def _entries(self, sources: Sequence[str]) -> DataFrame:
+        return super()._entries(sources).distinct()
+
+
 class BucketedKeys(KeyIndex):
     """An index in buckets of the whole key. It suits large batches, which meet the stored keys where they lie."""
 
@@ -82,25 +129,26 @@ class BucketedKeys(KeyIndex):
         # If the batch came divided by the bare key, Spark might shuffle the index to match it instead.
         free = first_per_key(batch.where(has_key(self.key)), [F.struct(*self.key)], order)
         for folder in self.index.folders():
-            taken = read_buckets(batch.sparkSession, folder, self.schema, self.key, buckets)
+            taken = self._current(read_buckets(batch.sparkSession, folder, self.schema, self.key, buckets))
             free = free.join(taken.hint("merge"), self.key, "left_anti")
         return free.unionByName(batch.where(~has_key(self.key))).select(batch.columns)
 
     def _layout(self, anew: bool) -> Layout:
         if not anew:
-            return _Buckets(self.key, self.index.note("buckets"))
-        fitting = self.indexed.read(self.schema).count() // BUCKET_ROWS
-        return _Buckets(self.key, self.buckets or max(fitting, self.index.spark.sparkContext.defaultParallelism))
+            return _Buckets(self.key, self.index.note("buckets"), self._current)
+        fitting = self.indexed.read(self.key_schema).count() // BUCKET_ROWS
+        buckets = self.buckets or max(fitting, self.index.spark.sparkContext.defaultParallelism)
+        return _Buckets(self.key, buckets, self._current)
 
 
 class _Buckets(Layout):
     name = "buckets"
 
-    def __init__(self, key: Sequence[str], buckets: int):
-        super().__init__()
+    def __init__(self, key: Sequence[str], buckets: int, arrange: Callable[[DataFrame], DataFrame]):
+        super().__init__(arrange)
         self.key = key
         self.buckets = buckets
 
     def write(self, rows: DataFrame, folder: str) -> dict:
-        write_buckets(rows.distinct(), folder, self.key, self.buckets)
+        write_buckets(self.arrange(rows).distinct(), folder, self.key, self.buckets)
         return {"layout": self.name, "buckets": self.buckets}

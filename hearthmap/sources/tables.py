@@ -106,9 +106,9 @@ class Table:
         """The folders that hold the current rows. Any unlisted folder may be retired."""
         return list(map(self._folder, self._state["folders"]))
 
-    def only_appended_since(self, version: int) -> bool:
-        """Whether all rows of that version are still there as they were."""
-        return all(part.get("tier") is not None for part in self._state["folders"] if part["version"] > version)
+    def replaced_files(self) -> dict[str, list[str]]:
+        """By the name of each current folder, oldest first, those of its files that no longer count."""
+        return {part["name"]: part.get("replaced", []) for part in self._state["folders"]}
 
     def highest_id(self) -> int:
         """The highest id that the table, or the ``initial`` rows that it stands for, has ever held; or 0."""
@@ -133,6 +133,10 @@ class Table:
         """The same rows in parts that are stored alike, each with the notes of its write."""
         return self._scans(schema, [part for part in self._state["folders"] if part["version"] > after_version])
 
+    def read_folder(self, name: str, schema: str) -> DataFrame:
+        """The rows in the current folder of that name."""
+        return self._scan(schema, [part for part in self._state["folders"] if part["name"] == name])
+
     def replace(
         self,
         rows: DataFrame,

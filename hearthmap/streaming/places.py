@@ -59,7 +59,6 @@ def stream_ingest_places(
     def ingest(pages: DataFrame, label: Label) -> None:
         if places.has_label(label):
             return
-        keys.catch_up()
         for table in (places, failed, nameless, streamed):
             table.compact()
         searches = ingest_pages(pages, inputs["zip_areas"], inputs["category_groups"])
