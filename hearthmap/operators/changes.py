@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 
 def group_digests(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -13,7 +14,10 @@ def group_digests(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
 
     It is a sum of hashes, so every task reduces a group of any size to one row before the shuffle.
     """
-    total = F.sum(F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(28)"))
+    # The hash passes over nulls, so it is told which columns are null, and takes nested values as JSON.
+    flat = {field.name for field in rows.schema if isinstance(field.dataType, AtomicType)}
+    values = (name if name in flat else F.to_json(F.struct(name)) for name in rows.columns)
+    total = F.sum(F.xxhash64(*values, *map(F.isnull, rows.columns)).cast("decimal(28)"))
     return rows.groupBy(*keys).agg(F.concat_ws(":", F.count("*"), total).alias("digest"))
 
 

@@ -18,6 +18,7 @@ from hearthmap.plans.videos.pins import market_video_pins
 from hearthmap.scratch import materialize
 from hearthmap.sources import schemas
 from hearthmap.sources.exports import Export
+from hearthmap.sources.folders import small_file_reads
 from hearthmap.sources.geojson import PLACE_PROPERTIES, point_feature
 from hearthmap.sources.inputs import Inputs
 from hearthmap.sources.responses import failed_pages, geocode_answers, once_per_request, video_answers
@@ -52,7 +53,9 @@ def refresh_and_publish_site(
         _layer("summary", _summaries(markets, added, outputs.table("missed_addresses").read("market string"))),
     )
     lines = materialize(reduce(DataFrame.union, layers))
-    return _bundle_counts(site.replace(lines, "text", ["market"], subfolders=["layer"]))
+    published = site.replace(lines, "text", ["market"], subfolders=["layer"])
+    with small_file_reads(spark):
+        return materialize(_bundle_counts(published), lasting=True)
 
 
 def _ingest(inputs: Inputs, outputs: Outputs, links: Links) -> tuple[DataFrame, DataFrame]:
@@ -78,15 +81,16 @@ def _layer(name: str, rows: DataFrame, content: Column | None = None) -> DataFra
 
 
 def _bundle_counts(lines: DataFrame) -> DataFrame:
-    summary = F.expr("max(if(layer = 'summary', from_json(value, 'added_places bigint, refreshed boolean'), NULL))")
+    # The greatest of each field, unlike that of the whole summary, is found without sorting the lines.
+    summary = F.expr("if(layer = 'summary', from_json(value, 'added_places bigint, refreshed boolean'), NULL)")
     # The folder of a market whose name is empty reads back as null.
     return (
         lines.fillna({"market": ""})
         .groupBy("market")
         .agg(
-            summary["added_places"].alias("added_places"),
+            F.max(summary["added_places"]).alias("added_places"),
             F.expr("count_if(layer = 'places') AS place_count"),
-            summary["refreshed"].alias("refreshed"),
+            F.max(summary["refreshed"]).alias("refreshed"),
             F.expr("count_if(layer = 'homes') AS home_count"),
             F.expr("count_if(layer = 'videos') AS video_count"),
         )

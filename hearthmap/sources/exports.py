@@ -18,7 +18,8 @@ from hearthmap.functions.text import non_empty
 from hearthmap.operators.changes import changed_groups, group_digests
 from hearthmap.operators.joins import lookup
 from hearthmap.scratch import hadoop_path, materialize
-from hearthmap.sources.tables import KEEP_NULLS, Label, Outputs
+from hearthmap.sources.folders import has_files, small_file_reads, write_folders
+from hearthmap.sources.tables import Label, Outputs
 
 # Tells an export from a folder of other files, which is never touched.
 MARKER = "_EXPORT"
@@ -60,7 +61,8 @@ class Export:
         digests = group_digests(named, list(names))
         if self._exists(self.path):
             digests = materialize(digests)
-            changed = materialize(changed_groups(self._published(units).toDF(*digests.columns), digests))
+            with small_file_reads(self.spark):
+                changed = materialize(changed_groups(self._published(units).toDF(*digests.columns), digests))
             due = None if changed.isEmpty() else lookup(named, changed, names, "left_semi", nulls_match=True)
         else:
             changed, due = digests.drop("digest").limit(0), named
@@ -68,15 +70,16 @@ class Export:
         if due is not None:
             run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
             staged = f"{self._aside}/{run}.new"
-            arrange(due.drop(*names)).write.save(staged, file_format, partitionBy=folders, **KEEP_NULLS)
+            write_folders(arrange(due.drop(*names)), staged, file_format, folders)
             self._touch(f"{staged}/{MARKER}")
             both = digests.unionByName(changed.withColumn("changed", F.lit(True)), allowMissingColumns=True)
             record = both.groupBy(*names).agg(F.max("digest"), F.max("changed")).toDF(*units, "digest", "changed")
             self._digests.replace(record, Label(EXPORTER, run))
             self.finish_swap()
         written = arrange(rows)
-        stored = self.spark.read.load(self.path, file_format, written.schema).select(written.columns)
-        return stored if stored.inputFiles() else written.limit(0)
+        with small_file_reads(self.spark):
+            stored = self.spark.read.load(self.path, file_format, written.schema).select(written.columns)
+        return stored if has_files(stored) else written.limit(0)
 
     def finish_swap(self) -> None:
         """Swap in what the latest run has written, as far as it has not got to that itself."""
@@ -102,7 +105,7 @@ class Export:
         declared = ", ".join(f"{unit} string" for unit in units)
         files = self.spark.read.load(self.path, "binaryFile", f"{LISTED_FILE}, {declared}")
         recorded = self._digests.read(f"{declared}, digest string")
-        if not files.inputFiles():
+        if not has_files(files):
             return recorded.limit(0)
         return lookup(files.select(*units).distinct(), recorded, units, "left", nulls_match=True).fillna({"digest": ""})
 
