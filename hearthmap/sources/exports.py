@@ -91,7 +91,8 @@ class Export:
             return
         folder_name = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
         changed = self._digests.read().where("changed").drop("changed")
-        for *values, digest in changed.toLocalIterator():
+        # Units without rows go last, because their rows may have passed to other units.
+        for *values, digest in changed.orderBy(F.asc_nulls_last("digest")).toLocalIterator():
             unit = "/".join(map(folder_name, changed.columns, values))
             is_waiting = self._exists(f"{run}.new/{unit}")
             if (is_waiting or digest is None) and self._exists(f"{self.path}/{unit}"):

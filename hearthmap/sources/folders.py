@@ -23,6 +23,9 @@ ship_with_tasks(__name__)
 # The formats that hold one line per row, with the ending of their files.
 LINE_FORMATS = {"text": "txt", "json": "json"}
 
+# A reader of sorted Parquet files skips pages by their statistics, so short pages keep a lookup small.
+SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 # How Spark spells a key in a folder's name: the characters that it escapes, and what stands for null or ''.
 ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -36,7 +39,7 @@ def write_folders(rows: DataFrame, folder: str, file_format: str, keys: Sequence
     """
     file_system, path = hadoop_path(rows.sparkSession, folder)
     if file_format not in LINE_FORMATS or file_system.getUri().getScheme() != "file":
-        rows.write.save(folder, file_format, partitionBy=list(keys), **KEEP_NULLS)
+        rows.write.save(folder, file_format, partitionBy=list(keys), **KEEP_NULLS, **SHORT_PAGES)
         return
     content = rows.drop(*keys).columns
     text = F.to_json(F.struct(*content), KEEP_NULLS) if file_format == "json" else F.concat_ws("", *content)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmap.functions import once
-from hearthmap.scratch import hadoop_path
+from hearthmap.operators.joins import ROW_BYTES, by_size, lookup
+from hearthmap.scratch import hadoop_path, materialize
 from hearthmap.sources.exports import Export
 from hearthmap.sources.tables import KEEP_NULLS
 
@@ -29,9 +30,13 @@ PLACE_PROPERTIES = (
 )
 TILE_PROPERTIES = ("id", "name", "category")
 
-# Tiles share a folder with all others under the same tile of this zoom, which is about as wide as a large city.
+# Tiles share a folder with all others in the same *cell*: a tile of this zoom, about as wide as a large city.
 REGION_ZOOM = 8
 
+# A folder's region is the widest of these squares of cells that has at most that many places, or else a single cell.
+REGION_SIDES = (1, 2, 4, 8, 16, 32)
+REGION_PLACES = 200_000
+
 TILE_ROWS = "tile_x bigint, tile_y bigint, feature string"
 
 
@@ -64,16 +69,16 @@ def feature_collections(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def export_tiles(tiled: DataFrame, export: Export) -> DataFrame:
+def export_tiles(tiled: DataFrame, export: Export, region_places: int = REGION_PLACES) -> DataFrame:
     """Replace an export with the features of places that have ``zoom``, ``tile_x`` and ``tile_y``.
 
     A file per tile would make millions of tiny files. Tiles are sorted into Parquet files instead,
     by zoom and region, where ``read_tile`` finds one by the folder names and the files' statistics.
+    Regions are wide where places are few, so their number follows the places and not the area that these cover.
     Returns each feature's tile, ``id``, ``lng`` and ``lat`` as read back.
     """
     order = ["zoom", "region", "tile_x", "tile_y", "id"]
-    region = (F.floor(F.col(axis) * F.pow(2.0, REGION_ZOOM - F.col("zoom"))) for axis in ("tile_x", "tile_y"))
-    filed = tiled.withColumn("region", F.concat_ws("_", *region))
+    filed = _with_region(tiled, region_places)
     text = F.to_json(point_feature(TILE_PROPERTIES), KEEP_NULLS)
 
     def laid_out(places: DataFrame) -> DataFrame:
@@ -93,12 +98,35 @@ def export_tiles(tiled: DataFrame, export: Export) -> DataFrame:
     )
 
 
+def _with_region(tiled: DataFrame, region_places: int) -> DataFrame:
+    """Add the name of the ``region``: its first cell and, if it is wider than that, its side."""
+    axes = {"cell_x": "tile_x", "cell_y": "tile_y"}
+    scale = F.pow(2.0, REGION_ZOOM - F.col("zoom"))
+    in_cells = tiled.withColumns({axis: F.floor(F.col(tile) * scale) for axis, tile in axes.items()})
+    cell, corner = ["zoom", *axes], [F.expr(f"{axis} - {axis} % side") for axis in axes]
+    regions = materialize(
+        in_cells.groupBy(*cell)
+        .count()
+        .withColumn("side", F.explode(F.lit(list(REGION_SIDES))))
+        .withColumn("places", F.sum("count").over(Window.partitionBy("zoom", "side", *corner)))
+        .where(f"side = 1 OR places <= {region_places:d}")
+        .groupBy(*cell)
+        .agg(F.max("side").alias("side"))
+        .select(*cell, F.concat_ws("_", *corner, F.nullif("side", F.lit(1))).alias("region"))
+    )
+    # The zoom is taken from the regions: were it a constant, Spark would drop the files' sort order on writing.
+    folders = by_size(regions.withColumn("_zoom", F.col("zoom")), regions.count() * ROW_BYTES)
+    return lookup(in_cells, folders, cell).drop(*cell).withColumnRenamed("_zoom", "zoom")
+
+
 def read_tile(export: Export, zoom: int, tile_x: int, tile_y: int) -> DataFrame:
     """The features of one tile, as JSON text. No folder but that of its zoom and region is even listed."""
-    region = "_".join(str((index << REGION_ZOOM) >> zoom) for index in (tile_x, tile_y))
-    folder = f"{export.path}/zoom={zoom:d}/region={region}"
-    file_system, path = hadoop_path(export.spark, folder)
-    if not file_system.exists(path):
-        return export.spark.createDataFrame([], "feature string")
-    tiles = export.spark.read.schema(TILE_ROWS).parquet(folder)
-    return tiles.where(f"tile_x = {tile_x:d} AND tile_y = {tile_y:d}").select("feature")
+    cell = [(index << REGION_ZOOM) >> zoom for index in (tile_x, tile_y)]
+    for side in REGION_SIDES:
+        region = "_".join(str(index - index % side) for index in cell) + (f"_{side}" if side > 1 else "")
+        folder = f"{export.path}/zoom={zoom:d}/region={region}"
+        file_system, path = hadoop_path(export.spark, folder)
+        if file_system.exists(path):
+            tiles = export.spark.read.schema(TILE_ROWS).parquet(folder)
+            return tiles.where(f"tile_x = {tile_x:d} AND tile_y = {tile_y:d}").select("feature")
+    return export.spark.createDataFrame([], "feature string")
