@@ -113,10 +113,11 @@ def listing_video_matches(spark: SparkSession, data_dir: str, min_words: int = 3
     titles = playable(inputs.spread("video_catalog")).select("video_id", once(words("title")).alias("words"))
     starts = F.expr(f"transform(words, (word, i) -> array_join(slice(words, i + 1, {min_words}), ' '))")
     spots = titles.select("video_id", F.posexplode(starts).alias("pos", "opening"))
+    # Spark sizes these sides by their compressed files, before the split into words, and would broadcast them whole.
     named = (
-        lookup(spots, openings.distinct(), "opening")
-        .join(titles, "video_id")
+        lookup(spots, openings.distinct().hint("merge"), "opening")
+        .join(titles.hint("merge"), "video_id")
         .selectExpr("video_id", "array_join(slice(words, pos + 1, length), ' ') AS street")
     )
     streets = homes.selectExpr("listing_id", "array_join(words, ' ') AS street")
-    return lookup(streets, named.distinct(), "street").select("listing_id", "video_id", "street")
+    return lookup(streets, named.distinct().hint("merge"), "street").select("listing_id", "video_id", "street")
