@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmap.functions.text import match_key
@@ -72,9 +72,9 @@ def replace_markets(feed: DataFrame, inputs: Inputs, outputs: Outputs) -> tuple[
     zip_areas = inputs["zip_areas"]
     feed = filter_zip_scope(feed, zip_areas, "neighborhood", "city")
     # Identical feed rows are all inserted, so each needs something of its own to derive an id from.
-    geocoded = materialize(
-        geocode_join(feed, inputs.spread("geocode_pages")).withColumn("serial", F.monotonically_increasing_id())
-    )
+    geocoded = geocode_join(feed, inputs.spread("geocode_pages")).withColumn("serial", F.monotonically_increasing_id())
+    feed_size = Observation()
+    geocoded = materialize(geocoded.observe(feed_size, F.count("*").alias("rows")))
     missed = outputs.table("missed_addresses").replace(
         geocoded.where(F.col("outcome") != FOUND).select("market", "zip", "feed_id", "address", "outcome").distinct()
     )
@@ -87,7 +87,7 @@ def replace_markets(feed: DataFrame, inputs: Inputs, outputs: Outputs) -> tuple[
         old, new = (group_digests(rows.select("market", *stored.columns[1:]), ["market"]) for rows in versions)
         zips = materialize(lookup(refreshed, changed_groups(old, new), "market", "left_semi"))
     new_rows = with_new_ids(_in_zips(incoming, zips), "listing_id", table.highest_id(), ["feed_id", "serial"])
-    layout = MarketFiles(zip_areas, max(stored.count(), geocoded.count()))
+    layout = MarketFiles(zip_areas, max(stored.count(), feed_size.get["rows"]))
     replaced = partial(replace_zip_scope, rows=new_rows, zips=zips)
     listings = rewrite_files(table, stored, partial(_in_zips, zips=zips), replaced, layout)
     flagged = lookup(listings, refreshed.selectExpr("zip", "true AS inserted"), "zip", "left")

@@ -17,7 +17,7 @@ from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -120,7 +120,7 @@ class Table:
 
     def reserve_ids(self, rows: DataFrame) -> None:
         """Count the ids of these rows as given out, which the next write makes permanent."""
-        self._state["highest_id"] = max(self.highest_id(), rows.agg(F.max(self._id_column)).first()[0] or 0)
+        self._reserve_up_to(rows.agg(F.max(self._id_column)).first()[0])
 
     def read(self, schema: StructType | str | None = None, after_version: int = 0) -> DataFrame:
         """The rows, or those written after a version, with exactly the declared columns or else with all."""
@@ -194,6 +194,9 @@ class Table:
                 file_system.delete(path, True)
             self._written, self._merged = self._written - self._merged, merged_now
 
+    def _reserve_up_to(self, highest: int | None) -> None:
+        self._state["highest_id"] = max(self.highest_id(), highest or 0)
+
     def _without(self, files: Collection[str]) -> list[dict]:
         """The folders that still have rows when those files are passed over."""
         kept, unplaced = [], set(files)
@@ -216,12 +219,18 @@ class Table:
     ) -> DataFrame:
         version = self.version + 1
         part = {"name": f"{version:010d}.{uuid.uuid4().hex[:12]}", "version": version, "writer": label and label.writer}
+        # A plain write passes over its rows exactly once, so it can note their highest id on the way.
+        ids = Observation() if layout is PLAIN and self._id_column in rows.columns else None
+        if ids:
+            rows = rows.observe(ids, F.max(self._id_column).alias("highest"))
         part |= notes | layout.write(rows, self._folder(part))
         self._written.add(self._folder(part))
         stored = self._scan(rows.schema, [part])
         if check:
             check(stored)
-        if self._id_column in stored.columns:
+        if ids:
+            self._reserve_up_to(ids.get["highest"])
+        elif self._id_column in stored.columns:
             self.reserve_ids(stored)
         steps = self._state["steps"] | dict([label] if label else [])
         self._publish({**self._state, "version": version, "folders": [*kept, part], "steps": steps})
