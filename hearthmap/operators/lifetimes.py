@@ -33,8 +33,11 @@ def follow_pages(pages: DataFrame, places: DataFrame, task_rows: int = TASK_ROWS
     that go, and the new places: each the page that adds it, as ``added_by``, its first well-rated entry of that
     name, and ``retired_by`` or null. Nameless places and entries are left alone.
     """
-    timeline = _timeline(pages, task_rows)
-    stays = materialize(_stays(pages, timeline, task_rows))
+    # A name is seen at most once per page, so where the pages of every search fit one task, so do its sightings.
+    all_fit = pages.groupBy(*SEARCH).count().where(f"count > {task_rows}").isEmpty()
+    cut_at = None if all_fit else task_rows
+    timeline = _timeline(pages, cut_at)
+    stays = materialize(_stays(pages, timeline, cut_at))
 
     first = F.min(F.struct("request_id", "short"))
     openings = timeline.groupBy(*SEARCH).agg(
@@ -43,18 +46,23 @@ def follow_pages(pages: DataFrame, places: DataFrame, task_rows: int = TASK_ROWS
     exposed = lookup(places.where("name IS NOT NULL"), openings, SEARCH)
     exposed = exposed.withColumn("due", F.expr("coalesce(if(missed, short_first, NULL), first_pair_end)"))
     met = lookup(exposed, first_per_key(stays, PLACE_KEY, ["first_seen"]), PLACE_KEY, "left")
-    met = materialize(met.withColumn("in_time", F.expr("first_seen <= coalesce(due, first_seen)")))
-    retired = met.selectExpr("id", "if(in_time, retired_by, due) AS retired_by").where("retired_by IS NOT NULL")
+    met = met.withColumn("in_time", F.expr("first_seen <= coalesce(due, first_seen)"))
 
+    # A stored place matters from here on only if it goes, or if it keeps a stay from adding its name.
     stay = [*PLACE_KEY, "first_seen"]
-    new = lookup(stays.where("added_by IS NOT NULL"), met.where("in_time").select(stay).distinct(), stay, "left_anti")
+    fate = ["if(in_time, retired_by, due) AS retired_by", "in_time AND added_by IS NOT NULL AS holds_name"]
+    met = materialize(met.selectExpr("id", *stay, *fate).where("retired_by IS NOT NULL OR holds_name"))
+    retired = met.select("id", "retired_by").where("retired_by IS NOT NULL")
+
+    held = met.where("holds_name").select(stay).distinct()
+    new = lookup(stays.where("added_by IS NOT NULL"), held, stay, "left_anti")
     entry = F.filter(well_rated_entries(), lambda entry: entry["name"] == F.col("name"))[0]
     adding = pages.withColumnRenamed("request_id", "added_by")
     found = lookup(new, adding, [*SEARCH, "added_by"]).withColumn("entry", entry)
     return retired, found.selectExpr("* EXCEPT (name, entries, entry, first_seen)", "entry.*")
 
 
-def _timeline(pages: DataFrame, task_rows: int) -> DataFrame:
+def _timeline(pages: DataFrame, task_rows: int | None) -> DataFrame:
     """Each page with the ``pair_end`` if it opens a pair of short pages, and the ``pairs`` opened up to there."""
     rows = _with_next(pages.select(*SEARCH, "request_id", is_short().alias("short")), SEARCH, ["short"], task_rows)
     rows = rows.selectExpr("* EXCEPT (next)", "if(short AND next.short, next.request_id, NULL) AS pair_end")
@@ -62,13 +70,15 @@ def _timeline(pages: DataFrame, task_rows: int) -> DataFrame:
     return materialize(with_running_totals(rows, SEARCH, ["request_id"], opens, task_rows))
 
 
-def _stays(pages: DataFrame, timeline: DataFrame, task_rows: int) -> DataFrame:
+def _stays(pages: DataFrame, timeline: DataFrame, task_rows: int | None) -> DataFrame:
     """The unbroken runs of a key's sightings: ``first_seen``, ``added_by`` (first well rated) and ``retired_by``."""
     next_pairs = timeline.where("pair_end IS NOT NULL").selectExpr(*SEARCH, "pairs - 1 AS pairs", "pair_end AS due")
     dues = lookup(timeline, next_pairs, [*SEARCH, "pairs"], "left")
     shown = pages.withColumn("good", well_rated_entries()["name"]).join(dues, [*SEARCH, "request_id"])
     shown = shown.withColumn("name", F.explode(F.array_distinct(F.array_compact("entries.name"))))
-    seen = materialize(shown.selectExpr(*PLACE_KEY, "request_id", "due", "array_contains(good, name) AS is_good"))
+    seen = shown.selectExpr(*PLACE_KEY, "request_id", "due", "array_contains(good, name) AS is_good")
+    # Only the search for large groups reads the sightings more than once.
+    seen = seen if task_rows is None else materialize(seen)
     ends = F.expr("if(next IS NULL OR due < next.request_id, due, NULL)")
     seen = _with_next(seen, PLACE_KEY, [], task_rows).withColumn("retired_by", ends)
     ends_ahead = {"stay": F.isnotnull("retired_by").cast("int")}
@@ -84,7 +94,7 @@ def _stays(pages: DataFrame, timeline: DataFrame, task_rows: int) -> DataFrame:
     )
 
 
-def _with_next(rows: DataFrame, keys: tuple[str, ...], carry: list[str], task_rows: int) -> DataFrame:
+def _with_next(rows: DataFrame, keys: tuple[str, ...], carry: list[str], task_rows: int | None) -> DataFrame:
     backwards = rows.withColumn("_back", F.bitwise_not("request_id"))
     paired = with_previous(backwards, keys, ["_back"], ["request_id", *carry], task_rows)
     return paired.withColumnRenamed("previous", "next").drop("_back")

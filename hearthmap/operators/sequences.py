@@ -3,7 +3,8 @@
 A plain window hands each group to one task, which suits all but the largest. Those are cut into
 sorted blocks of about equal size instead. Windows then run within a block, and one summary row per
 block carries what the next block needs. Telling the two kinds apart reads the rows once more, so
-rows that are costly to compute should be materialized first.
+rows that are costly to compute should be materialized first. A caller who knows that no group is
+large saves that pass by giving None for ``task_rows``.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ TASK_ROWS = 250_000
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], task_rows: int = TASK_ROWS
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], task_rows: int | None = TASK_ROWS
 ) -> DataFrame:
     """Add ``previous``: the ``order`` and ``carry`` columns of the group's row before, or null."""
     record, block = F.struct(*order, *carry), [*keys, "_block"]
@@ -47,7 +48,7 @@ def with_running_totals(
     keys: Sequence[str],
     order: Sequence[Column | str],
     amounts: Mapping[str, Column],
-    task_rows: int = TASK_ROWS,
+    task_rows: int | None = TASK_ROWS,
 ) -> DataFrame:
     """Add, under each name in ``amounts``, that amount's sum over the group up to and including the row."""
     block = [*keys, "_block"]
@@ -129,12 +130,14 @@ def _join_pieces(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFram
 
 
 def _cut_large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], task_rows: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], task_rows: int | None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of small groups, and those of large ones with their ``_block``, if there are any.
 
     The cuts come from a sample, so they are written down before anything relies on them.
     """
+    if task_rows is None:
+        return rows, None
     small, large = split_by_group_size(rows, keys, task_rows)
     if large is None:
         return small, None

@@ -38,9 +38,13 @@ def rewrite_files(
         if (layout.name and notes.get("layout") != layout.name) or (number and len(table.folders()) >= MOST_PARTS):
             out_of_place.append(located[-1])
     rows = union_all(located)
-    due = union_all([part.select("_file") for part in (touched(rows), *out_of_place)]).distinct()
-    listed = inline_rows(due, MOST_REPLACED_FILES - sum(len(notes.get("replaced", ())) for notes, _ in parts))
-    files = None if listed is None else [file for (file,) in listed]
+    if len(out_of_place) == len(parts) and (label or not rows.isEmpty()):
+        # The whole table is due, so its files need not be looked for.
+        files = None
+    else:
+        due = union_all([part.select("_file") for part in (touched(rows), *out_of_place)]).distinct()
+        listed = inline_rows(due, MOST_REPLACED_FILES - sum(len(notes.get("replaced", ())) for notes, _ in parts))
+        files = None if listed is None else [file for (file,) in listed]
     changed = change((rows if files is None else rows.where(F.col("_file").isin(files))).drop("_file"))
     if label or files != [] or not changed.isEmpty():
         table.replace(changed, label, layout, files=files)

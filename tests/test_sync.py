@@ -163,3 +163,29 @@ def test_an_old_table_is_taken_over_without_a_copy_and_lookups_stay_narrow(spark
             spark.sparkContext.setJobGroup("other", "")
     assert directory.table("retired_places").read(after_version=1).where("market = 'CA'").count() == 8
     assert data_files(directory.folder) == old_files
+
+
+def rows_read_by_sync(spark, directory, pages, job_group):
+    directory.land("business_pages", pages)
+    spark.sparkContext.setJobGroup(job_group, "")
+    sync_places_with_directory(spark, directory.folder, directory.output)
+    spark.sparkContext.setJobGroup("other", "")
+    return rows_scanned(spark, job_group)
+
+
+def test_the_sightings_of_small_searches_are_not_read_back(spark, tmp_path):
+    pages = [page(number, *FILLERS) for number in range(200)]
+    assert rows_read_by_sync(spark, Directory(spark, tmp_path), pages, "many sightings") < len(pages) * len(FILLERS)
+
+
+def test_a_first_sync_does_not_look_for_the_files_to_rewrite(spark, tmp_path):
+    directory = Directory(spark, tmp_path, [place(number, str(number), "2") for number in range(1000)])
+    assert rows_read_by_sync(spark, directory, [page(1, ("new", 5)), page(2, ("new", 5))], "first sync") < 8500
+
+
+def test_null_keys_repeated_names_and_empty_pages(spark, tmp_path):
+    stored = [place(number, name) for number, name in enumerate(["twice", "twice", None, "", "poor"])]
+    stored.append(place(9, "lost", None))
+    first = page(1, ("twice", 5), ("twice", 4), (None, 5), ("poor", 1))
+    pages = [first, page(2), page(3), page(4, ("poor", 4), ("", 5))]
+    assert_same(Directory(spark, tmp_path, stored).sync(*pages), played(stored, pages))
