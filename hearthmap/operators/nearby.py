home_nearest_key_chains: copy the stores, not the homes, in a large join

Symptom: Shuffle and CPU jumped as soon as the stores were too many to broadcast.
Evidence: The join then shuffled each home and chain once for each of up to eight cubes, although these are the larger side: 424,138 against 59,297 stores on the large input.
Fix: Past the broadcast limit the smaller side is copied. Each home goes to one block of cubes, and each cube of stores to the eight blocks that hold it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 505 -> 420 s, shuffle 2.33 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.67 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 244 -> 239 MB; at 6 GB of input CPU 1902 -> 1319 s, shuffle 14.29 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 4.11 GB, longest task 84 -> 86 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 499 -> 391 s, shuffle 2.39 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.67 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmap.functions.geo import chord, chord_limit, position, surface_m
-from hearthmap.operators.joins import ROW_BYTES, across_cores, by_size, lookup
+from hearthmap.operators.joins import BROADCAST_BYTES, ROW_BYTES, across_cores, by_size, lookup
 from hearthmap.operators.ranking import top_k
 from hearthmap.scratch import materialize
 
@@ -60,12 +60,16 @@ def nearest(
     traits: Sequence[str] = (),
     accept: Callable[[Column], Column] | None = None,
     cube_sites: int = CUBE_SITES,
+    many_probes: bool = False,
 ) -> DataFrame:
     """Each probe's ``k`` nearest sites within the radius, ties going to the lowest ``site_id``.
 
     ``key`` tells the probes apart. ``accept`` receives a site as a struct with its ``traits``
     columns and says whether it counts for the probe. Gives ``key``, ``per``, ``site_id``,
     ``distance_m`` and ``rank``; a probe that finds nothing gives no row.
+
+    Sites that are too many to broadcast meet the probes in a shuffle, with a copy of each probe for each
+    of its cubes. With ``many_probes`` the probes are then counted, and the smaller side is the one copied.
     """
 
     def merge(crowd: DataFrame, spot: Sequence[str]) -> DataFrame:
@@ -78,7 +82,7 @@ def nearest(
         return _parts_in_reach(visits.withColumn("_reach", reach)), None
 
     search = _Search(radius_m, on, per, [site_id, *traits], cube_sites, merge, descend, TRIAL_SITES * k)
-    found = _sites_in_reach(search.visit(across_cores(probes, *key), sites))
+    found = _sites_in_reach(search.visit(probes, sites, key, many_probes))
     found = found.where(accept(F.col("_site"))) if accept else found
     found = found.withColumns({site_id: F.col(f"_site.{site_id}"), "distance_m": surface_m(F.col("_line"))})
     if k == 1:
@@ -116,7 +120,7 @@ def count_within(
         return parts.where(is_cut), parts.where(~is_cut).withColumn("_sites", as_one_site)
 
     search = _Search(max(radii_m), (), per, ["weight", score], cube_sites, merge, descend, totals=totals)
-    visits = search.visit(across_cores(probes, *key), sites.withColumn("weight", F.lit(1).cast("bigint")))
+    visits = search.visit(probes, sites.withColumn("weight", F.lit(1).cast("bigint")), key)
     counts = (F.expr(f"sum(if(_line < {limit}D, _site.weight, 0)) AS within_{r}m") for r, limit in limits.items())
     return _sites_in_reach(visits).groupBy(*key, *per).agg(*counts, F.max(f"_site.{score}").alias(score))
 
@@ -142,7 +146,7 @@ def any_within(
         return _parts_in_reach(visits.where(~answered)), visits.where(answered).withColumn("_sites", F.array("_at"))
 
     search = _Search(radius_m, on, per, (), cube_sites, merge, descend, TRIAL_SITES)
-    visits = search.visit(across_cores(probes, *probes.columns), sites)
+    visits = search.visit(probes, sites, probes.columns)
     first = F.get("_sites", 0)
     enough = F.when(_is_in_reach(first), F.array(first)).otherwise(F.col("_sites"))
     return _sites_in_reach(visits.withColumn("_sites", enough)).select(*key, *per).distinct()
@@ -186,10 +190,11 @@ class _Search:
     def cube_key(self) -> list[str]:
         return [*self.on, *self.per, "_cube"]
 
-    def visit(self, probes: DataFrame, sites: DataFrame) -> DataFrame:
-        """Pair the probes with the lists of ``_sites`` that they have to measure."""
+    def visit(self, probes: DataFrame, sites: DataFrame, key: Sequence[str], many_probes: bool = False) -> DataFrame:
+        """Pair the probes, which are dealt out by ``key``, with the lists of ``_sites`` that they have to measure."""
         asking = [*probes.columns, "_at", "_reach", *self.per]
-        frontier = probes.withColumns({"_at": position(), "_reach": F.lit(chord_limit(self.radius_m))})
+        circle = {"_at": position(), "_reach": F.lit(chord_limit(self.radius_m))}
+        frontier = across_cores(probes, *key).withColumns(circle)
         frontier = frontier.withColumn("_cube", F.explode_outer(cubes_around("_at", self.radius_m)))
         sites = sites.withColumn("_at", position()).select(*self.on, *self.per, *self.fields, "_at.*")
 
@@ -199,13 +204,20 @@ class _Search:
             cubes = self._pack(sites)
             meet_on = self.cube_key if level else [*self.on, "_cube"]
             crowds, size = cubes.agg(F.count_if("_crowded"), F.sum(self._bytes())).first()
-            visits = lookup(frontier, by_size(cubes.where("NOT _crowded"), size), meet_on)
+            by_block = many_probes and not level and BROADCAST_BYTES < (size or 0) < probes.count() * ROW_BYTES
+            if by_block:
+                visits = self._meet_in_blocks(probes.withColumns(circle), cubes.where("NOT _crowded"))
+            else:
+                visits = lookup(frontier, by_size(cubes.where("NOT _crowded"), size), meet_on)
             settled.append(visits.where(_line_to(F.col("_ball")) - F.col("_ball.extent") < F.col("_reach")))
             if not crowds:
                 break
 
             crowded = cubes.where("_crowded")
-            frontier = materialize(lookup(frontier, crowded.select(meet_on).distinct(), meet_on, "left_semi"))
+            crowd_keys = crowded.select(meet_on).distinct()
+            # Left to itself, Spark would shuffle all copies of the probes before it learns how few the crowds are.
+            crowd_keys = by_size(crowd_keys, crowds * ROW_BYTES) if by_block else crowd_keys
+            frontier = materialize(lookup(frontier, crowd_keys, meet_on, "left_semi"))
             if frontier.isEmpty():
                 break
             visited = lookup(crowded, frontier.select(meet_on).distinct(), meet_on, "left_semi")
@@ -219,6 +231,20 @@ class _Search:
                 settled.append(closed)
         return reduce(DataFrame.union, (visits.select(*asking, "_cube", "_sites") for visits in settled))
 
+    def _meet_in_blocks(self, probes: DataFrame, cubes: DataFrame) -> DataFrame:
+        """Pair the probes with the first cubes around them, such that every probe is shuffled only once.
+
+        A probe's cubes lie in one block of two by two by two, which goes by the id of its lowest cube.
+        Each cube is sent to the eight blocks that it is part of.
+        """
+        edge = _first_edge(self.radius_m)
+        own_block = _cube_id([f"(_at.{axis} - {self.radius_m + 1})" for axis in AXES], edge)
+        lowest = product(*([f"floor(site.{axis} / {edge}D) - {step}" for step in (0, 1)] for axis in AXES))
+        blocks = ", ".join(f"xxhash64({', '.join(cube)})" for cube in lowest)
+        copies = F.expr(f"explode(array_distinct(flatten(transform(_sites, site -> array({blocks})))))")
+        sent = cubes.withColumn("_block", copies).hint("merge")
+        return lookup(probes.withColumn("_block", F.expr(own_block)), sent, [*self.on, "_block"])
+
     def _bytes(self) -> Column:
         return F.octet_length(F.concat_ws("", *self.cube_key)) + (F.size("_sites") + 2) * ROW_BYTES
 

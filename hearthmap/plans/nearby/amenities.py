@@ -52,7 +52,8 @@ def home_nearest_key_chains(spark: SparkSession, data_dir: str, radius_m: int =
         .selectExpr("id AS place_id", "lat", "lng", "explode(array_distinct(array(chain, name))) AS chain")
     )
     stores = lookup(stores, key_chains.select("chain").distinct(), "chain", "left_semi")
-    return nearest(wanted, stores, ["market", "listing_id", "chain"], "place_id", radius_m, on=["chain"]).drop("rank")
+    key = ["market", "listing_id", "chain"]
+    return nearest(wanted, stores, key, "place_id", radius_m, on=["chain"], many_probes=True).drop("rank")
 
 
 def rank_homes_by_amenities(spark: SparkSession, data_dir: str, top: int = 10, radius_m: int = WALK_M) -> DataFrame:

@@ -6,11 +6,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from hearthmap.operators import joins, nearby
 from hearthmap.operators.components import connected_components
 from hearthmap.operators.density import dense_groups, proximity_edges
 from hearthmap.operators.nearby import CUBE_SITES, any_within, count_within, nearest
+from hearthmap.plans.nearby.amenities import home_nearest_key_chains
 from tests import brute_force
-from tests.support import assert_same_rows, frame
+from tests.support import assert_matches_spec, assert_same_rows, frame, rows_shuffled, write_inputs
 
 POINTS = "id bigint, kind string, size int, lat double, lng double"
 
@@ -61,6 +63,41 @@ def test_nearest_of_each_kind(probes, sites, cube_sites):
     assert_same_rows(found, [key + answer for key, answer in expected.items()])
 
 
+@pytest.fixture
+def no_broadcasts(monkeypatch):
+    for module in (joins, nearby):
+        monkeypatch.setattr(module, "BROADCAST_BYTES", 0)
+
+
+@pytest.mark.parametrize("cube_sites", [CUBE_SITES, 12])
+def test_many_probes_find_the_same_with_null_kinds_and_repeated_rows(spark, no_broadcasts, cube_sites):
+    expected = []
+    for probe in SITES:
+        fitting = [(site[0], d) for d, site in in_reach(probe, 900, PROBES) if site[1] == probe[1]]
+        expected += [(probe[0], *found, 1) for found in fitting[:1]]
+    kindless = [(-1, None, 0, 48.1, 11.5)]
+    asking = frame(spark, POINTS, SITES + SITES[:9] + kindless).withColumnRenamed("id", "probe")
+    few = frame(spark, POINTS, PROBES + PROBES[:9] + kindless)
+    options = {"on": ["kind"], "cube_sites": cube_sites, "many_probes": True}
+    assert_same_rows(nearest(asking, few, ["probe"], "id", 900, **options), expected)
+    assert nearest(asking, few.limit(0), ["probe"], "id", 900, **options).isEmpty()
+
+
+def test_homes_are_not_copied_for_each_cube_when_stores_are_too_many_to_broadcast(spark, tmp_path, no_broadcasts):
+    home = {"zip": "1", "mls_status": "active", "price": 800_000, "lng": 11.5}
+    folder = write_inputs(
+        tmp_path,
+        markets=[{"market": "A", "key_chains": ["Mart"]}],
+        zip_areas=[{"zip": "1", "market": "A", "mapped": True}],
+        places=[{"id": 1, "name": "Mart", "lat": 48.1, "lng": 11.5}],
+        home_listings=[{**home, "listing_id": number, "lat": 48.1 + number / 1e5} for number in range(1000)],
+    )
+    spark.sparkContext.setJobGroup("key chains", "")
+    assert_matches_spec(home_nearest_key_chains(spark, folder), home_nearest_key_chains, folder)
+    spark.sparkContext.setJobGroup("other", "")
+    assert rows_shuffled(spark, "key chains") < 4000
+
+
 def test_several_nearest_that_a_probe_accepts(probes, sites):
     expected = []
     for probe in PROBES:
